@@ -30,6 +30,11 @@ class Folder:
         """Bytes of all files at or below the path."""
         return self._fs.getContentSummary(self._at("")).getLength()
 
+    def move(self, name: str, new_name: str) -> None:
+        self._fs.mkdirs(self._at(new_name).getParent())
+        if self.exists(new_name) or not self._fs.rename(self._at(name), self._at(new_name)):
+            raise FileExistsError(f"cannot create {self.path}/{new_name}")
+
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._at(name))
         try:
@@ -39,15 +44,13 @@ class Folder:
 
     def publish_text(self, name: str, text: str) -> None:
         """Create a file that appears whole or not at all. An existing file is never replaced."""
-        draft = self._at(f"_draft-{uuid4().hex}")
-        stream = self._fs.create(draft, False)
+        draft = f"_draft-{uuid4().hex}"
+        stream = self._fs.create(self._at(draft), False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self.exists(name) or not self._fs.rename(draft, self._at(name)):
-            self._fs.delete(draft, False)
-            raise FileExistsError(f"{self.path}/{name} was written by someone else")
+        self.move(draft, name)
 
 
 class OwnFolders:

@@ -17,7 +17,15 @@ from clicktide.operators.validity import (
     valid_clicks,
 )
 from clicktide.schemas import CLICK, CLICK_TEXT
-from clicktide.sinks.catalog import AD_COUNTS, AD_TREND, BLACKLIST, TOP_ADS, USER_CLICKS, as_listed
+from clicktide.sinks.catalog import (
+    AD_COUNTS,
+    AD_TREND,
+    BLACKLIST,
+    TOP_ADS,
+    USER_CLICKS,
+    as_listed,
+    click_days,
+)
 from clicktide.sinks.store import Store, Transaction
 from clicktide.sinks.table import Table
 
@@ -37,14 +45,15 @@ def backfill(
     Other days are left alone. A log usually holds a few late clicks of days that it does not
     cover in full; name the ``days`` to rebuild to keep those from being replaced.
     """
-    clicks = complete_clicks(log).withColumn("click_day", day_text("click_ms"))
+    clicks = complete_clicks(log)
     if days is not None:
-        clicks = clicks.where(clicks.click_day.isin(*days))
-    covered = AD_COUNTS.days_of(clicks) if days is None else days
+        clicks = clicks.where(day_text("click_ms").isin(*days))
 
     with store.transaction() as tx:
         copies = tx.cache(copies_per_batch(clicks))
-        kept = drop_listed(copies, _extend_blacklist(only_valid(copies), tx, threshold))
+        covered = click_days(copies) if days is None else days
+        listed = _extend_blacklist(flagged_users(only_valid(copies), threshold), tx)
+        kept = drop_listed(copies, listed)
         counts = tx.cache(daily_counts(kept, "ad_id", "province", "city"))
         rebuilt = {
             USER_CLICKS: daily_counts(only_valid(kept), *CLICK_TEXT),
@@ -62,14 +71,19 @@ def backfill(
 
 
 def ban_heavy_clickers(log: DataFrame, store: Store, threshold: int = DAILY_LIMIT) -> None:
-    """Add the users who passed the daily limit to the stored blacklist, unless they are on it."""
+    """Add the users who passed the daily limit to the stored blacklist."""
+    ban_users(flagged_users(valid_clicks(complete_clicks(log)), threshold), store)
+
+
+def ban_users(users: DataFrame, store: Store) -> None:
+    """Add users to the stored blacklist, unless they are on it."""
     with store.transaction() as tx:
-        _extend_blacklist(valid_clicks(complete_clicks(log)), tx, threshold)
+        _extend_blacklist(users, tx)
 
 
-def _extend_blacklist(valid: DataFrame, tx: Transaction, threshold: int) -> DataFrame:
-    """List the users whom these clicks take over the limit, and return the whole list."""
+def _extend_blacklist(users: DataFrame, tx: Transaction) -> DataFrame:
+    """List those of the users who are not listed yet, and return the whole list."""
     stored = tx.read(BLACKLIST)
-    added = tx.cache(drop_listed(as_listed(flagged_users(valid, threshold)), stored))
+    added = tx.cache(drop_listed(as_listed(users), stored))
     tx.write(BLACKLIST, added)
     return stored.unionByName(added)

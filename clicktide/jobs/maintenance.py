@@ -9,9 +9,10 @@ from clicktide.functions.payload import EPOCH_MS_PATTERN
 from clicktide.functions.predicates import none_null
 from clicktide.functions.time import day_text, looks_like_day
 from clicktide.operators.blacklist import only_listed
-from clicktide.operators.counts import stored_totals
+from clicktide.operators.counts import count_by, stored_totals
 from clicktide.operators.joins import lookup
-from clicktide.sinks.catalog import AD_COUNTS, USER_CLICKS
+from clicktide.operators.ranking import PROVINCE_DAY, top_ads
+from clicktide.sinks.catalog import AD_COUNTS, TOP_ADS, USER_CLICKS
 from clicktide.sinks.store import Store
 from clicktide.sinks.table import Table
 
@@ -59,7 +60,8 @@ def retract_banned_clicks(user_clicks: DataFrame, blacklist: DataFrame, store: S
     """Take the clicks of listed users out of the store's ad totals, never going below zero.
 
     What was removed is recorded in the same commit. A later run removes only the difference, so
-    it can follow a growing blacklist and takes nothing out twice.
+    it can follow a growing blacklist and takes nothing out twice. Top lists, if the store keeps
+    them, are ranked anew where totals fell.
     """
     key = AD_COUNTS.key
     banned = stored_totals(only_listed(user_clicks, blacklist), *key)
@@ -68,15 +70,21 @@ def retract_banned_clicks(user_clicks: DataFrame, blacklist: DataFrame, store: S
         totals = lookup(totals, banned.toDF(*key, "banned_clicks"), key, "left").fillna(0)
         corrected = F.greatest(F.col("old_count") - F.col("banned_clicks"), F.lit(0))
         totals = tx.cache(
-            totals.withColumns(
-                {
-                    "removed_clicks": F.col("old_count") - corrected,
-                    "click_count": corrected - F.col("click_count"),
-                }
+            totals.select(
+                *key,
+                "banned_clicks",
+                corrected.alias("click_count"),
+                (F.col("old_count") - corrected).alias("removed_clicks"),
+                (corrected - F.col("click_count")).alias("change"),
             )
         )
-        tx.write(AD_COUNTS, totals.where("click_count <> 0"))
+        changed = totals.where("change <> 0")
+        tx.write(AD_COUNTS, changed.withColumn("click_count", F.col("change")))
         tx.overwrite(RETRACTIONS, totals.where("banned_clicks <> 0 OR removed_clicks <> 0"))
+        if tx.has(TOP_ADS):
+            groups = changed.select(*PROVINCE_DAY).distinct()
+            affected = lookup(totals, groups, PROVINCE_DAY, "left_semi")
+            tx.write(TOP_ADS, top_ads(count_by(affected, *PROVINCE_DAY, "ad_id")))
 
 
 def corrected_ad_counts(store: Store) -> DataFrame:

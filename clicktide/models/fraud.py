@@ -99,7 +99,8 @@ class ModelRegistry:
 
     def current(self) -> FraudModel:
         names = self._folder.list()
-        return FraudModel(**json.loads(self._folder.read_text(names[-1]))) if names else FraudModel()
+        saved = json.loads(self._folder.read_text(names[-1])) if names else {}
+        return FraudModel(**saved)
 
     def publish(self, model: FraudModel) -> None:
         """Put a model into service. Running filters pick it up with their next micro-batch."""
@@ -120,7 +121,7 @@ class Trial:
 
 
 def refresh(users: DataFrame, registry: ModelRegistry, min_gain: float = 0.002) -> Trial:
-    """Train a challenger, and publish it if it beats the model in service on the same test users."""
+    """Train a challenger, and publish it if it beats the model in service on the test users."""
     challenger = train(users)
     champion_auc = None if challenger.test_auc is None else registry.current().auc(users)
     is_better = champion_auc is not None and challenger.test_auc > champion_auc + min_gain

@@ -20,10 +20,10 @@ EVIDENCE_KEY = ("user_id", "facet", "value")
 # Features that count a facet's distinct values.
 BREADTH = {"ad_count": "ad", "ip_count": "ip", "day_count": "day", "province_count": "province"}
 
-# ``peak_clicks`` is the most clicks on one ad in one day.
-FEATURES = ("click_count", *BREADTH, "peak_clicks")
+# What the fraud model looks at. ``peak_clicks`` is the most clicks on one ad in one day.
+FEATURES = ("click_count", "ad_count", "ip_count", "peak_clicks")
 
-_FACET_OF = {"click_count": "day", **BREADTH, "peak_clicks": "ad_day"}
+_FACET_OF = {"click_count": "ip", **BREADTH, "peak_clicks": "ad_day"}
 
 
 def evidence(clicks: DataFrame, *keys: Column, features: Sequence[str] = FEATURES) -> DataFrame:

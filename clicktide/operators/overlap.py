@@ -62,12 +62,12 @@ class OverlapSearch:
         shard = F.pmod(F.xxhash64("item"), F.ceil(F.col("size") / self.max_ordered))
         user = Window.partitionBy("user_id", "shard")
         later = F.row_number().over(user.orderBy(F.desc("holders"), F.desc("item"))) - 1
+        after = F.when(F.col("is_ordered"), later).otherwise(F.col("size"))
         signature = {word: F.bit_xor(bit).over(user) for word, bit in _signature_bits().items()}
         return (
             lookup(common, sizes, ["user_id"])
             .withColumns({"shard": shard, "is_ordered": F.col("size") <= self.max_ordered})
-            .withColumns({"after": later, "shareable": F.count("*").over(user), **signature})
-            .withColumn("after", F.when(F.col("is_ordered"), F.col("after")).otherwise(F.col("size")))
+            .withColumns({"after": after, "shareable": F.count("*").over(user), **signature})
             .drop("shard", "holders")
         )
 
@@ -129,9 +129,7 @@ class OverlapSearch:
                 a["is_ordered"] & b["is_ordered"], (a["shareable"] + b["shareable"] - differing) / 2
             ),
         )
-        users = [
-            F.struct(side["size"].alias("size"), side["user_id"].alias("user_id")) for side in (a, b)
-        ]
+        users = [F.struct(f"{side}.size", f"{side}.user_id") for side in ("a", "b")]
         return (
             tiled_pairs(groups.where("probes"), groups, "group", "group_size", "user_id")
             .where((a["user_id"] < b["user_id"]) | (~b["probes"] & (a["user_id"] != b["user_id"])))
@@ -189,7 +187,7 @@ def _ad_moments(clicks: DataFrame, width_ms: int) -> DataFrame:
 
 
 def lockstep_pairs(clicks: DataFrame, min_slots: int = 5, slot_ms: int = BATCH_MS) -> DataFrame:
-    """Pairs of users who clicked the same ad in the same short slot at least ``min_slots`` times."""
+    """Pairs of users who clicked the same ad in the same slot at least ``min_slots`` times."""
     pairs = OverlapSearch(min_shared=min_slots).pairs(_ad_moments(clicks, slot_ms))
     return pairs.toDF("user_a", "user_b", "shared_slots", "slots_a", "slots_b")
 

@@ -32,6 +32,13 @@ def top_overall(counts: DataFrame, n: int = TOP_SIZE) -> DataFrame:
     return ranked.select("overall_rank", *PROVINCE_DAY, "ad_id", "click_count")
 
 
+def contenders(changed: DataFrame, incumbents: DataFrame) -> DataFrame:
+    """Totals only grow, so a new top list is drawn from the old one and the totals that changed."""
+    entry = [*PROVINCE_DAY, "ad_id"]
+    both = changed.select(*entry, "click_count").union(incumbents.select(*entry, "click_count"))
+    return both.groupBy(*entry).agg(F.max("click_count").alias("click_count"))
+
+
 def top_ads_movement(clicks: DataFrame, n: int = TOP_SIZE) -> DataFrame:
     """Each province's daily top ads with yesterday's rank and their run of days in the top.
 

@@ -87,7 +87,8 @@ def _add_roamers(shared: DataFrame, visits: DataFrame, n: int, scratch: Scratch)
     )
 
     pairs = shared.union(roamer_pairs).groupBy(*_PAIR).agg(F.sum("shared_users").alias("ordinary"))
-    pairs = lookup(lookup(pairs, classes, ["ad_id"], "left"), other_classes, ["other_ad_id"], "left")
+    pairs = lookup(pairs, classes, ["ad_id"], "left")
+    pairs = lookup(pairs, other_classes, ["other_ad_id"], "left")
     pairs = lookup(pairs, between, ["ad_class", "other_class"], "left").fillna({"roamers": 0})
     return pairs.select(*_PAIR, (F.col("ordinary") + F.col("roamers")).alias("shared_users"))
 

@@ -38,7 +38,7 @@ class SlidingWindows:
         return count_by(clicks, "ad_id", floor_to("click_ms", self.slide_ms).alias("pane_ms"))
 
     def in_blocks(self, panes: DataFrame) -> DataFrame:
-        """Repeat each pane for every ``block_ms`` in which it enters, stays in or leaves a window."""
+        """Repeat each pane for every ``block_ms`` from when it enters until it leaves."""
         first = floor_to(self._enters(), self.block_width_ms)
         last = floor_to(self._leaves(), self.block_width_ms)
         return panes.withColumn("block_ms", F.explode(_steps(first, last, self.block_width_ms)))

@@ -1,7 +1,8 @@
 -- The clicks in the archive's tables, in the forms that the other statements build on.
 WITH logged AS (
-    SELECT epoch_ms(clicked_at) AS click_ms, ip, user_id, ad_id, province, city,
-           epoch_ms(arrived_at) AS arrived_ms,
+    SELECT floor(epoch_us(clicked_at) / 1000)::BIGINT AS click_ms,
+           ip, user_id, ad_id, province, city,
+           floor(epoch_us(arrived_at) / 1000)::BIGINT AS arrived_ms,
            floor(arrived_ms / 5000)::BIGINT * 5000 AS batch_ms,
            floor(click_ms / 60000)::BIGINT * 60000 AS minute_ms,
            strftime(epoch_ms(click_ms), '%Y-%m-%d') AS click_day,
@@ -25,7 +26,7 @@ WITH logged AS (
     SELECT DISTINCT user_id, ip FROM logged
 ), records AS (
     SELECT topic, partition_id, record_offset, record_key, payload,
-           epoch_ms(arrived_at) AS arrived_ms,
+           floor(epoch_us(arrived_at) / 1000)::BIGINT AS arrived_ms,
            floor(arrived_ms / 5000)::BIGINT * 5000 AS batch_ms,
            string_split(payload, chr(9)) AS fields,
            CASE WHEN payload IS NULL OR len(fields) < 6 THEN 'missing_field'

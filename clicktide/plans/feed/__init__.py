@@ -54,7 +54,7 @@ def click_stats_resume(
     archive = Archive(spark, data_dir)
     positions = ingest.saved_positions(archive.table("offset_commits"), consumer_group)
     job = ingest.ResumeCounting(archive.blacklist(), positions)
-    return Replay(archive, "click_feed").in_arrival_order(job)
+    return Replay(archive, "click_feed", min_slices=2).in_arrival_order(job)
 
 
 def feed_health(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ WITH judged AS (
                (SELECT arg_max(is_fraud, (reviewed_at, review_id))
                 FROM fraud_reviews AS review
                 WHERE review.user_id = fed.user_id AND is_fraud IS NOT NULL
-                  AND epoch_ms(reviewed_at) < batch_ms),
+                  AND floor(epoch_us(reviewed_at) / 1000)::BIGINT < batch_ms),
                user_id IN (SELECT user_id FROM user_blacklist)) AS is_blocked
     FROM fed
 )

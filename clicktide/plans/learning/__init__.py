@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from clicktide.jobs import training
 from clicktide.models import anomaly, forecast, fraud, segments
 from clicktide.models.profiles import evidence, profiles
 from clicktide.operators.reviews import user_labels
@@ -9,22 +10,16 @@ from clicktide.scratch import Scratch, new_folder
 from clicktide.sinks.store import Store
 from clicktide.sources.archive import Archive
 from clicktide.streaming.replay import Replay
-from clicktide.streaming.scoring import MODEL_TRIALS, USER_EVIDENCE, FraudFilter, retrain
-
-
-def _trained(archive: Archive, seen: DataFrame) -> tuple[DataFrame, fraud.ModelRegistry]:
-    """The users of this evidence with their labels, and a registry with a model of them."""
-    users = fraud.with_split(profiles(seen), archive.reviews())
-    users = Scratch(archive.spark, "profiles").save(users)
-    registry = fraud.ModelRegistry(archive.spark, new_folder(archive.spark, "models"))
-    registry.publish(fraud.train(users))
-    return users, registry
+from clicktide.streaming.scoring import USER_EVIDENCE, FraudFilter
 
 
 def fraud_user_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn from analysts' verdicts, save the model, and score every user with it."""
     archive = Archive(spark, data_dir)
-    users, registry = _trained(archive, evidence(archive.clicks()))
+    users = fraud.with_split(profiles(evidence(archive.clicks())), archive.reviews())
+    users = Scratch(spark, "profiles").save(users)
+    registry = fraud.ModelRegistry(spark, new_folder(spark, "models"))
+    registry.publish(fraud.train(users))
     return users.select("user_id", "data_split", registry.current().score())
 
 
@@ -32,22 +27,22 @@ def fraud_model_stream_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train on the click log, then score each click of the feed and block the likely fraud."""
     archive = Archive(spark, data_dir)
     replay = Replay(archive, "click_feed")
-    replay.store.seed({USER_EVIDENCE: evidence(archive.clicks())})
-    _, registry = _trained(archive, replay.store.read(USER_EVIDENCE))
+    registry = fraud.ModelRegistry(spark, f"{replay.folder}/models")
+    training.prepare_filter(archive.clicks(), archive.reviews(), replay.store, registry)
     return replay.in_arrival_order(FraudFilter(registry))
 
 
 def fraud_model_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Retrain as the feed and the verdicts come in; report each trial and whether it won."""
     archive = Archive(spark, data_dir)
-    replay = Replay(archive, "click_feed")
+    replay = Replay(archive, "click_feed", min_slices=2)
     replay.store.seed({USER_EVIDENCE: evidence(archive.clicks())})
     registry = fraud.ModelRegistry(spark, f"{replay.folder}/models")
     trials = Store(spark, f"{replay.folder}/trials")
     for source in replay.landings():
         FraudFilter(registry).catch_up(source, replay.store, replay.checkpoint)
-        retrain(replay.store, archive.reviews(), registry, trials)
-    return trials.read(MODEL_TRIALS)
+        training.retrain(replay.store, archive.reviews(), registry, trials)
+    return trials.read(training.MODEL_TRIALS)
 
 
 def user_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:

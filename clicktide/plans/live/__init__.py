@@ -15,7 +15,7 @@ from clicktide.streaming.replay import Replay
 def click_stats_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep blacklist, user clicks, ad totals, top ads and trend, judging repeats within a batch."""
     archive = Archive(spark, data_dir)
-    replay = Replay(archive, "click_feed")
+    replay = Replay(archive, "click_feed", min_slices=2)
     replay.store.seed({BLACKLIST: as_listed(archive.blacklist())})
     return replay.in_arrival_order(click_stats.ClickStats())
 
@@ -23,7 +23,7 @@ def click_stats_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def click_stats_cumulative_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep blacklist, ad totals, top ads and trend, letting a later copy invalidate a click."""
     archive = Archive(spark, data_dir)
-    replay = Replay(archive, "click_feed")
+    replay = Replay(archive, "click_feed", min_slices=2)
     replay.store.seed({BLACKLIST: as_listed(archive.blacklist())})
     return replay.in_arrival_order(click_stats.CumulativeClickStats(), [Preview()])
 
@@ -31,7 +31,7 @@ def click_stats_cumulative_stream(spark: SparkSession, data_dir: str) -> DataFra
 def blacklist_loop(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ban users whose stored and new valid clicks pass the daily limit; count what that stops."""
     archive = Archive(spark, data_dir)
-    replay = Replay(archive, "click_feed")
+    replay = Replay(archive, "click_feed", min_slices=2)
     earlier = stored_totals(archive.table("stored_user_clicks"), *USER_AD_DAY)
     replay.store.seed(
         {BLACKLIST: as_listed(archive.blacklist()), click_stats.USER_AD_TOTALS: earlier}
@@ -119,11 +119,11 @@ def stream_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Print ten rows of totals, top ads and trend after each micro-batch, and return them all."""
     archive = Archive(spark, data_dir)
     preview, snapshots = Preview(), []
-    job = totals.AdTables(archive.blacklist())
-    Replay(archive, "click_feed").in_arrival_order(job, [preview, snapshots.append])
+    replay = Replay(archive, "click_feed", min_slices=2)
+    replay.in_arrival_order(totals.AdTables(archive.blacklist()), [preview, snapshots.append])
     printed = [
         (table, preview.head(snapshot, table).withColumn("micro_batch", F.lit(number)))
-        for number, snapshot in enumerate(snapshots)
+        for number, snapshot in enumerate(snapshots or [replay.store.snapshot()])
         for table in preview.tables
     ]
     return stack(printed, "micro_batch")

@@ -1,5 +1,7 @@
 WITH earlier AS (
-    SELECT click_day, user_id, ad_id, sum(click_count) AS stored FROM stored_user_clicks GROUP BY ALL
+    SELECT click_day, user_id, ad_id, sum(click_count) AS stored
+    FROM stored_user_clicks
+    GROUP BY ALL
 ), totals AS (
     SELECT user_id, batch_ms,
            coalesce(stored, 0)

@@ -3,7 +3,7 @@ SELECT CASE grouping(click_day, province, city)
        END AS rollup_level,
        click_day, province, city, count(*) AS click_count,
        count(DISTINCT user_id) AS user_count, count(DISTINCT ad_id) AS ad_count
-FROM (SELECT *, strftime(epoch_ms(epoch_ms(clicked_at)), '%Y-%m-%d') AS click_day FROM click_log)
+FROM (SELECT *, strftime(timezone('UTC', clicked_at), '%Y-%m-%d') AS click_day FROM click_log)
 WHERE clicked_at IS NOT NULL
 GROUP BY ROLLUP (click_day, province, city)
 HAVING count(*) > 0

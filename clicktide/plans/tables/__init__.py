@@ -8,7 +8,14 @@ from clicktide.operators import audit
 from clicktide.operators.blacklist import with_listed
 from clicktide.operators.counts import minute_trend, stored_totals
 from clicktide.scratch import new_folder
-from clicktide.sinks.catalog import AD_COUNTS, AD_TREND, BLACKLIST, RESULT_TABLES, as_listed, stacked
+from clicktide.sinks.catalog import (
+    AD_COUNTS,
+    AD_TREND,
+    BLACKLIST,
+    RESULT_TABLES,
+    as_listed,
+    stacked,
+)
 from clicktide.sinks.database import session_database
 from clicktide.sinks.store import Store
 from clicktide.sources.archive import Archive

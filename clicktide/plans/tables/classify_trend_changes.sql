@@ -1,5 +1,7 @@
 WITH counted AS (
-    SELECT click_day, click_hour, click_minute, ad_id, count(*) AS new_count FROM logged GROUP BY ALL
+    SELECT click_day, click_hour, click_minute, ad_id, count(*) AS new_count
+    FROM logged
+    GROUP BY ALL
 ), stored AS (
     SELECT click_day, click_hour, click_minute, ad_id,
            sum(coalesce(click_count, 0))::BIGINT AS old_count, count(*) AS found

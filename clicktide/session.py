@@ -13,11 +13,18 @@ ADAPTIVE = {
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
 }
 
+# A live job builds the same few dozen plans for every micro-batch. These keep their generated
+# code compiled, and spare each column expression the recording of its Python call site.
+_LOW_LATENCY = {
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def get_session(name: str = "clicktide", settings: Mapping[str, str] | None = None) -> SparkSession:
     """The active session, or a new one. Master and resources are left to ``spark-submit``."""
     builder = SparkSession.builder.appName(name)
-    return builder.config(map={**ADAPTIVE, **(settings or {})}).getOrCreate()
+    return builder.config(map={**ADAPTIVE, **_LOW_LATENCY, **(settings or {})}).getOrCreate()
 
 
 def is_local(spark: SparkSession) -> bool:

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clicktide import schemas
+from clicktide.functions.time import day_text
 from clicktide.sinks.store import Store
 from clicktide.sinks.table import Merge, Table
 
@@ -68,6 +69,11 @@ def as_listed(users: DataFrame) -> DataFrame:
     return listed.withColumn("listed_batch_ms", F.lit(None).cast("bigint"))
 
 
+def click_days(clicks: DataFrame) -> set[str]:
+    """The partitions of the daily tables that these clicks count in."""
+    return AD_COUNTS.days_of(clicks.select(day_text("click_ms").alias("click_day")))
+
+
 def stack(frames: Sequence[tuple[Table, DataFrame]], *leading: str) -> DataFrame:
     """Rows of several result tables in one frame, told apart by ``table_name``."""
     named = [rows.withColumn("table_name", F.lit(table.name)) for table, rows in frames]

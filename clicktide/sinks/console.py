@@ -3,27 +3,27 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clicktide.sinks.catalog import AD_COUNTS, AD_TREND, TOP_ADS
 from clicktide.sinks.store import Snapshot
 from clicktide.sinks.table import Table
 
-PREVIEW_ROWS = 10
-PREVIEW_TABLES = (AD_COUNTS, TOP_ADS, AD_TREND)
-
 
 @dataclass(frozen=True)
 class Preview:
-    """After each micro-batch, print the largest of the counts that it changed in each table."""
+    """After each micro-batch, print the current rows of the keys that got the most clicks in it."""
 
-    tables: Sequence[Table] = PREVIEW_TABLES
-    rows: int = PREVIEW_ROWS
+    tables: Sequence[Table] = (AD_COUNTS, TOP_ADS, AD_TREND)
+    rows: int = 10
 
     def head(self, snapshot: Snapshot, table: Table) -> DataFrame:
-        order: list[Column | str] = [F.desc("click_count"), *table.columns]
-        return snapshot.latest_changes(table).orderBy(*order).limit(self.rows)
+        """Just a few keys are looked up, so the cost hardly depends on the size of the batch."""
+        by_count = [F.desc("click_count")] if "click_count" in table.columns else []
+        order = [*by_count, *table.columns]
+        busiest = snapshot.latest_writes(table).orderBy(*order).limit(self.rows)
+        return snapshot.latest_changes(table, busiest).orderBy(*order).limit(self.rows)
 
     def __call__(self, snapshot: Snapshot) -> None:
         for table in self.tables:

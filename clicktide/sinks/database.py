@@ -51,13 +51,13 @@ class Database:
         with self._connection() as connection:
             about = connection.getMetaData()
             name = table.name.upper() if about.storesUpperCaseIdentifiers() else table.name
-            return about.getTables(connection.getCatalog(), connection.getSchema(), name, None).next()
+            found = about.getTables(connection.getCatalog(), connection.getSchema(), name, None)
+            return found.next()
 
     def create(self, table: Table) -> None:
         """Create the table unless it exists."""
         if not self.exists(table):
-            index = f"CREATE INDEX {table.name}_by_key ON {table.name} ({_ROW_KEY})"
-            self.execute([self._definition(table, table.name), index])
+            self.execute([self._definition(table, table.name), _index(table.name)])
 
     def read(self, table: Table) -> DataFrame:
         """The table, fetched over several connections. A missing table is empty."""
@@ -74,13 +74,7 @@ class Database:
         with ExitStack() as stages:
             for table, rows in changes.items():
                 self.create(table)
-                stage = stages.enter_context(self._staged(table, rows))
-                columns = ", ".join([_ROW_KEY, *table.columns])
-                # A task that is retried after its own commit stages its rows twice.
-                statements += [
-                    f"DELETE FROM {table.name} WHERE {_ROW_KEY} IN (SELECT {_ROW_KEY} FROM {stage})",
-                    f"INSERT INTO {table.name} ({columns}) SELECT DISTINCT {columns} FROM {stage}",
-                ]
+                statements += self._merge(table, stages.enter_context(self._staged(table, rows)))
             self.execute(statements)
 
     def execute(self, statements: Sequence[str]) -> None:
@@ -95,15 +89,35 @@ class Database:
                 connection.rollback()
                 raise
 
+    def _merge(self, table: Table, stage: str) -> list[str]:
+        """The statements that move staged rows into the table.
+
+        A task that is lost just after its own commit stages its rows a second time. Removing such
+        copies takes a sort, so it is only asked for when some key does occur twice.
+        """
+        repeated = f"SELECT {_ROW_KEY} FROM {stage} GROUP BY {_ROW_KEY} HAVING COUNT(*) > 1"
+        with self._connection() as connection:
+            probe = connection.createStatement()
+            probe.setMaxRows(1)
+            select = "SELECT DISTINCT" if probe.executeQuery(repeated).next() else "SELECT"
+        columns = ", ".join([_ROW_KEY, *table.columns])
+        same_key = f"{stage}.{_ROW_KEY} = {table.name}.{_ROW_KEY}"
+        return [
+            f"DELETE FROM {table.name} WHERE EXISTS (SELECT 1 FROM {stage} WHERE {same_key})",
+            f"INSERT INTO {table.name} ({columns}) {select} {columns} FROM {stage}",
+        ]
+
     @contextmanager
     def _staged(self, table: Table, rows: DataFrame) -> Iterator[str]:
         stage = f"{table.name}_stage_{uuid4().hex[:12]}"
-        digest = F.sha2(F.to_json(F.array(*(F.col(name).cast("string") for name in table.key))), 256)
-        keyed = table.conform(rows).withColumn(_ROW_KEY, F.substring(digest, 1, _ROW_KEY_DIGITS))
+        key = F.to_json(F.array(*(F.col(name).cast("string") for name in table.key)))
+        digest = F.substring(F.sha2(key, 256), 1, _ROW_KEY_DIGITS)
+        keyed = table.conform(rows).withColumn(_ROW_KEY, digest)
         self.execute([self._definition(table, stage)])
         try:
-            writer = keyed.repartition(self.connections, _ROW_KEY).write
-            writer.jdbc(self.url, stage, mode="append", properties=self._options())
+            batches = keyed.repartition(self.connections, _ROW_KEY).sortWithinPartitions(_ROW_KEY)
+            batches.write.jdbc(self.url, stage, mode="append", properties=self._options())
+            self.execute([_index(stage)])
             yield stage
         finally:
             self.execute([f"DROP TABLE {stage}"])
@@ -142,6 +156,10 @@ class Database:
             connection.close()
 
 
+def _index(name: str) -> str:
+    return f"CREATE INDEX {name}_by_key ON {name} ({_ROW_KEY})"
+
+
 def session_database(spark: SparkSession) -> Database:
     """The database named by ``spark.clicktide.jdbc.url``.
 
@@ -157,7 +175,7 @@ def session_database(spark: SparkSession) -> Database:
     # Derby would otherwise start a log file in the working directory.
     system = spark._jvm.java.lang.System.getProperties()
     system.putIfAbsent("derby.stream.error.method", "java.io.Writer.nullWriter")
-    return Database(spark, f"jdbc:derby:{location};create=true")
+    return Database(spark, f"jdbc:derby:{location};create=true", connections=4)
 
 
 @dataclass(frozen=True)

@@ -22,7 +22,8 @@ from pyspark.sql import functions as F
 
 from clicktide.files import Folder, OwnFolders
 from clicktide.operators.joins import lookup
-from clicktide.sinks.table import VERSION, Table
+from clicktide.session import ADAPTIVE, overridden
+from clicktide.sinks.table import VERSION, Merge, Table
 
 _COMMITS = "_commits"
 _DAY = "day"
@@ -60,27 +61,50 @@ class Snapshot:
         parts = self._parts_of(table, days)
         return self._current(table, parts, self._scan(table, parts))
 
-    def matching(self, table: Table, probes: DataFrame) -> DataFrame:
+    def matching(
+        self, table: Table, probes: DataFrame, days: Collection[str] | None = None
+    ) -> DataFrame:
         """The rows that agree with some probe in all the probes' columns, which are key columns.
 
-        Only the probes' days are opened, and only matching rows are merged.
+        Only the probes' days are opened, and only matching rows are merged. A caller who knows
+        those ``days`` saves the Spark job that finds them.
         """
-        if not self.has(table):
-            return self.read(table)
-        parts = self._parts_of(table, table.days_of(probes) if table.day in probes.columns else None)
-        found = lookup(self._scan(table, parts), probes.distinct(), probes.columns, "left_semi")
-        return self._current(table, parts, found)
+        return self._current(table, *self._probe(table, probes, days))
+
+    def increments(
+        self, table: Table, probes: DataFrame, days: Collection[str] | None = None
+    ) -> DataFrame:
+        """Like ``matching`` for an ``ADD`` table, but unmerged, for a caller who sums anyway."""
+        _, found = self._probe(table, probes, days)
+        return found.drop(VERSION)
 
     def latest_writes(self, table: Table) -> DataFrame:
         """The rows that this very commit wrote to the table, before any merging."""
-        folder = self.changed.get(table.name)
-        parts = [part for part in self._parts_of(table, None) if part.folder == folder]
-        return self._scan(table, parts).drop(VERSION)
+        return self._scan(table, self._latest_parts(table)).drop(VERSION)
+
+    def latest_changes(self, table: Table, written: DataFrame | None = None) -> DataFrame:
+        """What became of the rows of ``latest_writes``, or of those among them in ``written``."""
+        written = self.latest_writes(table) if written is None else written
+        latest = self._latest_parts(table)
+        days = {part.day for part in latest}
+        if table.merge is not Merge.ADD or self._parts_of(table, days) == latest:
+            return written
+        return self.matching(table, written.select(*table.key), days)
+
+    def _probe(
+        self, table: Table, probes: DataFrame, days: Collection[str] | None
+    ) -> tuple[list[Part], DataFrame]:
+        if days is None and self.has(table) and table.day in probes.columns:
+            days = table.days_of(probes)
+        parts = self._parts_of(table, days)
+        rows = self._scan(table, parts)
+        if parts:
+            rows = lookup(rows, probes.distinct(), probes.columns, "left_semi")
+        return parts, rows
 
-    def latest_changes(self, table: Table) -> DataFrame:
-        """The current rows of the keys that this very commit wrote."""
-        written = self.latest_writes(table)
-        return self.matching(table, written.select(*table.key)) if table.key else written
+    def _latest_parts(self, table: Table) -> list[Part]:
+        folder = self.changed.get(table.name)
+        return [part for part in self._parts_of(table, None) if part.folder == folder]
 
     def _parts_of(self, table: Table, days: Collection[str] | None) -> list[Part]:
         return [part for part in self.parts.get(table.name, []) if days is None or part.day in days]
@@ -171,9 +195,11 @@ class Store:
         """Commit the block's changes together, noting the micro-batch of each named stream."""
         tx = Transaction(spark or self.spark, self.root, self._latest_commit())
         try:
-            yield tx
-            if tx.writes or tx.dropped or batches:
-                self._commit(tx, batches or {})
+            # Spark turns adaptive execution off for stateful streams; their writes still need it.
+            with overridden(tx.spark, ADAPTIVE):
+                yield tx
+                if tx.writes or tx.dropped or batches:
+                    self._commit(tx, batches or {})
         finally:
             for rows in reversed(tx.cached):
                 rows.unpersist()

@@ -4,11 +4,10 @@ from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 from enum import Enum, auto
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clicktide.functions.time import day_text, looks_like_day
-from clicktide.operators.joins import lookup
 
 # The column that records which commit wrote a row.
 VERSION = "_version"
@@ -25,7 +24,7 @@ class Merge(Enum):
     UPSERT = auto()
     """A new row replaces the row of its key."""
     REPLACE_GROUP = auto()
-    """The new rows of a key replace all its old rows."""
+    """The new rows of a key replace all its old rows. Meant for short lists, such as a top five."""
 
 
 @dataclass(frozen=True, eq=False)
@@ -77,11 +76,12 @@ class Table:
         """Merge the rows of several commits. Folded rows can be folded again with later ones."""
         if self.merge is Merge.APPEND:
             return rows
-        keyed, newest = rows.groupBy(*self.key), F.max(VERSION).alias(VERSION)
         if self.merge is Merge.REPLACE_GROUP:
-            return lookup(rows, keyed.agg(newest), [*self.key, VERSION], "left_semi")
+            age = F.rank().over(Window.partitionBy(*self.key).orderBy(F.desc(VERSION)))
+            return rows.withColumn("_age", age).where("_age = 1").drop("_age")
         values = [self._merged(name).alias(name) for name in self.columns if name not in self.key]
-        return keyed.agg(*values, newest).select(*self.columns, VERSION)
+        merged = rows.groupBy(*self.key).agg(*values, F.max(VERSION).alias(VERSION))
+        return merged.select(*self.columns, VERSION)
 
     def _merged(self, name: str) -> Column:
         if self.merge is Merge.UPSERT:

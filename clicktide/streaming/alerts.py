@@ -44,7 +44,8 @@ class LeaderChanges(WholeBatchJob):
     def update(self, rows: DataFrame, tx: Transaction) -> None:
         key = PROVINCE_TOTALS.key
         steps = tx.cache(daily_counts(as_clicks(rows), "province", "ad_id", batch_start()))
-        totals = totals_after_batches(steps, tx.matching(PROVINCE_TOTALS, steps.select(*key)), key)
+        before = tx.increments(PROVINCE_TOTALS, steps.select(*key))
+        totals = totals_after_batches(steps, before, key)
         leaders = tx.cache(
             leaders_by_batch(
                 totals.withColumn("click_count", F.col("total")),

@@ -144,7 +144,9 @@ class ResumeCounting(StreamJob):
         outcome = F.col("outcome")
         positions = records.groupBy(*_PARTITION, "start_offset").agg(
             F.max(F.when(outcome != "read_before", F.col("record_offset"))).alias("last_offset"),
-            *(F.count_if(outcome == name).alias(name) for name in ("rejected", "blocked", "counted")),
+            F.count_if(outcome == "rejected").alias("rejected"),
+            F.count_if(outcome == "blocked").alias("blocked"),
+            F.count_if(outcome == "counted").alias("counted"),
         )
         counted = records.where(outcome == "counted")
         tx.write(AD_COUNTS, daily_counts(counted, "ad_id", "province", "city"))
@@ -182,7 +184,9 @@ class FeedHealth(StreamJob):
             store.read(FEED_BATCHES)
             .groupBy("topic", floor_to("batch_ms", HOUR_MS).alias("hour_ms"))
             .agg(
-                *(F.sum(name).alias(name) for name in ("record_count", "rejected", "payload_bytes")),
+                F.sum("record_count").alias("record_count"),
+                F.sum("rejected").alias("rejected"),
+                F.sum("payload_bytes").alias("payload_bytes"),
                 F.max("record_count").alias("largest_batch"),
                 F.max("max_delay_ms").alias("max_delay_ms"),
             )

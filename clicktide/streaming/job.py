@@ -2,13 +2,14 @@
 
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
+from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from clicktide.functions.time import BATCH_MS, floor_to
-from clicktide.session import ADAPTIVE, is_local, overridden
+from clicktide.session import is_local, overridden
 from clicktide.sinks.store import Snapshot, Store, Transaction
 from clicktide.sinks.table import Table
 from clicktide.sources.feed import Source
@@ -44,6 +45,12 @@ class StreamJob(ABC):
     state. ``update`` turns each micro-batch of its output into one transaction.
     """
 
+    # The shared result tables that the job keeps, for listeners that print or copy them.
+    result_tables: ClassVar[tuple[Table, ...]] = ()
+
+    # The ``name=value`` folders that the job expects above the files of a text source.
+    folder_columns: ClassVar[tuple[str, ...]] = ()
+
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream
 
@@ -68,14 +75,12 @@ class StreamJob(ABC):
         def commit(rows: DataFrame, batch_id: int) -> None:
             spark = rows.sparkSession
             stream_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-            # Spark turns adaptive execution off for stateful streams; the writes still need it.
-            with overridden(spark, ADAPTIVE):
-                if batch_id > store.snapshot().batches.get(stream_id, -1):
-                    with store.transaction({stream_id: batch_id}, spark) as tx:
-                        self._receive(rows, tx, source)
-                else:
-                    # A replay must still be read, so that Spark rebuilds its own state.
-                    rows.write.format("noop").mode("append").save()
+            if batch_id > store.snapshot().batches.get(stream_id, -1):
+                with store.transaction({stream_id: batch_id}, spark) as tx:
+                    self._receive(rows, tx, source)
+            else:
+                # A replay must still be read, so that Spark rebuilds its own state.
+                rows.write.format("noop").mode("append").save()
             _notify(listeners, store)
 
         writer = self.prepare(source.stream(store.spark)).writeStream.outputMode("update")

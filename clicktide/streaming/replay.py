@@ -2,12 +2,11 @@
 
 import math
 from collections.abc import Iterator, Sequence
-from itertools import pairwise
+from dataclasses import replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clicktide import schemas
 from clicktide.files import Folder
 from clicktide.functions.time import BATCH_MS, floor_to
 from clicktide.scratch import new_folder
@@ -16,33 +15,38 @@ from clicktide.sources.archive import Archive
 from clicktide.sources.feed import MICRO_BATCH_BYTES, ParquetSource
 from clicktide.streaming.job import Listener, StreamJob
 
-_NO_FILE_LIMIT = {"maxFilesPerTrigger": str(2**31 - 1)}
+_ALL_NEW_FILES = {"maxFilesPerTrigger": str(2**31 - 1)}
 
 
-def arrival_slices(rows: DataFrame, count: int) -> list[DataFrame]:
-    """Cut rows into about ``count`` equal, consecutive slices of whole 5-second intervals."""
-    shares = [n / count for n in range(1, count)]
+def with_arrival_slice(rows: DataFrame, count: int) -> DataFrame:
+    """Add ``slice``: the number of one of about ``count`` equally large stretches of arrival time.
+
+    Cuts fall between 5-second intervals, so every batch lies within one slice.
+    """
     batch_ms = floor_to(F.unix_millis("arrived_at"), BATCH_MS)
-    quantiles = F.percentile_approx(batch_ms, shares, 100 * count)
-    cuts = sorted(set(rows.agg(quantiles).first()[0] or ())) if shares else []
+    quantiles = F.percentile_approx(batch_ms, [n / count for n in range(1, count)], 100 * count)
+    cuts = sorted(set(rows.agg(quantiles).first()[0] or ()))
 
-    def between(start_ms: int | None, end_ms: int | None) -> DataFrame:
-        arrived, selected = F.col("arrived_at"), rows
-        if start_ms is not None:
-            selected = selected.where(arrived >= F.timestamp_millis(F.lit(start_ms)))
-        if end_ms is not None:
-            selected = selected.where(arrived < F.timestamp_millis(F.lit(end_ms)))
-        return selected
+    def bisect(low: int, high: int) -> Column:
+        if low == high:
+            return F.lit(low)
+        middle = (low + high) // 2
+        is_earlier = batch_ms < cuts[middle]
+        return F.when(is_earlier, bisect(low, middle)).otherwise(bisect(middle + 1, high))
 
-    return [between(*bounds) for bounds in pairwise([None, *cuts, None])]
+    return rows.withColumn("slice", bisect(0, len(cuts)))
 
 
 class Replay:
-    """One run over one table of an archive, with a fresh store and restart folder."""
+    """One run over one table of an archive, with a fresh store and restart folder.
+
+    A replay in arrival order has at least ``min_slices`` micro-batches, and more for a large table.
+    """
 
-    def __init__(self, archive: Archive, table: str):
+    def __init__(self, archive: Archive, table: str, min_slices: int = 1):
         self.archive = archive
         self.table = table
+        self.min_slices = min_slices
         self.folder = new_folder(archive.spark, "replay")
         self.store = Store(archive.spark, f"{self.folder}/tables")
         self.checkpoint = f"{self.folder}/checkpoint"
@@ -58,15 +62,23 @@ class Replay:
             job.catch_up(source, self.store, self.checkpoint, listeners)
         return job.result(self.store)
 
-    def landings(self, min_slices: int = 2) -> Iterator[ParquetSource]:
+    def landings(self) -> Iterator[ParquetSource]:
         """Land one slice after another in an inbox, and yield the inbox after each.
 
-        The files of an archive may be in any order, which a file stream cannot repair by itself.
-        Slices are written in parallel, and their number grows with the table.
+        The files of an archive may be in any order, which a file stream cannot repair by itself,
+        so the table is sorted into slices in one parallel pass. A single slice needs no copy.
         """
-        inbox = f"{self.folder}/inbox"
-        size = Folder(self.archive.spark, self.archive.path(self.table)).size()
-        count = max(min_slices, math.ceil(size / MICRO_BATCH_BYTES))
-        for rows in arrival_slices(self.archive.table(self.table), count):
-            rows.write.mode("append").parquet(inbox)
-            yield ParquetSource(inbox, schemas.ARCHIVE[self.table], _NO_FILE_LIMIT, True)
+        spark = self.archive.spark
+        whole = replace(self.archive.source(self.table), options=_ALL_NEW_FILES, whole_batches=True)
+        size = Folder(spark, self.archive.path(self.table)).size()
+        count = max(self.min_slices, math.ceil(size / MICRO_BATCH_BYTES))
+        if count == 1:
+            yield whole
+            return
+        sliced = with_arrival_slice(self.archive.table(self.table), count)
+        sliced.hint("rebalance", "slice").write.partitionBy("slice").parquet(f"{self.folder}/queue")
+        folder = Folder(spark, self.folder)
+        for number in range(count):
+            if folder.exists(f"queue/slice={number}"):
+                folder.move(f"queue/slice={number}", f"inbox/{number}")
+                yield replace(whole, path=f"{self.folder}/inbox/*")

@@ -1,12 +1,12 @@
-"""Filtering live clicks with the fraud model, and keeping that model fresh."""
+"""Filtering live clicks with the fraud model."""
 
-from dataclasses import asdict, dataclass
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clicktide.models.fraud import ModelRegistry, refresh, with_split
-from clicktide.models.profiles import EVIDENCE_KEY, evidence, profiles, profiles_by_batch
+from clicktide.models.fraud import ModelRegistry
+from clicktide.models.profiles import EVIDENCE_KEY, evidence, profiles_by_batch
 from clicktide.operators.clicks import batch_start, parse_records
 from clicktide.operators.counts import count_by
 from clicktide.operators.joins import lookup
@@ -28,11 +28,6 @@ USER_EVIDENCE = Table(
 )
 PASSED_CLICKS = Table("passed_clicks", _SCORED_CLICK, day="arrived_ms")
 BLOCKED_CLICKS = Table("blocked_clicks", _SCORED_CLICK, day="arrived_ms")
-MODEL_TRIALS = Table(
-    "model_trials",
-    "as_of_ms bigint, train_users bigint, test_users bigint, champion_auc double,"
-    " challenger_auc double, is_promoted boolean, model_version int",
-)
 
 
 @dataclass
@@ -63,22 +58,3 @@ class FraudFilter(WholeBatchJob):
         passed = snapshot.read(PASSED_CLICKS).withColumn("is_blocked", F.lit(False))
         blocked = snapshot.read(BLOCKED_CLICKS).withColumn("is_blocked", F.lit(True))
         return passed.union(blocked).select(*RECORD_ID, "user_id", "fraud_score", "is_blocked")
-
-
-def retrain(filter_store: Store, reviews: DataFrame, registry: ModelRegistry, log: Store) -> None:
-    """Challenge the model in service with one trained on all that a filter has seen so far.
-
-    This only reads the filter's store, so it can run beside the filter. Verdicts dated after the
-    newest scored click are left for next time. The outcome is appended to ``MODEL_TRIALS``.
-    """
-    seen = filter_store.snapshot()
-    newest = [
-        seen.read(table, sorted(seen.days(table))[-1:]) for table in (PASSED_CLICKS, BLOCKED_CLICKS)
-    ]
-    as_of_ms = DataFrame.union(*newest).agg(F.max("arrived_ms")).first()[0]
-    known = reviews.where(F.unix_millis("reviewed_at") <= as_of_ms)
-    with log.transaction() as tx:
-        reviewed = profiles(seen.matching(USER_EVIDENCE, known.select("user_id")))
-        trial = {"as_of_ms": as_of_ms, **asdict(refresh(tx.cache(with_split(reviewed, known)), registry))}
-        row = log.spark.range(1).select(*(F.lit(value).alias(name) for name, value in trial.items()))
-        tx.write(MODEL_TRIALS, row)

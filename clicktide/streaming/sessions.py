@@ -48,7 +48,7 @@ class UserSessions(StreamJob):
         new = tx.cache(slot_activity(as_clicks(rows), self.gap_ms))
         affected = tx.cache(self._sessions_next_to(new, tx))
         their_slots = affected.select("user_id", _covered(self.gap_ms).alias("slot_ms"))
-        activity = new.unionByName(tx.matching(SLOT_ACTIVITY, their_slots))
+        activity = new.unionByName(tx.increments(SLOT_ACTIVITY, their_slots))
         tx.write(SLOT_ACTIVITY, new)
 
         # Sessions only grow: an old one either keeps its start or is absorbed by an earlier one.
