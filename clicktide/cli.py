@@ -160,7 +160,6 @@ LIVE_JOBS: dict[str, Callable[[Run], StreamJob]] = {
     "sliding-top-ads": lambda run: windows.SlidingTopAds(run.blacklist(), top_size=run.args.top),
     "sliding-users": lambda run: windows.SlidingUsers(),
     "timely-trend": lambda run: lateness.TimelyTrend(),
-    "untimely-clicks": lambda run: lateness.UntimelyClicks(),
     "sessions": lambda run: sessions.UserSessions(),
     "leader-changes": lambda run: alerts.LeaderChanges(),
     "shared-ip-alerts": lambda run: alerts.SharedIpAlerts(),
@@ -255,6 +254,13 @@ def run_compact(run: Run) -> None:
     maintenance.compact_user_clicks(run.store.read(catalog.USER_CLICKS), run.store)
 
 
+@command(["--tables"])
+def run_unused(run: Run) -> None:
+    """List the folders that earlier runs left behind and that no stored table needs any more."""
+    for path in run.store.unused_folders():
+        print(path)
+
+
 @command(["--tables"], ["--blacklist"])
 def run_retract(run: Run) -> None:
     """Take the clicks that listed users made before their ban out of the stored ad totals."""

@@ -53,20 +53,25 @@ class Folder:
         self.move(draft, name)
 
 
-class OwnFolders:
-    """Hands out new, uniquely named subfolders, and can remove those and nothing else."""
+class OwnFiles:
+    """Creates new files and folders inside a folder, and can remove those and nothing else."""
 
     def __init__(self, parent: Folder):
         self._parent = parent
         self._made: set[str] = set()
 
-    def new(self, prefix: str) -> str:
+    def new_folder(self, prefix: str) -> str:
+        """A unique name for Spark to write to."""
         name = f"{prefix}-{uuid4().hex[:16]}"
         self._made.add(name)
         return name
 
+    def publish_text(self, name: str, text: str) -> None:
+        self._parent.publish_text(name, text)
+        self._made.add(name)
+
     def keep_only(self, names: set[str]) -> None:
-        """Remove every subfolder handed out here that is not among ``names``."""
+        """Remove everything made here that is not among ``names``."""
         for name in self._made - names:
             self._parent._fs.delete(self._parent._at(name), True)
         self._made &= names

@@ -19,16 +19,13 @@ def offset_gaps(records: DataFrame) -> DataFrame:
     partition = ["topic", "partition_id"]
     offsets = records.select(*partition, "record_offset", "arrived_at")
     offset, previous = F.col("record_offset"), F.col("previous.record_offset")
-    return (
-        with_previous(offsets, partition, "record_offset", _OFFSETS_PER_BLOCK)
-        .where(offset - previous > 1)
-        .select(
-            *partition,
-            (previous + 1).alias("first_missing"),
-            (offset - 1).alias("last_missing"),
-            (offset - previous - 1).alias("missing_count"),
-            F.unix_millis("arrived_at").alias("resumed_ms"),
-        )
+    is_gap = offset - previous > 1
+    return with_previous(offsets, partition, "record_offset", _OFFSETS_PER_BLOCK, is_gap).select(
+        *partition,
+        (previous + 1).alias("first_missing"),
+        (offset - 1).alias("last_missing"),
+        (offset - previous - 1).alias("missing_count"),
+        F.unix_millis("arrived_at").alias("resumed_ms"),
     )
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clicktide.functions.time import HOUR_MS, MINUTE_MS, utc_date
+from clicktide.functions.time import MINUTE_MS, utc_date
 from clicktide.operators.ordered import with_previous
 
 
@@ -11,7 +11,7 @@ def province_hops(clicks: DataFrame, max_gap_ms: int = 10 * MINUTE_MS) -> DataFr
     """Users whose consecutive clicks come from different provinces within ``max_gap_ms``.
 
     Clicks of the same millisecond follow each other in the order of their provinces. Each such
-    instant is reduced to one row, so an hour of one user never exceeds 3.6 million rows.
+    instant is reduced to one row, so a minute of one user never exceeds 60,000 rows.
     """
     instants = (
         clicks.select("user_id", "click_ms", "province")
@@ -23,19 +23,16 @@ def province_hops(clicks: DataFrame, max_gap_ms: int = 10 * MINUTE_MS) -> DataFr
             (F.count("*") - 1).alias("hops"),
         )
     )
-    within = instants.where(F.col("hops") > 0).withColumn("gap_ms", F.lit(0))
-    between = (
-        with_previous(instants, ["user_id"], "click_ms", HOUR_MS, ["last_province"])
-        .withColumns({"gap_ms": F.col("click_ms") - F.col("previous.click_ms"), "hops": F.lit(1)})
-        .where(F.col("first_province") != F.col("previous.last_province"))
-        .where(F.col("gap_ms") <= max_gap_ms)
-    )
+    gap = F.col("click_ms") - F.col("previous.click_ms")
+    has_moved = (F.col("first_province") != F.col("previous.last_province")) & (gap <= max_gap_ms)
+    is_scattered = F.col("hops") > 0
+    has_hop = has_moved | is_scattered
     return (
-        within.unionByName(between.drop("previous"))
+        with_previous(instants, ["user_id"], "click_ms", MINUTE_MS, has_hop, ["last_province"])
         .groupBy("user_id")
         .agg(
-            F.sum("hops").alias("hop_count"),
-            F.min("gap_ms").alias("shortest_gap_ms"),
+            (F.sum("hops") + F.count_if(has_moved)).alias("hop_count"),
+            F.min(F.when(is_scattered, 0).otherwise(gap)).alias("shortest_gap_ms"),
             F.min("click_ms").alias("first_hop_ms"),
         )
     )
@@ -53,7 +50,7 @@ def cadence(clicks: DataFrame, min_gaps: int = 2) -> DataFrame:
     ).distinct()
     gap = F.col("click_ms") - F.col("previous.click_ms")
     return (
-        with_previous(times, group, "click_ms", HOUR_MS)
+        with_previous(times, group, "click_ms", MINUTE_MS, F.isnotnull("previous"))
         .groupBy(*group)
         .agg(
             F.count("*").alias("gap_count"),

@@ -34,14 +34,15 @@ def with_listed(rows: DataFrame, blacklist: DataFrame) -> DataFrame:
 def evasion_suspects(clicks: DataFrame, blacklist: DataFrame) -> DataFrame:
     """Unlisted users who clicked an ad from an address from which a listed user clicked it."""
     spot = ["ip", "ad_id"]
-    tainted = only_listed(clicks, blacklist).select(*spot, F.lit(True).alias("tainted")).distinct()
-    visits = count_by(drop_listed(clicks, blacklist), "user_id", *spot)
+    visits = with_listed(count_by(clicks, "user_id", *spot), blacklist)
+    tainted = count_by(visits.where("is_listed"), *spot).toDF(*spot, "listed_clicks")
+    is_tainted = F.isnotnull("listed_clicks")
     return (
-        lookup(visits, tainted, spot, "left")
+        lookup(visits.where(~F.col("is_listed")), tainted, spot, "left")
         .groupBy("user_id")
         .agg(
-            F.count("tainted").alias("tainted_pairs"),
-            sum_if(F.col("tainted"), "click_count").alias("tainted_clicks"),
+            F.count_if(is_tainted).alias("tainted_pairs"),
+            sum_if(is_tainted, "click_count").alias("tainted_clicks"),
             F.sum("click_count").alias("total_clicks"),
         )
         .where(F.col("tainted_pairs") > 0)

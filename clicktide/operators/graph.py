@@ -1,8 +1,8 @@
 """The network of users and the addresses they click from.
 
 Users are never joined to each other. Every step passes through the addresses with an aggregate and
-a many-to-one join, so a gateway costs as much as it has users, not the square of that. Iterations
-are saved to shared scratch space, so losing an executor repeats one of them at most.
+a many-to-one join, so a gateway costs as much as it has users, not the square of that. Progress is
+saved to shared scratch space, so losing an executor never sends a computation back to its start.
 """
 
 from functools import reduce
@@ -15,6 +15,9 @@ from clicktide.operators.blacklist import only_listed, with_listed
 from clicktide.operators.joins import lookup
 from clicktide.scratch import Scratch
 
+# Iterations that run as one query share their shuffles of the links.
+_ITERATIONS_PER_SAVE = 5
+
 
 def user_ip_links(clicks: DataFrame) -> DataFrame:
     return clicks.select("user_id", "ip").distinct()
@@ -120,18 +123,20 @@ def spread_risk(
     links = scratch.save(with_listed(user_ip_links(clicks), blacklist))
     base = F.col("is_listed").cast("double")
     users = links.select("user_id", "is_listed").distinct().withColumn("risk", base)
-    for _ in range(iterations):
+    for iteration in range(iterations):
+        if iteration and iteration % _ITERATIONS_PER_SAVE == 0:
+            users = scratch.save(users)
+            scratch.keep_only(links, users)
         addresses = (
             lookup(links, users.drop("is_listed"), ["user_id"])
             .groupBy("ip")
             .agg(F.avg("risk").alias("risk"))
         )
-        users = scratch.save(
+        users = (
             lookup(links, addresses, ["ip"])
             .groupBy("user_id", "is_listed")
             .agg(((1 - damping) * base + damping * F.avg("risk")).alias("risk"))
         )
-        scratch.keep_only(links, users)
     return users
 
 

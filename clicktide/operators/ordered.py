@@ -31,25 +31,29 @@ def with_previous(
     keys: Sequence[str],
     position: str,
     block_width: int,
+    keep: Column,
     carried: Sequence[str] = (),
 ) -> DataFrame:
-    """Add ``previous``: a struct of the preceding row's position and ``carried`` columns.
+    """Add ``previous``, and return the rows that then meet the condition ``keep``.
 
-    Rows follow each other by ``position`` within their group. A group's first row is left out.
+    ``previous`` is a struct of the position and the ``carried`` columns of the preceding row of the
+    group, or null for its first row. Rows inside a block that fail ``keep`` are shuffled only once.
     """
-    own = F.struct(position, *carried)
-    block = Window.partitionBy(*keys, floor_to(position, block_width)).orderBy(position, *carried)
-    marked = rows.withColumns(
-        {"previous": F.lag(own).over(block), "_is_last": F.lead(position).over(block).isNull()}
-    )
-    is_first = F.col("previous").isNull()
-    across = Window.partitionBy(*keys).orderBy(position, *carried, "_is_last")
-    stitched = (
-        marked.where(is_first | F.col("_is_last"))
-        .withColumn("previous", F.when(is_first, F.lag(own).over(across)))
-        .unionByName(marked)
+    own, block = F.struct(position, *carried), F.col("_block")
+    inside = Window.partitionBy(*keys, block).orderBy(position)
+    is_last = F.lead(position).over(inside).isNull()
+    is_edge = F.isnull("previous") | F.col("_is_last")
+
+    # The first and last rows of all blocks meet; any other row stays with its block.
+    across = Window.partitionBy(*keys, F.when(~is_edge, block)).orderBy(position, "_is_last")
+    return (
+        rows.withColumn("_block", floor_to(position, block_width))
+        .withColumns({"previous": F.lag(own).over(inside), "_is_last": is_last})
+        .where(is_edge | keep)
+        .withColumn("previous", F.coalesce("previous", F.lag(own).over(across)))
+        .where(keep)
+        .drop("_block", "_is_last")
     )
-    return stitched.where(F.col("previous").isNotNull()).drop("_is_last")
 
 
 def with_running_total(

@@ -7,6 +7,7 @@ from clicktide.functions.time import utc_date
 from clicktide.operators.counts import count_by
 from clicktide.operators.joins import lookup
 from clicktide.operators.ordered import top_n
+from clicktide.scratch import Scratch
 
 TOP_SIZE = 5
 PROVINCE_DAY = ("click_day", "province")
@@ -47,6 +48,7 @@ def top_ads_movement(clicks: DataFrame, n: int = TOP_SIZE) -> DataFrame:
     """
     entry = [*PROVINCE_DAY, "ad_id"]
     counts = count_by(clicks, utc_date("click_ms").alias("click_day"), "province", "ad_id")
+    counts = Scratch(clicks.sparkSession, "movement").save(counts)
     top = top_ads(counts, n=n)
 
     yesterday = counts.withColumn("click_day", F.date_add("click_day", 1))

@@ -13,6 +13,7 @@ from clicktide.operators.counts import count_by, daily_counts
 from clicktide.operators.joins import lookup
 from clicktide.operators.ordered import top_n, with_running_total
 from clicktide.schemas import CLICK_KEY, USER_AD_DAY
+from clicktide.scratch import Scratch
 
 # More valid clicks than this on one ad in one UTC day get a user banned.
 DAILY_LIMIT = 50
@@ -58,7 +59,9 @@ def heavy_clickers(valid: DataFrame, threshold: int = DAILY_LIMIT) -> DataFrame:
         .where(F.col("nth") > threshold)
         .select(*USER_AD_DAY, F.col("arrived_ms").alias("passed_ms"))
     )
-    return over_limit(valid, threshold).join(passed, list(USER_AD_DAY))
+    # Both sides use the same columns of the valid clicks, so Spark shuffles those only once.
+    totals = dated.groupBy(*USER_AD_DAY).agg(F.count("arrived_ms").alias("click_count"))
+    return lookup(totals.where(F.col("click_count") > threshold), passed, USER_AD_DAY)
 
 
 def rolling_heavy_clickers(
@@ -72,6 +75,7 @@ def rolling_heavy_clickers(
     pair = ["user_id", "ad_id"]
     busy = count_by(valid, *pair).where(F.col("click_count") > threshold).select(pair)
     suspect = lookup(valid.select(*pair, "click_ms"), busy, pair, "left_semi")
+    suspect = Scratch(valid.sparkSession, "rolling").save(suspect)
     enters = F.struct(F.col("click_ms").alias("at_ms"), F.lit(1).alias("step"))
     leaves = F.struct((F.col("click_ms") + span_ms).alias("at_ms"), F.lit(-1).alias("step"))
     steps = (
@@ -79,7 +83,7 @@ def rolling_heavy_clickers(
         .groupBy(*pair, "at_ms")
         .agg(F.sum("step").alias("step"))
     )
-    running = with_running_total(steps, pair, "at_ms", "step", 10 * MINUTE_MS, "in_span")
+    running = with_running_total(steps, pair, "at_ms", "step", MINUTE_MS, "in_span")
     peaks = running.groupBy(*pair).agg(
         F.max("in_span").alias("peak_clicks"),
         F.max_by("at_ms", F.struct("in_span", -F.col("at_ms"))).alias("peak_end_ms"),

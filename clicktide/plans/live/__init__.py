@@ -105,9 +105,7 @@ def sliding_top_ads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trend_with_lateness_limit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count clicks per ad and minute, diverting those that are over half an hour late or early."""
-    archive = Archive(spark, data_dir)
-    Replay(archive, "click_log").in_any_order(lateness.UntimelyClicks())
-    return Replay(archive, "click_log").in_arrival_order(lateness.TimelyTrend())
+    return Replay(Archive(spark, data_dir), "click_log").in_arrival_order(lateness.TimelyTrend())
 
 
 def user_click_sessions(spark: SparkSession, data_dir: str) -> DataFrame:

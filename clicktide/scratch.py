@@ -6,7 +6,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from clicktide.files import Folder, OwnFolders
+from clicktide.files import Folder, OwnFiles
 from clicktide.session import is_local
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -39,12 +39,12 @@ class Scratch:
     def __init__(self, spark: SparkSession, purpose: str):
         self._spark = spark
         self._root = Folder(spark, new_folder(spark, purpose))
-        self._folders = OwnFolders(self._root)
+        self._own = OwnFiles(self._root)
         self._saved: dict[str, DataFrame] = {}
 
     def save(self, rows: DataFrame) -> DataFrame:
         """Write the rows and return them read back."""
-        name = self._folders.new("table")
+        name = self._own.new_folder("table")
         path = f"{self._root.path}/{name}"
         rows.write.parquet(path)
         self._saved[name] = self._spark.read.schema(rows.schema).parquet(path)
@@ -62,4 +62,4 @@ class Scratch:
         self._saved = {
             name: rows for name, rows in self._saved.items() if any(rows is n for n in needed)
         }
-        self._folders.keep_only(set(self._saved))
+        self._own.keep_only(set(self._saved))

@@ -10,17 +10,18 @@ A store has one writer at a time and any number of readers.
 """
 
 import json
-from collections import defaultdict, deque
+from collections import Counter, defaultdict, deque
 from collections.abc import Collection, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clicktide.files import Folder, OwnFolders
+from clicktide.files import Folder, OwnFiles
 from clicktide.operators.joins import lookup
 from clicktide.session import ADAPTIVE, overridden
 from clicktide.sinks.table import VERSION, Merge, Table
@@ -59,7 +60,12 @@ class Snapshot:
     def read(self, table: Table, days: Collection[str] | None = None) -> DataFrame:
         """The table, or some of its days. A table that was never written is empty."""
         parts = self._parts_of(table, days)
-        return self._current(table, parts, self._scan(table, parts))
+        per_day = Counter(part.day for part in parts)
+        settled = [part for part in parts if per_day[part.day] == 1]
+        unmerged = [part for part in parts if per_day[part.day] > 1]
+        groups = [group for group in (settled, unmerged) if group] or [[]]
+        frames = [self._current(table, group, self._scan(table, group)) for group in groups]
+        return reduce(DataFrame.union, frames)
 
     def matching(
         self, table: Table, probes: DataFrame, days: Collection[str] | None = None
@@ -160,8 +166,9 @@ class Store:
     """The tables in the folder ``root``.
 
     Once a day of a table has ``compact_after`` parts of one level they are merged into one, so
-    reads open few files and a row is rewritten only a logarithmic number of times. Folders that
-    this object wrote are removed when none of the last ``keep_commits`` commits lists them.
+    reads open few files and a row is rewritten only a logarithmic number of times. What this
+    object wrote is removed when none of the last ``keep_commits`` commits needs it. Nothing else is
+    ever removed; see ``unused_folders``.
     """
 
     def __init__(
@@ -170,8 +177,8 @@ class Store:
         self.spark = spark
         self.root = str(root).rstrip("/")
         self._compact_after = compact_after
-        self._commits = Folder(spark, f"{self.root}/{_COMMITS}")
-        self._folders = OwnFolders(Folder(spark, self.root))
+        self._files = Folder(spark, self.root)
+        self._own = OwnFiles(self._files)
         self._recently_listed: deque[set[str]] = deque(maxlen=keep_commits)
         self._latest: dict = {}
 
@@ -188,6 +195,17 @@ class Store:
                 if not tx.has(table):
                     tx.write(table, rows)
 
+    def unused_folders(self) -> list[str]:
+        """Folders left by earlier runs and failed attempts that no table needs any more."""
+        snapshot = self.snapshot()
+        used = {part.folder for parts in snapshot.parts.values() for part in parts}
+        return [
+            f"{self.root}/{table}/{name}"
+            for table in snapshot.parts
+            for name in self._files.list(table)
+            if name < f"{snapshot.version:012d}" and f"{table}/{name}" not in used
+        ]
+
     @contextmanager
     def transaction(
         self, batches: dict[str, int] | None = None, spark: SparkSession | None = None
@@ -206,9 +224,9 @@ class Store:
 
     def _latest_commit(self) -> dict:
         known = self._latest.get("version", 0)
-        if not known or self._commits.exists(_commit_name(known + 1)):
-            names = self._commits.list()
-            self._latest = json.loads(self._commits.read_text(names[-1])) if names else {}
+        if not known or self._files.exists(_commit_name(known + 1)):
+            for name in self._files.list(_COMMITS)[-1:]:
+                self._latest = json.loads(self._files.read_text(f"{_COMMITS}/{name}"))
         return self._latest
 
     def _commit(self, tx: Transaction, batches: dict[str, int]) -> None:
@@ -229,10 +247,11 @@ class Store:
 
         batches = {**tx.batches, **batches}
         commit = {"version": version, "batches": batches, "changed": changed, "parts": parts}
-        self._commits.publish_text(_commit_name(version), json.dumps(commit))
+        self._own.publish_text(_commit_name(version), json.dumps(commit))
         self._latest = commit
-        self._recently_listed.append({part.folder for listed in parts.values() for part in listed})
-        self._folders.keep_only(set().union(*self._recently_listed))
+        folders = {part.folder for listed in parts.values() for part in listed}
+        self._recently_listed.append({_commit_name(version), *folders})
+        self._own.keep_only(set().union(*self._recently_listed))
 
     def _compacted(self, tx: Transaction, table: Table) -> list[Part]:
         """The table's old parts, after merging those that have piled up on the highest level."""
@@ -245,22 +264,23 @@ class Store:
             return parts
         level = max(pile[0].level for pile in full)
         merged = [part for pile in full for part in pile if part.level == level]
-        folder = self._new_folder(table, tx.version)
+        folder = self._new_folder(table, tx.version + 1)
         compact = self._write(table, tx.folded(table, merged), folder, level + 1)
         return [part for part in parts if part not in merged] + compact
 
     def _new_folder(self, table: Table, version: int) -> str:
-        return self._folders.new(f"{table.name}/{version:012d}")
+        return self._own.new_folder(f"{table.name}/{version:012d}")
 
     def _write(self, table: Table, rows: DataFrame, folder: str, level: int) -> list[Part]:
         """Rebalancing gives a small day one file and spreads a large day over many tasks."""
         path = f"{self.root}/{folder}"
         dated = rows.withColumn(_DAY, table.partition())
-        spread = dated.hint("rebalance", _DAY) if table.day else dated.hint("rebalance")
-        spread.write.partitionBy(_DAY).parquet(path)
-        days = [name.removeprefix(f"{_DAY}=") for name in Folder(self.spark, path).list()]
+        if not table.arrives_by_day:
+            dated = dated.hint("rebalance", _DAY) if table.day else dated.hint("rebalance")
+        dated.write.partitionBy(_DAY).parquet(path)
+        days = [name.removeprefix(f"{_DAY}=") for name in self._files.list(folder)]
         return [Part(folder, day, level) for day in days]
 
 
 def _commit_name(version: int) -> str:
-    return f"{version:012d}.json"
+    return f"{_COMMITS}/{version:012d}.json"

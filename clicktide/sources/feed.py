@@ -10,8 +10,7 @@ from pyspark.sql import functions as F
 
 from clicktide import schemas
 
-# A backlog of files is worked off in micro-batches of about this size.
-MICRO_BATCH_BYTES = 64 * 2**30
+_MICRO_BATCH_BYTES_PER_CORE = 256 * 2**20
 
 
 class Source(Protocol):
@@ -26,6 +25,11 @@ class Source(Protocol):
     def stream(self, spark: SparkSession) -> DataFrame: ...
 
 
+def micro_batch_bytes(spark: SparkSession) -> int:
+    """How much of a backlog of files to take at once: enough to keep the whole cluster busy."""
+    return _MICRO_BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+
+
 def topic_names(subscription: str) -> list[str]:
     """The names in a comma-separated list of topics."""
     names = [name.strip() for name in subscription.split(",") if name.strip()]
@@ -44,7 +48,7 @@ class ParquetSource:
     whole_batches: bool = False
 
     def stream(self, spark: SparkSession) -> DataFrame:
-        reader = spark.readStream.schema(self.schema).options(**_rate_limited(self.options))
+        reader = spark.readStream.schema(self.schema).options(**_file_options(spark, self.options))
         return reader.parquet(self.path)
 
 
@@ -63,7 +67,7 @@ class TextSource:
 
     def stream(self, spark: SparkSession) -> DataFrame:
         schema = ", ".join(f"{name} string" for name in ("value", *self.folder_columns))
-        reader = spark.readStream.schema(schema).options(**_rate_limited(self.options))
+        reader = spark.readStream.schema(schema).options(**_file_options(spark, self.options))
         return reader.text(self.path).select(
             F.col("_metadata.file_path").alias("topic"),
             F.lit(None).cast("bigint").alias("partition_id"),
@@ -120,7 +124,9 @@ def kafka_starting_offsets(positions: DataFrame) -> str:
     return json.dumps(offsets, sort_keys=True)
 
 
-def _rate_limited(options: Mapping[str, str]) -> dict[str, str]:
-    if "maxFilesPerTrigger" in options:
-        return dict(options)
-    return {"maxBytesPerTrigger": str(MICRO_BATCH_BYTES), **options}
+def _file_options(spark: SparkSession, options: Mapping[str, str]) -> dict[str, str]:
+    # By default Spark silently skips a file that lands with a modification time over a week old.
+    defaults = {"maxFileAge": "36500d"}
+    if "maxFilesPerTrigger" not in options:
+        defaults["maxBytesPerTrigger"] = str(micro_batch_bytes(spark))
+    return {**defaults, **options}

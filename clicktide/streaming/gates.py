@@ -76,7 +76,7 @@ class ReviewBans(StreamJob):
     reviews: Callable[[], DataFrame]
 
     def update(self, rows: DataFrame, tx: Transaction) -> None:
-        counts = daily_counts(as_clicks(rows), "ad_id", "user_id", batch_start())
+        counts = tx.cache(daily_counts(as_clicks(rows), "ad_id", "user_id", batch_start()))
         judged = with_listed(with_verdict_in_force(counts, self.reviews()), self.blacklist)
         is_blocked = F.coalesce("is_fraud", "is_listed")
         traffic = judged.groupBy("click_day", "ad_id").agg(

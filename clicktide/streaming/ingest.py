@@ -30,7 +30,9 @@ LANDED_SCHEMA = (
     "topic string, partition_id bigint, record_offset bigint, arrived_ms bigint,"
     " record_key string, payload string"
 )
-LOADED_CLICKS = Table("loaded_clicks", f"arrival_day string, {CLICK}", day="arrival_day")
+LOADED_CLICKS = Table(
+    "loaded_clicks", f"arrival_day string, {CLICK}", day="arrival_day", arrives_by_day=True
+)
 REJECTED_LINES = Table(
     "rejected_lines",
     "arrival_day string, file string, payload string, reason string",

@@ -1,12 +1,12 @@
 """Minute counts that become final, and the clicks that are diverted to make that possible.
 
 Whether a click is timely depends only on its own two times, so a device whose clock runs far ahead
-cannot make other clicks late. The two jobs read the same source and account for each click once.
+cannot make other clicks late. Every click is either counted or diverted, in the same commit.
 """
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clicktide.functions.time import MINUTE_MS
@@ -16,8 +16,6 @@ from clicktide.sinks.store import Store, Transaction
 from clicktide.sinks.table import Merge, Table
 from clicktide.streaming.job import StreamJob
 
-TOLERANCE_MS = 30 * MINUTE_MS
-
 TIMELY_TREND = Table(
     "timely_trend",
     "ad_id string, minute_ms bigint, click_count bigint",
@@ -28,49 +26,35 @@ TIMELY_TREND = Table(
 UNTIMELY_CLICKS = Table("untimely_clicks", f"{CLICK}, arrived_ms bigint", day="arrived_ms")
 
 
-def _is_timely(tolerance_ms: int) -> Column:
-    apart_us = F.abs(F.unix_micros("arrived_at") - F.unix_micros("clicked_at"))
-    return apart_us <= tolerance_ms * 1000
-
-
 @dataclass
 class TimelyTrend(StreamJob):
     """Counts timely clicks per ad and minute, and forgets minutes that can no longer change.
 
     One timely click can be ``tolerance_ms`` ahead and a later one as far behind, so the watermark
-    trails by twice that. ``disorder_ms`` allows for partitions that are read at different speeds.
+    trails by twice that. Clicks must come in arrival order, give or take ``disorder_ms``.
     """
 
-    tolerance_ms: int = TOLERANCE_MS
+    tolerance_ms: int = 30 * MINUTE_MS
     disorder_ms: int = 10 * MINUTE_MS
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return (
-            as_clicks(stream)
-            .where(_is_timely(self.tolerance_ms))
+        clicks = as_clicks(stream)
+        apart_us = F.abs(F.unix_micros("arrived_at") - F.unix_micros("clicked_at"))
+        is_timely = apart_us <= self.tolerance_ms * 1000
+        counts = (
+            clicks.where(is_timely)
             .withWatermark("clicked_at", f"{2 * self.tolerance_ms + self.disorder_ms} milliseconds")
             .groupBy("ad_id", F.window("clicked_at", "1 minute"))
             .agg(F.count("*").alias("click_count"))
+            .select("ad_id", F.unix_millis("window.start").alias("minute_ms"), "click_count")
         )
+        diverted = clicks.where(~is_timely).select(UNTIMELY_CLICKS.columns)
+        return counts.unionByName(diverted, allowMissingColumns=True)
 
     def update(self, rows: DataFrame, tx: Transaction) -> None:
-        tx.write(TIMELY_TREND, rows.withColumn("minute_ms", F.unix_millis("window.start")))
+        rows = tx.cache(rows)
+        tx.write(TIMELY_TREND, rows.where(F.isnotnull("minute_ms")))
+        tx.write(UNTIMELY_CLICKS, rows.where(F.isnull("minute_ms")))
 
     def result(self, store: Store) -> DataFrame:
         return store.read(TIMELY_TREND)
-
-
-@dataclass
-class UntimelyClicks(StreamJob):
-    """Keeps the clicks that ``TimelyTrend`` does not count."""
-
-    tolerance_ms: int = TOLERANCE_MS
-
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return as_clicks(stream).where(~_is_timely(self.tolerance_ms))
-
-    def update(self, rows: DataFrame, tx: Transaction) -> None:
-        tx.write(UNTIMELY_CLICKS, rows)
-
-    def result(self, store: Store) -> DataFrame:
-        return store.read(UNTIMELY_CLICKS)

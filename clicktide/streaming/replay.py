@@ -12,7 +12,7 @@ from clicktide.functions.time import BATCH_MS, floor_to
 from clicktide.scratch import new_folder
 from clicktide.sinks.store import Store
 from clicktide.sources.archive import Archive
-from clicktide.sources.feed import MICRO_BATCH_BYTES, ParquetSource
+from clicktide.sources.feed import ParquetSource, micro_batch_bytes
 from clicktide.streaming.job import Listener, StreamJob
 
 _ALL_NEW_FILES = {"maxFilesPerTrigger": str(2**31 - 1)}
@@ -71,7 +71,7 @@ class Replay:
         spark = self.archive.spark
         whole = replace(self.archive.source(self.table), options=_ALL_NEW_FILES, whole_batches=True)
         size = Folder(spark, self.archive.path(self.table)).size()
-        count = max(self.min_slices, math.ceil(size / MICRO_BATCH_BYTES))
+        count = max(self.min_slices, math.ceil(size / micro_batch_bytes(spark)))
         if count == 1:
             yield whole
             return

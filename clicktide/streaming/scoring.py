@@ -26,7 +26,7 @@ USER_EVIDENCE = Table(
     Merge.ADD,
     key=EVIDENCE_KEY,
 )
-PASSED_CLICKS = Table("passed_clicks", _SCORED_CLICK, day="arrived_ms")
+PASSED_CLICKS = Table("passed_clicks", _SCORED_CLICK, day="arrived_ms", arrives_by_day=True)
 BLOCKED_CLICKS = Table("blocked_clicks", _SCORED_CLICK, day="arrived_ms")
 
 
@@ -47,7 +47,7 @@ class FraudFilter(WholeBatchJob):
         new = tx.cache(evidence(clicks, F.col("batch_ms")))
         before = tx.matching(USER_EVIDENCE, new.select("user_id"))
         scores = profiles_by_batch(new, before).select(*moment, self.registry.current().score())
-        scored = tx.cache(PASSED_CLICKS.conform(lookup(clicks, scores, moment)))
+        scored = tx.cache(PASSED_CLICKS.conform(lookup(clicks, scores, moment, "left")))
         is_blocked = F.col("fraud_score") > self.block_above
         tx.write(USER_EVIDENCE, count_by(new, *EVIDENCE_KEY))
         tx.write(PASSED_CLICKS, scored.where(~is_blocked))

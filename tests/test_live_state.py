@@ -48,12 +48,11 @@ def test_closed_minutes_leave_the_state_and_untimely_clicks_are_kept(store, tmp_
     land(inbox, [logged(T0)], source.schema)
     land(inbox, [logged(T0 - 30 * MINUTE_MS, arrived=T0), logged(T0 + 9 * HOUR_MS)], source.schema)
 
-    query = lateness.TimelyTrend().start(source, store, tmp_path / "timely")
+    query = lateness.TimelyTrend().start(source, store, tmp_path / "checkpoint")
     query.awaitTermination()
-    lateness.UntimelyClicks().catch_up(source, store, tmp_path / "untimely")
     assert query.lastProgress["stateOperators"][0]["numRowsTotal"] == 1
     assert bag(lateness.TimelyTrend().result(store).select("click_count")) == bag([(1,)] * 4)
-    assert bag(lateness.UntimelyClicks().result(store).select("user_id")) == bag([("fast",)])
+    assert bag(store.read(lateness.UNTIMELY_CLICKS).select("user_id")) == bag([("fast",)])
 
 
 def test_an_expired_ban_leaves_no_state(store, tmp_path):

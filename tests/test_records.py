@@ -1,6 +1,7 @@
 """Getting records in and out."""
 
 import json
+import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -73,13 +74,15 @@ def test_landing_resumes_without_losing_or_doubling(spark, tmp_path):
     assert bag(landed) == bag([("a", 0), ("b", 0), ("a", 1), ("b", 1)])
 
 
-def test_a_second_run_loads_only_new_files(store, tmp_path):
+def test_a_second_run_loads_just_the_files_that_landed_since_however_old(store, tmp_path):
     day = tmp_path / "inbox" / "arrival_day=2024-01-01"
     day.mkdir(parents=True)
     job = ingest.LoadFiles()
     source = TextSource(str(day.parent), job.folder_columns)
     for name, lines in {"a": [payload(T0), "", '"unclosed'], "b": [payload(T0)]}.items():
         (day / f"{name}.txt").write_text("\n".join(lines) + "\n")
+        if name == "b":
+            os.utime(day / "b.txt", (T0 / 1000,) * 2)
         job.catch_up(source, store, tmp_path / "checkpoint")
     assert bag(job.result(store)) == bag([("2024-01-01", 4, 2, 2, 1)])
 

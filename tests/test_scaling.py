@@ -68,8 +68,10 @@ def test_a_stream_lookup_salts_what_it_cannot_broadcast(spark, hot_clicks):
 @pytest.mark.parametrize("block_width", [1, 10, 1000])
 def test_blockwise_windows_equal_plain_ones(series, block_width):
     whole = Window.partitionBy("key").orderBy("at")
-    lagged = series.withColumn("previous", F.lag(F.struct("at", "amount")).over(whole)).dropna()
-    assert bag(with_previous(series, ["key"], "at", block_width, ["amount"])) == bag(lagged)
+    lagged = series.withColumn("previous", F.lag(F.struct("at", "amount")).over(whole))
+    for keep in (F.lit(True), F.col("amount") > F.col("previous.amount")):
+        found = with_previous(series, ["key"], "at", block_width, keep, ["amount"])
+        assert bag(found) == bag(lagged.where(keep))
     running = with_running_total(series, ["key"], "at", "amount", block_width, "total")
     assert bag(running) == bag(series.withColumn("total", F.sum("amount").over(whole)))
 

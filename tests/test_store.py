@@ -107,6 +107,8 @@ def test_a_store_removes_only_superseded_folders_that_it_wrote(spark, tmp_path):
             tx.overwrite(target, frame(spark, SCHEMA, [(MONDAY, "a", n)]))
     left = set((tmp_path / target.name).iterdir())
     assert foreign < left and len(left - foreign) == 2
+    assert len(list((tmp_path / "_commits").glob("*.json"))) == 1 + 2
+    assert store.unused_folders() == [str(path) for path in sorted(left)[:2]]
     assert bag(store.read(target)) == bag([(MONDAY, "a", 3)])
 
 
