@@ -5,7 +5,7 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame
 
 from clicktide.functions.time import day_text
-from clicktide.operators.blacklist import drop_listed
+from clicktide.operators.blacklist import drop_listed, with_listed
 from clicktide.operators.clicks import complete_clicks, incomplete_rows
 from clicktide.operators.counts import count_by, daily_counts, minute_trend
 from clicktide.operators.ranking import PROVINCE_DAY, TOP_SIZE, top_ads
@@ -26,7 +26,7 @@ from clicktide.sinks.catalog import (
     as_listed,
     click_days,
 )
-from clicktide.sinks.store import Store, Transaction
+from clicktide.sinks.store import Store
 from clicktide.sinks.table import Table
 
 INCOMPLETE_ROWS = Table("incomplete_rows", f"{CLICK}, arrived_ms bigint", day="arrived_ms")
@@ -50,10 +50,13 @@ def backfill(
         clicks = clicks.where(day_text("click_ms").isin(*days))
 
     with store.transaction() as tx:
-        copies = tx.cache(copies_per_batch(clicks))
+        copies = tx.cache(with_listed(copies_per_batch(clicks), tx.read(BLACKLIST)))
         covered = click_days(copies) if days is None else days
-        listed = _extend_blacklist(flagged_users(only_valid(copies), threshold), tx)
-        kept = drop_listed(copies, listed)
+        unlisted = copies.where("NOT is_listed")
+        flagged = tx.compute(as_listed(flagged_users(only_valid(unlisted), threshold)))
+        tx.write(BLACKLIST, flagged)
+
+        kept = drop_listed(unlisted, flagged)
         counts = tx.cache(daily_counts(kept, "ad_id", "province", "city"))
         rebuilt = {
             USER_CLICKS: daily_counts(only_valid(kept), *CLICK_TEXT),
@@ -78,12 +81,4 @@ def ban_heavy_clickers(log: DataFrame, store: Store, threshold: int = DAILY_LIMI
 def ban_users(users: DataFrame, store: Store) -> None:
     """Add users to the stored blacklist, unless they are on it."""
     with store.transaction() as tx:
-        _extend_blacklist(users, tx)
-
-
-def _extend_blacklist(users: DataFrame, tx: Transaction) -> DataFrame:
-    """List those of the users who are not listed yet, and return the whole list."""
-    stored = tx.read(BLACKLIST)
-    added = tx.cache(drop_listed(as_listed(users), stored))
-    tx.write(BLACKLIST, added)
-    return stored.unionByName(added)
+        tx.write(BLACKLIST, drop_listed(as_listed(users), tx.read(BLACKLIST)))

@@ -10,7 +10,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clicktide.functions.predicates import sum_if
 from clicktide.functions.time import floor_to
 from clicktide.operators.counts import count_by
 from clicktide.operators.joins import lookup
@@ -63,37 +62,33 @@ class SlidingWindows:
             .select("ad_id", "window_end_ms", "click_count", "step")
         )
 
-    def top_ads(self, blocks: DataFrame, n: int = TOP_SIZE) -> DataFrame:
-        """The ``n`` most-clicked ads of every window that holds a click."""
-        contenders = lookup(blocks, self._contenders(blocks, n), ["block_ms", "ad_id"], "left_semi")
-        first = F.greatest(self._enters(), F.col("block_ms"))
-        last = F.least(self._leaves(), self._block_end()) - self.slide_ms
-        windows = contenders.where(first <= last).withColumn(
-            "window_end_ms", F.explode(_steps(first, last, self.slide_ms))
+    def entry_bars(self, blocks: DataFrame, n: int = TOP_SIZE) -> DataFrame:
+        """Each block's ``bar``, if it has one: a count that ``n`` ads reach in all its windows."""
+        in_all = (self._enters() <= F.col("block_ms")) & (self._leaves() >= self._block_end())
+        floors = count_by(blocks.where(in_all), "block_ms", "ad_id")
+        return (
+            top_n(floors, ["block_ms"], [F.desc("click_count")], n, "place")
+            .where(F.col("place") >= n)
+            .select("block_ms", F.col("click_count").alias("bar"))
         )
-        return top_ads(count_by(windows, "window_end_ms", "ad_id"), ("window_end_ms",), n)
 
-    def _contenders(self, blocks: DataFrame, n: int) -> DataFrame:
-        """The ads that might rank in some window of a block.
+    def top_ads(self, blocks: DataFrame, bars: DataFrame, n: int = TOP_SIZE) -> DataFrame:
+        """The ``n`` most-clicked ads of every window that holds a click.
 
-        Panes that lie in all windows of the block give an ad a count it never falls below, and
-        all the block's panes give one it never exceeds. An ad whose ceiling is under the floors
-        of ``n`` others cannot rank, which rules out the long tail exactly.
+        An ad whose clicks in a whole block stay under the block's bar cannot rank in any of its
+        windows. That rules out the long tail exactly, before panes are copied into windows.
         """
-        in_all = (self._enters() <= F.col("block_ms")) & (self._leaves() >= self._block_end())
-        bounds = blocks.groupBy("block_ms", "ad_id").agg(
-            sum_if(in_all, "click_count").alias("floor"), F.sum("click_count").alias("ceiling")
-        )
-        bars = (
-            top_n(bounds, ["block_ms"], [F.desc("floor")], n, "place")
-            .where(F.col("place") >= n)
-            .select("block_ms", F.col("floor").alias("bar"))
-        )
-        return (
-            lookup(bounds, bars, ["block_ms"], "left")
-            .where(F.col("ceiling") >= F.coalesce("bar", F.lit(0)))
-            .select("block_ms", "ad_id")
+        in_block = F.sum("click_count").over(Window.partitionBy("block_ms", "ad_id"))
+        first = F.greatest(self._enters(), F.col("block_ms"))
+        last = F.least(self._leaves(), self._block_end()) - self.slide_ms
+        windows = (
+            lookup(blocks, bars, ["block_ms"], "left")
+            .withColumn("may_rank", in_block >= F.coalesce("bar", F.lit(0)))
+            .where(F.col("may_rank") & (first <= last))
+            .withColumn("window_end_ms", F.explode(_steps(first, last, self.slide_ms)))
         )
+        counts = count_by(windows, "block_ms", "ad_id", "window_end_ms")
+        return top_ads(counts, ("window_end_ms",), n)
 
     def _enters(self) -> Column:
         """The end of the first window that holds the pane."""

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from clicktide.files import Folder, OwnFiles
 from clicktide.operators.joins import lookup
 from clicktide.session import ADAPTIVE, overridden
+from clicktide.sinks.partitioned import grouped_for_writing
 from clicktide.sinks.table import VERSION, Merge, Table
 
 _COMMITS = "_commits"
@@ -141,6 +142,11 @@ class Transaction(Snapshot):
         self.cached.append(rows.persist())
         return rows
 
+    def compute(self, rows: DataFrame) -> DataFrame:
+        """Like ``cache``, but at once, so that joins are planned with the rows' true size."""
+        self.cache(rows).write.format("noop").mode("append").save()
+        return rows
+
     def write(self, table: Table, rows: DataFrame) -> None:
         """Merge rows into the table in the way that it declares."""
         if table in self.writes:
@@ -272,11 +278,10 @@ class Store:
         return self._own.new_folder(f"{table.name}/{version:012d}")
 
     def _write(self, table: Table, rows: DataFrame, folder: str, level: int) -> list[Part]:
-        """Rebalancing gives a small day one file and spreads a large day over many tasks."""
         path = f"{self.root}/{folder}"
         dated = rows.withColumn(_DAY, table.partition())
         if not table.arrives_by_day:
-            dated = dated.hint("rebalance", _DAY) if table.day else dated.hint("rebalance")
+            dated = grouped_for_writing(dated, _DAY, table.key or table.columns)
         dated.write.partitionBy(_DAY).parquet(path)
         days = [name.removeprefix(f"{_DAY}=") for name in self._files.list(folder)]
         return [Part(folder, day, level) for day in days]

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from clicktide.files import Folder
 from clicktide.functions.time import BATCH_MS, floor_to
 from clicktide.scratch import new_folder
+from clicktide.sinks.partitioned import grouped_for_writing
 from clicktide.sinks.store import Store
 from clicktide.sources.archive import Archive
 from clicktide.sources.feed import ParquetSource, micro_batch_bytes
@@ -75,8 +76,9 @@ class Replay:
         if count == 1:
             yield whole
             return
-        sliced = with_arrival_slice(self.archive.table(self.table), count)
-        sliced.hint("rebalance", "slice").write.partitionBy("slice").parquet(f"{self.folder}/queue")
+        rows = self.archive.table(self.table)
+        sliced = grouped_for_writing(with_arrival_slice(rows, count), "slice", rows.columns)
+        sliced.write.partitionBy("slice").parquet(f"{self.folder}/queue")
         folder = Folder(spark, self.folder)
         for number in range(count):
             if folder.exists(f"queue/slice={number}"):

@@ -92,7 +92,8 @@ class SlidingTopAds(StreamJob):
         windows = SlidingWindows(self.length_ms, self.slide_ms, slides * self.slide_ms)
         clicks = drop_listed(as_clicks(rows), self.blacklist)
         blocks = _touched_blocks(windows, clicks, ["block_ms"], tx)
-        tx.write(WINDOW_TOP_ADS, windows.top_ads(blocks, self.top_size))
+        bars = tx.compute(windows.entry_bars(blocks, self.top_size))
+        tx.write(WINDOW_TOP_ADS, windows.top_ads(blocks, bars, self.top_size))
 
     def result(self, store: Store) -> DataFrame:
         return store.read(WINDOW_TOP_ADS)
