@@ -205,7 +205,7 @@ def run_stream(run: Run) -> None:
     listeners: list[Listener] = [Preview(job.result_tables)] if args.preview else []
     if run.database:
         mirror = DatabaseMirror(run.database, job.result_tables)
-        mirror.copy_all(run.store.snapshot())
+        mirror(run.store.snapshot())
         listeners.append(mirror)
 
     job.start(source, run.store, args.checkpoint, args.every, listeners).awaitTermination()

@@ -39,10 +39,9 @@ def retrain(store: Store, reviews: DataFrame, registry: ModelRegistry, trials: S
     )
     as_of_ms = passed.union(blocked).agg(F.max("arrived_ms")).first()[0]
     known = reviews.where(F.unix_millis("reviewed_at") <= as_of_ms)
-    outcome = {"as_of_ms": as_of_ms, **asdict(refresh(_reviewed_users(seen, known), registry))}
+    trial = refresh(_reviewed_users(seen, known), registry)
     with trials.transaction() as tx:
-        columns = [F.lit(value).alias(name) for name, value in outcome.items()]
-        tx.write(MODEL_TRIALS, tx.spark.range(1).select(columns))
+        tx.write(MODEL_TRIALS, MODEL_TRIALS.row(tx.spark, as_of_ms=as_of_ms, **asdict(trial)))
 
 
 def _reviewed_users(seen: Snapshot, reviews: DataFrame) -> DataFrame:

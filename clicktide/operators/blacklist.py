@@ -15,8 +15,7 @@ def _users(blacklist: DataFrame) -> DataFrame:
 def drop_listed(rows: DataFrame, blacklist: DataFrame) -> DataFrame:
     """The rows, batch or streaming, whose user is not listed. A null user is never listed."""
     if rows.isStreaming:
-        spread_by = [name for name in ("arrived_ms", "record_offset") if name in rows.columns]
-        return stream_lookup(rows, _users(blacklist), ["user_id"], "left_anti", spread_by)
+        return stream_lookup(rows, _users(blacklist), ["user_id"], "left_anti", ["arrived_ms"])
     return lookup(rows, _users(blacklist), ["user_id"], "left_anti")
 
 

@@ -67,6 +67,11 @@ def malformed_records(records: DataFrame, *extra_columns: str) -> DataFrame:
     )
 
 
+def are_records(rows: DataFrame) -> bool:
+    """Whether these are raw records, as opposed to log rows."""
+    return "payload" in rows.columns
+
+
 def as_clicks(rows: DataFrame) -> DataFrame:
     """Clicks from raw records or from log rows, so that one job serves both kinds of source."""
-    return parse_records(rows) if "payload" in rows.columns else complete_clicks(rows)
+    return parse_records(rows) if are_records(rows) else complete_clicks(rows)

@@ -41,12 +41,13 @@ def stream_lookup(
     """Join a stream to a static table, where adaptive execution cannot help.
 
     The table is measured once. It is broadcast if small; beyond that the join is salted with a
-    hash of the ``spread_by`` columns, which should differ between the rows of one key.
+    hash of the input partition and the ``spread_by`` columns, which spreads even exact copies.
     """
     row_bytes = F.octet_length(F.concat_ws("", *table.columns)) + _ROW_OVERHEAD_BYTES
     if (table.agg(F.sum(row_bytes)).first()[0] or 0) <= broadcast_bytes:
         return stream.join(F.broadcast(table), list(on), how)
-    salted = stream.withColumn("_salt", F.pmod(F.hash(*spread_by), F.lit(STREAM_SALTS)))
+    salt = F.pmod(F.hash(F.spark_partition_id(), *spread_by), F.lit(STREAM_SALTS))
+    salted = stream.withColumn("_salt", salt)
     copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(STREAM_SALTS - 1))))
     return salted.join(copies.hint("merge"), [*on, "_salt"], how).drop("_salt")
 
@@ -54,13 +55,15 @@ def stream_lookup(
 def tiled_pairs(left: DataFrame, right: DataFrame, group: str, size: str, member: str) -> DataFrame:
     """Match each left row with the right rows of its group, as the structs ``a`` and ``b``.
 
-    The output of such a join is far larger than its input, so adaptive execution would not see
-    a need to split it. Instead the right rows of a group, ``size`` in number, are dealt into tiles
-    by their ``member`` column, and every tile is joined on its own.
+    The output of such a join is far larger than its input, so adaptive execution would merge
+    its tasks rather than split them. Here the right rows of a group, at most ``size`` in number,
+    are dealt into tiles by their ``member`` column, and the tiles over a fixed number of tasks.
     """
     tiles = F.ceil(F.col(size) / TILE_ROWS)
     every_tile = F.explode(F.sequence(F.lit(0), tiles - 1)).alias("_tile")
     own_tile = F.pmod(F.xxhash64(member), tiles).alias("_tile")
     a = left.select(group, F.struct(*left.columns).alias("a"), every_tile)
     b = right.select(group, F.struct(*right.columns).alias("b"), own_tile)
+    tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    a, b = (side.repartition(tasks, group, "_tile") for side in (a, b))
     return a.join(b.hint("merge"), [group, "_tile"]).select("a", "b")

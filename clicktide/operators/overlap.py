@@ -71,9 +71,14 @@ class OverlapSearch:
             .drop("shard", "holders")
         )
 
-    def _leaves_room(self, depth: int) -> Column:
-        """Whether an entry can be the ``depth``-th item that a user shares with a partner."""
-        needed = F.ceil(F.col("size") * self.min_jaccard - _ROUNDING_SLACK)
+    def _leaves_room(self, depth: int, as_smaller: bool = False) -> Column:
+        """Whether an entry can be the ``depth``-th item that a user shares with a partner.
+
+        A user must share a larger part of their items to be the smaller one of a similar pair.
+        """
+        jaccard = self.min_jaccard
+        share = 2 * jaccard / (1 + jaccard) if as_smaller else jaccard
+        needed = F.ceil(F.col("size") * share - _ROUNDING_SLACK)
         return F.col("after") + depth >= F.greatest(needed, F.lit(self.min_shared))
 
     def _groups(self, entries: DataFrame, scratch: Scratch) -> DataFrame:
@@ -96,11 +101,17 @@ class OverlapSearch:
         return reduce(DataFrame.union, (groups.select(last.columns) for groups in settled), last)
 
     def _sized(self, members: DataFrame, depth: int) -> DataFrame:
-        """Drop groups of one, and mark the members for whom splitting costs less than probing."""
-        sizes = members.groupBy("group").agg(F.count("*").alias("group_size"))
+        """Drop groups that hold no pair, and mark members who are cheaper split than paired."""
+        members = members.withColumn("can_be_smaller", self._leaves_room(depth, as_smaller=True))
         size = F.col("group_size")
+        sizes = (
+            members.groupBy("group")
+            .agg(F.count("*").alias("group_size"), F.max("can_be_smaller").alias("has_smaller"))
+            .where((size > 1) & F.col("has_smaller"))
+            .drop("has_smaller")
+        )
         can_split = (size > self.crowd) & F.col("is_ordered") & (F.col("after") < size)
-        return lookup(members.drop("item"), sizes.where(size > 1), ["group"]).withColumns(
+        return lookup(members.drop("item"), sizes, ["group"]).withColumns(
             {"depth": F.lit(depth), "can_split": can_split}
         )
 
@@ -119,22 +130,26 @@ class OverlapSearch:
 
     def _candidates(self, groups: DataFrame) -> DataFrame:
         """The distinct pairs that no bound rules out, as the structs ``small`` and ``large``."""
+
+        def meet(probing: DataFrame, probed: DataFrame) -> DataFrame:
+            return tiled_pairs(probing.where("probes"), probed, "group", "group_size", "user_id")
+
+        smaller = groups.where("can_be_smaller")
+        found_by_larger = meet(groups, smaller.where("NOT probes")).select("b", "a")
+        met = meet(smaller, groups).union(found_by_larger)
+
         a, b = F.col("a"), F.col("b")
         differing = sum(F.bit_count(a[word].bitwiseXOR(b[word])) for word in _SIGNATURE_WORDS)
+        by_signature = (a["shareable"] + b["shareable"] - differing) / 2
         at_most = F.least(
             a["size"],
-            b["size"],
             a["depth"] + F.least(a["after"], b["after"]),
-            F.when(
-                a["is_ordered"] & b["is_ordered"], (a["shareable"] + b["shareable"] - differing) / 2
-            ),
+            F.when(a["is_ordered"] & b["is_ordered"], by_signature),
         )
-        users = [F.struct(f"{side}.size", f"{side}.user_id") for side in ("a", "b")]
+        small, large = (F.struct(f"{side}.size", f"{side}.user_id") for side in ("a", "b"))
         return (
-            tiled_pairs(groups.where("probes"), groups, "group", "group_size", "user_id")
-            .where((a["user_id"] < b["user_id"]) | (~b["probes"] & (a["user_id"] != b["user_id"])))
-            .where(self._suffices(at_most, a["size"] + b["size"]))
-            .select(F.least(*users).alias("small"), F.greatest(*users).alias("large"))
+            met.where(self._suffices(at_most, a["size"] + b["size"]) & (small < large))
+            .select(small.alias("small"), large.alias("large"))
             .distinct()
         )
 

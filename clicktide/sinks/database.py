@@ -28,10 +28,11 @@ URL_SETTING = "spark.clicktide.jdbc.url"
 
 _ROW_KEY = "row_key"
 _ROW_KEY_DIGITS = 32
+_MIRROR_PROGRESS = Table("mirror_progress", "folder string, version bigint", key=("folder",))
 
 
 def fits_database(rows: DataFrame, required: Sequence[str] | None = None) -> Column:
-    """No text of the row is too long, and no ``required`` column (by default, none at all) null."""
+    """No text is too long, and none of the ``required`` columns, by default all, is null."""
     texts = [name for name, kind in rows.dtypes if kind == "string"]
     short = (F.isnull(name) | (F.length(name) <= MAX_TEXT_CHARACTERS) for name in texts)
     return none_null(rows.columns if required is None else required) & all_of(short)
@@ -62,7 +63,7 @@ class Database:
     def read(self, table: Table) -> DataFrame:
         """The table, fetched over several connections. A missing table is empty."""
         if not self.exists(table):
-            return self.spark.createDataFrame([], table.schema)
+            return table.empty(self.spark)
         rows = self.spark.read.jdbc(
             self.url, table.name, predicates=self._key_ranges(), properties=self._options()
         )
@@ -182,21 +183,25 @@ def session_database(spark: SparkSession) -> Database:
 class DatabaseMirror:
     """After each micro-batch, copy the rows that it changed from the store to a database.
 
-    The copy carries totals rather than increments, so repeating it after a crash is safe. Rows
-    that do not fit the database's columns stay in the store only.
+    The database notes in the same transaction which commit it has reached. If it is new, or has
+    missed a commit, all rows are copied instead. Rows that do not fit its columns stay in the
+    store only, and rows whose keys the store does not have are left alone.
     """
 
     database: Database
     tables: Sequence[Table]
 
     def __call__(self, snapshot: Snapshot) -> None:
-        self._copy({table: snapshot.latest_changes(table) for table in self.tables})
-
-    def copy_all(self, snapshot: Snapshot) -> None:
-        """Bring a new database up to date with everything that the store holds."""
-        self._copy({table: snapshot.read(table) for table in self.tables})
-
-    def _copy(self, changes: Mapping[Table, DataFrame]) -> None:
-        self.database.replace(
-            {table: rows.where(fits_database(rows, table.key)) for table, rows in changes.items()}
+        progress = self.database.read(_MIRROR_PROGRESS).where(F.col("folder") == snapshot.root)
+        behind = snapshot.version - (progress.agg(F.max("version")).first()[0] or 0)
+        if not behind:
+            return
+        fetch = snapshot.latest_changes if behind == 1 else snapshot.read
+        changes = {}
+        for table in self.tables:
+            rows = fetch(table)
+            changes[table] = rows.where(fits_database(rows, table.key))
+        changes[_MIRROR_PROGRESS] = _MIRROR_PROGRESS.row(
+            snapshot.spark, folder=snapshot.root, version=snapshot.version
         )
+        self.database.replace(changes)

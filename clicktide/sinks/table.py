@@ -4,7 +4,7 @@ from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 from enum import Enum, auto
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clicktide.functions.time import day_text, looks_like_day
@@ -63,6 +63,14 @@ class Table:
         """Just the table's columns, in its order and types."""
         return rows.selectExpr(*(f"CAST({n} AS {kind}) AS {n}" for n, kind in self.types.items()))
 
+    def row(self, spark: SparkSession, **values: object) -> DataFrame:
+        """A single row of the table. Columns that are not given are null."""
+        columns = [F.lit(values.get(name)).alias(name) for name in self.columns]
+        return self.conform(spark.range(1, numPartitions=1).select(columns))
+
+    def empty(self, spark: SparkSession) -> DataFrame:
+        return self.row(spark).limit(0)
+
     def partition(self) -> Column:
         """The name of a row's partition. Malformed days share one, so their number is bounded."""
         if self.day is None:

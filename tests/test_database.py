@@ -61,14 +61,14 @@ def test_the_totals_job_heeds_users_listed_by_hand_and_can_be_rerun(spark, datab
         assert store.read(database_totals.UNFIT_CLICKS).count() == len(unfit)
 
 
-def test_a_live_job_keeps_its_five_tables_in_the_database(database, store, tmp_path):
+def test_a_database_catches_up_with_a_live_job_and_follows_it(database, store, tmp_path):
     job = ClickStats(threshold=1, outside_blacklist=lambda: database.read(BLACKLIST), top_size=1)
     mirror = DatabaseMirror(database, job.result_tables)
     source = ParquetSource(str(tmp_path / "inbox"), whole_batches=True)
-    batches = [[("u", "a")], [("u", "a"), ("x", "b"), ("y", "b"), ("z", "b")]]
-    for number, clicks in enumerate(batches):
+    unmirrored, overtaking = [("missed", "c")], [("u", "a"), ("x", "b"), ("y", "b"), ("z", "b")]
+    for number, clicks in enumerate([unmirrored, [("u", "a")], overtaking]):
         ms = T0 + number * BATCH_MS
         land(tmp_path / "inbox", [record(0, ms, payload(ms, *click)) for click in clicks])
-        job.catch_up(source, store, tmp_path / "checkpoint", [mirror])
+        job.catch_up(source, store, tmp_path / "checkpoint", [mirror] if number else [])
     for table in job.result_tables:
         assert bag(database.read(table)) == bag(store.read(table)) != bag([])

@@ -49,7 +49,27 @@ def test_splitting_crowded_groups_loses_no_pair(spark, search, monkeypatch):
     assert bag(search.pairs(items_of(spark, sets))) == bag(expected)
 
 
-def test_crowds_that_share_too_little_are_never_paired(spark, monkeypatch):
+@pytest.fixture
+def compared(monkeypatch) -> list[int]:
+    """How many pairs each join of a search has looked at."""
+    sizes = []
+
+    def counting(*arguments):
+        pairs = joins.tiled_pairs(*arguments)
+        sizes.append(pairs.count())
+        return pairs
+
+    monkeypatch.setattr(overlap, "tiled_pairs", counting)
+    return sizes
+
+
+def test_a_crowd_just_short_of_being_twins_is_never_paired(spark, compared):
+    sets = {f"u{n}": {-1, -2, -3, -4, 3 * n, 3 * n + 1, 3 * n + 2} for n in range(3000)}
+    assert OverlapSearch(min_shared=4, min_jaccard=0.5).pairs(items_of(spark, sets)).isEmpty()
+    assert set(compared) == {0}
+
+
+def test_crowds_that_share_too_little_are_never_paired(spark, compared):
     # Everyone holds item 0 and twelve more items with 59 holders each, yet no two share a third.
     prime = 59
     sets = {
@@ -57,16 +77,8 @@ def test_crowds_that_share_too_little_are_never_paired(spark, monkeypatch):
         for slope in range(prime)
         for shift in range(prime)
     }
-    compared = []
-
-    def counting(*arguments):
-        pairs = joins.tiled_pairs(*arguments)
-        compared.append(pairs.count())
-        return pairs
-
-    monkeypatch.setattr(overlap, "tiled_pairs", counting)
     assert OverlapSearch(min_shared=5, crowd=32).pairs(items_of(spark, sets)).isEmpty()
-    assert compared == [0]
+    assert set(compared) == {0}
 
 
 @pytest.mark.parametrize("roamer_ads", [0, 7])
