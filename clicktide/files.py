@@ -26,6 +26,11 @@ class Folder:
         names = (status.getPath().getName() for status in self._fs.listStatus(self._at(name)))
         return sorted(found for found in names if not found.startswith(("_", ".")))
 
+    def last(self, pattern: str) -> str | None:
+        """The greatest file name that matches a glob pattern, without fetching the others."""
+        matches = self._fs.globStatus(self._at(pattern))
+        return matches[len(matches) - 1].getPath().getName() if matches else None
+
     def size(self) -> int:
         """Bytes of all files at or below the path."""
         return self._fs.getContentSummary(self._at("")).getLength()

@@ -94,13 +94,12 @@ class ModelRegistry:
 
     def version(self) -> int:
         """The number of the model in service; 0 before any is published."""
-        names = self._folder.list()
-        return int(names[-1].removesuffix(".json")) if names else 0
+        name = self._folder.last("*.json")
+        return int(name.removesuffix(".json")) if name else 0
 
     def current(self) -> FraudModel:
-        names = self._folder.list()
-        saved = json.loads(self._folder.read_text(names[-1])) if names else {}
-        return FraudModel(**saved)
+        name = self._folder.last("*.json")
+        return FraudModel(**json.loads(self._folder.read_text(name))) if name else FraudModel()
 
     def publish(self, model: FraudModel) -> None:
         """Put a model into service. Running filters pick it up with their next micro-batch."""

@@ -51,10 +51,10 @@ def minute_trend(clicks: DataFrame, zone: str = "UTC") -> DataFrame:
     return label_minutes(minute_counts(clicks))
 
 
-def geo_counts(clicks: DataFrame, grains: tuple[str, ...] = ("day",)) -> DataFrame:
-    """Clicks per ad, province and city at each time grain, in one pass over the clicks."""
+def grain_counts(clicks: DataFrame, grains: tuple[str, ...], *keys: str) -> DataFrame:
+    """Clicks per time bucket and keys at each of the grains, in one pass over the clicks."""
     bucketed = clicks.select("*", grain_buckets("click_ms", grains))
-    return count_by(bucketed, "grain", "bucket_ms", "ad_id", "province", "city")
+    return count_by(bucketed, "grain", "bucket_ms", *keys)
 
 
 def province_shares(clicks: DataFrame) -> DataFrame:

@@ -41,7 +41,8 @@ def top_ads_movement(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ad_geo_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count clicks per ad, province and city by day, hour, minute and millisecond."""
-    return counts.geo_counts(Archive(spark, data_dir).clicks(), tuple(GRAIN_MS))
+    clicks = Archive(spark, data_dir).clicks()
+    return counts.grain_counts(clicks, tuple(GRAIN_MS), "ad_id", "province", "city")
 
 
 def province_ad_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,9 +14,11 @@ ADAPTIVE = {
 }
 
 # A live job builds the same few dozen plans for every micro-batch. These keep their generated
-# code compiled, and spare each column expression the recording of its Python call site.
+# code compiled, also across restarts of a query, and spare each column expression the recording
+# of its Python call site.
 _LOW_LATENCY = {
     "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

@@ -117,9 +117,10 @@ class Snapshot:
         return [part for part in self.parts.get(table.name, []) if days is None or part.day in days]
 
     def _scan(self, table: Table, parts: list[Part]) -> DataFrame:
+        if not parts:
+            return table.empty(self.spark).selectExpr("*", f"0L AS {VERSION}")
         paths = [f"{self.root}/{part.folder}/{_DAY}={part.day}" for part in parts]
-        rows = self.spark.read.schema(f"{table.schema}, {VERSION} bigint").parquet(*paths)
-        return rows if parts else rows.limit(0)
+        return self.spark.read.schema(f"{table.schema}, {VERSION} bigint").parquet(*paths)
 
     @staticmethod
     def _current(table: Table, parts: list[Part], rows: DataFrame) -> DataFrame:
@@ -186,7 +187,6 @@ class Store:
         self._files = Folder(spark, self.root)
         self._own = OwnFiles(self._files)
         self._recently_listed: deque[set[str]] = deque(maxlen=keep_commits)
-        self._latest: dict = {}
 
     def snapshot(self) -> Snapshot:
         return Snapshot(self.spark, self.root, self._latest_commit())
@@ -229,11 +229,8 @@ class Store:
                 rows.unpersist()
 
     def _latest_commit(self) -> dict:
-        known = self._latest.get("version", 0)
-        if not known or self._files.exists(_commit_name(known + 1)):
-            for name in self._files.list(_COMMITS)[-1:]:
-                self._latest = json.loads(self._files.read_text(f"{_COMMITS}/{name}"))
-        return self._latest
+        name = self._files.last(f"{_COMMITS}/*.json")
+        return json.loads(self._files.read_text(f"{_COMMITS}/{name}")) if name else {}
 
     def _commit(self, tx: Transaction, batches: dict[str, int]) -> None:
         version = tx.version + 1
@@ -254,7 +251,6 @@ class Store:
         batches = {**tx.batches, **batches}
         commit = {"version": version, "batches": batches, "changed": changed, "parts": parts}
         self._own.publish_text(_commit_name(version), json.dumps(commit))
-        self._latest = commit
         folders = {part.folder for listed in parts.values() for part in listed}
         self._recently_listed.append({_commit_name(version), *folders})
         self._own.keep_only(set().union(*self._recently_listed))

@@ -69,7 +69,8 @@ class Table:
         return self.conform(spark.range(1, numPartitions=1).select(columns))
 
     def empty(self, spark: SparkSession) -> DataFrame:
-        return self.row(spark).limit(0)
+        nulls = (f"CAST(NULL AS {kind}) AS {name}" for name, kind in self.types.items())
+        return spark.sql(f"SELECT {', '.join(nulls)} LIMIT 0")
 
     def partition(self) -> Column:
         """The name of a row's partition. Malformed days share one, so their number is bounded."""

@@ -5,7 +5,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from clicktide import schemas
+from clicktide.files import Folder
 from clicktide.operators.clicks import complete_clicks
+from clicktide.sinks.catalog import BLACKLIST
 from clicktide.sources.feed import ParquetSource
 
 
@@ -26,6 +28,9 @@ class Archive:
         return complete_clicks(self.table("click_log"))
 
     def blacklist(self) -> DataFrame:
+        """The banned users. An archive without the table has none."""
+        if not Folder(self.spark, self.path("user_blacklist")).exists():
+            return BLACKLIST.empty(self.spark).select("user_id")
         return self.table("user_blacklist")
 
     def reviews(self) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from clicktide.functions.time import DAY_MS
 from clicktide.jobs import backfill, maintenance
+from clicktide.plans import tables
 from clicktide.schemas import LOGGED_CLICK
 from clicktide.sinks.catalog import AD_COUNTS, BLACKLIST, TOP_ADS, USER_CLICKS
 from clicktide.sources.archive import Archive
@@ -43,6 +44,11 @@ def test_banning_starts_from_no_list_and_adds_nobody_twice(spark, store):
         assert bag(store.read(BLACKLIST)) == bag([("heavy", None)])
 
 
+def test_an_archive_without_a_blacklist_has_nobody_listed(spark, tmp_path):
+    land(tmp_path / "click_log.parquet", [logged(T0 + n) for n in range(51)], LOGGED_CLICK)
+    assert bag(tables.append_blacklist(spark, str(tmp_path))) == bag([("u", True)])
+
+
 def test_compacting_again_changes_no_count_and_loses_no_row(spark, store, awkward_archive):
     stored = Archive(spark, awkward_archive).table("stored_user_clicks")
     maintenance.compact_user_clicks(stored, store)
