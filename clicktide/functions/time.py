@@ -66,12 +66,17 @@ def grain_buckets(ms: Column | str, grains: tuple[str, ...]) -> Column:
     return F.inline(F.array(*buckets))
 
 
+def interval_starts(first_ms: Column | str, last_ms: Column | str, width: int) -> Column:
+    """The starts of all intervals from the one of ``first_ms`` to the one of ``last_ms``."""
+    step = F.lit(width).cast("bigint")
+    return F.sequence(floor_to(first_ms, width), floor_to(last_ms, width), step)
+
+
 def window_ends(ms: Column | str, length_ms: int, slide_ms: int) -> Column:
     """The ends of all sliding windows that hold the time, as an array."""
     if length_ms % slide_ms:
         raise ValueError("a window's length must be a multiple of its slide")
-    start = floor_to(ms, slide_ms)
-    return F.sequence(start + slide_ms, start + length_ms, F.lit(slide_ms).cast("bigint"))
+    return interval_starts(_column(ms) + slide_ms, _column(ms) + length_ms, slide_ms)
 
 
 def looks_like_day(text: Column | str) -> Column:

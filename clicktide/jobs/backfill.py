@@ -53,7 +53,7 @@ def backfill(
         copies = tx.cache(with_listed(copies_per_batch(clicks), tx.read(BLACKLIST)))
         covered = click_days(copies) if days is None else days
         unlisted = copies.where("NOT is_listed")
-        flagged = tx.compute(as_listed(flagged_users(only_valid(unlisted), threshold)))
+        flagged = tx.cache(as_listed(flagged_users(only_valid(unlisted), threshold)))
         tx.write(BLACKLIST, flagged)
 
         kept = drop_listed(unlisted, flagged)

@@ -18,7 +18,7 @@ PARSED_CLICKS = Table(
     f"topic string, partition_id bigint, record_offset bigint, {CLICK},"
     " click_day string, click_hour string, click_minute string",
     day="click_day",
-    arrives_by_day=True,
+    regroup=False,
 )
 
 

@@ -34,10 +34,18 @@ def top_overall(counts: DataFrame, n: int = TOP_SIZE) -> DataFrame:
 
 
 def contenders(changed: DataFrame, incumbents: DataFrame) -> DataFrame:
-    """Totals only grow, so a new top list is drawn from the old one and the totals that changed."""
+    """Totals only grow, so a new top list is drawn from the old one and the totals that changed.
+
+    A changed total may come in several rows, which are added up.
+    """
     entry = [*PROVINCE_DAY, "ad_id"]
-    both = changed.select(*entry, "click_count").union(incumbents.select(*entry, "click_count"))
-    return both.groupBy(*entry).agg(F.max("click_count").alias("click_count"))
+    old = incumbents.select(*entry, F.col("click_count").alias("old_count"))
+    return (
+        changed.select(*entry, "click_count")
+        .unionByName(old, allowMissingColumns=True)
+        .groupBy(*entry)
+        .agg(F.coalesce(F.sum("click_count"), F.max("old_count")).alias("click_count"))
+    )
 
 
 def top_ads_movement(clicks: DataFrame, n: int = TOP_SIZE) -> DataFrame:

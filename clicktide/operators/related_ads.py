@@ -18,10 +18,11 @@ from clicktide.scratch import Scratch
 _PAIR = ["ad_id", "other_ad_id"]
 
 
-def audience_overlap(clicks: DataFrame, n: int = TOP_SIZE, roamer_ads: int = 128) -> DataFrame:
+def audience_overlap(clicks: DataFrame, n: int = TOP_SIZE, roamer_ads: int = 512) -> DataFrame:
     """The ``n`` ads with most ``shared_users`` for each ad, and the Jaccard index of each pair.
 
     ``roamer_ads`` is the number of ads beyond which a user is a roamer. It never affects results.
+    It should lie above what people click, since every further roamer splits the classes.
     """
     visits = clicks.select("user_id", "ad_id").distinct()
     breadth = visits.groupBy("user_id").agg((F.count("*") > roamer_ads).alias("is_roamer"))

@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clicktide.functions.time import floor_to
+from clicktide.functions.time import floor_to, interval_starts
 from clicktide.operators.counts import count_by
 from clicktide.operators.joins import lookup
 from clicktide.operators.ordered import top_n
@@ -38,9 +38,8 @@ class SlidingWindows:
 
     def in_blocks(self, panes: DataFrame) -> DataFrame:
         """Repeat each pane for every ``block_ms`` from when it enters until it leaves."""
-        first = floor_to(self._enters(), self.block_width_ms)
-        last = floor_to(self._leaves(), self.block_width_ms)
-        return panes.withColumn("block_ms", F.explode(_steps(first, last, self.block_width_ms)))
+        blocks = interval_starts(self._enters(), self._leaves(), self.block_width_ms)
+        return panes.withColumn("block_ms", F.explode(blocks))
 
     def count_steps(self, blocks: DataFrame) -> DataFrame:
         """Each ad's ``click_count`` at the window ends where clicks enter or leave.
@@ -85,7 +84,7 @@ class SlidingWindows:
             lookup(blocks, bars, ["block_ms"], "left")
             .withColumn("may_rank", in_block >= F.coalesce("bar", F.lit(0)))
             .where(F.col("may_rank") & (first <= last))
-            .withColumn("window_end_ms", F.explode(_steps(first, last, self.slide_ms)))
+            .withColumn("window_end_ms", F.explode(interval_starts(first, last, self.slide_ms)))
         )
         counts = count_by(windows, "block_ms", "ad_id", "window_end_ms")
         return top_ads(counts, ("window_end_ms",), n)
@@ -100,7 +99,3 @@ class SlidingWindows:
 
     def _block_end(self) -> Column:
         return F.col("block_ms") + self.block_width_ms
-
-
-def _steps(first: Column, last: Column, step: int) -> Column:
-    return F.sequence(first, last, F.lit(step).cast("bigint"))

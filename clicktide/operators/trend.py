@@ -7,7 +7,14 @@ set by the calendar, however popular the ad is.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from clicktide.functions.time import DAY_MS, MINUTE_MS, TREND_MS, floor_to, utc_date
+from clicktide.functions.time import (
+    DAY_MS,
+    MINUTE_MS,
+    TREND_MS,
+    floor_to,
+    interval_starts,
+    utc_date,
+)
 from clicktide.operators.counts import minute_counts
 
 
@@ -19,7 +26,7 @@ def chart_series(clicks: DataFrame, horizon_ms: int = TREND_MS) -> DataFrame:
     last_minute = clicks.agg(floor_to(F.max("arrived_ms"), MINUTE_MS)).first()[0] or 0
     end_ms = last_minute + MINUTE_MS
     start_ms = end_ms - horizon_ms
-    minutes = F.sequence(*(F.lit(ms).cast("bigint") for ms in (start_ms, last_minute, MINUTE_MS)))
+    minutes = interval_starts(F.lit(start_ms), F.lit(last_minute), MINUTE_MS)
     counts = minute_counts(clicks.where(F.col("click_ms").between(start_ms, end_ms - 1)))
     by_minute = F.map_from_entries(F.collect_list(F.struct("minute_ms", "click_count")))
     click_count = F.coalesce(F.try_element_at("by_minute", "minute_ms"), F.lit(0))

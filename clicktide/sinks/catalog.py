@@ -47,6 +47,7 @@ TOP_ADS = Table(
     Merge.REPLACE_GROUP,
     key=("click_day", "province"),
     day="click_day",
+    regroup=False,
 )
 """The leading ads of each day and province."""
 

@@ -79,9 +79,11 @@ class Snapshot:
         return self._current(table, *self._probe(table, probes, days))
 
     def increments(
-        self, table: Table, probes: DataFrame, days: Collection[str] | None = None
+        self, table: Table, probes: DataFrame | None = None, days: Collection[str] | None = None
     ) -> DataFrame:
-        """Like ``matching`` for an ``ADD`` table, but unmerged, for a caller who sums anyway."""
+        """Rows of an ``ADD`` table as they were written, for a caller who sums them anyway."""
+        if probes is None:
+            return self._scan(table, self._parts_of(table, days)).drop(VERSION)
         _, found = self._probe(table, probes, days)
         return found.drop(VERSION)
 
@@ -139,13 +141,13 @@ class Transaction(Snapshot):
         self.cached: list[DataFrame] = []
 
     def cache(self, rows: DataFrame) -> DataFrame:
-        """Keep rows that several writes need, until the transaction ends."""
-        self.cached.append(rows.persist())
-        return rows
+        """Compute rows that several writes need, and keep them until the transaction ends.
 
-    def compute(self, rows: DataFrame) -> DataFrame:
-        """Like ``cache``, but at once, so that joins are planned with the rows' true size."""
-        self.cache(rows).write.format("noop").mode("append").save()
+        Doing so at once stops parallel writes from each computing them, and lets joins be planned
+        with their true size.
+        """
+        self.cached.append(rows.persist())
+        rows.select().write.format("noop").mode("append").save()
         return rows
 
     def write(self, table: Table, rows: DataFrame) -> None:
@@ -276,7 +278,7 @@ class Store:
     def _write(self, table: Table, rows: DataFrame, folder: str, level: int) -> list[Part]:
         path = f"{self.root}/{folder}"
         dated = rows.withColumn(_DAY, table.partition())
-        if not table.arrives_by_day:
+        if table.day and table.regroup:
             dated = grouped_for_writing(dated, _DAY, table.key or table.columns)
         dated.write.partitionBy(_DAY).parquet(path)
         days = [name.removeprefix(f"{_DAY}=") for name in self._files.list(folder)]

@@ -34,8 +34,8 @@ class Table:
     ``day`` names the column that partitions it, either yyyy-MM-dd text or epoch milliseconds; a
     keyed table must have it in the key. ``combine`` gives the aggregate of each ``ADD`` column that
     is not simply summed. Rows that fail the SQL condition ``visible`` count as deleted. A write to
-    an ``ADD`` or ``UPSERT`` table must hold each key at most once. ``arrives_by_day`` says that
-    writes are bulky and mostly grouped by day already, so that they need no shuffle.
+    an ``ADD`` or ``UPSERT`` table must hold each key at most once. Writes are shuffled by day to
+    avoid tiny files; turn ``regroup`` off if they are short, or mostly grouped by day already.
     """
 
     name: str
@@ -45,7 +45,7 @@ class Table:
     day: str | None = None
     combine: Mapping[str, Callable[[str], Column]] = field(default_factory=dict)
     visible: str | None = None
-    arrives_by_day: bool = False
+    regroup: bool = True
 
     def __post_init__(self):
         if self.merge is not Merge.APPEND and self.day and self.day not in self.key:

@@ -81,7 +81,10 @@ class TextSource:
 
 @dataclass(frozen=True)
 class KafkaSource:
-    """A comma-separated list of Kafka topics. Needs Spark's Kafka connector on the class path."""
+    """A comma-separated list of Kafka topics. Needs Spark's Kafka connector on the class path.
+
+    A record's arrival is its Kafka timestamp, so the topics should use ``LogAppendTime``.
+    """
 
     servers: str
     topics: str

@@ -31,7 +31,7 @@ LANDED_SCHEMA = (
     " record_key string, payload string"
 )
 LOADED_CLICKS = Table(
-    "loaded_clicks", f"arrival_day string, {CLICK}", day="arrival_day", arrives_by_day=True
+    "loaded_clicks", f"arrival_day string, {CLICK}", day="arrival_day", regroup=False
 )
 REJECTED_LINES = Table(
     "rejected_lines",

@@ -26,7 +26,7 @@ USER_EVIDENCE = Table(
     Merge.ADD,
     key=EVIDENCE_KEY,
 )
-PASSED_CLICKS = Table("passed_clicks", _SCORED_CLICK, day="arrived_ms", arrives_by_day=True)
+PASSED_CLICKS = Table("passed_clicks", _SCORED_CLICK, day="arrived_ms", regroup=False)
 BLOCKED_CLICKS = Table("blocked_clicks", _SCORED_CLICK, day="arrived_ms")
 
 

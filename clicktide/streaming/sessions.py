@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clicktide.functions.time import DAY_MS, floor_to
+from clicktide.functions.time import DAY_MS, floor_to, interval_starts
 from clicktide.operators.clicks import as_clicks
 from clicktide.operators.sessions import SESSION_GAP_MS, USER_SLOT, sessions, slot_activity
 from clicktide.sinks.store import Store, Transaction
@@ -44,6 +44,10 @@ class UserSessions(StreamJob):
 
     gap_ms: int = SESSION_GAP_MS
 
+    def __post_init__(self):
+        if DAY_MS % self.gap_ms:
+            raise ValueError("a day must be a whole number of session gaps")
+
     def update(self, rows: DataFrame, tx: Transaction) -> None:
         new = tx.cache(slot_activity(as_clicks(rows), self.gap_ms))
         affected = tx.cache(self._sessions_next_to(new, tx))
@@ -81,12 +85,7 @@ class UserSessions(StreamJob):
             .distinct()
         )
 
-    def __post_init__(self):
-        if DAY_MS % self.gap_ms:
-            raise ValueError("a day must be a whole number of session gaps")
-
 
 def _covered(width_ms: int) -> Column:
     """Generate the start of every interval of this width that a session overlaps."""
-    first, last = floor_to("start_ms", width_ms), floor_to("end_ms", width_ms)
-    return F.explode(F.sequence(first, last, F.lit(width_ms).cast("bigint")))
+    return F.explode(interval_starts("start_ms", "end_ms", width_ms))

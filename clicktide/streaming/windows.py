@@ -11,7 +11,14 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clicktide.functions.time import BATCH_MS, DAY_MS, MINUTE_MS, TREND_MS, floor_to
+from clicktide.functions.time import (
+    BATCH_MS,
+    DAY_MS,
+    MINUTE_MS,
+    TREND_MS,
+    floor_to,
+    interval_starts,
+)
 from clicktide.operators.blacklist import drop_listed
 from clicktide.operators.clicks import as_clicks, batch_start
 from clicktide.operators.counts import count_by, label_minutes
@@ -92,7 +99,7 @@ class SlidingTopAds(StreamJob):
         windows = SlidingWindows(self.length_ms, self.slide_ms, slides * self.slide_ms)
         clicks = drop_listed(as_clicks(rows), self.blacklist)
         blocks = _touched_blocks(windows, clicks, ["block_ms"], tx)
-        bars = tx.compute(windows.entry_bars(blocks, self.top_size))
+        bars = tx.cache(windows.entry_bars(blocks, self.top_size))
         tx.write(WINDOW_TOP_ADS, windows.top_ads(blocks, bars, self.top_size))
 
     def result(self, store: Store) -> DataFrame:
@@ -109,9 +116,9 @@ def _touched_blocks(
     if not tx.has(AD_PANES):
         return new
     reach_ms = windows.length_ms + windows.block_width_ms
-    first, last = (floor_to(F.col("pane_ms") + shift, DAY_MS) for shift in (-reach_ms, reach_ms))
-    nearby = F.explode(F.sequence(first, last, F.lit(DAY_MS).cast("bigint"))).alias("pane_ms")
-    old = windows.in_blocks(tx.read(AD_PANES, AD_PANES.days_of(panes.select(nearby))))
+    nearby = interval_starts(F.col("pane_ms") - reach_ms, F.col("pane_ms") + reach_ms, DAY_MS)
+    days = AD_PANES.days_of(panes.select(F.explode(nearby).alias("pane_ms")))
+    old = windows.in_blocks(tx.increments(AD_PANES, days=days))
     return new.unionByName(lookup(old, new.select(unit).distinct(), unit, "left_semi"))
 
 

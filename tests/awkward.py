@@ -102,7 +102,7 @@ def _clicks(rng: random.Random) -> list[dict]:
     for n in range(7):
         for link in (n, n + 1):
             click(T0 + n, f"chain{(n * 5) % 7}", ip=f"link-{link}")
-    for n in range(140):
+    for n in range(520):
         click(T0 + n * MINUTE_MS, "roamer", str(n))
 
     # The last half hour, to the millisecond, and clocks that are far off.
