@@ -6,11 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clicktide.models.fraud import ModelRegistry, refresh, train, with_split
-from clicktide.models.profiles import evidence, profiles
 from clicktide.scratch import Scratch
 from clicktide.sinks.store import Snapshot, Store
 from clicktide.sinks.table import Table
-from clicktide.streaming.scoring import BLOCKED_CLICKS, PASSED_CLICKS, USER_EVIDENCE
+from clicktide.streaming.scoring import BLOCKED_CLICKS, PASSED_CLICKS, USER_PROFILES, seed_history
 
 MODEL_TRIALS = Table(
     "model_trials",
@@ -23,7 +22,7 @@ def prepare_filter(
     clicks: DataFrame, reviews: DataFrame, store: Store, registry: ModelRegistry
 ) -> None:
     """Give a new filter's store the users' history, and publish a model trained on it."""
-    store.seed({USER_EVIDENCE: evidence(clicks)})
+    seed_history(clicks, store)
     registry.publish(train(_reviewed_users(store.snapshot(), reviews)))
 
 
@@ -45,5 +44,5 @@ def retrain(store: Store, reviews: DataFrame, registry: ModelRegistry, trials: S
 
 
 def _reviewed_users(seen: Snapshot, reviews: DataFrame) -> DataFrame:
-    reviewed = profiles(seen.matching(USER_EVIDENCE, reviews.select("user_id")))
+    reviewed = seen.matching(USER_PROFILES, reviews.select("user_id"))
     return Scratch(seen.spark, "training").save(with_split(reviewed, reviews))

@@ -15,32 +15,46 @@ from clicktide.functions.time import utc_date
 from clicktide.operators.bans import totals_after_batches
 from clicktide.operators.counts import count_by
 
-EVIDENCE_KEY = ("user_id", "facet", "value")
+# ``click_day`` is null for the facets that are counted over all time.
+EVIDENCE_KEY = ("user_id", "facet", "value", "click_day")
 
 # Features that count a facet's distinct values.
-BREADTH = {"ad_count": "ad", "ip_count": "ip", "day_count": "day", "province_count": "province"}
+BREADTH = {
+    "ad_count": "ad",
+    "ad_day_count": "ad_day",
+    "day_count": "day",
+    "ip_count": "ip",
+    "province_count": "province",
+}
 
 # What the fraud model looks at. ``peak_clicks`` is the most clicks on one ad in one day.
-FEATURES = ("click_count", "ad_count", "ip_count", "peak_clicks")
+# Updating these takes only a user's addresses and the current day, not their whole history.
+FEATURES = ("click_count", "ad_day_count", "ip_count", "peak_clicks")
+
+# How a profile takes in a further step.
+COMBINE = {name: F.max if name == "peak_clicks" else F.sum for name in FEATURES}
 
 _FACET_OF = {"click_count": "ip", **BREADTH, "peak_clicks": "ad_day"}
 
 
 def evidence(clicks: DataFrame, *keys: Column, features: Sequence[str] = FEATURES) -> DataFrame:
     """Clicks per user, facet, value and further keys, for the facets that the features need."""
-    day = F.unix_date(utc_date("click_ms")).cast("string")
+    day = utc_date("click_ms")
     values = {
         "ad": F.col("ad_id"),
         "ip": F.col("ip"),
-        "day": day,
+        "day": F.unix_date(day).cast("string"),
         "province": F.col("province"),
-        "ad_day": F.concat(day, F.lit(" "), "ad_id"),
+        "ad_day": F.col("ad_id"),
     }
     facets = [
         F.struct(F.lit(facet).alias("facet"), values[facet].alias("value"))
         for facet in sorted({_FACET_OF[name] for name in features})
     ]
-    return count_by(clicks.select("*", F.inline(F.array(*facets))), *EVIDENCE_KEY, *keys)
+    own_day = F.when(F.col("facet") == "ad_day", day).alias("click_day")
+    stacked = clicks.select("*", F.inline(F.array(*facets)))
+    counts = count_by(stacked, "user_id", "facet", "value", own_day, *keys)
+    return counts.withColumn("click_day", F.col("click_day").cast("string"))
 
 
 def _feature(name: str, is_new_value: Column, total: Column) -> Column:
@@ -58,28 +72,32 @@ def profiles(evidence: DataFrame, features: Sequence[str] = FEATURES) -> DataFra
     return evidence.groupBy("user_id").agg(*columns)
 
 
-def profiles_by_batch(new: DataFrame, before: DataFrame) -> DataFrame:
-    """A user's profile as it stood at the end of each ``batch_ms`` of the new evidence.
-
-    ``before`` is all earlier evidence on the same users. No profile looks past its own batch.
-    """
+def profile_steps(new: DataFrame, before: DataFrame) -> DataFrame:
+    """What each ``batch_ms`` of new evidence adds to a profile, given the earlier counts."""
     total = F.col("total")
-    steps = (
+    return (
         totals_after_batches(new, before, EVIDENCE_KEY)
         .groupBy("user_id", "batch_ms")
         .agg(*(_feature(name, total == F.col("click_count"), total) for name in FEATURES))
     )
+
+
+def profiles_by_batch(steps: DataFrame, before: DataFrame) -> DataFrame:
+    """Each user's profile at the end of each batch, starting from the profiles ``before``."""
     so_far = Window.partitionBy("user_id").orderBy(F.asc_nulls_first("batch_ms"))
-    running = {
-        name: (F.max if name == "peak_clicks" else F.sum)(name).over(so_far) for name in FEATURES
-    }
     return (
-        steps.unionByName(profiles(before), allowMissingColumns=True)
-        .withColumns(running)
+        steps.unionByName(before, allowMissingColumns=True)
+        .withColumns({name: combine(name).over(so_far) for name, combine in COMBINE.items()})
         .where(F.col("batch_ms").isNotNull())
     )
 
 
+def combined(steps: DataFrame) -> DataFrame:
+    """All steps of a user as one."""
+    totals = [combine(name).alias(name) for name, combine in COMBINE.items()]
+    return steps.groupBy("user_id").agg(*totals)
+
+
 def log_point(features: Sequence[str]) -> Column:
     """The features as an array of logarithms, since every one of them is heavy-tailed."""
     return F.array(*(F.log1p(name) for name in features))

@@ -10,7 +10,7 @@ from clicktide.scratch import Scratch, new_folder
 from clicktide.sinks.store import Store
 from clicktide.sources.archive import Archive
 from clicktide.streaming.replay import Replay
-from clicktide.streaming.scoring import USER_EVIDENCE, FraudFilter
+from clicktide.streaming.scoring import FraudFilter, seed_history
 
 
 def fraud_user_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,7 +36,7 @@ def fraud_model_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Retrain as the feed and the verdicts come in; report each trial and whether it won."""
     archive = Archive(spark, data_dir)
     replay = Replay(archive, "click_feed", min_slices=2)
-    replay.store.seed({USER_EVIDENCE: evidence(archive.clicks())})
+    seed_history(archive.clicks(), replay.store)
     registry = fraud.ModelRegistry(spark, f"{replay.folder}/models")
     trials = Store(spark, f"{replay.folder}/trials")
     for source in replay.landings():

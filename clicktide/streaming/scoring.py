@@ -5,8 +5,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clicktide.models import profiles
 from clicktide.models.fraud import ModelRegistry
-from clicktide.models.profiles import EVIDENCE_KEY, evidence, profiles_by_batch
 from clicktide.operators.clicks import batch_start, parse_records
 from clicktide.operators.counts import count_by
 from clicktide.operators.joins import lookup
@@ -22,20 +22,36 @@ _SCORED_CLICK = (
 
 USER_EVIDENCE = Table(
     "user_evidence",
-    "user_id string, facet string, value string, click_count bigint",
+    "user_id string, facet string, value string, click_day string, click_count bigint",
     Merge.ADD,
-    key=EVIDENCE_KEY,
+    key=profiles.EVIDENCE_KEY,
+    day="click_day",
+)
+USER_PROFILES = Table(
+    "user_profiles",
+    ", ".join(["user_id string", *(f"{name} bigint" for name in profiles.FEATURES)]),
+    Merge.ADD,
+    key=("user_id",),
+    combine=profiles.COMBINE,
 )
 PASSED_CLICKS = Table("passed_clicks", _SCORED_CLICK, day="arrived_ms", regroup=False)
 BLOCKED_CLICKS = Table("blocked_clicks", _SCORED_CLICK, day="arrived_ms")
 
 
+def seed_history(clicks: DataFrame, store: Store) -> None:
+    """Tell a filter that has not run yet about earlier clicks, so that users keep their history."""
+    with store.transaction() as tx:
+        if not tx.has(USER_PROFILES):
+            seen = tx.cache(profiles.evidence(clicks))
+            tx.write(USER_EVIDENCE, seen)
+            tx.write(USER_PROFILES, profiles.profiles(seen))
+
+
 @dataclass
 class FraudFilter(WholeBatchJob):
     """Scores every click by its user's profile at the end of its batch, and sorts it accordingly.
 
-    Seed ``USER_EVIDENCE`` from the archive so that known users keep their history. The model is
-    loaded anew for every micro-batch, so a better one takes over without a restart.
+    The model is loaded anew for every micro-batch, so a better one takes over without a restart.
     """
 
     registry: ModelRegistry
@@ -44,12 +60,16 @@ class FraudFilter(WholeBatchJob):
     def update(self, rows: DataFrame, tx: Transaction) -> None:
         moment = ["user_id", "batch_ms"]
         clicks = parse_records(rows).select("*", batch_start())
-        new = tx.cache(evidence(clicks, F.col("batch_ms")))
-        before = tx.matching(USER_EVIDENCE, new.select("user_id"))
-        scores = profiles_by_batch(new, before).select(*moment, self.registry.current().score())
+        new = tx.cache(profiles.evidence(clicks, F.col("batch_ms")))
+        known = tx.increments(USER_EVIDENCE, new.select(*USER_EVIDENCE.key))
+        steps = tx.cache(profiles.profile_steps(new, known))
+        before = tx.increments(USER_PROFILES, steps.select("user_id"))
+        score = self.registry.current().score()
+        scores = profiles.profiles_by_batch(steps, before).select(*moment, score)
         scored = tx.cache(PASSED_CLICKS.conform(lookup(clicks, scores, moment, "left")))
         is_blocked = F.col("fraud_score") > self.block_above
-        tx.write(USER_EVIDENCE, count_by(new, *EVIDENCE_KEY))
+        tx.write(USER_EVIDENCE, count_by(new, *USER_EVIDENCE.key))
+        tx.write(USER_PROFILES, profiles.combined(steps))
         tx.write(PASSED_CLICKS, scored.where(~is_blocked))
         tx.write(BLOCKED_CLICKS, scored.where(is_blocked))
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from clicktide.functions.time import BATCH_MS, DAY_MS, HOUR_MS
 from clicktide.models import forecast, fraud
-from clicktide.models.profiles import FEATURES, evidence, profiles, profiles_by_batch
+from clicktide.models.profiles import FEATURES, evidence, profile_steps, profiles, profiles_by_batch
 from clicktide.models.segments import SEGMENT_FEATURES
 from clicktide.operators.clicks import batch_start
 from clicktide.plans import learning, over_archive
@@ -79,7 +79,8 @@ def test_live_profiles_equal_batch_profiles_of_the_past(spark):
     clicks = clicks_of(spark, rows)
     is_old = F.col("arrived_ms") < T0 + BATCH_MS
     new, old = evidence(clicks.where(~is_old), batch_start()), evidence(clicks.where(is_old))
-    live = profiles_by_batch(new, old).select("batch_ms", "user_id", *FEATURES).collect()
+    by_batch = profiles_by_batch(profile_steps(new, old), profiles(old))
+    live = by_batch.select("batch_ms", "user_id", *FEATURES).collect()
     for start in range(T0 + BATCH_MS, T0 + 4 * BATCH_MS, BATCH_MS):
         past = profiles(evidence(clicks.where(F.col("arrived_ms") < start + BATCH_MS)))
         assert bag(row[1:] for row in live if row.batch_ms == start) == bag(past)
