@@ -198,6 +198,8 @@ def command(required: Sequence[str], optional: Sequence[str] = (), **positional:
 def run_stream(run: Run) -> None:
     """Run a live job. Without --every, work off what has arrived, show the result and stop."""
     args, job = run.args, LIVE_JOBS[run.args.job](run)
+    if (args.preview or args.jdbc_url) and not job.result_tables:
+        raise SystemExit("--preview and --jdbc-url need a job that keeps one of the result tables")
     source = run.source(job.folder_columns)
     if isinstance(job, click_stats.BanningJob) and args.blacklist:
         backfill.ban_users(run.blacklist(), run.store)

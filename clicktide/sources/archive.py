@@ -1,5 +1,6 @@
 """A folder of input tables, each a Parquet file or folder called ``<name>.parquet``."""
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +11,8 @@ from clicktide.operators.clicks import complete_clicks
 from clicktide.sinks.catalog import BLACKLIST
 from clicktide.sources.feed import ParquetSource
 
+logger = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Archive:
@@ -30,6 +33,7 @@ class Archive:
     def blacklist(self) -> DataFrame:
         """The banned users. An archive without the table has none."""
         if not Folder(self.spark, self.path("user_blacklist")).exists():
+            logger.warning("%s has no blacklist, so nobody counts as banned", self.folder)
             return BLACKLIST.empty(self.spark).select("user_id")
         return self.table("user_blacklist")
 

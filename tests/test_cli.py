@@ -62,6 +62,11 @@ def test_a_job_says_which_option_it_lacks(run):
         run("stream fraud-filter --source @ --tables @/tables --checkpoint @/restart")
 
 
+def test_an_option_that_would_do_nothing_is_refused(run):
+    with pytest.raises(SystemExit, match="result tables"):
+        run("stream sessions --source @ --tables @/tables --checkpoint @/restart --preview")
+
+
 @pytest.mark.parametrize("name", LIVE_JOBS)
 def test_every_live_job_accepts_raw_records(name, spark, empty_archive, tmp_path):
     line = (
