@@ -84,29 +84,35 @@ def distance_to_listed(clicks: DataFrame, blacklist: DataFrame) -> DataFrame:
     """Each user's ``hops`` over shared addresses to the nearest listed user, and who that is.
 
     A breadth-first search from all listed users at once. Each step starts from the users that the
-    step before reached for the first time, and addresses with a single user take no part.
+    step before reached for the first time. Addresses with a single user take no part, and those
+    that the search has passed are removed from the links whenever they make up half of them.
     """
-    results = Scratch(clicks.sparkSession, "distances")
+    results, scratch = (Scratch(clicks.sparkSession, name) for name in ("distances", "search"))
     links = user_ip_links(clicks)
     sharing = links.groupBy("ip").agg((F.count("*") > 1).alias("is_shared"))
-    links = results.save(lookup(links, sharing, ["ip"]))
+    links, size = results.save_counted(lookup(links, sharing, ["ip"]), "is_shared")
     users = links.select("user_id").distinct()
-    shared = links.where("is_shared").select("user_id", "ip")
+    open_links = links.where("is_shared").select("user_id", "ip")
 
     nearest = F.min("nearest_listed").alias("nearest_listed")
     start = only_listed(users, blacklist).withColumn("nearest_listed", F.col("user_id"))
     levels = [results.save(start.withColumn("hops", F.lit(0)))]
+    passed, passed_links = [open_links.select("ip").limit(0)], 0
     for hops in count(1):
-        addresses = lookup(shared, levels[-1], ["user_id"]).groupBy("ip").agg(nearest)
-        reached = lookup(shared, addresses, ["ip"]).groupBy("user_id").agg(nearest)
-
-        # Neighbours of a level lie in it, just before it, or are new.
-        known = reduce(DataFrame.union, levels[-2:])
-        level = reached.join(known, "user_id", "left_anti").withColumn("hops", F.lit(hops))
-        level, size = results.save_counted(level)
-        if not size:
+        # A level's addresses either led to it or are new, and the users of new ones likewise.
+        addresses = lookup(open_links, levels[-1], ["user_id"]).groupBy("ip").agg(nearest)
+        addresses = scratch.save(addresses.join(passed[-1], "ip", "left_anti"))
+        reached, followed = scratch.save_counted(lookup(open_links, addresses, ["ip"]))
+        if not followed:
             break
-        levels.append(level)
+        level = reached.groupBy("user_id").agg(nearest).join(levels[-1], "user_id", "left_anti")
+        levels.append(results.save(level.withColumn("hops", F.lit(hops))))
+        passed, passed_links = [*passed, addresses.select("ip")], passed_links + followed
+        if 2 * passed_links >= size:
+            settled = reduce(DataFrame.union, passed)
+            open_links, size = scratch.save_counted(lookup(open_links, settled, ["ip"], "left_anti"))
+            scratch.keep_only(open_links)
+            passed, passed_links = passed[:1], 0
     found = reduce(DataFrame.union, levels)
     return users.join(found, "user_id", "left").select("user_id", "hops", "nearest_listed")
 
@@ -143,21 +149,45 @@ def spread_risk(
 def dense_core(clicks: DataFrame, min_links: int = 3) -> DataFrame:
     """The largest set of users and addresses in which each has ``min_links`` links to the others.
 
-    Members with too few links are peeled off until none is left to remove.
+    Members with too few links are peeled off until none is left to remove. Only the degrees of
+    their neighbours are updated. The links are counted and written anew when half of them are cut.
     """
     scratch = Scratch(clicks.sparkSession, "core")
-    links, size = scratch.save_counted(user_ip_links(clicks))
-    previous_size = None
-    while size and size != previous_size:
-        for side in ("user_id", "ip"):
-            strong = links.groupBy(side).count().where(F.col("count") >= min_links)
-            links = lookup(links, strong.select(side), [side], "left_semi")
-        previous_size = size
-        links, size = scratch.save_counted(links)
-        scratch.keep_only(links)
-    return (
-        links.withColumnRenamed("user_id", "user")
-        .unpivot([], ["user", "ip"], "member_kind", "member_id")
-        .groupBy("member_kind", "member_id")
-        .agg(F.count("*").alias("core_links"))
+    user, ip = (
+        F.struct(F.lit(kind).alias("member_kind"), F.col(name).alias("member_id"))
+        for kind, name in (("user", "user_id"), ("ip", "ip"))
     )
+    ends = (F.struct(a.alias("member"), b.alias("other")) for a, b in ((user, ip), (ip, user)))
+    arcs, is_settled = user_ip_links(clicks).select(F.inline(F.array(*ends))), False
+    while not is_settled:
+        degrees = arcs.groupBy("member").agg(F.count("*").alias("degree"))
+        arcs, size = scratch.save_counted(lookup(arcs, degrees, ["member"]))
+        scratch.keep_only(arcs)
+        removed, is_settled = _peel(arcs, size // 2, min_links, scratch)
+        for end in ("member", "other"):
+            arcs = lookup(arcs.drop("degree"), removed.toDF(end), [end], "left_anti")
+    return arcs.groupBy("member.member_kind", "member.member_id").agg(
+        F.count("*").alias("core_links")
+    )
+
+
+def _peel(arcs: DataFrame, budget: int, min_links: int, scratch: Scratch) -> tuple[DataFrame, bool]:
+    """The members that go before ``budget`` arcs have, and whether no more will.
+
+    Each link is two arcs, which carry the ``degree`` of their ``member``. ``touched`` has the
+    members that are weak or have lost a link, and marks those that have just become weak.
+    """
+    is_weak = F.col("degree") < min_links
+    touched = arcs.where(is_weak).select("member", "degree").distinct()
+    touched, falling = scratch.save_counted(touched.withColumn("falls", F.lit(True)))
+    while falling and (budget := budget - 2 * falling) > 0:
+        # Saved apart, the few that fall are known to be small, so the arcs are not shuffled.
+        fallen = scratch.save(touched.where("falls").selectExpr("member AS other"))
+        cut = lookup(arcs, fallen, ["other"])
+        before, lost = F.min("degree"), F.count_if(F.isnull("falls"))
+        falls = (before >= min_links) & (before - lost < min_links)
+        touched = touched.unionByName(cut.drop("other"), allowMissingColumns=True).groupBy("member")
+        touched = touched.agg((before - lost).alias("degree"), falls.alias("falls"))
+        touched, falling = scratch.save_counted(touched, "falls")
+        scratch.keep_only(arcs, touched)
+    return touched.where(is_weak).select("member"), not falling

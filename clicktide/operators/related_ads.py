@@ -1,10 +1,14 @@
 """For each ad, the ads that share most of its users.
 
 An ordinary user clicks few ads, and contributes each pair of them directly. A *roamer*, such as a
-crawler, may click nearly every ad, and listing those pairs would never end. Ads clicked by exactly
-the same roamers are therefore merged into one *class*, and roamers are counted between classes.
-Within a class, ads that no ordinary user connects differ only by id, so only its first few can
-ever rank. The result is exact.
+crawler, may click nearly every ad, and listing those pairs would never end. But roamers add to a
+pair at most as many users as either ad has roamers. Each ad's n-th best count among ordinary users
+is thus a *bar*: an ad with fewer roamers than that is never paired through them, and its ordinary
+pairs have their roamers counted only if they could reach the bar.
+
+The remaining ads are merged into *classes* with exactly the same roamers, which are counted between
+classes. Within a class, ads that no ordinary user connects differ only by id, so only its first few
+can ever rank. The result is exact.
 """
 
 from pyspark.sql import DataFrame
@@ -18,7 +22,7 @@ from clicktide.scratch import Scratch
 _PAIR = ["ad_id", "other_ad_id"]
 
 
-def audience_overlap(clicks: DataFrame, n: int = TOP_SIZE, roamer_ads: int = 512) -> DataFrame:
+def audience_overlap(clicks: DataFrame, n: int = TOP_SIZE, roamer_ads: int = 128) -> DataFrame:
     """The ``n`` ads with most ``shared_users`` for each ad, and the Jaccard index of each pair.
 
     ``roamer_ads`` is the number of ads beyond which a user is a roamer. It never affects results.
@@ -68,37 +72,48 @@ def _add_roamers(shared: DataFrame, visits: DataFrame, n: int, scratch: Scratch)
     fingerprint = F.struct(
         *(F.bit_xor(F.xxhash64(F.lit(half), "user_id")).alias(half) for half in ("low", "high"))
     )
-    classes = scratch.save(visits.groupBy("ad_id").agg(fingerprint.alias("ad_class")))
-    other_classes = classes.toDF("other_ad_id", "other_class")
-    between = scratch.save(_roamers_between_classes(visits, classes))
+    visits, shared = visits.select("user_id", "ad_id"), scratch.save(shared)
+    nth = top_n(shared, ["ad_id"], [F.desc("shared_users")], n, "place").where(F.col("place") >= n)
+    ads = visits.groupBy("ad_id").agg(fingerprint.alias("ad_class"), F.count("*").alias("roamers"))
+    ads = ads.join(nth.selectExpr("ad_id", "shared_users AS bar"), "ad_id", "left").fillna(1, "bar")
+    ads = scratch.save(ads.withColumn("is_open", F.col("roamers") >= F.col("bar")))
+    others = ads.select("ad_id", "ad_class", "roamers").toDF("other_ad_id", "other_class", "most")
+    between = scratch.save(_roamers_between_classes(visits, ads))
 
     # One spare place makes up for the ad itself.
-    firsts = top_n(other_classes, ["other_class"], ["other_ad_id"], n + 1, "place").drop("place")
-    best = top_n(
-        lookup(between, firsts, ["other_class"]),
-        ["ad_class"],
-        [F.desc("roamers"), "other_ad_id"],
-        n + 1,
-        "place",
-    )
+    firsts = top_n(others, ["other_class"], ["other_ad_id"], n + 1, "place").drop("place")
+    order = [F.desc("common"), "other_ad_id"]
+    best = top_n(lookup(between, firsts, ["other_class"]), ["ad_class"], order, n + 1, "place")
     roamer_pairs = (
-        lookup(classes, best, ["ad_class"])
+        lookup(ads.where("is_open"), best, ["ad_class"])
         .where(F.col("ad_id") != F.col("other_ad_id"))
         .select(*_PAIR, F.lit(0).alias("shared_users"))
     )
-
     pairs = shared.union(roamer_pairs).groupBy(*_PAIR).agg(F.sum("shared_users").alias("ordinary"))
-    pairs = lookup(pairs, classes, ["ad_id"], "left")
-    pairs = lookup(pairs, other_classes, ["other_ad_id"], "left")
-    pairs = lookup(pairs, between, ["ad_class", "other_class"], "left").fillna({"roamers": 0})
-    return pairs.select(*_PAIR, (F.col("ordinary") + F.col("roamers")).alias("shared_users"))
+    pairs = lookup(lookup(pairs, ads, ["ad_id"], "left"), others, ["other_ad_id"], "left")
+    pairs = pairs.fillna(0, ["roamers", "most", "bar"])
+    pairs = scratch.save(pairs.where(F.col("ordinary") + F.least("roamers", "most") >= F.col("bar")))
+
+    # The roamers of the surviving pairs: from the classes where those were paired, else one by one.
+    of_open = lookup(pairs.where("is_open"), between, ["ad_class", "other_class"])
+    tried = lookup(pairs.where("NOT is_open AND most > 0").select(_PAIR), visits, ["ad_id"])
+    visited = ["user_id", "other_ad_id"]
+    return (
+        pairs.select(*_PAIR, F.col("ordinary").alias("users"))
+        .union(of_open.select(*_PAIR, "common"))
+        .union(lookup(tried, visits.toDF(*visited), visited, "left_semi").select(*_PAIR, F.lit(1)))
+        .groupBy(*_PAIR)
+        .agg(F.sum("users").alias("shared_users"))
+    )
 
 
-def _roamers_between_classes(visits: DataFrame, classes: DataFrame) -> DataFrame:
-    seen = lookup(visits, classes, ["ad_id"]).select("user_id", "ad_class").distinct()
+def _roamers_between_classes(visits: DataFrame, ads: DataFrame) -> DataFrame:
+    """The ``common`` roamers of each class that has an open ad, and of any other class."""
+    seen = lookup(visits, ads, ["ad_id"]).groupBy("user_id", "ad_class")
+    seen = seen.agg(F.bool_or("is_open").alias("is_open"))
     seen = lookup(seen, seen.groupBy("user_id").agg(F.count("*").alias("classes")), ["user_id"])
     return (
-        tiled_pairs(seen, seen, "user_id", "classes", "ad_class")
+        tiled_pairs(seen.where("is_open"), seen, "user_id", "classes", "ad_class")
         .groupBy(F.col("a.ad_class").alias("ad_class"), F.col("b.ad_class").alias("other_class"))
-        .agg(F.count("*").alias("roamers"))
+        .agg(F.count("*").alias("common"))
     )

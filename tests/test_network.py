@@ -7,9 +7,10 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
-from clicktide.operators import graph, joins, overlap
+from clicktide.operators import graph, joins, overlap, related_ads
 from clicktide.operators.overlap import OverlapSearch
 from clicktide.operators.related_ads import audience_overlap
+from clicktide.scratch import Scratch
 from tests.support import T0, bag, clicks_of, frame, logged, users
 
 
@@ -60,6 +61,21 @@ def compared(monkeypatch) -> list[int]:
         return pairs
 
     monkeypatch.setattr(overlap, "tiled_pairs", counting)
+    monkeypatch.setattr(related_ads, "tiled_pairs", counting)
+    return sizes
+
+
+@pytest.fixture
+def saved(monkeypatch) -> list[int]:
+    """How many rows each step of an iterative job has saved."""
+    sizes, save_counted = [], Scratch.save_counted
+
+    def counting(*arguments):
+        rows, flagged = save_counted(*arguments)
+        sizes.append(rows.count())
+        return rows, flagged
+
+    monkeypatch.setattr(Scratch, "save_counted", counting)
     return sizes
 
 
@@ -81,9 +97,7 @@ def test_crowds_that_share_too_little_are_never_paired(spark, compared):
     assert set(compared) == {0}
 
 
-@pytest.mark.parametrize("roamer_ads", [0, 7])
-def test_audience_overlap_does_not_depend_on_who_counts_as_a_roamer(spark, roamer_ads):
-    sets = skewed_sets(2)
+def check_audience_overlap(spark, sets: dict[str, set[int]], roamer_ads: int) -> None:
     audiences = defaultdict(set)
     for user, ads in sets.items():
         for ad in ads:
@@ -97,6 +111,19 @@ def test_audience_overlap_does_not_depend_on_who_counts_as_a_roamer(spark, roame
     assert bag(audience_overlap(visits, roamer_ads=roamer_ads)) == bag(expected)
 
 
+@pytest.mark.parametrize("roamer_ads", [0, 4, 7])
+def test_audience_overlap_does_not_depend_on_who_counts_as_a_roamer(spark, roamer_ads):
+    check_audience_overlap(spark, skewed_sets(2), roamer_ads)
+
+
+def test_fifty_unrelated_roamers_pair_only_ads_that_they_could_decide(spark, compared):
+    rng = random.Random(4)
+    sets = {f"roamer{n}": set(rng.sample(range(306), 100)) for n in range(50)}
+    sets |= {f"fan{n}": set(range(n % 50 * 6, n % 50 * 6 + 6)) for n in range(1500)}
+    check_audience_overlap(spark, sets, roamer_ads=64)
+    assert sum(compared) < 50 * 100**2 / 20
+
+
 def test_a_long_chain_is_one_ring(spark):
     names = [f"{n:03d}" for n in range(200)]
     random.Random(5).shuffle(names)
@@ -122,3 +149,16 @@ def test_peeling_runs_down_a_whole_tail(spark):
     clicks = clicks_of(spark, [logged(T0, user, ip=ip) for user, ip in core + tail])
     expected = [("user", "a", 2), ("user", "b", 2), ("ip", "x", 2), ("ip", "0", 2)]
     assert bag(graph.dense_core(clicks, min_links=2)) == bag(expected)
+
+
+def test_a_long_chain_costs_its_own_links_and_not_those_of_the_rest(spark, saved):
+    crowd = [(f"c{n}", ip) for n in range(1000) for ip in ("x", "0")]
+    chain = [(f"t{n}", str(n + step)) for n in range(12) for step in (0, 1)]
+    clicks = clicks_of(spark, [logged(T0, user, ip=ip) for user, ip in crowd + chain])
+    distances = graph.distance_to_listed(clicks, users(spark, "c0"))
+    assert distances.agg(F.max("hops")).first()[0] == 12
+    assert sum(saved) < 2.2 * len(crowd)
+
+    saved.clear()
+    assert graph.dense_core(clicks, min_links=2).count() == 1002
+    assert sum(saved) < 2.3 * len(crowd)
