@@ -12,6 +12,14 @@ def all_of(conditions: Iterable[Column]) -> Column:
     return reduce(operator.and_, conditions, F.lit(True))
 
 
+def any_of(conditions: Iterable[Column]) -> Column:
+    """The alternatives form a balanced tree, so that there may be thousands."""
+    terms = list(conditions) or [F.lit(False)]
+    while len(terms) > 1:
+        terms = [reduce(operator.or_, terms[at : at + 2]) for at in range(0, len(terms), 2)]
+    return terms[0]
+
+
 def none_null(columns: Iterable[str]) -> Column:
     """No column is null. Unlike ``dropna``, this form is pushed down to the Parquet scan."""
     return all_of(F.col(name).isNotNull() for name in columns)

@@ -1,5 +1,7 @@
 """Time arithmetic on epoch milliseconds. No result depends on the session's time zone."""
 
+from datetime import date
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -30,6 +32,17 @@ def utc_date(ms: Column | str) -> Column:
     return F.date_from_unix_date((floor_to(ms, DAY_MS) / DAY_MS).cast("int"))
 
 
+def day_start_ms(day: str) -> int:
+    """When a UTC day given as yyyy-MM-dd begins."""
+    return (date.fromisoformat(day) - date(1970, 1, 1)).days * DAY_MS
+
+
+def is_during(timestamp: str, start_ms: int, end_ms: int) -> Column:
+    """Whether a timestamp column lies in a half-open range, in a form that Parquet can use."""
+    start, end = (F.timestamp_millis(F.lit(ms)) for ms in (start_ms, end_ms))
+    return (F.col(timestamp) >= start) & (F.col(timestamp) < end)
+
+
 def hour_of_day(ms: Column | str) -> Column:
     return (F.pmod(_column(ms), F.lit(DAY_MS)) / HOUR_MS).cast("int")
 

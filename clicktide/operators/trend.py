@@ -13,6 +13,7 @@ from clicktide.functions.time import (
     TREND_MS,
     floor_to,
     interval_starts,
+    is_during,
     utc_date,
 )
 from clicktide.operators.counts import minute_counts
@@ -27,7 +28,7 @@ def chart_series(clicks: DataFrame, horizon_ms: int = TREND_MS) -> DataFrame:
     end_ms = last_minute + MINUTE_MS
     start_ms = end_ms - horizon_ms
     minutes = interval_starts(F.lit(start_ms), F.lit(last_minute), MINUTE_MS)
-    counts = minute_counts(clicks.where(F.col("click_ms").between(start_ms, end_ms - 1)))
+    counts = minute_counts(clicks.where(is_during("clicked_at", start_ms, end_ms)))
     by_minute = F.map_from_entries(F.collect_list(F.struct("minute_ms", "click_count")))
     click_count = F.coalesce(F.try_element_at("by_minute", "minute_ms"), F.lit(0))
     so_far = Window.partitionBy("ad_id").orderBy("minute_ms")

@@ -54,14 +54,15 @@ def flagged_users(valid: DataFrame, threshold: int = DAILY_LIMIT) -> DataFrame:
 def heavy_clickers(valid: DataFrame, threshold: int = DAILY_LIMIT) -> DataFrame:
     """Days, users and ads over the limit, and in ``passed_ms`` when the click too many arrived."""
     dated = valid.withColumn("click_day", day_text("click_ms"))
-    passed = (
-        top_n(dated, USER_AD_DAY, ["arrived_ms"], threshold + 1, "nth")
-        .where(F.col("nth") > threshold)
-        .select(*USER_AD_DAY, F.col("arrived_ms").alias("passed_ms"))
-    )
     # Both sides use the same columns of the valid clicks, so Spark shuffles those only once.
     totals = dated.groupBy(*USER_AD_DAY).agg(F.count("arrived_ms").alias("click_count"))
-    return lookup(totals.where(F.col("click_count") > threshold), passed, USER_AD_DAY)
+    heavy = totals.where(F.col("click_count") > threshold)
+    suspect = lookup(dated.select(*USER_AD_DAY, "arrived_ms"), heavy, USER_AD_DAY)
+    return (
+        top_n(suspect, USER_AD_DAY, ["arrived_ms"], threshold + 1, "nth")
+        .where(F.col("nth") > threshold)
+        .select(*USER_AD_DAY, "click_count", F.col("arrived_ms").alias("passed_ms"))
+    )
 
 
 def rolling_heavy_clickers(
