@@ -10,7 +10,9 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from clicktide import schemas
-from clicktide.jobs import backfill, database_totals, maintenance, records, training
+from clicktide.files import Folder
+from clicktide.functions.time import SECOND_MS
+from clicktide.jobs import backfill, database_totals, maintenance, positions, records, training
 from clicktide.models.fraud import ModelRegistry
 from clicktide.operators.clicks import complete_clicks
 from clicktide.operators.counts import count_by, query_province_totals
@@ -20,9 +22,10 @@ from clicktide.plans import all_queries
 from clicktide.session import get_session
 from clicktide.sinks import catalog
 from clicktide.sinks.console import Preview
-from clicktide.sinks.database import Database, DatabaseMirror
+from clicktide.sinks.database import MAX_TEXT_CHARACTERS, Database
+from clicktide.sinks.mirror import DatabaseMirror
 from clicktide.sinks.store import Store
-from clicktide.sources.feed import KafkaSource, ParquetSource, Source, TextSource
+from clicktide.sources.feed import KafkaSource, ParquetSource, Source, TextSource, as_positions
 from clicktide.streaming import (
     alerts,
     click_stats,
@@ -35,7 +38,7 @@ from clicktide.streaming import (
     totals,
     windows,
 )
-from clicktide.streaming.job import Listener, StreamJob
+from clicktide.streaming.job import IDLE_MS, Listener, StreamJob, WholeBatchJob
 
 OPTIONS = {
     "--source": dict(help="a folder, or Kafka's bootstrap servers"),
@@ -50,10 +53,14 @@ OPTIONS = {
     "--checkpoint": dict(help="the folder from which the stream restarts"),
     "--every": dict(help='keep running and trigger so often, as in "5 seconds"'),
     "--final": dict(action="store_true", help="the source has ended: judge its last batch too"),
+    "--idle-seconds": dict(
+        type=int, default=IDLE_MS // SECOND_MS, help="how long a batch waits for a silent partition"
+    ),
     "--preview": dict(action="store_true", help="print the tables' changes after every batch"),
     "--threshold": dict(type=int, default=DAILY_LIMIT, help="valid clicks allowed per ad and day"),
     "--top": dict(type=int, default=TOP_SIZE, help="the length of the top lists"),
     "--log": dict(help="a Parquet table of logged clicks"),
+    "--feed": dict(help="a Parquet table of raw records"),
     "--blacklist": dict(help="a Parquet table of banned user ids"),
     "--reviews": dict(help="a Parquet table of analysts' verdicts"),
     "--commits": dict(help="a Parquet table of saved read positions"),
@@ -67,9 +74,11 @@ OPTIONS = {
     "--jdbc-url": dict(help="the database that holds the blacklist and receives the results"),
     "--jdbc-properties": dict(help="a local file of KEY=VALUE lines: user, password and so on"),
     "--jdbc-batch-size": dict(type=int, default=1000, help="rows per insert batch"),
+    "--jdbc-connections": dict(type=int, default=8, help="parallel readers and writers"),
+    "--jdbc-transaction-rows": dict(type=int, default=100_000, help="rows per commit of a bulk write"),
 }
 _STREAM = ["--format", "--source-option", "--every"]
-_JDBC = ["--jdbc-properties", "--jdbc-batch-size"]
+_JDBC = ["--jdbc-properties", "--jdbc-batch-size", "--jdbc-connections", "--jdbc-transaction-rows"]
 
 
 @dataclass
@@ -95,31 +104,52 @@ class Run:
         return self.read("reviews", "fraud_reviews")
 
     def positions(self) -> DataFrame:
-        return ingest.saved_positions(self.read("commits", "offset_commits"), self.need("group"))
+        """The group's positions by the given commits, or else as the ``lag`` command stored them."""
+        group = self.need("group")
+        if self.args.commits:
+            return positions.saved_positions(self.read("commits", "offset_commits"), group)
+        stored = self.store.read(positions.GROUP_POSITIONS)
+        own = stored.where(stored.consumer_group == group).drop("consumer_group")
+        if own.isEmpty():
+            raise SystemExit(f"no positions of {group} are stored, so this job needs --commits")
+        return own
+
+    def given_blacklist(self) -> DataFrame | None:
+        if not self.args.blacklist:
+            return None
+        return catalog.as_listed(self.read("blacklist", "user_blacklist"))
 
     def blacklist(self) -> DataFrame:
         """The given blacklist, or else the stored one."""
-        if self.args.blacklist:
-            return catalog.as_listed(self.read("blacklist", "user_blacklist"))
-        return self.store.read(catalog.BLACKLIST)
+        return self.given_blacklist() or self.store.read(catalog.BLACKLIST)
+
+    def outside_blacklist(self) -> DataFrame:
+        """The users who are now on the given blacklist or on that of the database."""
+        users = (self.given_blacklist() or catalog.BLACKLIST.empty(self.spark)).select("user_id")
+        return users.union(self.database.read(catalog.BLACKLIST)) if self.database else users
 
     def registry(self) -> ModelRegistry:
         return ModelRegistry(self.spark, self.need("models"))
 
     def source(self, folder_columns: tuple[str, ...] = ()) -> Source:
         args, options = self.args, _key_values(self.args.source_option)
+        start = as_positions(self.positions()) if getattr(args, "group", None) else {}
         if args.format == "kafka":
-            return KafkaSource(args.source, self.need("topics"), options)
+            return KafkaSource(args.source, self.need("topics"), options, start=start)
+        if args.format == "records":
+            return ParquetSource(args.source, schemas.RECORD, options, start=start)
+        if start:
+            raise SystemExit("--group needs a source that has offsets")
         if args.format == "text":
             return TextSource(args.source, folder_columns, options)
-        schema = schemas.RECORD if args.format == "records" else schemas.LOGGED_CLICK
-        return ParquetSource(args.source, schema, options)
+        return ParquetSource(args.source, schemas.LOGGED_CLICK, options)
 
     def ban_rule(self) -> dict:
         """The arguments that all banning jobs take."""
-        database = self.database
-        outside = (lambda: database.read(catalog.BLACKLIST)) if database else None
-        return {"threshold": self.args.threshold, "outside_blacklist": outside}
+        rule = {"threshold": self.args.threshold}
+        if self.database:
+            rule.update(outside_blacklist=self.outside_blacklist, max_characters=MAX_TEXT_CHARACTERS)
+        return rule
 
     @cached_property
     def store(self) -> Store:
@@ -131,7 +161,8 @@ class Run:
         if not args.jdbc_url:
             return None
         lines = Path(args.jdbc_properties).read_text().splitlines() if args.jdbc_properties else []
-        return Database(self.spark, args.jdbc_url, _key_values(lines), args.jdbc_batch_size)
+        sizes = args.jdbc_batch_size, args.jdbc_connections, args.jdbc_transaction_rows
+        return Database(self.spark, args.jdbc_url, _key_values(lines), *sizes)
 
     def emit(self, rows: DataFrame) -> None:
         if self.args.output:
@@ -146,18 +177,20 @@ LIVE_JOBS: dict[str, Callable[[Run], StreamJob]] = {
         **run.ban_rule(), top_size=run.args.top
     ),
     "blacklist-loop": lambda run: click_stats.BlacklistLoop(**run.ban_rule()),
-    "user-clicks": lambda run: totals.UserClicks(run.blacklist()),
-    "ad-counts": lambda run: totals.AdCounts(run.blacklist()),
-    "ad-trend": lambda run: totals.AdTrend(run.blacklist()),
-    "ad-tables": lambda run: totals.AdTables(run.blacklist(), run.args.top),
-    "top-ads": lambda run: totals.TopAds(run.blacklist(), run.args.top),
+    "user-clicks": lambda run: totals.UserClicks(run.outside_blacklist),
+    "ad-counts": lambda run: totals.AdCounts(run.outside_blacklist),
+    "ad-trend": lambda run: totals.AdTrend(run.outside_blacklist),
+    "ad-tables": lambda run: totals.AdTables(run.outside_blacklist, run.args.top),
+    "top-ads": lambda run: totals.TopAds(run.outside_blacklist, run.args.top),
     "top-overall": lambda run: totals.TopOverall(run.args.top),
     "click-copies": lambda run: repeats.RunningClickCounts(),
     "never-repeated": lambda run: repeats.NeverRepeatedClicks(),
     "deduplicate": lambda run: repeats.FirstCopies(),
-    "recent-trend": lambda run: windows.RecentTrend(run.blacklist()),
+    "recent-trend": lambda run: windows.RecentTrend(run.outside_blacklist),
     "sliding-counts": lambda run: windows.SlidingAdCounts(),
-    "sliding-top-ads": lambda run: windows.SlidingTopAds(run.blacklist(), top_size=run.args.top),
+    "sliding-top-ads": lambda run: windows.SlidingTopAds(
+        run.outside_blacklist, top_size=run.args.top
+    ),
     "sliding-users": lambda run: windows.SlidingUsers(),
     "timely-trend": lambda run: lateness.TimelyTrend(),
     "sessions": lambda run: sessions.UserSessions(),
@@ -191,18 +224,26 @@ def command(required: Sequence[str], optional: Sequence[str] = (), **positional:
     [
         *_STREAM,
         *["--topics", "--final", "--preview", "--threshold", "--top", "--blacklist", "--reviews"],
-        *["--commits", "--group", "--models", "--output", "--jdbc-url", *_JDBC],
+        *["--commits", "--group", "--models", "--output", "--idle-seconds", "--log"],
+        *["--jdbc-url", *_JDBC],
     ],
     job=dict(choices=list(LIVE_JOBS), metavar="JOB", help="one of %(choices)s"),
 )
 def run_stream(run: Run) -> None:
-    """Run a live job. Without --every, work off what has arrived, show the result and stop."""
+    """Run a live job. Without --every, work off what has arrived, show the result and stop.
+
+    With --log, a new stream first rebuilds the tables from that log, and then counts on from them.
+    """
     args, job = run.args, LIVE_JOBS[run.args.job](run)
     if (args.preview or args.jdbc_url) and not job.result_tables:
         raise SystemExit("--preview and --jdbc-url need a job that keeps one of the result tables")
     source = run.source(job.folder_columns)
     if isinstance(job, click_stats.BanningJob) and args.blacklist:
         backfill.ban_users(run.blacklist(), run.store)
+    if isinstance(job, WholeBatchJob):
+        job.idle_ms = args.idle_seconds * SECOND_MS
+    if args.log and not Folder(run.spark, args.checkpoint).list():
+        backfill.backfill(run.log(), run.store, args.threshold, args.top)
 
     listeners: list[Listener] = [Preview(job.result_tables)] if args.preview else []
     if run.database:
@@ -210,7 +251,10 @@ def run_stream(run: Run) -> None:
         mirror(run.store.snapshot())
         listeners.append(mirror)
 
-    job.start(source, run.store, args.checkpoint, args.every, listeners).awaitTermination()
+    if args.every:
+        job.start(source, run.store, args.checkpoint, args.every, listeners).awaitTermination()
+    else:
+        job.catch_up(source, run.store, args.checkpoint, listeners)
     if args.final:
         job.finish(source, run.store, listeners)
     run.emit(job.result(run.store))
@@ -263,11 +307,38 @@ def run_unused(run: Run) -> None:
         print(path)
 
 
-@command(["--tables"], ["--blacklist"])
+@command(["--tables"], ["--blacklist", "--top"])
 def run_retract(run: Run) -> None:
     """Take the clicks that listed users made before their ban out of the stored ad totals."""
     user_clicks = run.store.read(catalog.USER_CLICKS)
-    maintenance.retract_banned_clicks(user_clicks, run.blacklist(), run.store)
+    maintenance.retract_banned_clicks(user_clicks, run.blacklist(), run.store, run.args.top)
+
+
+@command(["--reviews", "--tables"])
+def run_ban_convicted(run: Run) -> None:
+    """Add the users whom analysts found fraudulent to the stored blacklist."""
+    backfill.ban_convicted_users(run.reviews(), run.store)
+
+
+@command(["--reviews", "--log", "--tables"], ["--top"])
+def run_reinstate(run: Run) -> None:
+    """Lift the bans that analysts overturned, and add those users' clicks to the ad totals."""
+    maintenance.reinstate_cleared_users(run.reviews(), run.log(), run.store, run.args.top)
+
+
+@command(["--tables"], ["--output"])
+def run_recover(run: Run) -> None:
+    """Move the quarantined records that can be repaired to the table of parsed clicks."""
+    records.recover_quarantined(run.store)
+    run.emit(records.recovery_report(run.store))
+
+
+@command(["--feed", "--commits", "--tables"], ["--output"])
+def run_lag(run: Run) -> None:
+    """Store each consumer group's positions for --group, and report its lag hour by hour."""
+    commits, feed = run.read("commits", "offset_commits"), run.read("feed", "click_feed")
+    positions.store_positions(commits, feed, run.store)
+    run.emit(positions.lag_by_check(commits, feed))
 
 
 @command(["--log", "--jdbc-url", "--set-aside"], _JDBC)

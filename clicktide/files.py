@@ -75,6 +75,12 @@ class OwnFiles:
         self._parent.publish_text(name, text)
         self._made.add(name)
 
+    def move(self, name: str, new_name: str) -> None:
+        """Give something made here its final name."""
+        self._made.remove(name)
+        self._parent.move(name, new_name)
+        self._made.add(new_name)
+
     def keep_only(self, names: set[str]) -> None:
         """Remove everything made here that is not among ``names``."""
         for name in self._made - names:

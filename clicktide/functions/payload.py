@@ -12,6 +12,9 @@ SEPARATOR = "\t"
 TIME_DIGITS = 13
 EPOCH_MS_PATTERN = f"[0-9]{{1,{TIME_DIGITS}}}"
 
+# A UTC time such as 2025-01-02T23:04:05.678, as the whole first field.
+_ISO_TIME = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}T(?:[01][0-9]|2[0-3])(?::[0-5][0-9]){2}\.[0-9]{3}(?=\t)"
+
 
 def _fields(payload: Column) -> Column:
     return F.split(payload, SEPARATOR, len(CLICK_KEY) + 1)
@@ -43,6 +46,15 @@ def rejection_reason(payload: Column) -> Column:
     )
 
 
+def repaired(payload: Column) -> Column:
+    """The payload with two common faults mended: commas for tabs, and a time in ISO form."""
+    has_commas = payload.rlike(rf"\A[^\t,]*+(?:,[^\t,]*+){{{len(CLICK_TEXT)}}}\z")
+    payload = F.when(has_commas, F.translate(payload, ",", SEPARATOR)).otherwise(payload)
+    time = F.regexp_substr(payload, F.lit(_ISO_TIME))
+    ms = F.unix_millis(F.concat(time, F.lit("Z")).try_cast("timestamp")).cast("string")
+    return F.coalesce(F.concat(ms, F.substr(payload, F.length(time) + 1)), payload)
+
+
 def encode_click() -> Column:
     """The payload of a row that has the six click columns."""
     return F.concat_ws(SEPARATOR, *CLICK_KEY)

@@ -1,36 +1,34 @@
 """Rebuilding the result tables from archived clicks."""
 
 from collections.abc import Collection
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from clicktide.functions.time import day_text
-from clicktide.operators.blacklist import drop_listed, with_listed
-from clicktide.operators.clicks import complete_clicks, incomplete_rows
+from clicktide.functions.predicates import any_of
+from clicktide.functions.time import DAY_MS, day_start_ms, day_text, is_during, utc_date
+from clicktide.jobs.maintenance import RETRACTIONS
+from clicktide.operators.blacklist import drop_listed
+from clicktide.operators.clicks import complete_clicks, incomplete_rows, with_epoch_ms
 from clicktide.operators.counts import count_by, daily_counts, minute_trend
+from clicktide.operators.joins import lookup
 from clicktide.operators.ranking import PROVINCE_DAY, TOP_SIZE, top_ads
-from clicktide.operators.validity import (
-    DAILY_LIMIT,
-    copies_per_batch,
-    flagged_users,
-    only_valid,
-    valid_clicks,
-)
-from clicktide.schemas import CLICK, CLICK_TEXT
-from clicktide.sinks.catalog import (
-    AD_COUNTS,
-    AD_TREND,
-    BLACKLIST,
-    TOP_ADS,
-    USER_CLICKS,
-    as_listed,
-    click_days,
-)
-from clicktide.sinks.store import Store
-from clicktide.sinks.table import Table
+from clicktide.operators.reviews import first_convictions
+from clicktide.operators.validity import DAILY_LIMIT, flagged_users, valid_clicks
+from clicktide.schemas import CLICK, CLICK_TEXT, USER_AD_DAY
+from clicktide.scratch import Scratch
+from clicktide.sinks.catalog import AD_COUNTS, AD_TREND, BLACKLIST, TOP_ADS, USER_CLICKS, as_listed
+from clicktide.sinks.store import Store, Transaction
+from clicktide.sinks.table import UNDATED, Table
 
 INCOMPLETE_ROWS = Table("incomplete_rows", f"{CLICK}, arrived_ms bigint", day="arrived_ms")
 
+UNCOVERED_CLICKS = Table("uncovered_clicks", INCOMPLETE_ROWS.schema, day="arrived_ms")
+"""Clicks that a backfill left out, because their day has stored totals that it did not rebuild."""
+
+_DAILY_TABLES = (USER_CLICKS, AD_COUNTS, TOP_ADS, AD_TREND)
+
 
 def backfill(
     log: DataFrame,
@@ -42,35 +40,47 @@ def backfill(
     """Recompute the result tables for the days that the log covers, in one commit.
 
     Unlike a live job, this drops all clicks of a banned user, also those from before the ban.
-    Other days are left alone. A log usually holds a few late clicks of days that it does not
-    cover in full; name the ``days`` to rebuild to keep those from being replaced.
+
+    The log covers the days on which it has a click that arrived the same day. It also holds a few
+    late or wrongly dated clicks of other days. These are counted if the store has nothing for their
+    day, and set aside otherwise. With ``days``, just those are read and rebuilt.
     """
-    clicks = complete_clicks(log)
-    if days is not None:
-        clicks = clicks.where(day_text("click_ms").isin(*days))
+    clicks, incomplete = complete_clicks(log), incomplete_rows(log)
+    if days is None:
+        arrival_days, covered = _days_of(log)
+    else:
+        arrival_days = covered = set(days)
+        clicks = clicks.where(_on_days("clicked_at", covered))
+        incomplete = incomplete.where(_on_days("arrived_at", covered))
 
+    scratch = Scratch(store.spark, "backfill")
     with store.transaction() as tx:
-        copies = tx.cache(with_listed(copies_per_batch(clicks), tx.read(BLACKLIST)))
-        covered = click_days(copies) if days is None else days
-        unlisted = copies.where("NOT is_listed")
-        flagged = tx.cache(as_listed(flagged_users(only_valid(unlisted), threshold)))
-        tx.write(BLACKLIST, flagged)
+        tx.expected_days = covered
+        set_aside = {INCOMPLETE_ROWS: incomplete}
+        if days is None and any(map(tx.has, _DAILY_TABLES)):
+            protected = tx.cache(_stored_days(tx).where(~F.col("click_day").isin(*covered)))
+            clicks = clicks.withColumn("click_day", day_text("click_ms"))
+            set_aside[UNCOVERED_CLICKS] = lookup(clicks, protected, ["click_day"], "left_semi")
+            clicks = lookup(clicks, protected, ["click_day"], "left_anti").drop("click_day")
 
+        unlisted = drop_listed(clicks, tx.read(BLACKLIST))
+        valid = scratch.save(daily_counts(valid_clicks(unlisted), *CLICK_TEXT))
+        heavy = count_by(valid, *USER_AD_DAY).where(F.col("click_count") > threshold)
+        flagged = scratch.save(as_listed(heavy))
         kept = drop_listed(unlisted, flagged)
-        counts = tx.cache(daily_counts(kept, "ad_id", "province", "city"))
-        rebuilt = {
-            USER_CLICKS: daily_counts(only_valid(kept), *CLICK_TEXT),
-            AD_COUNTS: counts,
-            TOP_ADS: top_ads(count_by(counts, *PROVINCE_DAY, "ad_id"), n=top_size),
-            AD_TREND: minute_trend(kept),
-        }
-        for table, rows in rebuilt.items():
+        counts = scratch.save(daily_counts(kept, "ad_id", "province", "city"))
+
+        tx.write(BLACKLIST, flagged)
+        tx.write(USER_CLICKS, drop_listed(valid, flagged))
+        tx.write(AD_COUNTS, counts)
+        tx.write(TOP_ADS, top_ads(count_by(counts, *PROVINCE_DAY, "ad_id"), n=top_size))
+        tx.write(AD_TREND, minute_trend(kept))
+        for table in (*_DAILY_TABLES, RETRACTIONS):
             tx.drop_days(table, covered)
+        for table, rows in set_aside.items():
+            tx.drop_days(table, arrival_days)
             tx.write(table, rows)
-
-        incomplete = tx.cache(incomplete_rows(log))
-        tx.drop_days(INCOMPLETE_ROWS, INCOMPLETE_ROWS.days_of(incomplete))
-        tx.write(INCOMPLETE_ROWS, incomplete)
+    scratch.keep_only()
 
 
 def ban_heavy_clickers(log: DataFrame, store: Store, threshold: int = DAILY_LIMIT) -> None:
@@ -82,3 +92,30 @@ def ban_users(users: DataFrame, store: Store) -> None:
     """Add users to the stored blacklist, unless they are on it."""
     with store.transaction() as tx:
         tx.write(BLACKLIST, drop_listed(as_listed(users), tx.read(BLACKLIST)))
+
+
+def ban_convicted_users(reviews: DataFrame, store: Store) -> None:
+    """List each user whom analysts found fraudulent, from the batch of the first such verdict on."""
+    with store.transaction() as tx:
+        tx.write(BLACKLIST, drop_listed(first_convictions(reviews), tx.read(BLACKLIST)))
+
+
+def _days_of(log: DataFrame) -> tuple[set[str], set[str]]:
+    """The days on which the log's rows arrived, and those of them that it covers."""
+    arrival = utc_date("arrived_ms")
+    is_covered = F.bool_or(utc_date("click_ms") == arrival).alias("is_covered")
+    days = with_epoch_ms(log).groupBy(arrival.alias("day")).agg(is_covered).dropna(subset="day")
+    found = dict(days.select(F.col("day").cast("string"), "is_covered").collect())
+    return set(found), {day for day in found if found[day]}
+
+
+def _on_days(timestamp: str, days: Collection[str]) -> Column:
+    return any_of(is_during(timestamp, ms, ms + DAY_MS) for ms in sorted(map(day_start_ms, days)))
+
+
+def _stored_days(tx: Transaction) -> DataFrame:
+    """Every ``click_day`` for which a daily table has rows."""
+    own = sorted(set().union(*map(tx.days, _DAILY_TABLES)))
+    listed = tx.spark.range(1).select(F.explode(F.lit(own)).alias("click_day"))
+    rare = (tx.read(table, [UNDATED]).select("click_day") for table in _DAILY_TABLES)
+    return reduce(DataFrame.union, rare, listed).distinct()

@@ -8,11 +8,13 @@ from pyspark.sql import functions as F
 from clicktide.functions.payload import EPOCH_MS_PATTERN
 from clicktide.functions.predicates import none_null
 from clicktide.functions.time import day_text, looks_like_day
-from clicktide.operators.blacklist import only_listed
-from clicktide.operators.counts import count_by, stored_totals
+from clicktide.operators.blacklist import drop_listed, only_listed
+from clicktide.operators.clicks import batch_start, complete_clicks
+from clicktide.operators.counts import count_by, daily_counts, stored_totals
 from clicktide.operators.joins import lookup
-from clicktide.operators.ranking import PROVINCE_DAY, top_ads
-from clicktide.sinks.catalog import AD_COUNTS, TOP_ADS, USER_CLICKS
+from clicktide.operators.ranking import PROVINCE_DAY, TOP_SIZE, top_ads
+from clicktide.operators.reviews import user_labels
+from clicktide.sinks.catalog import AD_COUNTS, BLACKLIST, TOP_ADS, USER_CLICKS
 from clicktide.sinks.store import Store
 from clicktide.sinks.table import Table
 
@@ -56,7 +58,9 @@ def compact_user_clicks(stored: DataFrame, store: Store) -> None:
         tx.write(UNUSABLE_USER_CLICKS, lookup(unusable, known, known.columns, "left_anti"))
 
 
-def retract_banned_clicks(user_clicks: DataFrame, blacklist: DataFrame, store: Store) -> None:
+def retract_banned_clicks(
+    user_clicks: DataFrame, blacklist: DataFrame, store: Store, top_size: int = TOP_SIZE
+) -> None:
     """Take the clicks of listed users out of the store's ad totals, never going below zero.
 
     What was removed is recorded in the same commit. A later run removes only the difference, so
@@ -83,8 +87,30 @@ def retract_banned_clicks(user_clicks: DataFrame, blacklist: DataFrame, store: S
         tx.overwrite(RETRACTIONS, totals.where("banned_clicks <> 0 OR removed_clicks <> 0"))
         if tx.has(TOP_ADS):
             groups = changed.select(*PROVINCE_DAY).distinct()
-            affected = lookup(totals, groups, PROVINCE_DAY, "left_semi")
-            tx.write(TOP_ADS, top_ads(count_by(affected, *PROVINCE_DAY, "ad_id")))
+            tx.write(TOP_ADS, _ranked(lookup(totals, groups, PROVINCE_DAY, "left_semi"), top_size))
+
+
+def reinstate_cleared_users(
+    reviews: DataFrame, log: DataFrame, store: Store, top_size: int = TOP_SIZE
+) -> None:
+    """Lift the bans of users whose latest verdict is honest, and count their logged clicks.
+
+    The clicks that a ban had stopped are added to the ad totals, and the affected top lists are
+    ranked anew. The users leave the blacklist in the same commit, so a rerun restores nothing twice.
+    """
+    honest = user_labels(reviews).where(~F.col("is_fraud"))
+    with store.transaction() as tx:
+        bans = tx.read(BLACKLIST)
+        lifted = tx.cache(only_listed(bans, honest))
+        if lifted.isEmpty():
+            return
+        was_stopped = F.coalesce(batch_start() > F.col("listed_batch_ms"), F.lit(True))
+        stopped = lookup(complete_clicks(log), lifted, ["user_id"]).where(was_stopped)
+        restored = tx.cache(daily_counts(stopped, "ad_id", "province", "city"))
+        earlier = tx.increments(AD_COUNTS, restored.select(*PROVINCE_DAY))
+        tx.overwrite(BLACKLIST, drop_listed(bans, lifted))
+        tx.write(AD_COUNTS, restored)
+        tx.write(TOP_ADS, _ranked(restored.unionByName(earlier), top_size))
 
 
 def corrected_ad_counts(store: Store) -> DataFrame:
@@ -93,6 +119,11 @@ def corrected_ad_counts(store: Store) -> DataFrame:
     return _with_retractions(snapshot.read(AD_COUNTS), snapshot.read(RETRACTIONS))
 
 
+def _ranked(totals: DataFrame, top_size: int) -> DataFrame:
+    per_ad = count_by(totals.where(F.isnotnull("ad_id")), *PROVINCE_DAY, "ad_id")
+    return top_ads(per_ad, n=top_size)
+
+
 def _with_retractions(totals: DataFrame, retractions: DataFrame) -> DataFrame:
     old_count = (F.col("click_count") + F.col("removed_clicks")).alias("old_count")
     joined = lookup(totals, retractions, AD_COUNTS.key, "left").fillna(0)

@@ -5,11 +5,12 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clicktide.functions.payload import encode_click, encoding_obstacle
+from clicktide.functions.payload import encode_click, encoding_obstacle, is_click, repaired
 from clicktide.functions.time import time_parts
-from clicktide.operators.clicks import malformed_records, parse_records, with_epoch_ms
-from clicktide.schemas import CLICK
+from clicktide.operators.clicks import malformed_records, parse_records, rough_times, with_epoch_ms
+from clicktide.schemas import CLICK, CLICK_KEY, RECORD_ID
 from clicktide.sinks.catalog import QUARANTINE
+from clicktide.sinks.partitioned import busy_days
 from clicktide.sinks.store import Store
 from clicktide.sinks.table import Table
 
@@ -21,12 +22,49 @@ PARSED_CLICKS = Table(
     regroup=False,
 )
 
+RECOVERED_CLICKS = Table(
+    "recovered_clicks",
+    f"topic string, partition_id bigint, record_offset bigint, arrived_ms bigint, {CLICK}",
+    day="arrived_ms",
+)
+"""The records that have left the quarantine, and the clicks that they became."""
+
 
 def parse_into_table(records: DataFrame, store: Store) -> None:
     """Replace the store's typed click table and quarantine with what these records hold."""
     with store.transaction() as tx:
-        tx.overwrite(PARSED_CLICKS, parse_records(records).select("*", *time_parts("click_ms")))
+        tx.expected_days = busy_days(records, rough_times(records))
+        tx.overwrite(PARSED_CLICKS, _typed(records))
         tx.overwrite(QUARANTINE, malformed_records(records))
+        tx.drop_days(RECOVERED_CLICKS, tx.days(RECOVERED_CLICKS))
+
+
+def recover_quarantined(store: Store) -> None:
+    """Move the quarantined records that ``repaired`` turns into clicks to the click table.
+
+    Both tables change in one commit, so a rerun adds no click twice. Other records stay unchanged.
+    """
+    payload = repaired(F.col("payload"))
+    with store.transaction() as tx:
+        mended = {"payload": payload, "arrived_at": F.timestamp_millis("arrived_ms")}
+        clicks = tx.cache(_typed(tx.read(QUARANTINE).withColumns(mended)))
+        if days := tx.partitions_of(QUARANTINE, clicks):
+            tx.expected_days = busy_days(clicks, rough_times(clicks))
+            tx.write(PARSED_CLICKS, clicks)
+            tx.write(RECOVERED_CLICKS, clicks)
+            tx.write(QUARANTINE, tx.read(QUARANTINE, days).where(~is_click(payload)))
+            tx.drop_days(QUARANTINE, days)
+
+
+def recovery_report(store: Store) -> DataFrame:
+    """Every record that was ever quarantined, with its click if it ``is_recovered``."""
+    snapshot = store.snapshot()
+    both = snapshot.read(RECOVERED_CLICKS).unionByName(snapshot.read(QUARANTINE), True)
+    return both.select(*RECORD_ID, F.isnotnull("click_ms").alias("is_recovered"), *CLICK_KEY)
+
+
+def _typed(records: DataFrame) -> DataFrame:
+    return parse_records(records).select("*", *time_parts("click_ms"))
 
 
 def text_folder(path: str) -> dict[str, str]:

@@ -8,14 +8,15 @@ from pyspark.sql import functions as F
 from clicktide.models.fraud import ModelRegistry, refresh, train, with_split
 from clicktide.scratch import Scratch
 from clicktide.sinks.store import Snapshot, Store
-from clicktide.sinks.table import Table
+from clicktide.sinks.table import UNDATED, Table
 from clicktide.streaming.scoring import BLOCKED_CLICKS, PASSED_CLICKS, USER_PROFILES, seed_history
 
 MODEL_TRIALS = Table(
     "model_trials",
-    "as_of_ms bigint, train_users bigint, test_users bigint, champion_auc double,"
-    " challenger_auc double, is_promoted boolean, model_version int",
+    "as_of_ms bigint, scoring_version int, train_users bigint, test_users bigint,"
+    " champion_auc double, challenger_auc double, is_promoted boolean, model_version int",
 )
+"""``scoring_version`` scored the newest click before a trial, and ``model_version`` follows it."""
 
 
 def prepare_filter(
@@ -34,13 +35,16 @@ def retrain(store: Store, reviews: DataFrame, registry: ModelRegistry, trials: S
     """
     seen = store.snapshot()
     passed, blocked = (
-        seen.read(table, sorted(seen.days(table))[-1:]) for table in (PASSED_CLICKS, BLOCKED_CLICKS)
+        seen.read(table, [UNDATED, *sorted(seen.days(table) - {UNDATED})[-1:]])
+        for table in (PASSED_CLICKS, BLOCKED_CLICKS)
     )
-    as_of_ms = passed.union(blocked).agg(F.max("arrived_ms")).first()[0]
+    newest = passed.union(blocked).agg(F.max("arrived_ms"), F.max_by("model_version", "arrived_ms"))
+    as_of_ms, version = newest.first()
     known = reviews.where(F.unix_millis("reviewed_at") <= as_of_ms)
-    trial = refresh(_reviewed_users(seen, known), registry)
+    trial = asdict(refresh(_reviewed_users(seen, known), registry))
     with trials.transaction() as tx:
-        tx.write(MODEL_TRIALS, MODEL_TRIALS.row(tx.spark, as_of_ms=as_of_ms, **asdict(trial)))
+        row = MODEL_TRIALS.row(tx.spark, as_of_ms=as_of_ms, scoring_version=version, **trial)
+        tx.write(MODEL_TRIALS, row)
 
 
 def _reviewed_users(seen: Snapshot, reviews: DataFrame) -> DataFrame:

@@ -44,7 +44,8 @@ class FraudModel:
         scored = users.where(F.col("data_split") == "test").select(
             self.score().alias("rawPrediction"), F.col("is_fraud").cast("double").alias("label")
         )
-        return BinaryClassificationEvaluator(numBins=0).evaluate(scored)
+        # The last digits would depend on the order in which tasks add up their parts.
+        return round(BinaryClassificationEvaluator(numBins=0).evaluate(scored), 9)
 
 
 def with_split(profiles: DataFrame, reviews: DataFrame) -> DataFrame:
@@ -97,9 +98,13 @@ class ModelRegistry:
         name = self._folder.last("*.json")
         return int(name.removesuffix(".json")) if name else 0
 
+    def load(self, version: int) -> FraudModel:
+        if not version:
+            return FraudModel()
+        return FraudModel(**json.loads(self._folder.read_text(f"{version:06d}.json")))
+
     def current(self) -> FraudModel:
-        name = self._folder.last("*.json")
-        return FraudModel(**json.loads(self._folder.read_text(name))) if name else FraudModel()
+        return self.load(self.version())
 
     def publish(self, model: FraudModel) -> None:
         """Put a model into service. Running filters pick it up with their next micro-batch."""

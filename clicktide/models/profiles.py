@@ -39,6 +39,17 @@ _FACET_OF = {"click_count": "ip", **BREADTH, "peak_clicks": "ad_day"}
 
 def evidence(clicks: DataFrame, *keys: Column, features: Sequence[str] = FEATURES) -> DataFrame:
     """Clicks per user, facet, value and further keys, for the facets that the features need."""
+    counts = count_by(_with_facets(clicks, features), *EVIDENCE_KEY, *keys)
+    return counts.withColumn("click_day", F.col("click_day").cast("string"))
+
+
+def evidence_keys(clicks: DataFrame) -> DataFrame:
+    """The keys under which ``evidence`` counts each click."""
+    keys = _with_facets(clicks, FEATURES).select(*EVIDENCE_KEY)
+    return keys.withColumn("click_day", F.col("click_day").cast("string"))
+
+
+def _with_facets(clicks: DataFrame, features: Sequence[str]) -> DataFrame:
     day = utc_date("click_ms")
     values = {
         "ad": F.col("ad_id"),
@@ -51,10 +62,8 @@ def evidence(clicks: DataFrame, *keys: Column, features: Sequence[str] = FEATURE
         F.struct(F.lit(facet).alias("facet"), values[facet].alias("value"))
         for facet in sorted({_FACET_OF[name] for name in features})
     ]
-    own_day = F.when(F.col("facet") == "ad_day", day).alias("click_day")
     stacked = clicks.select("*", F.inline(F.array(*facets)))
-    counts = count_by(stacked, "user_id", "facet", "value", own_day, *keys)
-    return counts.withColumn("click_day", F.col("click_day").cast("string"))
+    return stacked.withColumn("click_day", F.when(F.col("facet") == "ad_day", day))
 
 
 def _feature(name: str, is_new_value: Column, total: Column) -> Column:

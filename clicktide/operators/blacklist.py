@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clicktide.functions.predicates import sum_if
+from clicktide.functions.time import BATCH_MS
 from clicktide.operators.counts import count_by
 from clicktide.operators.joins import lookup, stream_lookup
 
@@ -19,6 +20,17 @@ def drop_listed(rows: DataFrame, blacklist: DataFrame) -> DataFrame:
     return lookup(rows, _users(blacklist), ["user_id"], "left_anti")
 
 
+def drop_banned(clicks: DataFrame, bans: DataFrame) -> DataFrame:
+    """The clicks that did not arrive under a ban.
+
+    A ban starts after its ``listed_batch_ms``, or has always held if that is null.
+    """
+    bans = bans.select(F.struct("user_id").alias("_banned"), "listed_batch_ms")
+    has_started = F.col("arrived_ms") >= F.col("listed_batch_ms") + BATCH_MS
+    applies = (F.struct("user_id") == F.col("_banned")) & F.coalesce(has_started, F.lit(True))
+    return clicks.join(bans, applies, "left_anti")
+
+
 def only_listed(rows: DataFrame, blacklist: DataFrame) -> DataFrame:
     """The rows whose user is listed."""
     return lookup(rows, _users(blacklist), ["user_id"], "left_semi")

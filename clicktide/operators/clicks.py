@@ -7,9 +7,9 @@ It also has its two times as the timestamps ``clicked_at`` and ``arrived_at``.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clicktide.functions.payload import click_fields, is_click, rejection_reason
+from clicktide.functions.payload import EPOCH_MS_PATTERN, click_fields, is_click, rejection_reason
 from clicktide.functions.predicates import none_null
-from clicktide.functions.time import BATCH_MS, floor_to
+from clicktide.functions.time import BATCH_MS, day_text, floor_to
 from clicktide.schemas import CLICK_TEXT, RECORD_ID
 
 _LOG_COLUMNS = ("clicked_at", *CLICK_TEXT, "arrived_at")
@@ -75,3 +75,18 @@ def are_records(rows: DataFrame) -> bool:
 def as_clicks(rows: DataFrame) -> DataFrame:
     """Clicks from raw records or from log rows, so that one job serves both kinds of source."""
     return parse_records(rows) if are_records(rows) else complete_clicks(rows)
+
+
+def dated_clicks(rows: DataFrame) -> DataFrame:
+    """``as_clicks`` with each one's UTC ``click_day``."""
+    return as_clicks(rows).withColumn("click_day", day_text("click_ms"))
+
+
+def rough_times(rows: DataFrame) -> list[Column]:
+    """Whichever click and arrival times these rows have, in milliseconds and unchecked."""
+    times = [F.col(name) for name in ("click_ms",) if name in rows.columns]
+    times += [F.unix_millis(name) for name in ("clicked_at", "arrived_at") if name in rows.columns]
+    if are_records(rows):
+        first_field = F.regexp_substr("payload", F.lit(rf"\A{EPOCH_MS_PATTERN}"))
+        times.append(first_field.cast("bigint"))
+    return times

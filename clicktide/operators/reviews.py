@@ -20,6 +20,12 @@ def user_labels(reviews: DataFrame) -> DataFrame:
     return _closed(reviews).groupBy("user_id").agg(_latest("is_fraud"), _latest("review_id"))
 
 
+def first_convictions(reviews: DataFrame) -> DataFrame:
+    """Each user ever found fraudulent, and as ``listed_batch_ms`` the batch of the first verdict."""
+    first = floor_to(F.unix_millis(F.min("reviewed_at")), BATCH_MS).alias("listed_batch_ms")
+    return reviews.where("is_fraud").groupBy("user_id").agg(first)
+
+
 def with_verdict_in_force(rows: DataFrame, reviews: DataFrame) -> DataFrame:
     """Add ``is_fraud``: the user's latest verdict from before the row's ``batch_ms``, or null.
 

@@ -5,10 +5,10 @@ shrinks to one row before anything is ordered. A user's timeline then has a leng
 calendar, and late clicks are absorbed by updating their slot.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clicktide.functions.time import MINUTE_MS, floor_to
+from clicktide.functions.time import MINUTE_MS, floor_to, interval_starts
 from clicktide.operators.joins import lookup
 
 SESSION_GAP_MS = 30 * MINUTE_MS
@@ -24,23 +24,42 @@ def slot_activity(clicks: DataFrame, gap_ms: int = SESSION_GAP_MS) -> DataFrame:
     )
 
 
-def sessions(activity: DataFrame, gap_ms: int = SESSION_GAP_MS) -> DataFrame:
-    """Sessions from ``slot_activity`` rows, of which there may be several per slot and ad."""
-    slots = activity.groupBy(*USER_SLOT).agg(
-        F.min("start_ms").alias("start_ms"), F.max("end_ms").alias("end_ms")
+def merge_stretches(stretches: DataFrame, gap_ms: int = SESSION_GAP_MS) -> DataFrame:
+    """Sessions from a user's stretches of ``start_ms``, ``end_ms`` and ``click_count``.
+
+    A stretch is anything without a long pause inside: a slot's activity, or an earlier session.
+    """
+    slots = stretches.groupBy("user_id", floor_to("start_ms", gap_ms).alias("slot_ms")).agg(
+        F.min("start_ms").alias("start_ms"), *_extent()
     )
     timeline = Window.partitionBy("user_id").orderBy("slot_ms")
-    pause = F.col("start_ms") - F.lag("end_ms").over(timeline)
+    earlier = timeline.rowsBetween(Window.unboundedPreceding, -1)
+    pause = F.col("start_ms") - F.max("end_ms").over(earlier)
     opening = F.when(pause.isNull() | (pause > gap_ms), F.col("start_ms"))
-    membership = slots.withColumn("opening", opening).select(
-        *USER_SLOT, F.max("opening").over(timeline).alias("start_ms")
-    )
     return (
-        lookup(activity.drop("start_ms"), membership, USER_SLOT)
+        slots.withColumn("opening", opening)
+        .withColumn("start_ms", F.max("opening").over(timeline))
         .groupBy("user_id", "start_ms")
-        .agg(
-            F.max("end_ms").alias("end_ms"),
-            F.sum("click_count").alias("click_count"),
-            F.count_distinct("ad_id").alias("ad_count"),
-        )
+        .agg(*_extent())
+    )
+
+
+def with_ad_count(
+    sessions: DataFrame, activity: DataFrame, gap_ms: int = SESSION_GAP_MS
+) -> DataFrame:
+    """Add each session's number of distinct ads in the ``slot_activity`` that it covers."""
+    slots = sessions.withColumn("slot_ms", covered(gap_ms))
+    return (
+        lookup(activity.select(*USER_SLOT, "ad_id"), slots, USER_SLOT)
+        .groupBy(*sessions.columns)
+        .agg(F.count_distinct("ad_id").alias("ad_count"))
     )
+
+
+def covered(width_ms: int) -> Column:
+    """Generate the start of every interval of this width that a session overlaps."""
+    return F.explode(interval_starts("start_ms", "end_ms", width_ms))
+
+
+def _extent() -> list[Column]:
+    return [F.max("end_ms").alias("end_ms"), F.sum("click_count").alias("click_count")]

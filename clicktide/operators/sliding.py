@@ -33,8 +33,15 @@ class SlidingWindows:
             raise ValueError("window length and block width must be multiples of the slide")
 
     def pane_counts(self, clicks: DataFrame) -> DataFrame:
-        """Clicks per ad and ``pane_ms``."""
-        return count_by(clicks, "ad_id", floor_to("click_ms", self.slide_ms).alias("pane_ms"))
+        """Clicks per ad and ``pane_ms``, with the ``stretch_ms`` under which the pane is filed."""
+        panes = count_by(clicks, "ad_id", floor_to("click_ms", self.slide_ms).alias("pane_ms"))
+        return panes.withColumn("stretch_ms", floor_to("pane_ms", self._reach_ms))
+
+    def nearby_stretches(self, rows: DataFrame, time: str) -> DataFrame:
+        """For each row, its ad and the stretches with all panes that share a block with it."""
+        own = floor_to(time, self._reach_ms)
+        around = F.array(own - self._reach_ms, own, own + self._reach_ms)
+        return rows.select("ad_id", F.explode(around).alias("stretch_ms"))
 
     def in_blocks(self, panes: DataFrame) -> DataFrame:
         """Repeat each pane for every ``block_ms`` from when it enters until it leaves."""
@@ -89,6 +96,10 @@ class SlidingWindows:
         counts = count_by(windows, "block_ms", "ad_id", "window_end_ms")
         return top_ads(counts, ("window_end_ms",), n)
 
+    @property
+    def _reach_ms(self) -> int:
+        return self.length_ms + self.block_width_ms
+
     def _enters(self) -> Column:
         """The end of the first window that holds the pane."""
         return F.col("pane_ms") + self.slide_ms

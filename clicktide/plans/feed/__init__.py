@@ -2,11 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clicktide.jobs import records
+from clicktide.jobs import positions, records
 from clicktide.operators.audit import offset_gaps
 from clicktide.scratch import new_folder
 from clicktide.sinks.store import Store
 from clicktide.sources.archive import Archive
+from clicktide.sources.feed import as_positions
 from clicktide.streaming import ingest, repeats
 from clicktide.streaming.replay import Replay
 
@@ -34,6 +35,14 @@ def quarantine_bad_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return Replay(Archive(spark, data_dir), "click_feed").in_any_order(ingest.Quarantine())
 
 
+def recover_quarantined_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the quarantined records that only have the wrong separator or time format."""
+    store = Store(spark, new_folder(spark, "parsed"))
+    records.parse_into_table(Archive(spark, data_dir).table("click_feed"), store)
+    records.recover_quarantined(store)
+    return records.recovery_report(store)
+
+
 def deduplicate_click_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pass each click on once however often it is resent, with the arrival of its first copy."""
     return Replay(Archive(spark, data_dir), "click_feed").in_arrival_order(repeats.FirstCopies())
@@ -52,9 +61,22 @@ def click_stats_resume(
 ) -> DataFrame:
     """Count on from a consumer group's saved positions, accounting for each unread record once."""
     archive = Archive(spark, data_dir)
-    positions = ingest.saved_positions(archive.table("offset_commits"), consumer_group)
-    job = ingest.ResumeCounting(archive.blacklist(), positions)
-    return Replay(archive, "click_feed", min_slices=2).in_arrival_order(job)
+    saved = positions.saved_positions(archive.table("offset_commits"), consumer_group)
+    job = ingest.ResumeCounting(archive.blacklist(), saved)
+    replay = Replay(archive, "click_feed", min_slices=2, start=as_positions(saved))
+    replay.store.seed({ingest.READ_POSITIONS: job.nothing_read(archive.table("click_feed"))})
+    for end_ms in replay.sort_into_slices():
+        replay.land(end_ms)
+        job.catch_up(replay.inbox, replay.store, replay.checkpoint)
+    return job.result(replay.store)
+
+
+def consumer_group_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store each consumer group's positions, and show hour by hour how far behind it was."""
+    archive = Archive(spark, data_dir)
+    commits, feed = archive.table("offset_commits"), archive.table("click_feed")
+    positions.store_positions(commits, feed, Store(spark, new_folder(spark, "positions")))
+    return positions.lag_by_check(commits, feed)
 
 
 def feed_health(spark: SparkSession, data_dir: str) -> DataFrame:

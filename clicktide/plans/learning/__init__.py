@@ -1,16 +1,18 @@
 """Models learned from an archive, and their answers."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from clicktide.functions.time import HOUR_MS
 from clicktide.jobs import training
 from clicktide.models import anomaly, forecast, fraud, segments
 from clicktide.models.profiles import evidence, profiles
 from clicktide.operators.reviews import user_labels
 from clicktide.scratch import Scratch, new_folder
-from clicktide.sinks.store import Store
+from clicktide.sinks.store import Snapshot, Store
 from clicktide.sources.archive import Archive
 from clicktide.streaming.replay import Replay
-from clicktide.streaming.scoring import FraudFilter, seed_history
+from clicktide.streaming.scoring import FraudFilter
 
 
 def fraud_user_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,16 +34,24 @@ def fraud_model_stream_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     return replay.in_arrival_order(FraudFilter(registry))
 
 
-def fraud_model_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Retrain as the feed and the verdicts come in; report each trial and whether it won."""
+def fraud_model_refresh(spark: SparkSession, data_dir: str, hours: int = 8) -> DataFrame:
+    """Retrain a running filter after every so many hours of arrivals, and report each trial.
+
+    The first model learns from the verdicts given before the feed begins. If there are none yet, it
+    scores every click 0.5 and so blocks nothing.
+    """
     archive = Archive(spark, data_dir)
-    replay = Replay(archive, "click_feed", min_slices=2)
-    seed_history(archive.clicks(), replay.store)
+    replay = Replay(archive, "click_feed", interval_ms=hours * HOUR_MS)
     registry = fraud.ModelRegistry(spark, f"{replay.folder}/models")
+    start_ms = archive.table("click_feed").agg(F.unix_millis(F.min("arrived_at"))).first()[0]
+    earlier = archive.reviews().where(F.unix_millis("reviewed_at") < start_ms)
+    training.prepare_filter(archive.clicks(), earlier, replay.store, registry)
     trials = Store(spark, f"{replay.folder}/trials")
-    for source in replay.landings():
-        FraudFilter(registry).catch_up(source, replay.store, replay.checkpoint)
+
+    def retrain(_: Snapshot) -> None:
         training.retrain(replay.store, archive.reviews(), registry, trials)
+
+    replay.in_arrival_order(FraudFilter(registry), [retrain])
     return trials.read(training.MODEL_TRIALS)
 
 

@@ -3,10 +3,24 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clicktide.functions.time import HOUR_MS
+from clicktide.jobs import backfill, database_totals
 from clicktide.operators.counts import stored_totals
 from clicktide.schemas import USER_AD_DAY
-from clicktide.sinks.catalog import BLACKLIST, TOP_ADS, USER_CLICKS, as_listed, stack
-from clicktide.sinks.console import Preview
+from clicktide.sinks.catalog import (
+    AD_COUNTS,
+    AD_TREND,
+    BLACKLIST,
+    TOP_ADS,
+    USER_CLICKS,
+    as_listed,
+    stack,
+    stacked,
+)
+from clicktide.sinks.console import PRINTED_ROWS, LoggedPreview, Preview
+from clicktide.sinks.database import MAX_TEXT_CHARACTERS, session_database
+from clicktide.sinks.mirror import DatabaseMirror
+from clicktide.sinks.store import Store
 from clicktide.sources.archive import Archive
 from clicktide.streaming import alerts, click_stats, lateness, repeats, sessions, totals, windows
 from clicktide.streaming.replay import Replay
@@ -28,6 +42,42 @@ def click_stats_cumulative_stream(spark: SparkSession, data_dir: str) -> DataFra
     return replay.in_arrival_order(click_stats.CumulativeClickStats(), [Preview()])
 
 
+def click_stats_database(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the main job on a database that holds its five tables and supplies its blacklist."""
+    archive, database = Archive(spark, data_dir), session_database(spark)
+    replay = Replay(archive, "click_feed", min_slices=2)
+    database_totals.import_blacklist(archive.blacklist(), database, replay.store)
+    job = click_stats.ClickStats(
+        outside_blacklist=lambda: database.read(BLACKLIST), max_characters=MAX_TEXT_CHARACTERS
+    )
+    replay.in_arrival_order(job, [DatabaseMirror(database, job.result_tables)])
+    return stack([(table, database.read(table)) for table in job.result_tables])
+
+
+def backfill_then_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild the five tables from the log, then count on from them over feed and backlog."""
+    archive = Archive(spark, data_dir)
+    replay = Replay(archive, "click_feed", "click_backlog", min_slices=2, whole_batches=False)
+    replay.store.seed({BLACKLIST: as_listed(archive.blacklist())})
+    backfill.backfill(archive.table("click_log"), replay.store)
+    return replay.in_arrival_order(click_stats.ClickStats())
+
+
+def counting_jobs_shared_blacklist(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run four counting jobs side by side on one store, while verdicts add to its blacklist."""
+    archive = Archive(spark, data_dir)
+    replay = Replay(archive, "click_feed", min_slices=2)
+    replay.store.seed({BLACKLIST: as_listed(archive.blacklist())})
+    jobs = [totals.UserClicks(), totals.AdCounts(), totals.TopAds(), totals.AdTrend()]
+
+    def add_bans(end_ms: int) -> None:
+        verdicts = archive.reviews().where(F.unix_millis("reviewed_at") < end_ms)
+        backfill.ban_convicted_users(verdicts, replay.store)
+
+    replay.side_by_side(jobs, add_bans)
+    return stacked(replay.store, [table for job in jobs for table in job.result_tables])
+
+
 def blacklist_loop(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ban users whose stored and new valid clicks pass the daily limit; count what that stops."""
     archive = Archive(spark, data_dir)
@@ -51,7 +101,7 @@ def ad_counts_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write running totals per day, ad and city over a copy of the stored ones."""
     archive = Archive(spark, data_dir)
     replay = Replay(archive, "click_feed")
-    replay.store.seed({totals.RUNNING_AD_COUNTS: stored_totals(archive.table("stored_ad_counts"))})
+    replay.store.seed({AD_COUNTS: stored_totals(archive.table("stored_ad_counts"))})
     return replay.in_any_order(totals.AdCounts(archive.blacklist()))
 
 
@@ -59,7 +109,7 @@ def ad_trend_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write running totals per minute and ad over a copy of the stored trend."""
     archive = Archive(spark, data_dir)
     replay = Replay(archive, "click_feed")
-    replay.store.seed({totals.RUNNING_AD_TREND: stored_totals(archive.table("stored_ad_trend"))})
+    replay.store.seed({AD_TREND: stored_totals(archive.table("stored_ad_trend"))})
     return replay.in_any_order(totals.AdTrend(archive.blacklist()))
 
 
@@ -113,15 +163,10 @@ def user_click_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     return Replay(Archive(spark, data_dir), "click_log").in_any_order(sessions.UserSessions())
 
 
-def stream_preview(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Print ten rows of totals, top ads and trend after each micro-batch, and return them all."""
+def stream_preview(spark: SparkSession, data_dir: str, hours: int = 12) -> DataFrame:
+    """Print ten rows of totals, top ads and trend per so many hours of arrivals; return them all."""
     archive = Archive(spark, data_dir)
-    preview, snapshots = Preview(), []
-    replay = Replay(archive, "click_feed", min_slices=2)
-    replay.in_arrival_order(totals.AdTables(archive.blacklist()), [preview, snapshots.append])
-    printed = [
-        (table, preview.head(snapshot, table).withColumn("micro_batch", F.lit(number)))
-        for number, snapshot in enumerate(snapshots or [replay.store.snapshot()])
-        for table in preview.tables
-    ]
-    return stack(printed, "micro_batch")
+    replay = Replay(archive, "click_feed", interval_ms=hours * HOUR_MS)
+    log = Store(spark, f"{replay.folder}/preview")
+    replay.in_arrival_order(totals.AdTables(archive.blacklist()), [LoggedPreview(log)])
+    return log.read(PRINTED_ROWS)

@@ -13,6 +13,7 @@ from clicktide.sinks.catalog import (
     AD_TREND,
     BLACKLIST,
     RESULT_TABLES,
+    TOP_ADS,
     as_listed,
     stacked,
 )
@@ -47,8 +48,8 @@ def database_ad_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Import blacklist and ad totals into a database, then upsert the click log's totals there."""
     archive, set_aside = Archive(spark, data_dir), _new_store(spark)
     database = session_database(spark)
-    earlier = archive.table("stored_ad_counts")
-    database_totals.import_tables(archive.blacklist(), earlier, database, set_aside)
+    database_totals.import_blacklist(archive.blacklist(), database, set_aside)
+    database_totals.import_ad_counts(archive.table("stored_ad_counts"), database, set_aside)
     database_totals.update_ad_counts(archive.table("click_log"), database, set_aside)
     return database.read(AD_COUNTS)
 
@@ -84,3 +85,12 @@ def retract_banned_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
     user_clicks = archive.table("stored_user_clicks")
     maintenance.retract_banned_clicks(user_clicks, archive.blacklist(), store)
     return maintenance.corrected_ad_counts(store)
+
+
+def reinstate_cleared_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lift overturned bans, add those users' clicks to a copy of the ad totals, and rank again."""
+    archive, store = Archive(spark, data_dir), _new_store(spark)
+    totals = stored_totals(archive.table("stored_ad_counts"))
+    store.seed({BLACKLIST: as_listed(archive.blacklist()), AD_COUNTS: totals})
+    maintenance.reinstate_cleared_users(archive.reviews(), archive.table("click_log"), store)
+    return stacked(store, [BLACKLIST, AD_COUNTS, TOP_ADS])

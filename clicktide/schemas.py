@@ -12,6 +12,7 @@ CLICK = "click_ms bigint, ip string, user_id string, ad_id string, province stri
 REVIEW = "review_id bigint, user_id string, is_fraud boolean, reviewed_at timestamp"
 
 ARCHIVE = {
+    "click_backlog": RECORD,
     "click_feed": RECORD,
     "click_log": LOGGED_CLICK,
     "fraud_reviews": REVIEW,
@@ -35,7 +36,8 @@ ARCHIVE = {
     "user_blacklist": "user_id string",
 }
 
-RECORD_ID = ("topic", "partition_id", "record_offset")
+PARTITION = ("topic", "partition_id")
+RECORD_ID = (*PARTITION, "record_offset")
 CLICK_TEXT = ("ip", "user_id", "ad_id", "province", "city")
 
 # Two clicks that agree in these columns are copies. The order is that of a record's fields.

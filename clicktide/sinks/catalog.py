@@ -7,12 +7,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clicktide import schemas
-from clicktide.functions.time import day_text
 from clicktide.sinks.store import Store
 from clicktide.sinks.table import Merge, Table
 
 BLACKLIST = Table("blacklist", "user_id string, listed_batch_ms bigint", key=("user_id",))
-"""Banned users. ``listed_batch_ms`` is null unless a live job banned them."""
+"""Banned users. A ban starts after the batch ``listed_batch_ms``; if that is null, it always held."""
 
 USER_CLICKS = Table(
     "user_clicks",
@@ -29,6 +28,7 @@ AD_COUNTS = Table(
     Merge.ADD,
     key=("click_day", "ad_id", "province", "city"),
     day="click_day",
+    sort_by=("ad_id",),
 )
 """Clicks per day, ad and place, repeats included."""
 
@@ -38,6 +38,7 @@ AD_TREND = Table(
     Merge.ADD,
     key=("click_day", "click_hour", "click_minute", "ad_id"),
     day="click_day",
+    sort_by=("ad_id",),
 )
 """Clicks per minute and ad, repeats included."""
 
@@ -70,11 +71,6 @@ def as_listed(users: DataFrame) -> DataFrame:
     return listed.withColumn("listed_batch_ms", F.lit(None).cast("bigint"))
 
 
-def click_days(clicks: DataFrame) -> set[str]:
-    """The partitions of the daily tables that these clicks count in."""
-    return AD_COUNTS.days_of(clicks.select(day_text("click_ms").alias("click_day")))
-
-
 def stack(frames: Sequence[tuple[Table, DataFrame]], *leading: str) -> DataFrame:
     """Rows of several result tables in one frame, told apart by ``table_name``."""
     named = [rows.withColumn("table_name", F.lit(table.name)) for table, rows in frames]

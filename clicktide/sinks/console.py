@@ -6,9 +6,16 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clicktide.sinks.catalog import AD_COUNTS, AD_TREND, TOP_ADS
-from clicktide.sinks.store import Snapshot
-from clicktide.sinks.table import Table
+from clicktide.functions.predicates import all_of, any_of
+from clicktide.sinks.catalog import AD_COUNTS, AD_TREND, TOP_ADS, stack
+from clicktide.sinks.store import Snapshot, Store
+from clicktide.sinks.table import Merge, Table
+
+PRINTED_ROWS = Table(
+    "printed_rows",
+    "micro_batch int, table_name string, click_day string, click_hour string, click_minute string,"
+    " ad_id string, province string, city string, click_count bigint",
+)
 
 
 @dataclass(frozen=True)
@@ -19,13 +26,35 @@ class Preview:
     rows: int = 10
 
     def head(self, snapshot: Snapshot, table: Table) -> DataFrame:
-        """Just a few keys are looked up, so the cost hardly depends on the size of the batch."""
+        """The few keys become filters of the scan, which so skips nearly all of the table."""
         by_count = [F.desc("click_count")] if "click_count" in table.columns else []
         order = [*by_count, *table.columns]
-        busiest = snapshot.latest_writes(table).orderBy(*order).limit(self.rows)
-        return snapshot.latest_changes(table, busiest).orderBy(*order).limit(self.rows)
+        written = snapshot.latest_writes(table)
+        busiest = (snapshot.read(table) if written is None else written).orderBy(*order)
+        if written is None or table.merge is not Merge.ADD:
+            return busiest.limit(self.rows)
+        keys = busiest.limit(self.rows).select(table.partition(), *table.key).collect()
+        wanted = any_of(all_of(F.col(name) == key[name] for name in table.key) for key in keys)
+        return snapshot.read(table, {key[0] for key in keys}).where(wanted).orderBy(*order)
 
     def __call__(self, snapshot: Snapshot) -> None:
         for table in self.tables:
             print(f"{table.name} after commit {snapshot.version}")
             self.head(snapshot, table).show(self.rows, truncate=40)
+
+
+@dataclass(frozen=True)
+class LoggedPreview:
+    """Print the ad tables like ``Preview``, and append what was printed to the store ``log``."""
+
+    log: Store
+    preview: Preview = Preview()
+
+    def __call__(self, snapshot: Snapshot) -> None:
+        heads = stack([(table, self.preview.head(snapshot, table)) for table in self.preview.tables])
+        with self.log.transaction() as tx:
+            number = F.lit(tx.revisions[PRINTED_ROWS.name])
+            tx.write(PRINTED_ROWS, heads.withColumn("micro_batch", number))
+        printed = self.log.snapshot().latest_writes(PRINTED_ROWS)
+        shown = len(self.preview.tables) * self.preview.rows
+        printed.orderBy("table_name", F.desc("click_count")).show(shown, truncate=40)

@@ -1,14 +1,15 @@
 """Result tables in a relational database.
 
-Executors write the new rows to a staging table in parallel batches. One transaction then moves
-them into the target, so a reader sees all of a write or none of it, and repeating a write changes
-nothing. The statements are plain SQL that Derby, MySQL and PostgreSQL have in common.
+Executors write the new rows to a staging table in parallel batches, and transactions then move them
+into the target. The statements are plain SQL that Derby, MySQL and PostgreSQL have in common.
 
 Databases tend to ignore case or trailing spaces when they compare text. Rows are therefore matched
-on ``row_key``, a digest of the exact key, which gives the same result under any collation.
+on ``row_key``, a digest of the exact key, which gives the same result under any collation. Only
+the blacklist has none: it is a single column ``user_id``, which others may create and extend.
 """
 
-from collections.abc import Iterator, Mapping, Sequence
+import math
+from collections.abc import Collection, Iterator, Mapping, Sequence
 from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass, field
 from urllib.parse import urlparse
@@ -18,17 +19,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clicktide.functions.predicates import all_of, none_null
+from clicktide.operators.blacklist import drop_listed
 from clicktide.scratch import new_folder
 from clicktide.session import is_local
-from clicktide.sinks.store import Snapshot
-from clicktide.sinks.table import Table
+from clicktide.sinks.catalog import BLACKLIST
+from clicktide.sinks.table import Merge, Table
 
 MAX_TEXT_CHARACTERS = 255
 URL_SETTING = "spark.clicktide.jdbc.url"
 
 _ROW_KEY = "row_key"
 _ROW_KEY_DIGITS = 32
-_MIRROR_PROGRESS = Table("mirror_progress", "folder string, version bigint", key=("folder",))
+_LISTED_USERS = Table(BLACKLIST.name, "user_id string", key=("user_id",))
 
 
 def fits_database(rows: DataFrame, required: Sequence[str] | None = None) -> Column:
@@ -40,43 +42,64 @@ def fits_database(rows: DataFrame, required: Sequence[str] | None = None) -> Col
 
 @dataclass(frozen=True)
 class Database:
-    """A JDBC database. ``properties`` holds the user, the password and the like."""
+    """A JDBC database. ``properties`` holds the user, the password and the like.
+
+    Rows travel over ``connections`` connections, ``batch_size`` at a time, and a bulk write commits
+    after about ``transaction_rows`` of them.
+    """
 
     spark: SparkSession
     url: str = field(repr=False)
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
     batch_size: int = 1000
     connections: int = 8
+    transaction_rows: int = 100_000
 
     def exists(self, table: Table) -> bool:
         with self._connection() as connection:
-            about = connection.getMetaData()
-            name = table.name.upper() if about.storesUpperCaseIdentifiers() else table.name
-            found = about.getTables(connection.getCatalog(), connection.getSchema(), name, None)
-            return found.next()
+            return connection.getMetaData().getTables(*_address(connection, table), None).next()
 
     def create(self, table: Table) -> None:
         """Create the table unless it exists."""
-        if not self.exists(table):
+        if self.exists(table):
+            return
+        if table is BLACKLIST:
+            self.execute([f"CREATE TABLE {table.name} ({self._columns(_LISTED_USERS)})"])
+        else:
             self.execute([self._definition(table, table.name), _index(table.name)])
 
     def read(self, table: Table) -> DataFrame:
-        """The table, fetched over several connections. A missing table is empty."""
+        """The table, fetched over several connections if it has digests. A missing one is empty."""
+        layout = _layout(table)
         if not self.exists(table):
-            return table.empty(self.spark)
-        rows = self.spark.read.jdbc(
-            self.url, table.name, predicates=self._key_ranges(), properties=self._options()
+            return layout.empty(self.spark)
+        ranges = [*_key_ranges(self.connections), f"{_ROW_KEY} IS NULL"] if layout is table else None
+        options = self._options()
+        return layout.conform(
+            self.spark.read.jdbc(self.url, table.name, predicates=ranges, properties=options)
         )
-        return table.conform(rows)
 
     def replace(self, changes: Mapping[Table, DataFrame]) -> None:
         """In one transaction, let the given rows replace all stored rows that have their keys."""
-        statements = []
-        with ExitStack() as stages:
-            for table, rows in changes.items():
-                self.create(table)
-                statements += self._merge(table, stages.enter_context(self._staged(table, rows)))
-            self.execute(statements)
+        self._apply(changes, added=())
+
+    def merge(self, changes: Mapping[Table, DataFrame]) -> None:
+        """Like ``replace``, except that the counts of ``ADD`` tables are added to the stored."""
+        self._apply(changes, added=[table for table in changes if table.merge is Merge.ADD])
+
+    def replace_in_bulk(self, table: Table, rows: DataFrame, days: Collection[str] = ()) -> None:
+        """Like ``replace`` for any number of rows. Other stored rows of the ``days`` are deleted.
+
+        Each range of keys is a transaction of its own. After a failure every key has either its
+        old rows or its new ones, and repeating the write completes it.
+        """
+        self.create(table)
+        with self._staged(table, rows) as stage:
+            count = self._number(f"SELECT COUNT(*) FROM {stage}")
+            for within in _key_ranges(max(math.ceil(count / self.transaction_rows), 1)):
+                stale = f"{table.day} IN ({', '.join(map(_quoted, sorted(days)))})"
+                cleared = [f"DELETE FROM {table.name} WHERE {within} AND {stale}"] if days else []
+                self.execute(cleared + self._moves(table, stage, False, within))
 
     def execute(self, statements: Sequence[str]) -> None:
         """Run statements in one transaction. On an error it is rolled back and the error raised."""
@@ -90,26 +113,53 @@ class Database:
                 connection.rollback()
                 raise
 
-    def _merge(self, table: Table, stage: str) -> list[str]:
-        """The statements that move staged rows into the table.
+    def _apply(self, changes: Mapping[Table, DataFrame], added: Collection[Table]) -> None:
+        statements = []
+        with ExitStack() as stages:
+            for table, rows in changes.items():
+                self.create(table)
+                stage = stages.enter_context(self._staged(table, rows))
+                statements += self._moves(table, stage, table in added, *_key_ranges(1))
+            self.execute(statements)
+
+    def _moves(self, table: Table, stage: str, add: bool, within: str) -> list[str]:
+        """The statements that move a range of staged rows into the table.
 
         A task that is lost just after its own commit stages its rows a second time. Removing such
         copies takes a sort, so it is only asked for when some key does occur twice.
         """
-        repeated = f"SELECT {_ROW_KEY} FROM {stage} GROUP BY {_ROW_KEY} HAVING COUNT(*) > 1"
-        with self._connection() as connection:
-            probe = connection.createStatement()
-            probe.setMaxRows(1)
-            select = "SELECT DISTINCT" if probe.executeQuery(repeated).next() else "SELECT"
-        columns = ", ".join([_ROW_KEY, *table.columns])
+        staged = f"FROM {stage} WHERE {within}"
+        repeats = self._number(f"SELECT COUNT(*) {staged} GROUP BY {_ROW_KEY} HAVING COUNT(*) > 1")
+        columns = ", ".join([_ROW_KEY, *_layout(table).columns])
+        rows = f"SELECT {'DISTINCT' if repeats else ''} {columns} {staged}"
+        if table is BLACKLIST:
+            return [self._listing(rows)]
+        insert = f"INSERT INTO {table.name} ({columns}) {rows}"
         same_key = f"{stage}.{_ROW_KEY} = {table.name}.{_ROW_KEY}"
-        return [
-            f"DELETE FROM {table.name} WHERE EXISTS (SELECT 1 FROM {stage} WHERE {same_key})",
-            f"INSERT INTO {table.name} ({columns}) {select} {columns} FROM {stage}",
-        ]
+        is_staged = f"{within} AND EXISTS (SELECT 1 FROM {stage} WHERE {same_key})"
+        if not add:
+            return [f"DELETE FROM {table.name} WHERE {is_staged}", insert]
+        sums = ", ".join(
+            f"{name} = {name} + (SELECT MAX({stage}.{name}) FROM {stage} WHERE {same_key})"
+            for name in table.columns
+            if name not in table.key
+        )
+        is_new = f"NOT EXISTS (SELECT 1 FROM {table.name} WHERE {same_key})"
+        return [f"UPDATE {table.name} SET {sums} WHERE {is_staged}", f"{insert} AND {is_new}"]
+
+    def _listing(self, rows: str) -> str:
+        """A blacklist with a primary key cannot take a user whom its collation takes for another."""
+        insert = f"INSERT INTO {BLACKLIST.name} (user_id) SELECT user_id FROM ({rows}) fresh"
+        with self._connection() as connection:
+            if not connection.getMetaData().getPrimaryKeys(*_address(connection, BLACKLIST)).next():
+                return insert
+        twin = f"SELECT 1 FROM {BLACKLIST.name} listed WHERE listed.user_id = fresh.user_id"
+        return f"{insert} WHERE NOT EXISTS ({twin}) GROUP BY user_id"
 
     @contextmanager
     def _staged(self, table: Table, rows: DataFrame) -> Iterator[str]:
+        if table is BLACKLIST:
+            table, rows = _LISTED_USERS, drop_listed(rows, self.read(BLACKLIST))
         stage = f"{table.name}_stage_{uuid4().hex[:12]}"
         key = F.to_json(F.array(*(F.col(name).cast("string") for name in table.key)))
         digest = F.substring(F.sha2(key, 256), 1, _ROW_KEY_DIGITS)
@@ -124,18 +174,21 @@ class Database:
             self.execute([f"DROP TABLE {stage}"])
 
     def _definition(self, table: Table, name: str) -> str:
+        return f"CREATE TABLE {name} ({_ROW_KEY} CHAR({_ROW_KEY_DIGITS}), {self._columns(table)})"
+
+    def _columns(self, table: Table) -> str:
         # Derby measures text in UTF-16 units, of which a character may take two.
         width = MAX_TEXT_CHARACTERS * (2 if self.url.startswith("jdbc:derby:") else 1)
         sql_types = {"string": f"VARCHAR({width})", "bigint": "BIGINT", "int": "INTEGER"}
-        columns = ", ".join(f"{column} {sql_types[kind]}" for column, kind in table.types.items())
-        return f"CREATE TABLE {name} ({_ROW_KEY} CHAR({_ROW_KEY_DIGITS}), {columns})"
+        return ", ".join(f"{column} {sql_types[kind]}" for column, kind in table.types.items())
 
-    def _key_ranges(self) -> list[str]:
-        """Conditions that split a table evenly. Rows inserted by hand may lack a digest."""
-        cuts = [f"'{16**4 * n // self.connections:04x}'" for n in range(1, self.connections)]
-        lower = [f"{_ROW_KEY} IS NOT NULL", *(f"{_ROW_KEY} >= {cut}" for cut in cuts)]
-        upper = [*(f" AND {_ROW_KEY} < {cut}" for cut in cuts), ""]
-        return [low + high for low, high in zip(lower, upper)] + [f"{_ROW_KEY} IS NULL"]
+    def _number(self, query: str) -> int:
+        """The first value that a query returns, or 0."""
+        with self._connection() as connection:
+            statement = connection.createStatement()
+            statement.setMaxRows(1)
+            answer = statement.executeQuery(query)
+            return answer.getLong(1) if answer.next() else 0
 
     def _options(self) -> dict[str, str]:
         rows = str(self.batch_size)
@@ -157,6 +210,28 @@ class Database:
             connection.close()
 
 
+def _layout(table: Table) -> Table:
+    return _LISTED_USERS if table is BLACKLIST else table
+
+
+def _address(connection, table: Table) -> tuple[str, str, str]:
+    is_upper = connection.getMetaData().storesUpperCaseIdentifiers()
+    name = table.name.upper() if is_upper else table.name
+    return connection.getCatalog(), connection.getSchema(), name
+
+
+def _key_ranges(count: int) -> list[str]:
+    """Conditions that split the rows with a digest evenly."""
+    cuts = [f"'{16**8 * n // count:08x}'" for n in range(1, count)]
+    lower = [f"{_ROW_KEY} IS NOT NULL", *(f"{_ROW_KEY} >= {cut}" for cut in cuts)]
+    upper = [*(f" AND {_ROW_KEY} < {cut}" for cut in cuts), ""]
+    return [low + high for low, high in zip(lower, upper)]
+
+
+def _quoted(text: str) -> str:
+    return "'" + text.replace("'", "''") + "'"
+
+
 def _index(name: str) -> str:
     return f"CREATE INDEX {name}_by_key ON {name} ({_ROW_KEY})"
 
@@ -177,31 +252,3 @@ def session_database(spark: SparkSession) -> Database:
     system = spark._jvm.java.lang.System.getProperties()
     system.putIfAbsent("derby.stream.error.method", "java.io.Writer.nullWriter")
     return Database(spark, f"jdbc:derby:{location};create=true", connections=4)
-
-
-@dataclass(frozen=True)
-class DatabaseMirror:
-    """After each micro-batch, copy the rows that it changed from the store to a database.
-
-    The database notes in the same transaction which commit it has reached. If it is new, or has
-    missed a commit, all rows are copied instead. Rows that do not fit its columns stay in the
-    store only, and rows whose keys the store does not have are left alone.
-    """
-
-    database: Database
-    tables: Sequence[Table]
-
-    def __call__(self, snapshot: Snapshot) -> None:
-        progress = self.database.read(_MIRROR_PROGRESS).where(F.col("folder") == snapshot.root)
-        behind = snapshot.version - (progress.agg(F.max("version")).first()[0] or 0)
-        if not behind:
-            return
-        fetch = snapshot.latest_changes if behind == 1 else snapshot.read
-        changes = {}
-        for table in self.tables:
-            rows = fetch(table)
-            changes[table] = rows.where(fits_database(rows, table.key))
-        changes[_MIRROR_PROGRESS] = _MIRROR_PROGRESS.row(
-            snapshot.spark, folder=snapshot.root, version=snapshot.version
-        )
-        self.database.replace(changes)

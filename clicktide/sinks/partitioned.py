@@ -2,11 +2,28 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clicktide.functions.time import looks_like_day, utc_date
+
 _SHARDS = 32
 
+# A day is busy if it has this share of the rows or this many, and is among so many busiest.
+_BUSY_SHARE = 1 / 16
+_BUSY_ROWS = 1000
+_BUSIEST = 400
+
+
+def busy_days(rows: DataFrame, times_ms: Sequence[Column]) -> set[str] | None:
+    """The days of these times that deserve a folder of their own; None if there are no rows."""
+    dates = rows.select(F.explode(F.array(*map(utc_date, times_ms))).alias("date"))
+    day = F.col("date").cast("string")
+    counts = dates.groupBy("date").count().select(F.when(looks_like_day(day), day), "count")
+    busiest = counts.orderBy(F.desc("count")).limit(_BUSIEST).collect()
+    enough = min(_BUSY_ROWS, _BUSY_SHARE * sum(count for _, count in busiest))
+    return {day for day, count in busiest if day and count >= enough} if busiest else None
+
 
 def grouped_for_writing(rows: DataFrame, column: str, spread_by: Sequence[str]) -> DataFrame:
     """Shuffle rows so that neither a rare value makes many files, nor a common one few tasks.

@@ -6,15 +6,19 @@ commit lists the folders that make up each table. Publishing that file is the co
 all of it or none, and a failed attempt leaves nothing visible. The file also notes the last
 micro-batch of each stream, which is what makes a replay harmless.
 
-A store has one writer at a time and any number of readers.
+Tables are partitioned by day. Device clocks can claim any day, so a writer may say which days it
+expects; all days that never were share one partition. A day is always in exactly one partition.
+
+Each table has one writer at a time, and any number of readers.
 """
 
 import json
-from collections import Counter, defaultdict, deque
-from collections.abc import Collection, Iterator
-from concurrent.futures import ThreadPoolExecutor
+from collections import Counter, deque
+from collections.abc import Callable, Collection, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from functools import reduce
+from threading import Lock
 from typing import NamedTuple
 
 from pyspark import inheritable_thread_target
@@ -25,11 +29,14 @@ from clicktide.files import Folder, OwnFiles
 from clicktide.operators.joins import lookup
 from clicktide.session import ADAPTIVE, overridden
 from clicktide.sinks.partitioned import grouped_for_writing
-from clicktide.sinks.table import VERSION, Merge, Table
+from clicktide.sinks.table import UNDATED, VERSION, Table
 
 _COMMITS = "_commits"
 _DAY = "day"
 
+# A local file system cannot refuse to rename over a file, so the threads of a process take turns.
+_PUBLISHING = Lock()
+
 
 class Part(NamedTuple):
     """One day's files in a written folder. ``level`` counts how often they were compacted."""
@@ -40,14 +47,21 @@ class Part(NamedTuple):
 
 
 class Snapshot:
-    """All tables of a store as of one commit."""
+    """All tables of a store as of one commit.
+
+    ``revisions`` counts the commits that wrote to each table, and ``notes`` holds small values
+    that jobs commit together with their tables.
+    """
 
     def __init__(self, spark: SparkSession, root: str, commit: dict):
         self.spark = spark
         self.root = root
         self.version: int = commit.get("version", 0)
         self.batches: dict[str, int] = commit.get("batches", {})
-        self.changed: dict[str, str] = commit.get("changed", {})
+        self.notes: dict[str, object] = commit.get("notes", {})
+        self.revisions: Counter[str] = Counter(commit.get("revisions", {}))
+        self.day_revisions: dict[str, dict[str, int]] = commit.get("day_revisions", {})
+        self.changed: dict[str, str | None] = commit.get("changed", {})
         self.parts = {
             name: [Part(*part) for part in parts] for name, parts in commit.get("parts", {}).items()
         }
@@ -56,8 +70,21 @@ class Snapshot:
         return bool(self.parts.get(table.name))
 
     def days(self, table: Table) -> set[str]:
+        """The partitions that have rows."""
         return {part.day for part in self.parts.get(table.name, [])}
 
+    def own_days(self, table: Table) -> set[str]:
+        """The days that have a partition to themselves, with or without rows."""
+        return (self.days(table) | set(self.day_revisions.get(table.name, ()))) - {UNDATED}
+
+    def days_changed_since(self, table: Table, revision: int) -> set[str]:
+        return {day for day, at in self.day_revisions.get(table.name, {}).items() if at > revision}
+
+    def partitions_of(self, table: Table, rows: DataFrame) -> set[str]:
+        """Where the table keeps the days of these rows."""
+        partitions = rows.select(table.partition(self.own_days(table))).distinct()
+        return {row[0] for row in partitions.collect()}
+
     def read(self, table: Table, days: Collection[str] | None = None) -> DataFrame:
         """The table, or some of its days. A table that was never written is empty."""
         parts = self._parts_of(table, days)
@@ -66,57 +93,43 @@ class Snapshot:
         unmerged = [part for part in parts if per_day[part.day] > 1]
         groups = [group for group in (settled, unmerged) if group] or [[]]
         frames = [self._current(table, group, self._scan(table, group)) for group in groups]
-        return reduce(DataFrame.union, frames)
+        rows = reduce(DataFrame.union, frames)
+        if days is not None and UNDATED in per_day and UNDATED not in days:
+            return rows.where(table.partition(days) != UNDATED)
+        return rows
 
-    def matching(
-        self, table: Table, probes: DataFrame, days: Collection[str] | None = None
-    ) -> DataFrame:
+    def matching(self, table: Table, probes: DataFrame) -> DataFrame:
         """The rows that agree with some probe in all the probes' columns, which are key columns.
 
-        Only the probes' days are opened, and only matching rows are merged. A caller who knows
-        those ``days`` saves the Spark job that finds them.
+        Only the probes' days are opened, and only matching rows are merged.
         """
-        return self._current(table, *self._probe(table, probes, days))
-
-    def increments(
-        self, table: Table, probes: DataFrame | None = None, days: Collection[str] | None = None
-    ) -> DataFrame:
-        """Rows of an ``ADD`` table as they were written, for a caller who sums them anyway."""
-        if probes is None:
-            return self._scan(table, self._parts_of(table, days)).drop(VERSION)
-        _, found = self._probe(table, probes, days)
+        return self._current(table, *self._probe(table, probes))
+
+    def increments(self, table: Table, probes: DataFrame) -> DataFrame:
+        """Like ``matching`` on an ``ADD`` table but unmerged, for a caller who sums them anyway."""
+        _, found = self._probe(table, probes)
         return found.drop(VERSION)
 
-    def latest_writes(self, table: Table) -> DataFrame:
-        """The rows that this very commit wrote to the table, before any merging."""
-        return self._scan(table, self._latest_parts(table)).drop(VERSION)
-
-    def latest_changes(self, table: Table, written: DataFrame | None = None) -> DataFrame:
-        """What became of the rows of ``latest_writes``, or of those among them in ``written``."""
-        written = self.latest_writes(table) if written is None else written
-        latest = self._latest_parts(table)
-        days = {part.day for part in latest}
-        if table.merge is not Merge.ADD or self._parts_of(table, days) == latest:
-            return written
-        return self.matching(table, written.select(*table.key), days)
-
-    def _probe(
-        self, table: Table, probes: DataFrame, days: Collection[str] | None
-    ) -> tuple[list[Part], DataFrame]:
-        if days is None and self.has(table) and table.day in probes.columns:
-            days = table.days_of(probes)
-        parts = self._parts_of(table, days)
+    def latest_writes(self, table: Table) -> DataFrame | None:
+        """The rows that the table's last revision merged in; None if it also dropped days."""
+        folder = self.changed.get(table.name, "")
+        if folder is None:
+            return None
+        parts = [part for part in self._parts_of(table, None) if part.folder == folder]
+        return self._scan(table, parts).drop(VERSION)
+
+    def _probe(self, table: Table, probes: DataFrame) -> tuple[list[Part], DataFrame]:
+        can_prune = len(self.days(table)) > 1 and table.day in probes.columns
+        parts = self._parts_of(table, self.partitions_of(table, probes) if can_prune else None)
         rows = self._scan(table, parts)
-        if parts:
-            rows = lookup(rows, probes.distinct(), probes.columns, "left_semi")
-        return parts, rows
-
-    def _latest_parts(self, table: Table) -> list[Part]:
-        folder = self.changed.get(table.name)
-        return [part for part in self._parts_of(table, None) if part.folder == folder]
+        return parts, _probed(rows, probes) if parts else rows
 
     def _parts_of(self, table: Table, days: Collection[str] | None) -> list[Part]:
-        return [part for part in self.parts.get(table.name, []) if days is None or part.day in days]
+        parts = self.parts.get(table.name, [])
+        if days is None:
+            return parts
+        wanted = set(days) if set(days) <= self.own_days(table) else {*days, UNDATED}
+        return [part for part in parts if part.day in wanted]
 
     def _scan(self, table: Table, parts: list[Part]) -> DataFrame:
         if not parts:
@@ -126,18 +139,26 @@ class Snapshot:
 
     @staticmethod
     def _current(table: Table, parts: list[Part], rows: DataFrame) -> DataFrame:
-        if len({part.day for part in parts}) < len(parts):
+        if len({part.day for part in parts}) < len(parts) or table.is_view:
             rows = table.fold(rows)
         return rows.where(table.visible or "true").drop(VERSION)
 
 
 class Transaction(Snapshot):
-    """Changes on top of a snapshot. Reads do not see them until they are committed."""
+    """Changes on top of a snapshot. Reads do not see them until they are committed.
+
+    Lookups in a table that is ``known`` are answered from the rows given there, which must hold
+    all that is asked for. The functions in ``alongside`` run in parallel with the writes.
+    """
 
     def __init__(self, spark: SparkSession, root: str, commit: dict):
         super().__init__(spark, root, commit)
         self.writes: dict[Table, DataFrame] = {}
-        self.dropped: dict[str, set[str]] = defaultdict(set)
+        self.dropped: dict[Table, set[str]] = {}
+        self.new_notes: dict[str, object] = {}
+        self.expected_days: set[str] | None = None
+        self.known: dict[Table, DataFrame] = {}
+        self.alongside: list[Callable[[], None]] = []
         self.cached: list[DataFrame] = []
 
     def cache(self, rows: DataFrame) -> DataFrame:
@@ -157,19 +178,33 @@ class Transaction(Snapshot):
         self.writes[table] = table.conform(rows)
 
     def drop_days(self, table: Table, days: Collection[str]) -> None:
-        self.dropped[table.name].update(days)
+        if days:
+            self.dropped.setdefault(table, set()).update(days)
 
     def overwrite(self, table: Table, rows: DataFrame) -> None:
         """Replace the whole table."""
         self.drop_days(table, self.days(table))
         self.write(table, rows)
 
-    def kept_parts(self, name: str) -> list[Part]:
-        return [part for part in self.parts.get(name, []) if part.day not in self.dropped[name]]
+    def kept_parts(self, table: Table) -> list[Part]:
+        dropped = self.dropped.get(table, ())
+        return [part for part in self.parts.get(table.name, []) if part.day not in dropped]
+
+    def next_own_days(self, table: Table) -> set[str] | None:
+        """The table's ``own_days`` after the commit, or None if every real day is to be one."""
+        if self.expected_days is None and all(p.day != UNDATED for p in self.kept_parts(table)):
+            return None
+        named = {*(self.expected_days or ()), *self.dropped.get(table, ())} if table.day else set()
+        return self.own_days(table) | named - {UNDATED}
 
     def folded(self, table: Table, parts: list[Part]) -> DataFrame:
         return table.fold(self._scan(table, parts))
 
+    def _probe(self, table: Table, probes: DataFrame) -> tuple[list[Part], DataFrame]:
+        if table in self.known:
+            return [], _probed(self.known[table].withColumn(VERSION, F.lit(0)), probes)
+        return super()._probe(table, probes)
+
 
 class Store:
     """The tables in the folder ``root``.
@@ -224,7 +259,7 @@ class Store:
             # Spark turns adaptive execution off for stateful streams; their writes still need it.
             with overridden(tx.spark, ADAPTIVE):
                 yield tx
-                if tx.writes or tx.dropped or batches:
+                if tx.writes or tx.dropped or tx.new_notes or batches:
                     self._commit(tx, batches or {})
         finally:
             for rows in reversed(tx.cached):
@@ -235,55 +270,101 @@ class Store:
         return json.loads(self._files.read_text(f"{_COMMITS}/{name}")) if name else {}
 
     def _commit(self, tx: Transaction, batches: dict[str, int]) -> None:
-        version = tx.version + 1
-        changed = {table.name: self._new_folder(table, version) for table in tx.writes}
+        folders = {table: self._new_folder(table, tx) for table in tx.writes}
 
         def apply(table: Table) -> list[Part]:
-            rows = tx.writes[table].withColumn(VERSION, F.lit(version).cast("bigint"))
-            return self._compacted(tx, table) + self._write(table, rows, changed[table.name], 0)
+            parts = self._tidied(tx, table)
+            if table in tx.writes:
+                rows = tx.writes[table].withColumn(VERSION, F.lit(tx.version + 1).cast("bigint"))
+                parts += self._write(tx, table, rows, folders[table], 0)
+            return parts
 
         with ThreadPoolExecutor() as pool:
-            jobs = {
-                table.name: pool.submit(inheritable_thread_target(tx.spark)(apply), table)
-                for table in tx.writes
-            }
-        parts = {name: tx.kept_parts(name) for name in tx.parts}
-        parts.update({name: job.result() for name, job in jobs.items()})
-
-        batches = {**tx.batches, **batches}
-        commit = {"version": version, "batches": batches, "changed": changed, "parts": parts}
-        self._own.publish_text(_commit_name(version), json.dumps(commit))
-        folders = {part.folder for listed in parts.values() for part in listed}
-        self._recently_listed.append({_commit_name(version), *folders})
+
+            def submit(function: Callable, *arguments: Table) -> Future:
+                return pool.submit(inheritable_thread_target(tx.spark)(function), *arguments)
+
+            others = [submit(function) for function in tx.alongside]
+            jobs = {table: submit(apply, table) for table in {*tx.writes, *tx.dropped}}
+        parts = {table: job.result() for table, job in jobs.items()}
+        for job in others:
+            job.result()
+
+        with _PUBLISHING:
+            commit = _next_commit(self.snapshot(), tx, parts, folders, batches)
+            self._own.publish_text(_commit_name(commit["version"]), json.dumps(commit))
+        listed = {part.folder for of_table in commit["parts"].values() for part in of_table}
+        self._recently_listed.append({_commit_name(commit["version"]), *listed})
         self._own.keep_only(set().union(*self._recently_listed))
 
-    def _compacted(self, tx: Transaction, table: Table) -> list[Part]:
-        """The table's old parts, after merging those that have piled up on the highest level."""
-        piles = defaultdict(list)
-        parts = tx.kept_parts(table.name)
-        for part in parts:
-            piles[part.level, part.day].append(part)
-        full = [pile for pile in piles.values() if len(pile) >= self._compact_after]
-        if not full:
+    def _tidied(self, tx: Transaction, table: Table) -> list[Part]:
+        """The table's old parts, after rewriting those that need it most.
+
+        That is the shared partition if a day leaves it, or else the fullest level of compaction.
+        """
+        parts, own_days = tx.kept_parts(table), tx.next_own_days(table)
+        old, level = [part for part in parts if part.day == UNDATED], 0
+        if not old or own_days == tx.own_days(table):
+            piles = Counter((part.level, part.day) for part in parts)
+            old = [part for part in parts if piles[part.level, part.day] >= self._compact_after]
+            level = max((part.level for part in old), default=0) + 1
+            old = [part for part in old if part.level == level - 1]
+        if not old:
             return parts
-        level = max(pile[0].level for pile in full)
-        merged = [part for pile in full for part in pile if part.level == level]
-        folder = self._new_folder(table, tx.version + 1)
-        compact = self._write(table, tx.folded(table, merged), folder, level + 1)
-        return [part for part in parts if part not in merged] + compact
-
-    def _new_folder(self, table: Table, version: int) -> str:
-        return self._own.new_folder(f"{table.name}/{version:012d}")
-
-    def _write(self, table: Table, rows: DataFrame, folder: str, level: int) -> list[Part]:
-        path = f"{self.root}/{folder}"
-        dated = rows.withColumn(_DAY, table.partition())
+        rows = tx.folded(table, old).where(table.partition(tx.dropped.get(table, ())) == UNDATED)
+        new = self._write(tx, table, rows, self._new_folder(table, tx), level)
+        return [part for part in parts if part not in old] + new
+
+    def _new_folder(self, table: Table, tx: Transaction) -> str:
+        return self._own.new_folder(f"{table.name}/{tx.version + 1:012d}")
+
+    def _write(
+        self, tx: Transaction, table: Table, rows: DataFrame, folder: str, level: int
+    ) -> list[Part]:
+        dated = rows.withColumn(_DAY, table.partition(tx.next_own_days(table)))
         if table.day and table.regroup:
             dated = grouped_for_writing(dated, _DAY, table.key or table.columns)
-        dated.write.partitionBy(_DAY).parquet(path)
+        dated = dated.sortWithinPartitions(_DAY, *table.sort_by)
+        dated.write.partitionBy(_DAY).parquet(f"{self.root}/{folder}")
         days = [name.removeprefix(f"{_DAY}=") for name in self._files.list(folder)]
         return [Part(folder, day, level) for day in days]
 
 
+def _probed(rows: DataFrame, probes: DataFrame) -> DataFrame:
+    return lookup(rows, probes.distinct(), probes.columns, "left_semi")
+
+
+def _next_commit(
+    head: Snapshot,
+    tx: Transaction,
+    parts: dict[Table, list[Part]],
+    folders: dict[Table, str],
+    batches: dict[str, int],
+) -> dict:
+    """Put a transaction's tables on top of ``head``, which other writers may have moved on."""
+    for table, after in parts.items():
+        name, before = table.name, tx.parts.get(table.name, [])
+        if head.parts.get(name, []) != before:
+            if after != before:
+                raise FileExistsError(f"another writer has committed to {name} meanwhile")
+            continue
+        head.revisions[name] += 1
+        written = {part.day for part in after if part.folder == folders.get(table)}
+        head.day_revisions[name] = {
+            **dict.fromkeys(tx.next_own_days(table) or (), 0),
+            **dict.fromkeys({part.day for part in after}, head.revisions[name]),
+            **head.day_revisions.get(name, {}),
+            **dict.fromkeys(written | tx.dropped.get(table, set()), head.revisions[name]),
+        }
+        head.changed[name] = None if table in tx.dropped else folders[table]
+        head.parts[name] = after
+    return {
+        "version": head.version + 1,
+        "batches": head.batches | batches,
+        "notes": head.notes | tx.new_notes,
+        **{name: vars(head)[name] for name in ("revisions", "day_revisions", "changed", "parts")},
+    }
+
+
 def _commit_name(version: int) -> str:
     return f"{_COMMITS}/{version:012d}.json"

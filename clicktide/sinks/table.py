@@ -1,7 +1,7 @@
 """What a stored table holds, and how rows written to it merge with those already there."""
 
-from collections.abc import Callable, Mapping
-from dataclasses import dataclass, field
+from collections.abc import Callable, Collection, Mapping
+from dataclasses import dataclass, field, replace
 from enum import Enum, auto
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -12,7 +12,7 @@ from clicktide.functions.time import day_text, looks_like_day
 # The column that records which commit wrote a row.
 VERSION = "_version"
 
-# The partition of rows that have no usable day.
+# The partition of rows whose day is malformed, or too rare to have a partition of its own.
 UNDATED = "undated"
 
 
@@ -36,6 +36,7 @@ class Table:
     is not simply summed. Rows that fail the SQL condition ``visible`` count as deleted. A write to
     an ``ADD`` or ``UPSERT`` table must hold each key at most once. Writes are shuffled by day to
     avoid tiny files; turn ``regroup`` off if they are short, or mostly grouped by day already.
+    Files are ordered by ``sort_by``, so that Parquet can skip most of them for a filter on it.
     """
 
     name: str
@@ -46,6 +47,8 @@ class Table:
     combine: Mapping[str, Callable[[str], Column]] = field(default_factory=dict)
     visible: str | None = None
     regroup: bool = True
+    sort_by: tuple[str, ...] = ()
+    is_view: bool = False
 
     def __post_init__(self):
         if self.merge is not Merge.APPEND and self.day and self.day not in self.key:
@@ -72,16 +75,19 @@ class Table:
         nulls = (f"CAST(NULL AS {kind}) AS {name}" for name, kind in self.types.items())
         return spark.sql(f"SELECT {', '.join(nulls)} LIMIT 0")
 
-    def partition(self) -> Column:
-        """The name of a row's partition. Malformed days share one, so their number is bounded."""
+    def partition(self, own_days: Collection[str] | None = None) -> Column:
+        """A row's day if that is among ``own_days``, by default all real days, or else UNDATED."""
         if self.day is None:
             return F.lit(UNDATED)
         day = F.col(self.day) if self.types[self.day] == "string" else day_text(self.day)
-        return F.when(looks_like_day(day), day).otherwise(UNDATED)
-
-    def days_of(self, rows: DataFrame) -> set[str]:
-        """The partitions that the rows belong to."""
-        return {row[0] for row in rows.select(self.partition()).distinct().collect()}
+        is_own = looks_like_day(day) if own_days is None else day.isin(sorted(own_days))
+        return F.when(is_own, day).otherwise(UNDATED)
+
+    def rolled_up(self, key: tuple[str, ...]) -> "Table":
+        """A view for reading an ``ADD`` table by only some of its key columns."""
+        kept = (name for name in self.columns if name in key or name not in self.key)
+        schema = ", ".join(f"{name} {self.types[name]}" for name in kept)
+        return replace(self, schema=schema, key=key, is_view=True)
 
     def fold(self, rows: DataFrame) -> DataFrame:
         """Merge the rows of several commits. Folded rows can be folded again with later ones."""

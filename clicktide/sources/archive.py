@@ -40,7 +40,8 @@ class Archive:
     def reviews(self) -> DataFrame:
         return self.table("fraud_reviews")
 
-    def source(self, name: str) -> ParquetSource:
-        """Stream a table where it lies, in whatever order its files come."""
+    def source(self, *names: str) -> ParquetSource:
+        """Stream tables of one schema where they lie, in whatever order their files come."""
         # A file stream refuses the path of a single file, but accepts a pattern that matches it.
-        return ParquetSource(f"{self.folder}/{{{name}.parquet}}", schemas.ARCHIVE[name])
+        files = ",".join(f"{name}.parquet" for name in names)
+        return ParquetSource(f"{self.folder}/{{{files}}}", schemas.ARCHIVE[names[0]])

@@ -5,12 +5,17 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clicktide import schemas
+from clicktide.functions.predicates import any_of
 
 _MICRO_BATCH_BYTES_PER_CORE = 256 * 2**20
+_MICRO_BATCH_RECORDS_PER_CORE = 2_000_000
+
+# The first offset to read of each topic and partition; None stands for its earliest record.
+Positions = Mapping[tuple[str, int], int | None]
 
 
 class Source(Protocol):
@@ -40,16 +45,21 @@ def topic_names(subscription: str) -> list[str]:
 
 @dataclass(frozen=True)
 class ParquetSource:
-    """Parquet files that land in a folder: raw records by default, or logged clicks."""
+    """Parquet files that land in a folder: raw records by default, or logged clicks.
+
+    Records before the positions in ``start`` are filtered out in the scan, which so skips their
+    row groups. Other partitions are read whole.
+    """
 
     path: str
     schema: str = schemas.RECORD
     options: Mapping[str, str] = field(default_factory=dict)
     whole_batches: bool = False
+    start: Positions = field(default_factory=dict)
 
     def stream(self, spark: SparkSession) -> DataFrame:
         reader = spark.readStream.schema(self.schema).options(**_file_options(spark, self.options))
-        return reader.parquet(self.path)
+        return reader.parquet(self.path).where(~is_before(self.start))
 
 
 @dataclass(frozen=True)
@@ -83,24 +93,30 @@ class TextSource:
 class KafkaSource:
     """A comma-separated list of Kafka topics. Needs Spark's Kafka connector on the class path.
 
-    A record's arrival is its Kafka timestamp, so the topics should use ``LogAppendTime``.
+    A record's arrival is its Kafka timestamp, so the topics should use ``LogAppendTime``. A new
+    stream begins at ``start``, which must then name every partition, or else at the beginning.
     """
 
     servers: str
     topics: str
     options: Mapping[str, str] = field(default_factory=dict)
     whole_batches: bool = False
+    start: Positions = field(default_factory=dict)
 
-    def reader_options(self) -> dict[str, str]:
+    def reader_options(self, cores: int = 1) -> dict[str, str]:
+        topics = topic_names(self.topics)
+        start = {key: offset for key, offset in self.start.items() if key[0] in topics}
         return {
             "kafka.bootstrap.servers": self.servers,
-            "subscribe": ",".join(topic_names(self.topics)),
-            "startingOffsets": "earliest",
+            "subscribe": ",".join(topics),
+            "startingOffsets": _kafka_offsets(start) if start else "earliest",
+            "maxOffsetsPerTrigger": str(_MICRO_BATCH_RECORDS_PER_CORE * cores),
             **self.options,
         }
 
     def stream(self, spark: SparkSession) -> DataFrame:
-        return from_kafka(spark.readStream.format("kafka").options(**self.reader_options()).load())
+        options = self.reader_options(spark.sparkContext.defaultParallelism)
+        return from_kafka(spark.readStream.format("kafka").options(**options).load())
 
 
 def from_kafka(messages: DataFrame) -> DataFrame:
@@ -115,15 +131,27 @@ def from_kafka(messages: DataFrame) -> DataFrame:
     )
 
 
-def kafka_starting_offsets(positions: DataFrame) -> str:
-    """The connector's ``startingOffsets`` for a table with one ``start_offset`` per partition.
+def as_positions(rows: DataFrame) -> Positions:
+    """The ``start`` of a source from a table with one ``start_offset`` per partition."""
+    return {(row.topic, row.partition_id): row.start_offset for row in rows.collect()}
 
-    A null position means the partition's earliest record.
-    """
+
+def is_before(positions: Positions) -> Column:
+    """Whether a record lies before its partition's position, in a form that Parquet can use."""
+    return any_of(
+        (F.col("topic") == topic)
+        & (F.col("partition_id") == partition)
+        & (F.col("record_offset") < offset)
+        for (topic, partition), offset in positions.items()
+        if offset is not None
+    )
+
+
+def _kafka_offsets(positions: Positions) -> str:
     earliest = -2
     offsets: dict[str, dict[str, int]] = {}
-    for row in positions.fillna({"start_offset": earliest}).collect():
-        offsets.setdefault(row.topic, {})[str(row.partition_id)] = row.start_offset
+    for (topic, partition), offset in positions.items():
+        offsets.setdefault(topic, {})[str(partition)] = earliest if offset is None else offset
     return json.dumps(offsets, sort_keys=True)
 
 

@@ -1,19 +1,20 @@
 """Live jobs that append an event the moment something happens. They expect arrival order."""
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clicktide.functions.time import day_text
 from clicktide.operators.bans import totals_after_batches
-from clicktide.operators.clicks import as_clicks, batch_start
+from clicktide.operators.clicks import as_clicks, batch_start, dated_clicks
 from clicktide.operators.counts import count_by, daily_counts
 from clicktide.operators.ordered import top_n
 from clicktide.operators.ranking import PROVINCE_DAY, leaders_by_batch
 from clicktide.sinks.store import Store, Transaction
 from clicktide.sinks.table import Merge, Table
 from clicktide.streaming.job import StreamJob, WholeBatchJob
+from clicktide.streaming.memory import by_key
 
 _ADDRESS_DAY = ("click_day", "ip")
 _PROVINCE_AD_TOTAL = "click_day string, province string, ad_id string, click_count bigint"
@@ -41,6 +42,9 @@ SHARED_IP_ALERTS = Table(
 class LeaderChanges(WholeBatchJob):
     """Reports each batch after which another ad leads a province's day."""
 
+    def lookups(self, rows: DataFrame) -> Mapping[Table, DataFrame]:
+        return by_key(dated_clicks(rows), PROVINCE_TOTALS)
+
     def update(self, rows: DataFrame, tx: Transaction) -> None:
         key = PROVINCE_TOTALS.key
         steps = tx.cache(daily_counts(as_clicks(rows), "province", "ad_id", batch_start()))
@@ -70,10 +74,11 @@ class SharedIpAlerts(StreamJob):
 
     max_accounts: int = 5
 
+    def lookups(self, rows: DataFrame) -> Mapping[Table, DataFrame]:
+        return {FIRST_ACCOUNTS: dated_clicks(rows).select(*_ADDRESS_DAY)}
+
     def update(self, rows: DataFrame, tx: Transaction) -> None:
-        seen = as_clicks(rows).select(
-            day_text("click_ms").alias("click_day"), "ip", "user_id", "arrived_ms"
-        )
+        seen = dated_clicks(rows).select(FIRST_ACCOUNTS.columns)
         known = tx.matching(FIRST_ACCOUNTS, seen.select(*_ADDRESS_DAY))
         accounts = (
             seen.withColumn("is_new", F.lit(True))

@@ -46,6 +46,7 @@ class TemporaryBans(StreamJob):
 
     limit: int = 10
     ban_minutes: int = 5
+    files_by_click_time = False
 
     def update(self, rows: DataFrame, tx: Transaction) -> None:
         ban_ms = self.ban_minutes * MINUTE_MS

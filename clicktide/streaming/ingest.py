@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from clicktide.functions.predicates import sum_if
-from clicktide.functions.time import HOUR_MS, floor_to
+from clicktide.functions.time import HOUR_MS, floor_to, utc_date
 from clicktide.operators.blacklist import with_listed
 from clicktide.operators.clicks import (
     batch_start,
@@ -15,17 +15,15 @@ from clicktide.operators.clicks import (
     malformed_records,
     parse_records,
 )
-from clicktide.operators.counts import daily_counts
+from clicktide.operators.counts import count_by
 from clicktide.operators.joins import lookup
-from clicktide.schemas import CLICK, RECORD_ID
+from clicktide.schemas import CLICK, PARTITION, RECORD_ID
 from clicktide.sinks.catalog import AD_COUNTS, QUARANTINE
 from clicktide.sinks.store import Store, Transaction
 from clicktide.sinks.table import Merge, Table
 from clicktide.sources.feed import Source, topic_names
 from clicktide.streaming.job import StreamJob, start_query
 
-_PARTITION = ("topic", "partition_id")
-
 LANDED_SCHEMA = (
     "topic string, partition_id bigint, record_offset bigint, arrived_ms bigint,"
     " record_key string, payload string"
@@ -43,7 +41,7 @@ READ_POSITIONS = Table(
     "topic string, partition_id bigint, start_offset bigint, last_offset bigint,"
     " rejected bigint, blocked bigint, counted bigint",
     Merge.ADD,
-    key=_PARTITION,
+    key=PARTITION,
     combine={"start_offset": F.min, "last_offset": F.max},
 )
 FEED_BATCHES = Table(
@@ -84,6 +82,8 @@ def read_landed(spark: SparkSession, folder: str) -> DataFrame:
 class Quarantine(StreamJob):
     """Keeps every malformed record with the reason."""
 
+    files_by_click_time = False
+
     def prepare(self, stream: DataFrame) -> DataFrame:
         return malformed_records(stream)
 
@@ -98,6 +98,7 @@ class LoadFiles(StreamJob):
     """Loads text files from folders called ``arrival_day=...``, and accounts for every line."""
 
     folder_columns = ("arrival_day",)
+    files_by_click_time = False
 
     def update(self, rows: DataFrame, tx: Transaction) -> None:
         rejected = malformed_records(rows, "arrival_day").withColumnRenamed("topic", "file")
@@ -117,43 +118,46 @@ class LoadFiles(StreamJob):
         )
 
 
-def saved_positions(commits: DataFrame, consumer_group: str) -> DataFrame:
-    """Each partition's ``start_offset`` by the group's latest commit, even if that wound back."""
-    latest = F.max_by("next_offset", F.struct("committed_at", "next_offset"))
-    own = commits.where(F.col("consumer_group") == consumer_group)
-    return own.groupBy(*_PARTITION).agg(latest.alias("start_offset"))
-
-
 @dataclass
 class ResumeCounting(StreamJob):
     """Takes over from saved ``positions`` and adds the unread clicks to the ad totals.
 
-    Totals and new read positions are committed together, so every record is counted once.
+    Totals and new read positions are committed together, so every record is counted once. The
+    source should start at the same positions; records that it delivers from before are skipped.
     """
 
     blacklist: DataFrame
     positions: DataFrame
 
     def update(self, rows: DataFrame, tx: Transaction) -> None:
-        records = lookup(inspect_records(rows), self.positions, _PARTITION, "left")
-        outcome = (
-            F.when(F.col("record_offset") < F.col("start_offset"), "read_before")
-            .when(~F.col("is_click"), "rejected")
-            .when(F.col("is_listed"), "blocked")
-            .otherwise("counted")
+        is_unread = F.coalesce(F.col("record_offset") >= F.col("start_offset"), F.lit(True))
+        is_counted = is_unread & F.col("is_click") & ~F.col("is_listed")
+        spot = F.struct(utc_date("click_ms").alias("click_day"), "ad_id", "province", "city")
+        records = lookup(inspect_records(rows), self.positions, PARTITION, "left")
+        tallies = tx.cache(
+            with_listed(records, self.blacklist)
+            .groupBy(*PARTITION, "start_offset", F.when(is_counted, spot).alias("spot"))
+            .agg(
+                F.max(F.when(is_unread, F.col("record_offset"))).alias("last_offset"),
+                F.count_if(is_unread & ~F.col("is_click")).alias("rejected"),
+                F.count_if(is_unread & F.col("is_click") & F.col("is_listed")).alias("blocked"),
+                F.count_if(is_counted).alias("counted"),
+            )
         )
-        records = with_listed(records, self.blacklist).withColumn("outcome", outcome)
-        outcome = F.col("outcome")
-        positions = records.groupBy(*_PARTITION, "start_offset").agg(
-            F.max(F.when(outcome != "read_before", F.col("record_offset"))).alias("last_offset"),
-            F.count_if(outcome == "rejected").alias("rejected"),
-            F.count_if(outcome == "blocked").alias("blocked"),
-            F.count_if(outcome == "counted").alias("counted"),
+        positions = tallies.groupBy(*PARTITION, "start_offset").agg(
+            F.max("last_offset").alias("last_offset"),
+            *(F.sum(name).alias(name) for name in ("rejected", "blocked", "counted")),
         )
-        counted = records.where(outcome == "counted")
-        tx.write(AD_COUNTS, daily_counts(counted, "ad_id", "province", "city"))
+        counted = tallies.where("counted > 0").selectExpr("spot.*", "counted AS click_count")
+        tx.write(AD_COUNTS, count_by(counted, *AD_COUNTS.key))
         tx.write(READ_POSITIONS, positions)
 
+    def nothing_read(self, partitions: DataFrame) -> DataFrame:
+        """Opening rows of ``READ_POSITIONS``, so that partitions without news are listed too."""
+        zeros = dict.fromkeys(("rejected", "blocked", "counted"), F.lit(0))
+        opening = lookup(partitions.select(*PARTITION).distinct(), self.positions, PARTITION, "left")
+        return opening.withColumns({"last_offset": F.lit(None), **zeros})
+
     def result(self, store: Store) -> DataFrame:
         return store.read(READ_POSITIONS)
 
@@ -161,12 +165,14 @@ class ResumeCounting(StreamJob):
 def next_positions(store: Store) -> DataFrame:
     """Where a successor of ``ResumeCounting`` should start, in the form of its ``positions``."""
     start = F.coalesce(F.col("last_offset") + 1, "start_offset").alias("start_offset")
-    return store.read(READ_POSITIONS).select(*_PARTITION, start)
+    return store.read(READ_POSITIONS).select(*PARTITION, start)
 
 
 class FeedHealth(StreamJob):
     """Keeps each topic's volume, malformed records and delay per batch, and reports them hourly."""
 
+    files_by_click_time = False
+
     def update(self, rows: DataFrame, tx: Transaction) -> None:
         delay = F.when(F.col("is_click"), F.col("arrived_ms") - F.col("click_ms"))
         batches = (

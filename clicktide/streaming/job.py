@@ -1,18 +1,24 @@
 """What all live jobs share: starting, committing each micro-batch exactly once, and stopping."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from clicktide.functions.time import BATCH_MS, floor_to
+from clicktide.functions.time import MINUTE_MS
+from clicktide.operators.clicks import rough_times
 from clicktide.session import is_local, overridden
+from clicktide.sinks.partitioned import busy_days
 from clicktide.sinks.store import Snapshot, Store, Transaction
 from clicktide.sinks.table import Table
 from clicktide.sources.feed import Source
+from clicktide.streaming.memory import Memory
+from clicktide.streaming.progress import Mark, advanced, batches_reached, drained
+
+IDLE_MS = 5 * MINUTE_MS
 
 Listener = Callable[[Snapshot], None]
 
@@ -48,12 +54,27 @@ class StreamJob(ABC):
     # The shared result tables that the job keeps, for listeners that print or copy them.
     result_tables: ClassVar[tuple[Table, ...]] = ()
 
+    # Tables that describe one stream, and are emptied when the job starts on a new one.
+    stream_tables: ClassVar[tuple[Table, ...]] = ()
+
     # The ``name=value`` folders that the job expects above the files of a text source.
     folder_columns: ClassVar[tuple[str, ...]] = ()
 
+    # Whether ``prepare`` keeps state, and whether device clocks decide any table's partitions.
+    is_stateful: ClassVar[bool] = False
+    files_by_click_time: ClassVar[bool] = True
+
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream
 
+    def lookups(self, rows: DataFrame) -> Mapping[Table, DataFrame]:
+        """The keys that ``update`` may read and write for these rows, in tables that grow large.
+
+        They must follow from each row alone, and ``update`` must always write these tables. Their
+        rows are then kept in Spark's state store; see ``Memory``.
+        """
+        return {}
+
     @abstractmethod
     def update(self, rows: DataFrame, tx: Transaction) -> None:
         """Declare the changes that one micro-batch makes."""
@@ -69,33 +90,67 @@ class StreamJob(ABC):
         checkpoint: str,
         every: str | None = None,
         listeners: Sequence[Listener] = (),
+        remember: bool = True,
     ) -> StreamingQuery:
-        """Start or resume the job. Listeners are shown the store after every micro-batch."""
+        """Start or resume the job. Listeners are shown the store after every micro-batch.
+
+        Without ``remember``, lookups go to the stored tables. That is cheaper for a stream of one
+        micro-batch and gives the same result, but cannot be changed when the stream resumes.
+        """
+        stream = self.prepare(source.stream(store.spark))
+        memory = self._memory(stream, checkpoint) if remember else None
 
         def commit(rows: DataFrame, batch_id: int) -> None:
             spark = rows.sparkSession
             stream_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-            if batch_id > store.snapshot().batches.get(stream_id, -1):
-                with store.transaction({stream_id: batch_id}, spark) as tx:
-                    self._receive(rows, tx, source)
-            else:
+            last_id = store.snapshot().batches.get(stream_id, -1)
+            if batch_id <= last_id:
                 # A replay must still be read, so that Spark rebuilds its own state.
                 rows.write.format("noop").mode("append").save()
-            _notify(listeners, store)
-
-        writer = self.prepare(source.stream(store.spark)).writeStream.outputMode("update")
-        return start_query(store.spark, writer.foreachBatch(commit), checkpoint, every)
+                _notify(listeners, store)
+                return
+            if last_id < 0:
+                with store.transaction() as tx:
+                    for table in self.stream_tables:
+                        tx.drop_days(table, tx.days(table))
+            with store.transaction({stream_id: batch_id}, spark) as tx:
+                if memory:
+                    rows = memory.detach(rows, tx)
+                elif self.is_stateful:
+                    rows = tx.cache(rows)
+                if self.files_by_click_time:
+                    tx.expected_days = busy_days(rows, rough_times(rows))
+                    if tx.expected_days is None:
+                        return
+                self._receive(rows, tx, source, memory)
+            _after_commit(memory, listeners, store)
+
+        output = memory.attach(store.snapshot()) if memory else stream
+        writer = output.writeStream.outputMode("update").foreachBatch(commit)
+        return start_query(store.spark, writer, checkpoint, every)
 
     def catch_up(
-        self, source: Source, store: Store, checkpoint: str, listeners: Sequence[Listener] = ()
+        self,
+        source: Source,
+        store: Store,
+        checkpoint: str,
+        listeners: Sequence[Listener] = (),
+        remember: bool = True,
     ) -> None:
         """Process everything that has arrived since the last run, then stop."""
-        self.start(source, store, checkpoint, listeners=listeners).awaitTermination()
+        self.start(source, store, checkpoint, None, listeners, remember).awaitTermination()
 
     def finish(self, source: Source, store: Store, listeners: Sequence[Listener] = ()) -> None:
         """Tell a stopped job that its source has ended. Most jobs have nothing left to do."""
 
-    def _receive(self, rows: DataFrame, tx: Transaction, source: Source) -> None:
+    def _memory(self, stream: DataFrame, checkpoint: str) -> Memory | None:
+        return Memory(self.lookups, stream, f"{checkpoint}/memory") if self.lookups(stream) else None
+
+    def _receive(
+        self, rows: DataFrame, tx: Transaction, source: Source, memory: Memory | None
+    ) -> None:
+        if memory:
+            memory.serve(rows, tx)
         self.update(rows, tx)
 
 
@@ -103,36 +158,78 @@ class WholeBatchJob(StreamJob):
     """A job that judges each 5-second arrival interval as a whole, and in order.
 
     A micro-batch may hold any number of intervals and end in the middle of one. Unless the source
-    promises whole batches, an interval is held back in the store until every partition that is
-    still delivering has moved past it, or until ``finish``.
+    promises whole batches, an interval is held back in the store until every known partition has
+    moved past it. A partition that lags is waited for however far behind it is; one that falls
+    silent is waited for until the stream has moved on by ``idle_ms``. Should records come for an
+    interval that has been judged, they are judged among themselves.
     """
 
+    idle_ms = IDLE_MS
+
+    def catch_up(
+        self,
+        source: Source,
+        store: Store,
+        checkpoint: str,
+        listeners: Sequence[Listener] = (),
+        remember: bool = True,
+    ) -> None:
+        super().catch_up(source, store, checkpoint, listeners, remember)
+        marks = self._marks(store.snapshot())
+        if (awaited := drained(marks, self.idle_ms)) != marks:
+            stream = self.prepare(source.stream(store.spark))
+            memory = self._memory(stream, checkpoint) if remember else None
+            with store.transaction() as tx:
+                self._release(tx.read(self.held_back(stream)), awaited, tx, memory)
+            _after_commit(memory, listeners, store)
+
     def finish(self, source: Source, store: Store, listeners: Sequence[Listener] = ()) -> None:
-        held = _held_back(self.prepare(source.stream(store.spark)))
+        held = self.held_back(self.prepare(source.stream(store.spark)))
         if store.snapshot().has(held):
             with store.transaction() as tx:
-                self.update(tx.read(held), tx)
-                tx.drop_days(held, tx.days(held))
-        _notify(listeners, store)
+                self._release(tx.read(held), {}, tx, None)
+            _notify(listeners, store)
+
+    def held_back(self, rows: DataFrame) -> Table:
+        """The table in which rows like these wait for their batch to become whole."""
+        return Table(self._name, ", ".join(f"{name} {kind}" for name, kind in rows.dtypes))
+
+    @property
+    def _name(self) -> str:
+        return f"held_back_{type(self).__name__.lower()}"
 
-    def _receive(self, rows: DataFrame, tx: Transaction, source: Source) -> None:
+    def _marks(self, snapshot: Snapshot) -> dict[str, Mark]:
+        return {name: Mark(*mark) for name, mark in snapshot.notes.get(self._name, {}).items()}
+
+    def _receive(
+        self, rows: DataFrame, tx: Transaction, source: Source, memory: Memory | None
+    ) -> None:
         if source.whole_batches:
-            self.update(rows, tx)
-            return
-        rows = tx.cache(rows)
-        batch_ms = floor_to(F.unix_millis("arrived_at"), BATCH_MS)
-        partition = [name for name in ("topic", "partition_id") if name in rows.columns]
-        reached = rows.groupBy(*partition).agg(F.max(batch_ms).alias("batch_ms"))
-        open_ms = reached.agg(F.min("batch_ms")).first()[0]
-        if open_ms is not None:
-            held = _held_back(rows)
-            waiting = rows.unionByName(tx.read(held))
-            tx.overwrite(held, waiting.where(batch_ms >= open_ms))
-            self.update(waiting.where(batch_ms < open_ms), tx)
-
-
-def _held_back(rows: DataFrame) -> Table:
-    return Table("held_back", ", ".join(f"{name} {kind}" for name, kind in rows.dtypes))
+            super()._receive(rows, tx, source, memory)
+        elif reached := batches_reached(rows):
+            awaited = advanced(self._marks(tx), reached, self.idle_ms)
+            self._release(rows.unionByName(tx.read(self.held_back(rows))), awaited, tx, memory)
+
+    def _release(
+        self, waiting: DataFrame, awaited: dict[str, Mark], tx: Transaction, memory: Memory | None
+    ) -> None:
+        """Judge the batches that all awaited partitions have left behind, and hold the others."""
+        is_open = F.lit(False)
+        if awaited:
+            open_ms = min(mark.reached_ms for mark in awaited.values())
+            is_open = F.unix_millis("arrived_at") >= open_ms
+        if memory:
+            memory.serve(waiting, tx)
+        tx.expected_days = tx.expected_days or set()
+        tx.new_notes[self._name] = awaited
+        tx.overwrite(self.held_back(waiting), waiting.where(is_open))
+        self.update(waiting.where(~is_open), tx)
+
+
+def _after_commit(memory: Memory | None, listeners: Sequence[Listener], store: Store) -> None:
+    if memory:
+        memory.publish()
+    _notify(listeners, store)
 
 
 def _notify(listeners: Sequence[Listener], store: Store) -> None:

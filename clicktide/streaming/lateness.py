@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from clicktide.functions.time import MINUTE_MS
 from clicktide.operators.clicks import as_clicks
+from clicktide.operators.counts import minute_counts
 from clicktide.schemas import CLICK
 from clicktide.sinks.store import Store, Transaction
 from clicktide.sinks.table import Merge, Table
@@ -19,7 +20,7 @@ from clicktide.streaming.job import StreamJob
 TIMELY_TREND = Table(
     "timely_trend",
     "ad_id string, minute_ms bigint, click_count bigint",
-    Merge.UPSERT,
+    Merge.ADD,
     key=("ad_id", "minute_ms"),
     day="minute_ms",
 )
@@ -28,33 +29,20 @@ UNTIMELY_CLICKS = Table("untimely_clicks", f"{CLICK}, arrived_ms bigint", day="a
 
 @dataclass
 class TimelyTrend(StreamJob):
-    """Counts timely clicks per ad and minute, and forgets minutes that can no longer change.
+    """Counts timely clicks per ad and minute, in whatever order they are read.
 
-    One timely click can be ``tolerance_ms`` ahead and a later one as far behind, so the watermark
-    trails by twice that. Clicks must come in arrival order, give or take ``disorder_ms``.
+    Each micro-batch only adds its own counts to the table, so the job keeps no running state. A
+    minute is final once all that arrived within ``tolerance_ms`` of its end has been read.
     """
 
     tolerance_ms: int = 30 * MINUTE_MS
-    disorder_ms: int = 10 * MINUTE_MS
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        clicks = as_clicks(stream)
+    def update(self, rows: DataFrame, tx: Transaction) -> None:
+        clicks = as_clicks(rows)
         apart_us = F.abs(F.unix_micros("arrived_at") - F.unix_micros("clicked_at"))
         is_timely = apart_us <= self.tolerance_ms * 1000
-        counts = (
-            clicks.where(is_timely)
-            .withWatermark("clicked_at", f"{2 * self.tolerance_ms + self.disorder_ms} milliseconds")
-            .groupBy("ad_id", F.window("clicked_at", "1 minute"))
-            .agg(F.count("*").alias("click_count"))
-            .select("ad_id", F.unix_millis("window.start").alias("minute_ms"), "click_count")
-        )
-        diverted = clicks.where(~is_timely).select(UNTIMELY_CLICKS.columns)
-        return counts.unionByName(diverted, allowMissingColumns=True)
-
-    def update(self, rows: DataFrame, tx: Transaction) -> None:
-        rows = tx.cache(rows)
-        tx.write(TIMELY_TREND, rows.where(F.isnotnull("minute_ms")))
-        tx.write(UNTIMELY_CLICKS, rows.where(F.isnull("minute_ms")))
+        tx.write(TIMELY_TREND, minute_counts(clicks.where(is_timely)))
+        tx.write(UNTIMELY_CLICKS, clicks.where(~is_timely))
 
     def result(self, store: Store) -> DataFrame:
         return store.read(TIMELY_TREND)

@@ -27,6 +27,8 @@ FIRST_COPIES = Table("first_copies", f"{CLICK}, first_arrived_ms bigint", day="c
 class RunningClickCounts(StreamJob):
     """Keeps the all-time number of copies of each click."""
 
+    is_stateful = True
+
     def prepare(self, stream: DataFrame) -> DataFrame:
         return count_by(as_clicks(stream), *CLICK_KEY)
 
@@ -40,6 +42,8 @@ class RunningClickCounts(StreamJob):
 class NeverRepeatedClicks(StreamJob):
     """Keeps the clicks that have no copy, and withdraws a click when one arrives."""
 
+    is_stateful = True
+
     def prepare(self, stream: DataFrame) -> DataFrame:
         return (
             as_clicks(stream)
@@ -62,6 +66,8 @@ class FirstCopies(StreamJob):
     stream ``current_timestamp`` names the micro-batch, and keeps its value in a replay.
     """
 
+    is_stateful = True
+
     def prepare(self, stream: DataFrame) -> DataFrame:
         return (
             as_clicks(stream)

@@ -1,8 +1,11 @@
-"""Running a live job over an archived table."""
+"""Running a live job over archived tables."""
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Sequence
+from contextlib import ExitStack
 from dataclasses import replace
+from functools import reduce
+from queue import Queue
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,74 +16,129 @@ from clicktide.scratch import new_folder
 from clicktide.sinks.partitioned import grouped_for_writing
 from clicktide.sinks.store import Store
 from clicktide.sources.archive import Archive
-from clicktide.sources.feed import ParquetSource, micro_batch_bytes
+from clicktide.sources.feed import Positions, is_before, micro_batch_bytes
 from clicktide.streaming.job import Listener, StreamJob
 
+_PROMPTLY = "100 milliseconds"
 _ALL_NEW_FILES = {"maxFilesPerTrigger": str(2**31 - 1)}
+_END_OF_TIME_MS = 2**62
 
 
-def with_arrival_slice(rows: DataFrame, count: int) -> DataFrame:
-    """Add ``slice``: the number of one of about ``count`` equally large stretches of arrival time.
+def even_slice_ends(rows: DataFrame, count: int) -> Column:
+    """The end of a row's slice, among about ``count`` equally large stretches of arrival time.
 
     Cuts fall between 5-second intervals, so every batch lies within one slice.
     """
     batch_ms = floor_to(F.unix_millis("arrived_at"), BATCH_MS)
     quantiles = F.percentile_approx(batch_ms, [n / count for n in range(1, count)], 100 * count)
-    cuts = sorted(set(rows.agg(quantiles).first()[0] or ()))
+    ends = [*sorted(set(rows.agg(quantiles).first()[0] or ())), _END_OF_TIME_MS]
 
     def bisect(low: int, high: int) -> Column:
         if low == high:
-            return F.lit(low)
+            return F.lit(ends[low])
         middle = (low + high) // 2
-        is_earlier = batch_ms < cuts[middle]
+        is_earlier = batch_ms < ends[middle]
         return F.when(is_earlier, bisect(low, middle)).otherwise(bisect(middle + 1, high))
 
-    return rows.withColumn("slice", bisect(0, len(cuts)))
+    return bisect(0, len(ends) - 1)
 
 
 class Replay:
-    """One run over one table of an archive, with a fresh store and restart folder.
+    """One run over some tables of an archive as one stream, with a fresh store and restart folder.
 
-    A replay in arrival order has at least ``min_slices`` micro-batches, and more for a large table.
+    A replay in arrival order is cut into slices, each of which becomes a micro-batch. For most
+    jobs the cuts only shape the work: there are ``min_slices``, and more for large tables. Where
+    something is to happen between slices, ``interval_ms`` puts a cut at each of its multiples in
+    arrival time, and nowhere else. Without ``whole_batches``, the job is not told that no batch is
+    cut, and waits for partitions as it would live. Records before ``start`` are never read.
     """
 
-    def __init__(self, archive: Archive, table: str, min_slices: int = 1):
+    def __init__(
+        self,
+        archive: Archive,
+        *tables: str,
+        min_slices: int = 1,
+        interval_ms: int | None = None,
+        whole_batches: bool = True,
+        start: Positions | None = None,
+    ):
+        if interval_ms is not None and (interval_ms <= 0 or interval_ms % BATCH_MS):
+            raise ValueError("the interval must be a whole number of batches")
         self.archive = archive
-        self.table = table
-        self.min_slices = min_slices
+        self.tables = tables
+        self.interval_ms = interval_ms
         self.folder = new_folder(archive.spark, "replay")
         self.store = Store(archive.spark, f"{self.folder}/tables")
         self.checkpoint = f"{self.folder}/checkpoint"
+        size = sum(Folder(archive.spark, archive.path(table)).size() for table in tables)
+        self._count = max(min_slices, math.ceil(size / micro_batch_bytes(archive.spark)))
+        self._in_place = replace(archive.source(*tables), start=start or {})
+        self._whole = replace(self._in_place, options=_ALL_NEW_FILES, whole_batches=whole_batches)
+        self.inbox = replace(self._whole, path=f"{self.folder}/inbox/*")
 
     def in_any_order(self, job: StreamJob) -> DataFrame:
-        """Stream the table where it lies, for jobs whose result does not depend on order."""
-        job.catch_up(self.archive.source(self.table), self.store, self.checkpoint)
+        """Stream the tables where they lie, for jobs whose result does not depend on order."""
+        job.catch_up(self._in_place, self.store, self.checkpoint, remember=self._count > 1)
         return job.result(self.store)
 
     def in_arrival_order(self, job: StreamJob, listeners: Sequence[Listener] = ()) -> DataFrame:
-        """Stream the table slice by slice. The job stops after each and resumes for the next."""
-        for source in self.landings():
-            job.catch_up(source, self.store, self.checkpoint, listeners)
+        """Run one query, for which the next slice lands as soon as it has committed the last."""
+        if self._count == 1 and self.interval_ms is None:
+            job.catch_up(self._whole, self.store, self.checkpoint, listeners, remember=False)
+        elif ends := self.sort_into_slices():
+
+            def land_next(_: object = None) -> None:
+                if ends:
+                    self.land(ends.pop(0))
+
+            land_next()
+            followers = [*listeners, land_next]
+            query = job.start(self.inbox, self.store, self.checkpoint, _PROMPTLY, followers)
+            try:
+                query.processAllAvailable()
+            finally:
+                query.stop()
+        job.finish(self._whole, self.store, listeners)
         return job.result(self.store)
 
-    def landings(self) -> Iterator[ParquetSource]:
-        """Land one slice after another in an inbox, and yield the inbox after each.
+    def side_by_side(self, jobs: Sequence[StreamJob], before_slice: Callable[[int], None]) -> None:
+        """Run jobs as separate queries on one store. ``before_slice`` is told each slice's end."""
+        with ExitStack() as running:
+            started = []
+            for number, job in enumerate(jobs):
+                store, commits = Store(self.store.spark, self.store.root), Queue()
+                restart = f"{self.checkpoint}/{number}"
+                query = job.start(self.inbox, store, restart, _PROMPTLY, [commits.put])
+                running.callback(query.stop)
+                started.append((query, commits))
+            for end_ms in self.sort_into_slices():
+                before_slice(end_ms)
+                self.land(end_ms)
+                for query, commits in started:
+                    # A query may report that it is idle from a look just before the landing.
+                    while commits.empty():
+                        query.processAllAvailable()
+                    commits.get()
+            for query, _ in started:
+                query.processAllAvailable()
+
+    def sort_into_slices(self) -> list[int]:
+        """Return the arrival times at which the slices end, in order.
 
         The files of an archive may be in any order, which a file stream cannot repair by itself,
-        so the table is sorted into slices in one parallel pass. A single slice needs no copy.
+        so the rows are copied into one folder per slice in a single parallel pass.
         """
-        spark = self.archive.spark
-        whole = replace(self.archive.source(self.table), options=_ALL_NEW_FILES, whole_batches=True)
-        size = Folder(spark, self.archive.path(self.table)).size()
-        count = max(self.min_slices, math.ceil(size / micro_batch_bytes(spark)))
-        if count == 1:
-            yield whole
-            return
-        rows = self.archive.table(self.table)
-        sliced = grouped_for_writing(with_arrival_slice(rows, count), "slice", rows.columns)
-        sliced.write.partitionBy("slice").parquet(f"{self.folder}/queue")
-        folder = Folder(spark, self.folder)
-        for number in range(count):
-            if folder.exists(f"queue/slice={number}"):
-                folder.move(f"queue/slice={number}", f"inbox/{number}")
-                yield replace(whole, path=f"{self.folder}/inbox/*")
+        rows = reduce(DataFrame.union, map(self.archive.table, self.tables))
+        rows = rows.where(~is_before(self.inbox.start))
+        if self.interval_ms:
+            end = floor_to(F.unix_millis("arrived_at"), self.interval_ms) + self.interval_ms
+        else:
+            end = even_slice_ends(rows, self._count)
+        sliced = grouped_for_writing(rows.withColumn("end", end), "end", rows.columns)
+        sliced.write.partitionBy("end").parquet(f"{self.folder}/queue")
+        names = Folder(self.archive.spark, self.folder).list("queue")
+        return sorted(int(name.removeprefix("end=")) for name in names)
+
+    def land(self, end_ms: int) -> None:
+        """Make a slice appear in the ``inbox``."""
+        Folder(self.archive.spark, self.folder).move(f"queue/end={end_ms}", f"inbox/{end_ms}")

@@ -1,5 +1,6 @@
 """Filtering live clicks with the fraud model."""
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -14,10 +15,11 @@ from clicktide.schemas import CLICK, RECORD_ID
 from clicktide.sinks.store import Store, Transaction
 from clicktide.sinks.table import Merge, Table
 from clicktide.streaming.job import WholeBatchJob
+from clicktide.streaming.memory import by_key
 
 _SCORED_CLICK = (
     f"topic string, partition_id bigint, record_offset bigint, arrived_ms bigint, {CLICK},"
-    " fraud_score double"
+    " fraud_score double, model_version int"
 )
 
 USER_EVIDENCE = Table(
@@ -57,6 +59,10 @@ class FraudFilter(WholeBatchJob):
     registry: ModelRegistry
     block_above: float = 0.5
 
+    def lookups(self, rows: DataFrame) -> Mapping[Table, DataFrame]:
+        clicks = parse_records(rows)
+        return {USER_EVIDENCE: profiles.evidence_keys(clicks), **by_key(clicks, USER_PROFILES)}
+
     def update(self, rows: DataFrame, tx: Transaction) -> None:
         moment = ["user_id", "batch_ms"]
         clicks = parse_records(rows).select("*", batch_start())
@@ -64,8 +70,9 @@ class FraudFilter(WholeBatchJob):
         known = tx.increments(USER_EVIDENCE, new.select(*USER_EVIDENCE.key))
         steps = tx.cache(profiles.profile_steps(new, known))
         before = tx.increments(USER_PROFILES, steps.select("user_id"))
-        score = self.registry.current().score()
-        scores = profiles.profiles_by_batch(steps, before).select(*moment, score)
+        version = self.registry.version()
+        verdict = [self.registry.load(version).score(), F.lit(version).alias("model_version")]
+        scores = profiles.profiles_by_batch(steps, before).select(*moment, *verdict)
         scored = tx.cache(PASSED_CLICKS.conform(lookup(clicks, scores, moment, "left")))
         is_blocked = F.col("fraud_score") > self.block_above
         tx.write(USER_EVIDENCE, count_by(new, *USER_EVIDENCE.key))

@@ -1,13 +1,21 @@
 """The live job that groups each user's clicks into sessions."""
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clicktide.functions.time import DAY_MS, floor_to, interval_starts
+from clicktide.functions.time import DAY_MS, floor_to
 from clicktide.operators.clicks import as_clicks
-from clicktide.operators.sessions import SESSION_GAP_MS, USER_SLOT, sessions, slot_activity
+from clicktide.operators.sessions import (
+    SESSION_GAP_MS,
+    USER_SLOT,
+    covered,
+    merge_stretches,
+    slot_activity,
+    with_ad_count,
+)
 from clicktide.sinks.store import Store, Transaction
 from clicktide.sinks.table import Merge, Table
 from clicktide.streaming.job import StreamJob
@@ -26,7 +34,7 @@ SLOT_ACTIVITY = Table(
 SESSIONS = Table(
     "sessions",
     "user_id string, day_ms bigint, start_ms bigint, end_ms bigint, click_count bigint,"
-    " ad_count bigint, is_absorbed boolean",
+    " is_absorbed boolean",
     Merge.UPSERT,
     key=("user_id", "day_ms", "start_ms"),
     day="day_ms",
@@ -48,29 +56,33 @@ class UserSessions(StreamJob):
         if DAY_MS % self.gap_ms:
             raise ValueError("a day must be a whole number of session gaps")
 
+    def lookups(self, rows: DataFrame) -> Mapping[Table, DataFrame]:
+        return {SESSIONS: as_clicks(rows).select("user_id")}
+
     def update(self, rows: DataFrame, tx: Transaction) -> None:
         new = tx.cache(slot_activity(as_clicks(rows), self.gap_ms))
         affected = tx.cache(self._sessions_next_to(new, tx))
-        their_slots = affected.select("user_id", _covered(self.gap_ms).alias("slot_ms"))
-        activity = new.unionByName(tx.increments(SLOT_ACTIVITY, their_slots))
         tx.write(SLOT_ACTIVITY, new)
 
         # Sessions only grow: an old one either keeps its start or is absorbed by an earlier one.
         current = (
-            sessions(activity, self.gap_ms)
+            merge_stretches(new.select(affected.columns).union(affected), self.gap_ms)
             .withColumn("is_absorbed", F.lit(False))
-            .unionByName(affected.withColumn("is_absorbed", F.lit(True)), allowMissingColumns=True)
+            .unionByName(affected.withColumn("is_absorbed", F.lit(True)))
             .groupBy("user_id", "start_ms")
             .agg(
-                *(F.max(name).alias(name) for name in ("end_ms", "click_count", "ad_count")),
+                *(F.max(name).alias(name) for name in ("end_ms", "click_count")),
                 F.every("is_absorbed").alias("is_absorbed"),
             )
         )
-        tx.write(SESSIONS, current.withColumn("day_ms", _covered(DAY_MS)))
+        tx.write(SESSIONS, current.withColumn("day_ms", covered(DAY_MS)))
 
     def result(self, store: Store) -> DataFrame:
+        """Distinct ads do not add up, so they are counted here and not in every micro-batch."""
+        snapshot = store.snapshot()
         first_day = F.col("day_ms") == floor_to("start_ms", DAY_MS)
-        return store.read(SESSIONS).where(first_day).drop("day_ms", "is_absorbed")
+        sessions = snapshot.read(SESSIONS).where(first_day).drop("day_ms", "is_absorbed")
+        return with_ad_count(sessions, snapshot.read(SLOT_ACTIVITY), self.gap_ms)
 
     def _sessions_next_to(self, activity: DataFrame, tx: Transaction) -> DataFrame:
         """The stored sessions that cover a slot of the activity, or a slot beside one."""
@@ -79,13 +91,8 @@ class UserSessions(StreamJob):
         days = slots.select("user_id", floor_to("slot_ms", DAY_MS).alias("day_ms"))
         return (
             tx.matching(SESSIONS, days)
-            .withColumn("slot_ms", _covered(self.gap_ms))
+            .withColumn("slot_ms", covered(self.gap_ms))
             .join(slots.distinct(), list(USER_SLOT), "left_semi")
-            .select("user_id", "start_ms", "end_ms")
+            .select("user_id", "start_ms", "end_ms", "click_count")
             .distinct()
         )
-
-
-def _covered(width_ms: int) -> Column:
-    """Generate the start of every interval of this width that a session overlaps."""
-    return F.explode(interval_starts("start_ms", "end_ms", width_ms))

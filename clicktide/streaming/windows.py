@@ -1,42 +1,36 @@
 """Live jobs over sliding windows.
 
-Windows by click time accept a click however late it is, so they cannot be expired from a state
-store. They are kept in tables partitioned by day instead, and each micro-batch recomputes only the
-windows that its clicks fall into.
+Windows by click time accept a click however late it is, so they never expire. Each micro-batch
+recomputes only the windows that its clicks fall into, and only for the ads that they hit.
 """
 
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, replace
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clicktide.functions.time import (
-    BATCH_MS,
-    DAY_MS,
-    MINUTE_MS,
-    TREND_MS,
-    floor_to,
-    interval_starts,
-)
-from clicktide.operators.blacklist import drop_listed
+from clicktide.functions.time import BATCH_MS, MINUTE_MS, TREND_MS, floor_to
 from clicktide.operators.clicks import as_clicks, batch_start
 from clicktide.operators.counts import count_by, label_minutes
 from clicktide.operators.estimates import window_user_sketches
 from clicktide.operators.joins import lookup
-from clicktide.operators.ranking import TOP_SIZE
+from clicktide.operators.ranking import TOP_SIZE, top_ads
 from clicktide.operators.sliding import SlidingWindows
 from clicktide.sinks.store import Store, Transaction
 from clicktide.sinks.table import Merge, Table
 from clicktide.streaming.job import StreamJob
+from clicktide.streaming.totals import CountingJob
 
 AD_PANES = Table(
     "ad_panes",
-    "ad_id string, pane_ms bigint, click_count bigint",
+    "ad_id string, stretch_ms bigint, pane_ms bigint, click_count bigint",
     Merge.ADD,
-    key=("ad_id", "pane_ms"),
-    day="pane_ms",
+    key=("ad_id", "stretch_ms", "pane_ms"),
+    day="stretch_ms",
 )
+TOP_AD_PANES = replace(AD_PANES, name="top_ad_panes")
 WINDOW_COUNTS = Table(
     "window_counts",
     "ad_id string, window_end_ms bigint, click_count bigint, step bigint",
@@ -75,50 +69,63 @@ class SlidingAdCounts(StreamJob):
     length_ms: int = TREND_MS
     slide_ms: int = BATCH_MS
 
+    @property
+    def windows(self) -> SlidingWindows:
+        return SlidingWindows(self.length_ms, self.slide_ms, 2 * self.length_ms)
+
+    def lookups(self, rows: DataFrame) -> Mapping[Table, DataFrame]:
+        return {AD_PANES: self.windows.nearby_stretches(as_clicks(rows), "click_ms")}
+
     def update(self, rows: DataFrame, tx: Transaction) -> None:
-        windows = SlidingWindows(self.length_ms, self.slide_ms, 8 * self.length_ms)
-        blocks = _touched_blocks(windows, as_clicks(rows), ["ad_id", "block_ms"], tx)
-        tx.write(WINDOW_COUNTS, windows.count_steps(blocks))
+        blocks = _touched_blocks(self.windows, as_clicks(rows), AD_PANES, tx)
+        tx.write(WINDOW_COUNTS, self.windows.count_steps(blocks))
 
     def result(self, store: Store) -> DataFrame:
         return store.read(WINDOW_COUNTS).drop("step")
 
 
 @dataclass
-class SlidingTopAds(StreamJob):
+class SlidingTopAds(CountingJob):
     """Keeps the most-clicked ads of every window."""
 
-    blacklist: DataFrame
     length_ms: int = TREND_MS
     slide_ms: int = MINUTE_MS
     top_size: int = TOP_SIZE
 
-    def update(self, rows: DataFrame, tx: Transaction) -> None:
+    @property
+    def windows(self) -> SlidingWindows:
         # Short blocks keep most of a window common to the block, which sharpens the pruning.
         slides = max(1, self.length_ms // self.slide_ms // 3)
-        windows = SlidingWindows(self.length_ms, self.slide_ms, slides * self.slide_ms)
-        clicks = drop_listed(as_clicks(rows), self.blacklist)
-        blocks = _touched_blocks(windows, clicks, ["block_ms"], tx)
-        bars = tx.cache(windows.entry_bars(blocks, self.top_size))
-        tx.write(WINDOW_TOP_ADS, windows.top_ads(blocks, bars, self.top_size))
+        return SlidingWindows(self.length_ms, self.slide_ms, slides * self.slide_ms)
+
+    def lookups(self, rows: DataFrame) -> Mapping[Table, DataFrame]:
+        return {TOP_AD_PANES: self.windows.nearby_stretches(as_clicks(rows), "click_ms")}
+
+    def update(self, rows: DataFrame, tx: Transaction) -> None:
+        blocks = _touched_blocks(self.windows, self.kept(as_clicks(rows), tx), TOP_AD_PANES, tx)
+        bars = tx.cache(self.windows.entry_bars(blocks, self.top_size))
+        top = self.windows.top_ads(blocks, bars, self.top_size)
+        if tx.has(WINDOW_TOP_ADS):
+            # Counts only grow, so a new list is drawn from the old one and the ads that were hit.
+            incumbents = tx.matching(WINDOW_TOP_ADS, tx.cache(top).select("window_end_ms"))
+            counts = top.unionByName(incumbents).groupBy("window_end_ms", "ad_id")
+            counts = counts.agg(F.max("click_count").alias("click_count"))
+            top = top_ads(counts, WINDOW_TOP_ADS.key, self.top_size)
+        tx.write(WINDOW_TOP_ADS, top)
 
     def result(self, store: Store) -> DataFrame:
         return store.read(WINDOW_TOP_ADS)
 
 
 def _touched_blocks(
-    windows: SlidingWindows, clicks: DataFrame, unit: list[str], tx: Transaction
+    windows: SlidingWindows, clicks: DataFrame, table: Table, tx: Transaction
 ) -> DataFrame:
-    """Store the clicks' panes, and return all panes, old and new, of each unit that they touch."""
+    """Store the clicks' panes, and return all panes, old and new, of their ads and blocks."""
     panes = tx.cache(windows.pane_counts(clicks))
-    tx.write(AD_PANES, panes)
+    tx.write(table, panes)
     new = windows.in_blocks(panes)
-    if not tx.has(AD_PANES):
-        return new
-    reach_ms = windows.length_ms + windows.block_width_ms
-    nearby = interval_starts(F.col("pane_ms") - reach_ms, F.col("pane_ms") + reach_ms, DAY_MS)
-    days = AD_PANES.days_of(panes.select(F.explode(nearby).alias("pane_ms")))
-    old = windows.in_blocks(tx.increments(AD_PANES, days=days))
+    old = windows.in_blocks(tx.increments(table, windows.nearby_stretches(panes, "pane_ms")))
+    unit = ["ad_id", "block_ms"]
     return new.unionByName(lookup(old, new.select(unit).distinct(), unit, "left_semi"))
 
 
@@ -139,15 +146,15 @@ class SlidingUsers(StreamJob):
 
 
 @dataclass
-class RecentTrend(StreamJob):
+class RecentTrend(CountingJob):
     """Keeps clicks per ad and minute among the records that arrived in the last ``length_ms``.
 
     Any record moves the window on, even a malformed one. Counts are kept per arrival interval, so
     that they leave the result with their interval, and the store when their day has passed.
     """
 
-    blacklist: DataFrame
     length_ms: int = TREND_MS
+    files_by_click_time = False
 
     def update(self, rows: DataFrame, tx: Transaction) -> None:
         arrivals = rows.select(floor_to(F.unix_millis("arrived_at"), BATCH_MS).alias("batch_ms"))
@@ -155,7 +162,7 @@ class RecentTrend(StreamJob):
         newest = tx.cache(batches.agg(F.max("batch_ms").alias("batch_ms")))
         start_ms = self._window_start(newest)
         recent = rows.where(F.col("arrived_at") >= F.timestamp_millis(F.lit(start_ms)))
-        clicks = drop_listed(as_clicks(recent), self.blacklist)
+        clicks = self.kept(as_clicks(recent), tx)
         minute = floor_to("click_ms", MINUTE_MS).alias("minute_ms")
         tx.overwrite(NEWEST_BATCH, newest)
         tx.write(RECENT_ARRIVALS, count_by(clicks, batch_start(), "ad_id", minute))

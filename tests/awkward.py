@@ -34,6 +34,16 @@ MALFORMED = [
     payload(T0, city=""),
     payload(T0, user=""),
     payload("noon"),
+    payload("2024-01-01T23:04:05.678") + "\textra, field",
+    payload("2024-02-29T00:00:00.000").replace("\t", ","),
+    payload(T0, city="A,B").replace("\t", ","),
+    payload(T0, city="").replace("\t", ","),
+    payload("2023-02-29T00:00:00.000"),
+    payload("2024-01-01T24:00:00.000"),
+    payload("2024-01-01T00:00:60.000"),
+    payload("2024-01-01T00:00:00.000Z"),
+    payload("1969-12-31T23:59:59.999"),
+    payload("2300-01-01T00:00:00.000"),
     payload(f"+{T0}"),
     payload(f" {T0}"),
     payload("123\n"),
@@ -146,6 +156,10 @@ def awkward_tables() -> dict[str, list[tuple]]:
     return {
         "click_log": log,
         "click_feed": feed,
+        "click_backlog": [
+            record(n, T0 + n * BATCH_MS, text, "relay_clicks", n % 2)
+            for n, text in enumerate([None, *(payload(T0 + n, "known-before") for n in range(60))])
+        ],
         "user_blacklist": [("listed",), ("chain0",), ("never-clicks",)],
         "province_cities": [home, ("South", "Alba"), ("South", "Bréa")],
         "offset_commits": [
@@ -164,6 +178,7 @@ def awkward_tables() -> dict[str, list[tuple]]:
             (9, "listed", False, at(T0 + DAY_MS)),
             (5, "listed", True, at(T0 + 2 * DAY_MS)),
             (6, "never-clicks", True, at(T0)),
+            (7, "chain0", False, at(T0)),
         ],
         "stored_user_clicks": [
             *[(day, "elsewhere", "known-before", "7", *home, 24)] * 2,

@@ -1,14 +1,14 @@
 """Batch jobs that write tables can be run again without harm."""
 
-from clicktide.functions.time import DAY_MS
+from clicktide.functions.time import BATCH_MS, DAY_MS
 from clicktide.jobs import backfill, maintenance
 from clicktide.plans import tables
-from clicktide.schemas import LOGGED_CLICK
+from clicktide.schemas import LOGGED_CLICK, REVIEW
 from clicktide.sinks.catalog import AD_COUNTS, BLACKLIST, TOP_ADS, USER_CLICKS
 from clicktide.sources.archive import Archive
 from clicktide.sources.feed import ParquetSource
 from clicktide.streaming.click_stats import ClickStats
-from tests.support import T0, bag, frame, land, logged, payload, record, users
+from tests.support import T0, at, bag, frame, land, logged, payload, record, users
 
 
 def daily(store) -> dict[str, int]:
@@ -27,6 +27,40 @@ def test_a_second_backfill_replaces_its_days_and_keeps_the_others(spark, store):
     assert store.read(backfill.INCOMPLETE_ROWS).count() == 1
 
 
+def test_late_clicks_in_a_log_do_not_wipe_a_stored_day(spark, store):
+    first_day = [logged(T0 + n, f"u{n}") for n in range(100)]
+    late, stuck_clock = logged(T0, arrived=T0 + DAY_MS), logged(5, arrived=T0 + DAY_MS)
+    backfill.backfill(frame(spark, LOGGED_CLICK, first_day), store)
+    for _ in range(2):
+        backfill.backfill(frame(spark, LOGGED_CLICK, [logged(T0 + DAY_MS), late, stuck_clock]), store)
+        assert daily(store) == {"1970-01-01": 1, "2024-01-01": 100, "2024-01-02": 1}
+        assert store.read(backfill.UNCOVERED_CLICKS).where(f"click_ms = {T0}").count() == 1
+
+    backfill.backfill(frame(spark, LOGGED_CLICK, [*first_day, late]), store)
+    assert daily(store) == {"1970-01-01": 1, "2024-01-01": 101, "2024-01-02": 1}
+
+
+def test_a_retraction_after_a_second_backfill_puts_nothing_back(spark, store):
+    log = frame(spark, LOGGED_CLICK, [logged(T0 + n, "x" if n < 4 else "u") for n in range(14)])
+    backfill.backfill(log, store)
+    backfill.ban_users(users(spark, "x"), store)
+    for _ in range(2):
+        maintenance.retract_banned_clicks(store.read(USER_CLICKS), store.read(BLACKLIST), store)
+        assert daily(store) == {"2024-01-01": 10}
+        backfill.backfill(log, store)
+
+
+def test_reinstating_restores_just_the_stopped_clicks_and_only_once(spark, store):
+    store.seed({BLACKLIST: frame(spark, BLACKLIST.schema, [("live", T0), ("old", None), ("x", T0)])})
+    rows = [logged(T0 + n * BATCH_MS, user, user) for user in ("live", "old", "x") for n in range(3)]
+    reviews = frame(spark, REVIEW, [(1, "live", False, at(T0)), (2, "old", False, at(T0))])
+    for _ in range(2):
+        maintenance.reinstate_cleared_users(reviews, frame(spark, LOGGED_CLICK, rows), store, 1)
+        assert daily(store) == {"2024-01-01": 5}
+        assert bag(store.read(TOP_ADS).select("ad_id", "click_count")) == bag([("old", 3)])
+        assert bag(store.read(BLACKLIST)) == bag([("x", T0)])
+
+
 def test_a_live_job_counts_on_from_a_backfill_of_named_days(spark, store, tmp_path):
     log = frame(spark, LOGGED_CLICK, [logged(T0 - 1), logged(T0), logged(T0 + 1)])
     backfill.backfill(log, store, threshold=2, days=["2024-01-01"])

@@ -9,7 +9,7 @@ from clicktide.plans import reports
 from clicktide.sinks.catalog import AD_COUNTS, BLACKLIST
 from clicktide.sinks.database import session_database
 from clicktide.sinks.store import Store
-from tests.support import T0, bag, logged, write_archive
+from tests.support import T0, at, bag, land, logged, payload, record, write_archive
 
 
 @pytest.fixture
@@ -44,6 +44,33 @@ def test_a_backfill_can_be_maintained_and_queried(run, spark, tmp_path):
     assert bag(answer) == bag([("2024-01-01", "7", "North", 1)])
 
 
+def test_a_stream_counts_on_from_a_log_and_from_a_groups_positions(run, spark, tmp_path):
+    feed = [record(n, T0 + n, payload(T0 + n, "fed")) for n in range(5)]
+    commits = [("stats", "web_clicks", 0, 3, at(T0))]
+    write_archive(tmp_path, click_log=[logged(T0)], click_feed=feed, offset_commits=commits)
+    land(tmp_path / "inbox", feed)
+    run("lag --feed @/inbox --commits @/offset_commits.parquet --tables @/tables")
+    stream = "--format records --source @/inbox --tables @/tables --final"
+    for line, total in [
+        (f"click-stats {stream} --checkpoint @/a --group stats --log @/click_log.parquet", 3),
+        (f"click-stats {stream} --checkpoint @/a --group stats --log @/click_log.parquet", 3),
+        (f"ad-counts {stream} --checkpoint @/b", 5),
+    ]:
+        run(f"stream {line}")
+        run("sql --tables @/tables", "SELECT 1")
+        assert bag(spark.sql("SELECT click_count FROM ad_counts")) == bag([(total,)])
+
+
+def test_verdicts_ban_and_reinstate_and_the_quarantine_is_worked_off(run, store, tmp_path):
+    verdicts = [(1, "u", True, at(T0 - 1)), (2, "u", False, at(T0))]
+    write_archive(tmp_path, click_log=[logged(T0)], fraud_reviews=verdicts)
+    run("ban-convicted --reviews @/fraud_reviews.parquet --tables @/tables")
+    assert store.read(BLACKLIST).count() == 1
+    run("reinstate --reviews @/fraud_reviews.parquet --log @/click_log.parquet --tables @/tables")
+    run("recover --tables @/tables")
+    assert (store.read(BLACKLIST).count(), store.read(AD_COUNTS).count()) == (0, 1)
+
+
 def test_a_filter_can_be_trained_and_retrained_before_any_verdict(run, spark, tmp_path):
     shared = "--tables @/tables --models @/models --reviews @/fraud_reviews.parquet"
     run(f"train --log @/click_log.parquet {shared}")

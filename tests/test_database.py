@@ -1,13 +1,17 @@
 """Tables in a relational database, here the Derby that runs inside Spark's own process."""
 
+from dataclasses import replace
+
 import pytest
 from py4j.protocol import Py4JJavaError
+from pyspark.errors import StreamingQueryException
 
 from clicktide.functions.time import BATCH_MS
-from clicktide.jobs import database_totals
+from clicktide.jobs import backfill, database_totals
 from clicktide.schemas import LOGGED_CLICK
-from clicktide.sinks.catalog import AD_COUNTS, BLACKLIST, as_listed
-from clicktide.sinks.database import DatabaseMirror, session_database
+from clicktide.sinks.catalog import AD_COUNTS, BLACKLIST, QUARANTINE, RESULT_TABLES, as_listed
+from clicktide.sinks.database import Database, session_database
+from clicktide.sinks.mirror import UNMIRRORED_ROWS, DatabaseMirror
 from clicktide.sources.feed import ParquetSource
 from clicktide.streaming.click_stats import ClickStats
 from tests.support import T0, bag, frame, land, logged, payload, record, users
@@ -23,6 +27,12 @@ def totals(spark, *counts: tuple[str, int]):
     return frame(spark, AD_COUNTS.schema, rows)
 
 
+def assert_mirrored(database, store) -> None:
+    for table in RESULT_TABLES:
+        mirrored = database.read(table)
+        assert bag(mirrored) == bag(store.read(table).select(mirrored.columns)) != bag([])
+
+
 def test_keys_differ_by_case_and_trailing_spaces(spark, database):
     longest = "\N{GRINNING FACE}" * 255
     database.replace({AD_COUNTS: totals(spark, ("a", 1), ("a ", 2), ("A", 3), ("", 4))})
@@ -70,5 +80,54 @@ def test_a_database_catches_up_with_a_live_job_and_follows_it(database, store, t
         ms = T0 + number * BATCH_MS
         land(tmp_path / "inbox", [record(0, ms, payload(ms, *click)) for click in clicks])
         job.catch_up(source, store, tmp_path / "checkpoint", [mirror] if number else [])
-    for table in job.result_tables:
-        assert bag(database.read(table)) == bag(store.read(table)) != bag([])
+    assert_mirrored(database, store)
+
+
+def test_a_batch_that_the_database_refused_is_applied_once_on_restart(database, store, tmp_path):
+    job, mirror = ClickStats(threshold=0, max_characters=255), DatabaseMirror(database, RESULT_TABLES)
+    source = ParquetSource(str(tmp_path / "inbox"), whole_batches=True)
+    land(tmp_path / "inbox", [record(0, T0, payload(T0)), record(1, T0, payload(T0, "x" * 256))])
+    database.create(AD_COUNTS)
+    database.execute(["ALTER TABLE ad_counts ADD CONSTRAINT refusal CHECK (click_count < 0)"])
+    with pytest.raises(StreamingQueryException, match="REFUSAL"):
+        job.catch_up(source, store, tmp_path / "checkpoint", [mirror])
+    assert all(database.read(table).isEmpty() for table in RESULT_TABLES)
+
+    database.execute(["ALTER TABLE ad_counts DROP CONSTRAINT refusal"])
+    job.catch_up(source, store, tmp_path / "checkpoint", [mirror, mirror])
+    assert_mirrored(database, store)
+    assert bag(store.read(QUARANTINE).select("record_offset", "reason")) == bag([(1, "text_too_long")])
+
+
+def test_a_backfill_removes_vanished_keys_and_unfit_rows_are_set_aside(spark, database, store):
+    rows = [logged(T0, "light"), *(logged(T0 + n, "heavy", "other ad") for n in range(3))]
+    mirror = DatabaseMirror(database, RESULT_TABLES)
+    backfill.backfill(frame(spark, LOGGED_CLICK, [*rows, logged(T0, city="x" * 256)]), store)
+    mirror(store.snapshot())
+    backfill.backfill(frame(spark, LOGGED_CLICK, rows), store, threshold=2)
+    mirror(store.snapshot())
+    assert_mirrored(database, store)
+    unfit = store.read(UNMIRRORED_ROWS).select("table_name", "reason")
+    assert bag(unfit) == bag([("user_clicks", "text_too_long"), ("ad_counts", "text_too_long")])
+
+
+def test_a_blacklist_that_others_created_is_read_and_extended(spark, database):
+    database.execute(["CREATE TABLE blacklist (user_id VARCHAR(255) PRIMARY KEY)"])
+    database.execute(["INSERT INTO blacklist VALUES ('known')"])
+    database.replace({BLACKLIST: users(spark, "known", "known ", "new")})
+    assert bag(database.read(BLACKLIST)) == bag([("known",), ("new",)])
+
+
+def test_a_bulk_write_commits_one_range_of_keys_at_a_time(spark, database, monkeypatch):
+    rows = totals(spark, *((str(n), n) for n in range(100)))
+    execute, sizes = Database.execute, []
+
+    def counting(self, statements):
+        execute(self, statements)
+        if statements[-1].startswith("INSERT"):
+            sizes.append(self.read(AD_COUNTS).count() - sum(sizes))
+
+    monkeypatch.setattr(Database, "execute", counting)
+    replace(database, transaction_rows=25).replace_in_bulk(AD_COUNTS, rows)
+    assert len(sizes) == 4 and max(sizes) < 50
+    assert bag(database.read(AD_COUNTS)) == bag(rows)

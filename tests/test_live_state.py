@@ -40,18 +40,20 @@ def test_counts_leave_the_recent_trend_and_then_the_store(spark, store, tmp_path
     assert not store.snapshot().has(windows.RECENT_ARRIVALS)
 
 
-def test_closed_minutes_leave_the_state_and_untimely_clicks_are_kept(store, tmp_path):
+def test_every_click_is_counted_or_diverted_in_any_order_without_state(store, tmp_path):
     inbox = tmp_path / "inbox"
     source = ParquetSource(str(inbox), schemas.LOGGED_CLICK, {"maxFilesPerTrigger": "1"})
     fast_clock = logged(T0 + 400 * DAY_MS, "fast", arrived=T0)
     land(inbox, [fast_clock, logged(T0 + 30 * MINUTE_MS, arrived=T0)], source.schema)
     land(inbox, [logged(T0)], source.schema)
     land(inbox, [logged(T0 - 30 * MINUTE_MS, arrived=T0), logged(T0 + 9 * HOUR_MS)], source.schema)
+    land(inbox, [logged(T0 + 10 * HOUR_MS)], source.schema)
+    land(inbox, [logged(T0 + 3 * HOUR_MS, "read out of order")], source.schema)
 
     query = lateness.TimelyTrend().start(source, store, tmp_path / "checkpoint")
     query.awaitTermination()
-    assert query.lastProgress["stateOperators"][0]["numRowsTotal"] == 1
-    assert bag(lateness.TimelyTrend().result(store).select("click_count")) == bag([(1,)] * 4)
+    assert not query.lastProgress["stateOperators"]
+    assert bag(lateness.TimelyTrend().result(store).select("click_count")) == bag([(1,)] * 6)
     assert bag(store.read(lateness.UNTIMELY_CLICKS).select("user_id")) == bag([("fast",)])
 
 

@@ -1,6 +1,7 @@
 """Models are judged on data that they have not seen."""
 
 from dataclasses import replace
+from itertools import pairwise
 
 import numpy as np
 import pytest
@@ -12,8 +13,10 @@ from clicktide.models.profiles import FEATURES, evidence, profile_steps, profile
 from clicktide.models.segments import SEGMENT_FEATURES
 from clicktide.operators.clicks import batch_start
 from clicktide.plans import learning, over_archive
+from clicktide.session import overridden
 from clicktide.sources.archive import Archive
 from clicktide.sources.feed import ParquetSource
+from clicktide.streaming import replay
 from clicktide.streaming.scoring import BLOCKED_CLICKS, PASSED_CLICKS, FraudFilter
 from tests.support import T0, auc, bag, clicks_of, duck, land, logged, payload, record
 
@@ -64,11 +67,23 @@ def test_a_model_is_replaced_only_by_a_better_one(spark, labelled_users, tmp_pat
     assert fraud.ModelRegistry(spark, tmp_path).current().test_auc == first.challenger_auc
 
 
-def test_retraining_uses_the_verdicts_that_have_come_in(spark, sample_archive):
-    first, second = learning.fraud_model_refresh(spark, sample_archive).sort("as_of_ms").collect()
-    assert first.is_promoted and first.train_users < second.train_users
-    assert second.champion_auc > 0.8
-    assert second.model_version == 1 + second.is_promoted
+def test_retraining_follows_the_clock_and_swaps_models_mid_stream(spark, sample_archive, monkeypatch):
+    def run() -> list:
+        return learning.fraud_model_refresh(spark, sample_archive).sort("as_of_ms").collect()
+
+    trials = run()
+    statement = over_archive(f"SELECT max(arrived_ms) FROM fed GROUP BY arrived_ms // {8 * HOUR_MS}")
+    assert bag([trial.as_of_ms] for trial in trials) == bag(duck(sample_archive, statement).fetchall())
+    for before, after in pairwise(trials):
+        assert before.train_users < after.train_users
+        assert after.scoring_version == before.model_version
+        assert after.model_version == before.model_version + after.is_promoted
+    assert any(trial.is_promoted and trial.champion_auc > 0.5 for trial in trials[:-1])
+    assert trials[-1].champion_auc > 0.8
+
+    monkeypatch.setattr(replay, "micro_batch_bytes", lambda spark: 10_000)
+    with overridden(spark, {"spark.sql.shuffle.partitions": "3"}):
+        assert run() == trials
 
 
 def test_live_profiles_equal_batch_profiles_of_the_past(spark):

@@ -12,13 +12,7 @@ from clicktide.operators.clicks import malformed_records, parse_records, with_ep
 from clicktide.schemas import CLICK_KEY, RECORD
 from clicktide.sinks.catalog import QUARANTINE
 from clicktide.sources.archive import Archive
-from clicktide.sources.feed import (
-    KafkaSource,
-    ParquetSource,
-    TextSource,
-    from_kafka,
-    kafka_starting_offsets,
-)
+from clicktide.sources.feed import KafkaSource, ParquetSource, TextSource, as_positions, from_kafka
 from clicktide.streaming import ingest
 from tests.support import T0, at, bag, frame, land, payload, record
 
@@ -64,6 +58,25 @@ def test_parsed_clicks_can_be_read_by_day(spark, store):
     assert bag(store.read(QUARANTINE).select("record_offset")) == bag([(2,)])
 
 
+def test_recovered_clicks_leave_the_quarantine_and_are_loaded_once(spark, store):
+    # Corrupted payloads, made up for this test.
+    texts = [payload(T0), payload(T0).replace("\t", ","), payload("2024-01-01T00:00:00.000"), "a,b"]
+    records.parse_into_table(frame(spark, RECORD, map(record, range(4), [T0] * 4, texts)), store)
+    for _ in range(2):
+        records.recover_quarantined(store)
+        loaded = store.read(records.PARSED_CLICKS).select("record_offset", "click_ms")
+        assert bag(loaded) == bag([(0, T0), (1, T0), (2, T0)])
+        assert bag(store.read(QUARANTINE).select("payload")) == bag([("a,b",)])
+
+
+def test_a_source_does_not_deliver_what_lies_before_its_start(spark, tmp_path):
+    land(tmp_path / "inbox", [record(n, T0, None, "a", n % 2) for n in range(6)])
+    source = ParquetSource(str(tmp_path / "inbox"), start={("a", 0): 4, ("a", 1): None})
+    ingest.land_topics(spark, source, "a", tmp_path / "out", tmp_path / "restart").awaitTermination()
+    landed = ingest.read_landed(spark, tmp_path / "out").select("record_offset")
+    assert bag(landed) == bag([(1,), (3,), (4,), (5,)])
+
+
 def test_landing_resumes_without_losing_or_doubling(spark, tmp_path):
     source = ParquetSource(str(tmp_path / "inbox"))
     for offset in range(2):
@@ -99,10 +112,11 @@ def test_kafka_messages_become_records(spark):
 
 
 def test_kafka_options_carry_the_subscription_and_saved_positions(spark):
-    saved = [("a", 0, 5_000_000_000), ("a", 1, None)]
+    saved = [("a", 0, 5_000_000_000), ("a", 1, None), ("unsubscribed", 0, 7)]
     positions = frame(spark, "topic string, partition_id bigint, start_offset bigint", saved)
-    start = {"startingOffsets": kafka_starting_offsets(positions)}
-    options = KafkaSource("broker.example:9092", "a, b,", start).reader_options()
+    options = KafkaSource("broker.example:9092", "a, b,", start=as_positions(positions))
+    options = options.reader_options()
+    assert int(options["maxOffsetsPerTrigger"]) > 0
     assert options["subscribe"] == "a,b"
     assert json.loads(options["startingOffsets"]) == {"a": {"0": 5_000_000_000, "1": -2}}
     with pytest.raises(ValueError, match="no topic"):

@@ -7,12 +7,14 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from clicktide.jobs.backfill import backfill
 from clicktide.operators.blacklist import drop_listed
 from clicktide.operators.joins import STREAM_SALTS, lookup, stream_lookup
 from clicktide.operators.ordered import with_previous, with_running_total
 from clicktide.plans import fraud, reports
 from clicktide.scratch import Scratch, shared_folder
 from clicktide.session import overridden
+from clicktide.sources.archive import Archive
 from tests.support import bag, executed_plan, frame, users
 
 # Makes a few kilobytes look like a table that is too large to broadcast or to join in one task.
@@ -89,6 +91,22 @@ def test_filters_and_columns_reach_the_scan(spark, awkward_archive):
     assert "user_id" not in executed_plan(reports.location_check(spark, awkward_archive))
 
 
+def test_time_ranges_reach_the_scan(spark, awkward_archive, store, monkeypatch):
+    plans, save = [], Scratch.save
+
+    def explaining(self, rows):
+        plans.append(executed_plan(rows))
+        return save(self, rows)
+
+    monkeypatch.setattr(Scratch, "save", explaining)
+    with overridden(spark, {"spark.sql.maxMetadataStringLength": "9999"}):
+        plans.append(executed_plan(reports.trend_chart_series(spark, awkward_archive)))
+        backfill(Archive(spark, awkward_archive).table("click_log"), store, days=["2024-01-02"])
+    scans = [line for plan in plans for line in plan.splitlines() if "click_log.parquet" in line]
+    assert len(scans) == 3 and not any("InMemoryRelation" in plan for plan in plans)
+    assert all("GreaterThanOrEqual(clicked_at" in line.split("PushedFilters")[1] for line in scans)
+
+
 def test_scratch_tables_go_to_the_shared_folder_and_can_be_freed(spark, tmp_path):
     cluster = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):

@@ -73,6 +73,32 @@ def test_the_slower_of_two_writers_fails(spark, store):
     assert bag(store.read(target)) == bag([(MONDAY, "fast", 1)])
 
 
+def test_writers_of_different_tables_do_not_disturb_each_other(spark, store):
+    own, other = table(Merge.ADD), table(Merge.UPSERT)
+    with store.transaction({"slow": 3}) as tx:
+        tx.write(own, frame(spark, SCHEMA, [(MONDAY, "slow", 1)]))
+        tx.write(other, frame(spark, SCHEMA, []))
+        write(Store(spark, store.root), other, (MONDAY, "fast", 1))
+    assert bag(store.read(own).union(store.read(other))) == bag(
+        [(MONDAY, "slow", 1), (MONDAY, "fast", 1)]
+    )
+    assert store.snapshot().batches == {"slow": 3}
+
+
+def test_unexpected_days_share_a_partition_until_they_are_expected_or_dropped(spark, store):
+    target, stuck = table(Merge.ADD), "1970-01-01"
+    rows = [(day, "a", 1) for day in (MONDAY, TUESDAY, stuck, "2099-01-01")]
+    for times, (expected, partitions) in enumerate([(MONDAY, 2), (TUESDAY, 3)], start=1):
+        with store.transaction() as tx:
+            tx.expected_days = {expected}
+            tx.write(target, frame(spark, SCHEMA, rows))
+        assert len(store.snapshot().days(target)) == partitions
+        assert bag(store.read(target, [TUESDAY])) == bag([(TUESDAY, "a", times)])
+    with store.transaction() as tx:
+        tx.drop_days(target, [stuck])
+    assert bag(store.read(target)) == bag((day, "a", 2) for day, *_ in rows if day != stuck)
+
+
 def test_a_lookup_opens_only_the_days_of_its_probes(spark, store):
     target = table(Merge.ADD)
     write(store, target, (MONDAY, "a", 1), (MONDAY, "b", 2), (TUESDAY, "a", 3))
