@@ -21,7 +21,7 @@ from clicktide.operators.joins import lookup
 from clicktide.scratch import Scratch
 
 _LOT_BYTES = 12 * 2**20
-_MARKERS_PER_LOT = 16
+_MARKERS_PER_LOT = 64
 
 # ``shape`` is a short hash of the piece. A marker has no place, and a crowded one no shape either.
 _SIGHTING = np.dtype([("anchor", "i8"), ("shape", "u2"), ("row", "i8"), ("place", "i8")])
@@ -58,12 +58,14 @@ def find_suspects(
     parcels = texts.mapInArrow(send, PARCEL)
     found = scratch.save(parcels.groupBy("bucket").applyInArrow(receive, schema))
     crowded = scratch.save(found.where("place = 0").select("anchor", F.lit(-1).alias("sign")))
-    return (
+    suspects = scratch.save(
         lookup(found.where("place > 0"), crowded, ["anchor"], "left")
         .select("row", F.expr("place * coalesce(sign, 1)").alias("place"))
         .groupBy("row")
         .agg(F.collect_list("place").alias("places"))
     )
+    scratch.keep_only(suspects)
+    return suspects
 
 
 def address(data: np.ndarray, starts: np.ndarray, length: int, buckets: int) -> np.ndarray:
