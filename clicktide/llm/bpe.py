@@ -15,7 +15,6 @@ from functools import lru_cache
 import ahocorasick
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -23,11 +22,9 @@ from clicktide.llm.arrays import offsets_of, slices
 from clicktide.llm.texts import Texts, portions
 from clicktide.llm.vocabulary import Vocabulary
 
-# How byte-level BPE splits a text into pieces, across which nothing is merged.
-PIECE_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-
 _PORTION_BYTES = 2**21
-_REMEMBERED = 2**17
+_REMEMBERED_PIECES = 600_000
+_REMEMBERED_PAIRS = 2**16
 _ID_BYTES = 4
 
 
@@ -65,7 +62,7 @@ def decode(vocabulary: Vocabulary, ids: Column | str = "ids") -> Column:
 
 
 class Encoder:
-    """One task's encoder. It remembers a bounded number of recent words and pairs of tokens."""
+    """One task's encoder. It remembers a bounded number of recent pieces and pairs of tokens."""
 
     def __init__(self, vocabulary: Vocabulary):
         self._vocabulary = vocabulary
@@ -74,37 +71,24 @@ class Encoder:
             spelling = vocabulary.spellings[token].decode("latin-1")
             self._suffixes.add_word(spelling, (token, len(spelling)))
         self._suffixes.make_automaton()
-        specials = sorted(vocabulary.specials, key=len, reverse=True)
-        self._specials = regex.compile(f"({'|'.join(map(regex.escape, specials)) or '(?!)'})")
-        self._pieces = regex.compile(PIECE_PATTERN)
-        self._compatible = lru_cache(_REMEMBERED)(vocabulary.compatible)
-        self._known: dict[bytes, bytes] = {}
+        self._compatible = lru_cache(_REMEMBERED_PAIRS)(vocabulary.compatible)
+        self._specials = {raw: array("i", [n]).tobytes() for raw, n in vocabulary.specials.items()}
+        self._known = dict(self._specials)
 
     def encode(self, texts: Texts) -> pa.Array:
-        """Each distinct word is encoded once, and Arrow copies its ids to where it occurs."""
-        bounds = _word_bounds(texts)
-        words = Texts(texts.data, bounds).to_arrow().dictionary_encode()
-        known = self._known
-        encoded = [known.get(word) or self._word_ids(word) for word in words.dictionary.to_pylist()]
-        ids = Texts.of(pa.array(encoded, pa.large_binary()).take(words.indices))
+        """Each distinct piece is encoded once, and Arrow copies its ids to where it occurs."""
+        if len(self._known) > _REMEMBERED_PIECES:
+            self._known = dict(self._specials)
+        bounds, known = self._vocabulary.splitter.bounds(texts), self._known
+        pieces = Texts(texts.data, bounds).to_arrow().dictionary_encode()
+        encoded = [
+            known.get(piece) or known.setdefault(piece, self._piece_ids(piece))
+            for piece in pieces.dictionary.to_numpy(zero_copy_only=False)
+        ]
+        ids = Texts.of(pa.array(encoded, pa.large_binary()).take(pieces.indices))
         offsets = ids.offsets[bounds.searchsorted(texts.offsets)] // _ID_BYTES
         return pa.ListArray.from_arrays(offsets.astype(np.int32), ids.data.view(np.int32))
 
-    def _word_ids(self, word: bytes) -> bytes:
-        if len(self._known) > 2 * _REMEMBERED:
-            self._known.clear()
-        found = []
-        for number, part in enumerate(self._specials.split(word.decode(errors="replace"))):
-            if number % 2:
-                found.append(array("i", [self._vocabulary.specials[part]]).tobytes())
-                continue
-            for piece in map(str.encode, self._pieces.findall(part)):
-                if piece not in self._known:
-                    self._known[piece] = self._piece_ids(piece)
-                found.append(self._known[piece])
-        self._known[word] = ids = b"".join(found)
-        return ids
-
     def _piece_ids(self, piece: bytes) -> bytes:
         last, back = [-1], [0]
         for end, (token, length) in self._suffixes.iter(piece.decode("latin-1")):
@@ -118,15 +102,3 @@ class Encoder:
             ids.append(last[end])
             end = back[end]
         return ids[::-1].tobytes()
-
-
-def _word_bounds(texts: Texts) -> np.ndarray:
-    """Where a piece is sure to end: between a visible character and a space or line feed."""
-    data = texts.data
-    ends_visible = (data > 0x20) & (data < 0x7F)
-    # These bytes lead the two-byte characters from U+00C0 on, of which none is white space.
-    ends_visible[1:] |= (data[:-1] >= 0xC3) & (data[:-1] <= 0xDF)
-    is_bound = np.zeros(len(data) + 1, bool)
-    is_bound[1:-1] = ends_visible[:-1] & ((data[1:] == 0x20) | (data[1:] == 0x0A))
-    is_bound[texts.offsets] = True
-    return np.flatnonzero(is_bound)

@@ -5,6 +5,8 @@ import math
 from dataclasses import dataclass, field
 from pathlib import Path
 
+from clicktide.llm.pieces import Splitter
+
 _BYTE = (-1, -1, -1)
 
 
@@ -17,7 +19,8 @@ class Vocabulary:
     """
 
     spellings: list[bytes]
-    specials: dict[str, int]
+    specials: dict[bytes, int]
+    splitter: Splitter
     ranks: dict[tuple[int, int], int] = field(default_factory=dict)
     origins: dict[int, tuple[int, int, int]] = field(default_factory=dict)
 
@@ -28,11 +31,13 @@ class Vocabulary:
         if not _is_plain(tokenizer):
             raise ValueError(f"{path} is not a plain byte-level BPE tokenizer")
         ids, byte_of = tokenizer["model"]["vocab"], _byte_alphabet()
-        specials = {token["content"]: token["id"] for token in tokenizer["added_tokens"]}
-        spelled = {number: text.encode() for text, number in specials.items()}
+        added = {token["content"]: token["id"] for token in tokenizer["added_tokens"]}
+        specials = {text.encode(): number for text, number in added.items()}
+        spelled = {number: spelling for spelling, number in specials.items()}
         for text, number in ids.items():
             spelled.setdefault(number, text.translate(byte_of).encode("latin-1", "replace"))
-        vocabulary = cls([spelled.get(number, b"") for number in range(max(spelled) + 1)], specials)
+        spellings = [spelled.get(number, b"") for number in range(max(spelled) + 1)]
+        vocabulary = cls(spellings, specials, Splitter(added))
 
         vocabulary.origins.update({ids[chr(letter)]: _BYTE for letter in byte_of})
         for rank, merge in enumerate(tokenizer["model"]["merges"]):
