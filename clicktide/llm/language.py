@@ -17,7 +17,9 @@ from pyspark.sql import functions as F
 from clicktide.llm.fitting import as_matrix, as_vectors, calibration_rows, sample_order
 from clicktide.llm.svm import OneVersusOne
 from clicktide.llm.texts import Texts, per_text, with_fields
+from clicktide.operators.joins import lookup
 from clicktide.operators.ordered import top_n
+from clicktide.scratch import Scratch
 
 UNDETERMINED = "und"
 MAX_EXAMPLES = 6000
@@ -104,8 +106,15 @@ def fit_language_model(
     Rows without an id, a language or a letter teach nothing; with no others, nothing is determined.
     """
     labelled = docs.select("doc_id", "lang", "text").dropna().where(F.col("text").rlike(r"\p{L}"))
-    each = max(max_examples // max(labelled.select("lang").distinct().count(), 1), 1)
-    chosen = top_n(labelled.select("doc_id", "lang"), ["lang"], sample_order(), each, "draw")
+    sizes, languages = Scratch(docs.sparkSession, "languages").save_counted(
+        labelled.groupBy("lang").count()
+    )
+    # A loose draw comes first, so that no task has to rank a whole language.
+    each = max(max_examples // max(languages, 1), 1)
+    is_drawn = F.abs(F.xxhash64("doc_id") / 2.0**63) * F.col("count") <= 1.2 * each + 20
+    drawn = lookup(labelled.select("doc_id", "lang"), sizes, ["lang"]).where(is_drawn)
+    chosen = top_n(drawn, ["lang"], sample_order(), each, "draw")
+    chosen = chosen.orderBy("draw", F.desc("count"), "lang").limit(max_examples)
     sample = (
         labelled.join(F.broadcast(chosen), ["doc_id", "lang"], "left_semi")
         .groupBy("doc_id", "lang")
