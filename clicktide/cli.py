@@ -75,7 +75,7 @@ OPTIONS = {
     "--jdbc-properties": dict(help="a local file of KEY=VALUE lines: user, password and so on"),
     "--jdbc-batch-size": dict(type=int, default=1000, help="rows per insert batch"),
     "--jdbc-connections": dict(type=int, default=8, help="parallel readers and writers"),
-    "--jdbc-transaction-rows": dict(type=int, default=100_000, help="rows per commit of a bulk write"),
+    "--jdbc-transaction-rows": dict(type=int, default=100_000, help="rows per bulk commit"),
 }
 _STREAM = ["--format", "--source-option", "--every"]
 _JDBC = ["--jdbc-properties", "--jdbc-batch-size", "--jdbc-connections", "--jdbc-transaction-rows"]
@@ -104,7 +104,7 @@ class Run:
         return self.read("reviews", "fraud_reviews")
 
     def positions(self) -> DataFrame:
-        """The group's positions by the given commits, or else as the ``lag`` command stored them."""
+        """The group's positions by the given commits, or else as ``lag`` stored them."""
         group = self.need("group")
         if self.args.commits:
             return positions.saved_positions(self.read("commits", "offset_commits"), group)
@@ -146,10 +146,11 @@ class Run:
 
     def ban_rule(self) -> dict:
         """The arguments that all banning jobs take."""
-        rule = {"threshold": self.args.threshold}
-        if self.database:
-            rule.update(outside_blacklist=self.outside_blacklist, max_characters=MAX_TEXT_CHARACTERS)
-        return rule
+        return {
+            "threshold": self.args.threshold,
+            "outside_blacklist": self.outside_blacklist if self.database else None,
+            "max_characters": MAX_TEXT_CHARACTERS if self.database else None,
+        }
 
     @cached_property
     def store(self) -> Store:

@@ -95,7 +95,7 @@ def ban_users(users: DataFrame, store: Store) -> None:
 
 
 def ban_convicted_users(reviews: DataFrame, store: Store) -> None:
-    """List each user whom analysts found fraudulent, from the batch of the first such verdict on."""
+    """List each user whom analysts found fraudulent, from the first such verdict on."""
     with store.transaction() as tx:
         tx.write(BLACKLIST, drop_listed(first_convictions(reviews), tx.read(BLACKLIST)))
 

@@ -96,7 +96,7 @@ def reinstate_cleared_users(
     """Lift the bans of users whose latest verdict is honest, and count their logged clicks.
 
     The clicks that a ban had stopped are added to the ad totals, and the affected top lists are
-    ranked anew. The users leave the blacklist in the same commit, so a rerun restores nothing twice.
+    ranked anew. The users leave the blacklist in the same commit, so a rerun adds nothing twice.
     """
     honest = user_labels(reviews).where(~F.col("is_fraud"))
     with store.transaction() as tx:

@@ -29,8 +29,9 @@ def saved_positions(commits: DataFrame, consumer_group: str) -> DataFrame:
 def store_positions(commits: DataFrame, records: DataFrame, store: Store) -> None:
     """Store every group's positions in the partitions of the records, for sources to start at."""
     latest = commits.groupBy(*_READER).agg(_latest_offset())
+    positions = _readers(commits, records).join(latest, list(_READER), "left")
     with store.transaction() as tx:
-        tx.overwrite(GROUP_POSITIONS, _readers(commits, records).join(latest, list(_READER), "left"))
+        tx.overwrite(GROUP_POSITIONS, positions)
 
 
 def lag_by_check(commits: DataFrame, records: DataFrame, every_ms: int = HOUR_MS) -> DataFrame:

@@ -109,8 +109,8 @@ def distance_to_listed(clicks: DataFrame, blacklist: DataFrame) -> DataFrame:
         levels.append(results.save(level.withColumn("hops", F.lit(hops))))
         passed, passed_links = [*passed, addresses.select("ip")], passed_links + followed
         if 2 * passed_links >= size:
-            settled = reduce(DataFrame.union, passed)
-            open_links, size = scratch.save_counted(lookup(open_links, settled, ["ip"], "left_anti"))
+            open_links = lookup(open_links, reduce(DataFrame.union, passed), ["ip"], "left_anti")
+            open_links, size = scratch.save_counted(open_links)
             scratch.keep_only(open_links)
             passed, passed_links = passed[:1], 0
     found = reduce(DataFrame.union, levels)

@@ -92,7 +92,7 @@ def _add_roamers(shared: DataFrame, visits: DataFrame, n: int, scratch: Scratch)
     pairs = shared.union(roamer_pairs).groupBy(*_PAIR).agg(F.sum("shared_users").alias("ordinary"))
     pairs = lookup(lookup(pairs, ads, ["ad_id"], "left"), others, ["other_ad_id"], "left")
     pairs = pairs.fillna(0, ["roamers", "most", "bar"])
-    pairs = scratch.save(pairs.where(F.col("ordinary") + F.least("roamers", "most") >= F.col("bar")))
+    pairs = scratch.save(pairs.where("ordinary + least(roamers, most) >= bar"))
 
     # The roamers of the surviving pairs: from the classes where those were paired, else one by one.
     of_open = lookup(pairs.where("is_open"), between, ["ad_class", "other_class"])

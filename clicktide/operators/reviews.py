@@ -21,7 +21,7 @@ def user_labels(reviews: DataFrame) -> DataFrame:
 
 
 def first_convictions(reviews: DataFrame) -> DataFrame:
-    """Each user ever found fraudulent, and as ``listed_batch_ms`` the batch of the first verdict."""
+    """Each user ever found fraudulent, and the first such verdict's ``listed_batch_ms``."""
     first = floor_to(F.unix_millis(F.min("reviewed_at")), BATCH_MS).alias("listed_batch_ms")
     return reviews.where("is_fraud").groupBy("user_id").agg(first)
 

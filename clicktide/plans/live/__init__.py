@@ -164,7 +164,7 @@ def user_click_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_preview(spark: SparkSession, data_dir: str, hours: int = 12) -> DataFrame:
-    """Print ten rows of totals, top ads and trend per so many hours of arrivals; return them all."""
+    """Print ten rows of totals, top ads and trend every so many hours of arrivals; return them."""
     archive = Archive(spark, data_dir)
     replay = Replay(archive, "click_feed", interval_ms=hours * HOUR_MS)
     log = Store(spark, f"{replay.folder}/preview")

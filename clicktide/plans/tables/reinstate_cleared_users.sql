@@ -26,5 +26,6 @@ FROM (
     FROM totals SEMI JOIN (FROM totals WHERE is_restored) USING (click_day, province)
     WHERE ad_id IS NOT NULL
     GROUP BY click_day, province, ad_id
-    QUALIFY row_number() OVER (PARTITION BY click_day, province ORDER BY sum(total) DESC, ad_id) <= 5
+    WINDOW standing AS (PARTITION BY click_day, province ORDER BY sum(total) DESC, ad_id)
+    QUALIFY row_number() OVER standing <= 5
 )

@@ -11,7 +11,7 @@ from clicktide.sinks.store import Store
 from clicktide.sinks.table import Merge, Table
 
 BLACKLIST = Table("blacklist", "user_id string, listed_batch_ms bigint", key=("user_id",))
-"""Banned users. A ban starts after the batch ``listed_batch_ms``; if that is null, it always held."""
+"""Banned users. A ban starts after the batch ``listed_batch_ms``; null means it always held."""
 
 USER_CLICKS = Table(
     "user_clicks",

@@ -51,10 +51,10 @@ class LoggedPreview:
     preview: Preview = Preview()
 
     def __call__(self, snapshot: Snapshot) -> None:
-        heads = stack([(table, self.preview.head(snapshot, table)) for table in self.preview.tables])
+        heads = [(table, self.preview.head(snapshot, table)) for table in self.preview.tables]
         with self.log.transaction() as tx:
             number = F.lit(tx.revisions[PRINTED_ROWS.name])
-            tx.write(PRINTED_ROWS, heads.withColumn("micro_batch", number))
+            tx.write(PRINTED_ROWS, stack(heads).withColumn("micro_batch", number))
         printed = self.log.snapshot().latest_writes(PRINTED_ROWS)
         shown = len(self.preview.tables) * self.preview.rows
         printed.orderBy("table_name", F.desc("click_count")).show(shown, truncate=40)

@@ -73,8 +73,9 @@ class Database:
         layout = _layout(table)
         if not self.exists(table):
             return layout.empty(self.spark)
-        ranges = [*_key_ranges(self.connections), f"{_ROW_KEY} IS NULL"] if layout is table else None
-        options = self._options()
+        ranges, options = None, self._options()
+        if table is not BLACKLIST:
+            ranges = [*_key_ranges(self.connections), f"{_ROW_KEY} IS NULL"]
         return layout.conform(
             self.spark.read.jdbc(self.url, table.name, predicates=ranges, properties=options)
         )
@@ -148,7 +149,7 @@ class Database:
         return [f"UPDATE {table.name} SET {sums} WHERE {is_staged}", f"{insert} AND {is_new}"]
 
     def _listing(self, rows: str) -> str:
-        """A blacklist with a primary key cannot take a user whom its collation takes for another."""
+        """A blacklist with a primary key refuses a user whom its collation takes for another."""
         insert = f"INSERT INTO {BLACKLIST.name} (user_id) SELECT user_id FROM ({rows}) fresh"
         with self._connection() as connection:
             if not connection.getMetaData().getPrimaryKeys(*_address(connection, BLACKLIST)).next():

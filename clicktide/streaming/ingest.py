@@ -152,10 +152,10 @@ class ResumeCounting(StreamJob):
         tx.write(AD_COUNTS, count_by(counted, *AD_COUNTS.key))
         tx.write(READ_POSITIONS, positions)
 
-    def nothing_read(self, partitions: DataFrame) -> DataFrame:
+    def nothing_read(self, records: DataFrame) -> DataFrame:
         """Opening rows of ``READ_POSITIONS``, so that partitions without news are listed too."""
         zeros = dict.fromkeys(("rejected", "blocked", "counted"), F.lit(0))
-        opening = lookup(partitions.select(*PARTITION).distinct(), self.positions, PARTITION, "left")
+        opening = lookup(records.select(*PARTITION).distinct(), self.positions, PARTITION, "left")
         return opening.withColumns({"last_offset": F.lit(None), **zeros})
 
     def result(self, store: Store) -> DataFrame:

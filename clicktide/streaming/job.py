@@ -144,7 +144,9 @@ class StreamJob(ABC):
         """Tell a stopped job that its source has ended. Most jobs have nothing left to do."""
 
     def _memory(self, stream: DataFrame, checkpoint: str) -> Memory | None:
-        return Memory(self.lookups, stream, f"{checkpoint}/memory") if self.lookups(stream) else None
+        if not self.lookups(stream):
+            return None
+        return Memory(self.lookups, stream, f"{checkpoint}/memory")
 
     def _receive(
         self, rows: DataFrame, tx: Transaction, source: Source, memory: Memory | None

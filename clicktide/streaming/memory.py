@@ -59,7 +59,7 @@ class Memory:
         self._own = OwnFiles(self._folder)
         self._schema = self._entry({t: t.empty(stream.sparkSession) for t in self._by}, 0).schema
         self._recalled: list[DataFrame] = []
-        self._absorbed = self._durable = 0
+        self._absorbed = self._durable = -1
         self._draft: tuple[str, _Entry] | None = None
 
     def attach(self, snapshot: Snapshot) -> DataFrame:
@@ -75,9 +75,9 @@ class Memory:
         batch = tx.cache(batch)
         self._recalled = [batch.where(F.isnotnull("recalled")).select("recalled.*")]
         self._durable = self._absorbed
-        if self._stamp(tx) > self._absorbed:
-            newest = self._recalled[0].agg(F.max("stamp")).first()[0]
-            self._absorbed = max(self._absorbed, newest or 0)
+        if self._stamp(tx) > self._absorbed and any(map(tx.has, self._by)):
+            newest = F.greatest(F.max("stamp"), F.lit(self._absorbed))
+            self._absorbed = self._recalled[0].agg(newest).first()[0]
         return batch.where(F.isnull("recalled")).drop("recalled")
 
     def serve(self, rows: DataFrame, tx: Transaction) -> None:
@@ -88,17 +88,19 @@ class Memory:
         """
         entries = self._entries(tx)
         unread = [entry for entry in entries[:-1] if entry.stamp > self._absorbed] + entries[-1:]
-        if len(unread) > _MAX_UNREAD_ENTRIES:
-            tx.known = {t: tx.cache(tx.matching(t, keys)) for t, keys in self._lookups(rows).items()}
-        elif unread:
+        if not any(map(tx.has, self._by)):
+            tx.known = {table: table.empty(tx.spark) for table in self._by}
+        elif len(unread) > _MAX_UNREAD_ENTRIES:
+            asked = self._lookups(rows).items()
+            tx.known = {table: tx.cache(tx.matching(table, keys)) for table, keys in asked}
+        else:
             paths = (f"{self._folder.path}/{entry.name}" for entry in unread)
             found = [*self._recalled, tx.spark.read.schema(self._schema).parquet(*paths)]
             is_asked = F.bool_or(F.isnull("stamp")).alias("is_asked")
             known = self._newest([*found, self._probes(rows)], is_asked)
-            known = tx.cache(known.where(F.col("is_asked") & (F.col("stamp") >= entries[-1].loaded)))
+            known = tx.cache(known.where(f"is_asked AND stamp >= {entries[-1].loaded}"))
             tx.known = {table: known.select(F.inline(table.name)) for table in self._by}
-        draft, loaded = self._own.new_folder("draft"), entries[-1].loaded if entries else None
-        tx.alongside.append(lambda: self._write_changes(tx, draft, loaded))
+        tx.alongside.append(lambda: self._write_changes(tx, entries[-1].loaded))
 
     def publish(self) -> None:
         """Add the draft to the journal, once its transaction is committed."""
@@ -107,30 +109,30 @@ class Memory:
             self._own.move(draft, entry.name)
             self._own.keep_only({e.name for e in self._listed() if e.stamp > self._durable})
 
-    def _write_changes(self, tx: Transaction, draft: str, loaded: int | None) -> None:
+    def _write_changes(self, tx: Transaction, loaded: int) -> None:
         written = {table.name: rows for table, rows in tx.writes.items()}
         current = {}
-        for table in self._by:
-            old = tx.known[table] if table in tx.known else table.empty(tx.spark)
+        for table, old in tx.known.items():
             versions = (old, table.conform(written[table.name]))
             numbered = (rows.withColumn(VERSION, F.lit(n)) for n, rows in enumerate(versions))
             current[table] = table.fold(_stacked(numbered))
-        self._write(current, draft, self._stamp(tx) + len(self._by), loaded)
+        self._write_draft(current, _Entry(self._stamp(tx) + len(self._by), loaded))
 
-    def _write(self, rows: Mapping[Table, DataFrame], draft: str, stamp: int, loaded=None) -> None:
-        self._entry(rows, stamp).write.parquet(f"{self._folder.path}/{draft}")
-        self._draft = draft, _Entry(stamp, loaded or stamp)
+    def _write_draft(self, rows: Mapping[Table, DataFrame], entry: _Entry) -> None:
+        draft = self._own.new_folder("draft")
+        self._entry(rows, entry.stamp).write.parquet(f"{self._folder.path}/{draft}")
+        self._draft = draft, entry
 
     def _entries(self, snapshot: Snapshot) -> list[_Entry]:
-        """The entries that count. If they are behind the tables, those are loaded first."""
-        if not any(snapshot.has(table) for table in self._by):
-            return []
+        """The entries that count. If they are behind the tables, those are loaded first.
+
+        That is done even for empty tables, since the first entry fixes the schema of the state.
+        """
         entries, stamp = self._listed(), self._stamp(snapshot)
         if not entries or entries[-1].stamp != stamp:
-            whole = {table: snapshot.read(table) for table in self._by}
-            self._write(whole, self._own.new_folder("draft"), stamp)
+            entries = [_Entry(stamp, stamp)]
+            self._write_draft({table: snapshot.read(table) for table in self._by}, entries[-1])
             self.publish()
-            entries = self._listed()
         return [entry for entry in entries if entry.stamp >= entries[-1].loaded]
 
     def _listed(self) -> list[_Entry]:
@@ -143,7 +145,8 @@ class Memory:
         return F.struct(*self._by[table]).alias(f"{table.name}_key")
 
     def _probes(self, rows: DataFrame) -> DataFrame:
-        return _stacked(keys.select(self._key(table)) for table, keys in self._lookups(rows).items())
+        asked = self._lookups(rows).items()
+        return _stacked(keys.select(self._key(table)) for table, keys in asked)
 
     def _entry(self, tables: Mapping[Table, DataFrame], stamp: int) -> DataFrame:
         """One row per table and key, with a pair of columns for each table."""

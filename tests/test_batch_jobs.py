@@ -31,8 +31,9 @@ def test_late_clicks_in_a_log_do_not_wipe_a_stored_day(spark, store):
     first_day = [logged(T0 + n, f"u{n}") for n in range(100)]
     late, stuck_clock = logged(T0, arrived=T0 + DAY_MS), logged(5, arrived=T0 + DAY_MS)
     backfill.backfill(frame(spark, LOGGED_CLICK, first_day), store)
+    second_day = [logged(T0 + DAY_MS), late, stuck_clock]
     for _ in range(2):
-        backfill.backfill(frame(spark, LOGGED_CLICK, [logged(T0 + DAY_MS), late, stuck_clock]), store)
+        backfill.backfill(frame(spark, LOGGED_CLICK, second_day), store)
         assert daily(store) == {"1970-01-01": 1, "2024-01-01": 100, "2024-01-02": 1}
         assert store.read(backfill.UNCOVERED_CLICKS).where(f"click_ms = {T0}").count() == 1
 
@@ -51,8 +52,9 @@ def test_a_retraction_after_a_second_backfill_puts_nothing_back(spark, store):
 
 
 def test_reinstating_restores_just_the_stopped_clicks_and_only_once(spark, store):
-    store.seed({BLACKLIST: frame(spark, BLACKLIST.schema, [("live", T0), ("old", None), ("x", T0)])})
-    rows = [logged(T0 + n * BATCH_MS, user, user) for user in ("live", "old", "x") for n in range(3)]
+    bans = {"live": T0, "old": None, "x": T0}
+    store.seed({BLACKLIST: frame(spark, BLACKLIST.schema, bans.items())})
+    rows = [logged(T0 + n * BATCH_MS, user, user) for user in bans for n in range(3)]
     reviews = frame(spark, REVIEW, [(1, "live", False, at(T0)), (2, "old", False, at(T0))])
     for _ in range(2):
         maintenance.reinstate_cleared_users(reviews, frame(spark, LOGGED_CLICK, rows), store, 1)

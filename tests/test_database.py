@@ -84,7 +84,8 @@ def test_a_database_catches_up_with_a_live_job_and_follows_it(database, store, t
 
 
 def test_a_batch_that_the_database_refused_is_applied_once_on_restart(database, store, tmp_path):
-    job, mirror = ClickStats(threshold=0, max_characters=255), DatabaseMirror(database, RESULT_TABLES)
+    job = ClickStats(threshold=0, max_characters=255)
+    mirror = DatabaseMirror(database, RESULT_TABLES)
     source = ParquetSource(str(tmp_path / "inbox"), whole_batches=True)
     land(tmp_path / "inbox", [record(0, T0, payload(T0)), record(1, T0, payload(T0, "x" * 256))])
     database.create(AD_COUNTS)
@@ -96,7 +97,8 @@ def test_a_batch_that_the_database_refused_is_applied_once_on_restart(database,
     database.execute(["ALTER TABLE ad_counts DROP CONSTRAINT refusal"])
     job.catch_up(source, store, tmp_path / "checkpoint", [mirror, mirror])
     assert_mirrored(database, store)
-    assert bag(store.read(QUARANTINE).select("record_offset", "reason")) == bag([(1, "text_too_long")])
+    rejected = store.read(QUARANTINE).select("record_offset", "reason")
+    assert bag(rejected) == bag([(1, "text_too_long")])
 
 
 def test_a_backfill_removes_vanished_keys_and_unfit_rows_are_set_aside(spark, database, store):

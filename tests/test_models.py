@@ -67,13 +67,14 @@ def test_a_model_is_replaced_only_by_a_better_one(spark, labelled_users, tmp_pat
     assert fraud.ModelRegistry(spark, tmp_path).current().test_auc == first.challenger_auc
 
 
-def test_retraining_follows_the_clock_and_swaps_models_mid_stream(spark, sample_archive, monkeypatch):
+def test_retraining_follows_the_clock_and_swaps_models(spark, sample_archive, monkeypatch):
     def run() -> list:
         return learning.fraud_model_refresh(spark, sample_archive).sort("as_of_ms").collect()
 
     trials = run()
-    statement = over_archive(f"SELECT max(arrived_ms) FROM fed GROUP BY arrived_ms // {8 * HOUR_MS}")
-    assert bag([trial.as_of_ms] for trial in trials) == bag(duck(sample_archive, statement).fetchall())
+    statement = f"SELECT max(arrived_ms) FROM fed GROUP BY arrived_ms // {8 * HOUR_MS}"
+    schedule = duck(sample_archive, over_archive(statement)).fetchall()
+    assert bag([trial.as_of_ms] for trial in trials) == bag(schedule)
     for before, after in pairwise(trials):
         assert before.train_users < after.train_users
         assert after.scoring_version == before.model_version

@@ -72,7 +72,8 @@ def test_recovered_clicks_leave_the_quarantine_and_are_loaded_once(spark, store)
 def test_a_source_does_not_deliver_what_lies_before_its_start(spark, tmp_path):
     land(tmp_path / "inbox", [record(n, T0, None, "a", n % 2) for n in range(6)])
     source = ParquetSource(str(tmp_path / "inbox"), start={("a", 0): 4, ("a", 1): None})
-    ingest.land_topics(spark, source, "a", tmp_path / "out", tmp_path / "restart").awaitTermination()
+    landing = ingest.land_topics(spark, source, "a", tmp_path / "out", tmp_path / "restart")
+    landing.awaitTermination()
     landed = ingest.read_landed(spark, tmp_path / "out").select("record_offset")
     assert bag(landed) == bag([(1,), (3,), (4,), (5,)])
 
