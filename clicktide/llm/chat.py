@@ -20,7 +20,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from clicktide.llm.chat_template import Template
-from clicktide.llm.texts import PORTION_BYTES, portions
+from clicktide.llm.texts import PORTION_BYTES, in_portions
 
 EVENT = (
     "conv_id bigint, turn bigint, message_id bigint, seq bigint, kind string, role string,"
@@ -90,7 +90,7 @@ def format_conversations(
 
     log = events.to(StructType.fromDDL(EVENT))
     log = log.repartition("conv_id", F.col("turn") - F.pmod("turn", F.lit(segment_turns)))
-    return _map_rows(log.sortWithinPartitions(*map(F.asc_nulls_last, log.columns)), segments, SEGMENT)
+    return _map_rows(_in_order(log, log.columns), segments, SEGMENT)
 
 
 def digest_conversations(segments: DataFrame, template: Template = Template()) -> DataFrame:
@@ -116,10 +116,14 @@ def digest_conversations(segments: DataFrame, template: Template = Template()) -
                     loss.update(text.encode())
             yield conv_id, n_turns, turns.hexdigest(), loss_chars, loss.hexdigest(), formatted_chars
 
-    rows = segments.repartition("conv_id").sortWithinPartitions(*map(F.asc_nulls_last, _MESSAGE_KEY))
+    rows = _in_order(segments.repartition("conv_id"), _MESSAGE_KEY)
     return _map_rows(rows.select("conv_id", "loss_spans", "text"), digests, DIGEST)
 
 
+def _in_order(rows: DataFrame, columns: Iterable[str]) -> DataFrame:
+    return rows.sortWithinPartitions(*map(F.asc_nulls_last, columns))
+
+
 def _final_messages(events: Iterator[tuple]) -> Iterator[_Message]:
     distinct = (event for event, _ in groupby(events))
     for key, own in groupby(distinct, lambda event: event[: len(_MESSAGE_KEY)]):
@@ -158,8 +162,7 @@ def _map_rows(
     row_type = pa.struct(to_arrow_schema(StructType.fromDDL(schema)))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = (batch[some].to_pydict() for batch in batches for some in portions(batch["text"]))
-        tuples = (row for part in parts for row in zip(*part.values()))
+        tuples = (row for part in in_portions(batches) for row in zip(*part.to_pydict().values()))
         for bundle in _bundles(transform(tuples), PORTION_BYTES):
             yield pa.RecordBatch.from_struct_array(pa.array(bundle, row_type))
 

@@ -16,6 +16,11 @@ def sample_order() -> list[Column]:
     return [F.xxhash64("doc_id"), F.col("doc_id")]
 
 
+def is_drawn(wanted: int, population: Column | int) -> Column:
+    """Pick somewhat more than ``wanted`` documents, so that only those have to be put in order."""
+    return F.abs(F.xxhash64("doc_id") / 2.0**63) * population <= 1.2 * wanted + 20
+
+
 def as_vectors(matrix: np.ndarray) -> pa.Array:
     """A matrix as an ``array<float>`` column."""
     rows = pa.FixedSizeListArray.from_arrays(matrix.astype(np.float32).ravel(), matrix.shape[1])

@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clicktide.llm.fitting import as_matrix, as_vectors, calibration_rows, sample_order
+from clicktide.llm.fitting import as_matrix, as_vectors, calibration_rows, is_drawn, sample_order
 from clicktide.llm.svm import OneVersusOne
 from clicktide.llm.texts import Texts, per_text, with_fields
 from clicktide.operators.joins import lookup
@@ -40,10 +40,14 @@ FAMILIES = {
 }
 
 _FEATURE_BITS = 11
-_WIDTH = 2**_FEATURE_BITS + 1
 _LONGEST_GRAM = 4
+_STRIDE = 2**20
 _GOLDEN_32 = np.uint32(0x9E3779B1)
 
+# The last feature takes the grams without a letter, and is then overwritten by a constant.
+_WIDTH = 2**_FEATURE_BITS + 1
+_CONSTANT = 0.1
+
 # Every ASCII byte but the small letters counts as a space.
 _LETTERS_ONLY = np.array(
     [byte if byte > 0x7F or chr(byte).islower() else 0x20 for byte in range(256)], np.uint8
@@ -54,19 +58,22 @@ def gram_features(column: pa.Array) -> np.ndarray:
     """Per text, the square roots of the shares of its hashed 1- to 4-grams, and a constant."""
     texts = Texts.of(pc.utf8_lower(column))
     margins = texts.offsets.repeat(_LONGEST_GRAM - 1)
-    data = np.insert(_LETTERS_ONLY[texts.data], margins, 0x20).astype(np.uint32)
-    lengths = np.diff(texts.offsets) + _LONGEST_GRAM - 1
-    rows = (np.arange(len(texts)) * _WIDTH).repeat(lengths)
+    data = np.insert(_LETTERS_ONLY[texts.data], margins, 0x20)
+    spaced = Texts(data, texts.offsets + np.arange(len(texts) + 1) * (_LONGEST_GRAM - 1))
 
     counts = np.zeros(len(texts) * _WIDTH, np.int64)
-    grams, blank = np.zeros(len(rows), np.uint32), 0
-    for back in reversed(range(_LONGEST_GRAM)):
-        grams, blank = grams << 8 | data[back : back + len(rows)], blank << 8 | 0x20
-        slots = np.where(grams == blank, _WIDTH - 1, grams * _GOLDEN_32 >> 32 - _FEATURE_BITS)
-        counts += np.bincount(rows + slots, minlength=len(counts))
+    for start in range(0, spaced.offsets[-1], _STRIDE):
+        stop = min(start + _STRIDE, spaced.offsets[-1])
+        rows = spaced.owners(np.arange(start, stop)) * _WIDTH
+        grams, blank = np.zeros(stop - start, np.uint32), 0
+        for back in reversed(range(_LONGEST_GRAM)):
+            grams, blank = grams << 8 | data[start + back : stop + back], blank << 8 | 0x20
+            slots = (grams * _GOLDEN_32) >> (32 - _FEATURE_BITS)
+            slots[grams == blank] = _WIDTH - 1
+            counts += np.bincount(rows + slots, minlength=len(counts))
     features = counts.reshape(-1, _WIDTH).astype(np.float32)
     features = np.sqrt(features / np.maximum(features[:, :-1].sum(axis=1, keepdims=True), 1))
-    features[:, -1] = 0.1
+    features[:, -1] = _CONSTANT
     return features
 
 
@@ -109,24 +116,23 @@ def fit_language_model(
     sizes, languages = Scratch(docs.sparkSession, "languages").save_counted(
         labelled.groupBy("lang").count()
     )
-    # A loose draw comes first, so that no task has to rank a whole language.
     each = max(max_examples // max(languages, 1), 1)
-    is_drawn = F.abs(F.xxhash64("doc_id") / 2.0**63) * F.col("count") <= 1.2 * each + 20
-    drawn = lookup(labelled.select("doc_id", "lang"), sizes, ["lang"]).where(is_drawn)
+    drawn = lookup(labelled.drop("text"), sizes, ["lang"]).where(is_drawn(each, F.col("count")))
     chosen = top_n(drawn, ["lang"], sample_order(), each, "draw")
     chosen = chosen.orderBy("draw", F.desc("count"), "lang").limit(max_examples)
+    features = per_text(lambda texts: as_vectors(gram_features(texts)), "array<float>")
     sample = (
         labelled.join(F.broadcast(chosen), ["doc_id", "lang"], "left_semi")
         .groupBy("doc_id", "lang")
         .agg(F.min("text").alias("text"))
-        .withColumn("text", per_text(lambda texts: as_vectors(gram_features(texts)), "array<float>"))
+        .select("doc_id", "lang", features.alias("features"))
         .toArrow()
         .sort_by([("doc_id", "ascending"), ("lang", "ascending")])
     )
     if not len(sample):
         return LanguageModel()
     labels = np.array(sample["lang"].to_pylist(), object)
-    return _fit(as_matrix(sample["text"], _WIDTH), labels, families, cost)
+    return _fit(as_matrix(sample["features"], _WIDTH), labels, families, cost)
 
 
 def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:

@@ -7,10 +7,11 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clicktide.llm.fitting import as_matrix, as_vectors, sample_order
+from clicktide.llm.fitting import as_matrix, as_vectors, is_drawn, sample_order
 from clicktide.llm.network import Network
 from clicktide.llm.texts import per_text
 from clicktide.llm.word_vectors import POOLED_WIDTH, fit_word_vectors, pool
+from clicktide.scratch import Scratch
 
 MAX_EXAMPLES = 16_000
 THRESHOLD = 0.7
@@ -34,18 +35,17 @@ def fit_quality_model(
     Without any labelled document, every score is one half.
     """
     vectors = docs.sparkSession.sparkContext.broadcast(fit_word_vectors(docs))
-    chosen = (
+    labelled, count = Scratch(docs.sparkSession, "labels").save_counted(
         labels.where(F.col("quality").isin(0, 1))
         .groupBy("doc_id")
         .agg(F.min("quality").cast("int").alias("quality"))
         .join(docs.select("doc_id"), "doc_id", "left_semi")
-        .orderBy(*sample_order())
-        .limit(max_examples)
     )
+    chosen = labelled.where(is_drawn(max_examples, count)).orderBy(*sample_order())
     pooled = per_text(lambda texts: as_vectors(pool(texts, vectors.value)), "array<float>")
     sample = (
         docs.select("doc_id", "text")
-        .join(F.broadcast(chosen), "doc_id")
+        .join(F.broadcast(chosen.limit(max_examples)), "doc_id")
         .select("doc_id", "quality", pooled.alias("pooled"))
         .groupBy("doc_id", "quality")
         .agg(F.min("pooled").alias("pooled"))

@@ -47,8 +47,8 @@ def assign_shards(
         raise ValueError("there must be at least one shard")
     size = F.greatest(size, F.lit(1)).cast("bigint").alias("size")
     ordered_id = F.col("doc_id").cast("bigint").bitwiseXOR(F.lit(-(2**63)))
-    key = F.concat_ws("", *(F.lpad(F.hex(part), 16, "0") for part in (F.xxhash64(group), ordered_id)))
-    records = rows.select(key.alias("key"), size, F.struct("*").alias("row"))
+    digits = (F.lpad(F.hex(part), 16, "0") for part in (F.xxhash64(group), ordered_id))
+    records = rows.select(F.concat_ws("", *digits).alias("key"), size, F.struct("*").alias("row"))
     keys = Scratch(rows.sparkSession, "shards").save(records.drop("row"))
     splitters, census = choose_ranges(keys, shards * RANGES_PER_SHARD, samples_per_range)
 

@@ -13,7 +13,7 @@ that divide the cell most evenly, which also breaks up a dense cloud of near cop
 import math
 from collections.abc import Iterator
 from functools import reduce
-from itertools import repeat
+from itertools import islice, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -46,7 +46,8 @@ def fingerprint(text: Column | str = "text", shingle_words: int = SHINGLE_WORDS)
 
     def of_text(text: bytes) -> np.ndarray:
         words = text.lower().split()
-        shingles = map(b" ".join, zip(*(words[at:] for at in range(min(shingle_words, len(words))))))
+        shifted = [islice(words, at, None) for at in range(min(shingle_words, len(words)))]
+        shingles = map(b" ".join, zip(*shifted))
         hashes = np.fromiter(map(xxhash.xxh64_intdigest, shingles, repeat(_HASH_SEED)), "<u8")
         votes = np.unpackbits(hashes.view(np.uint8)).reshape(-1, _BITS).sum(axis=0, dtype=np.int32)
         return np.packbits(votes > len(hashes) // 2)
@@ -158,11 +159,12 @@ def _cells(nodes: DataFrame, splits: int, cell_size: int, scratch: Scratch) -> D
 
     settled, members = [], nodes.withColumn("cell", F.lit(0).cast("bigint"))
     while True:
-        overfull = members.groupBy("cell").agg(*census).where(F.col("size") > cell_size)
-        overfull, count = scratch.save_counted(overfull.select("cell", choice))
+        sizes = members.groupBy("cell").count()
+        overfull, count = scratch.save_counted(sizes.where(F.col("count") > cell_size))
         if not count:
-            return scratch.save(reduce(DataFrame.union, [*settled, members]))
-        members = lookup(members, overfull, ["cell"], "left")
+            return reduce(DataFrame.union, [*settled, members])
+        crowded = lookup(members, overfull, ["cell"], "left_semi").groupBy("cell").agg(*census)
+        members = lookup(members, scratch.save(crowded.select("cell", choice)), ["cell"], "left")
         settled.append(members.where(F.isnull("masks")).drop("masks"))
         members = members.withColumn("mask", F.explode("masks"))
         members = members.select("fingerprint", "node", part.alias("cell"))

@@ -28,7 +28,7 @@ from clicktide.llm.parcels import PARCEL, lots, pack, unpack
 from clicktide.llm.spans import CUT, cut, merge_spans
 from clicktide.llm.suffix_array import suffix_arrays
 from clicktide.llm.suspects import address, find_suspects
-from clicktide.llm.texts import Texts, octets, per_text, portions, with_fields
+from clicktide.llm.texts import Texts, in_portions, octets, per_text, with_fields
 from clicktide.scratch import Scratch
 from clicktide.session import overridden
 
@@ -128,8 +128,8 @@ class _Matcher:
         return parcels.groupBy("bucket").applyInArrow(receive, _SPAN)
 
     def _send(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = (batch[rows] for batch in batches for rows in portions(batch["text"]))
-        for lot in lots((found for part in parts for found in self._excerpts(part)), _LOT_BYTES):
+        excerpts = (found for part in in_portions(batches) for found in self._excerpts(part))
+        for lot in lots(excerpts, _LOT_BYTES):
             earliest, copies = _split_off_copies(lot)
             yield pack(earliest, earliest["anchor"] >> 32)
             # Copies merely pass through, without their bytes, in negative buckets spread by row.

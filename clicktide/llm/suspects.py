@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from clicktide.llm.anchors import Windows
 from clicktide.llm.arrays import runs
 from clicktide.llm.parcels import PARCEL, lots, pack, unpack
-from clicktide.llm.texts import Texts, portions, span_hashes
+from clicktide.llm.texts import Texts, in_portions, span_hashes
 from clicktide.operators.joins import lookup
 from clicktide.scratch import Scratch
 
@@ -37,8 +37,8 @@ def find_suspects(
     """
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = (batch[rows] for batch in batches for rows in portions(batch["text"]))
-        for lot in lots((_sight(part, windows, buckets) for part in parts), _LOT_BYTES):
+        sightings = (_sight(part, windows, buckets) for part in in_portions(batches))
+        for lot in lots(sightings, _LOT_BYTES):
             suspects, undecided = _settle(lot, min(crowd, _MARKERS_PER_LOT))
             yield pack(undecided, undecided["anchor"] >> 32)
             # Known suspects merely pass through, in negative buckets that are spread by row.

@@ -1,6 +1,6 @@
 """Columns of text as flat byte arrays, in portions of bounded size."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -83,16 +83,21 @@ def portions(
     return slices(pc.binary_length(column).fill_null(0).to_numpy(), max_bytes, max_rows)
 
 
+def in_portions(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The batches, cut into the ``portions`` of their ``text``."""
+    return (batch[rows] for batch in batches for rows in portions(batch["text"]))
+
+
 def per_text(
     compute: Callable[[pa.Array], pa.Array], returns: str, text: Column | str = "text"
 ) -> Column:
     """A column of type ``returns``, which ``compute`` makes from one portion of texts at a time."""
 
-    def in_portions(column: pa.Array) -> pa.Array:
+    def apply(column: pa.Array) -> pa.Array:
         return pa.concat_arrays([compute(column[rows]) for rows in portions(column)])
 
     # This keeps the optimizer from copying the call into filters and so paying for it twice.
-    return F.arrow_udf(in_portions, returns).asNondeterministic()(text)
+    return F.arrow_udf(apply, returns).asNondeterministic()(text)
 
 
 def with_fields(rows: DataFrame, struct: Column) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from clicktide.llm.arrays import mix
 from clicktide.llm.parcels import PARCEL, pack, unpack
-from clicktide.llm.texts import Texts, portions, span_hashes
+from clicktide.llm.texts import Texts, in_portions, span_hashes
 
 DIMENSIONS = 48
 SPELLING_SLOTS = 2**15
@@ -34,7 +34,7 @@ _SUM_FAN_IN = 256
 
 
 def _byte_class(byte: int) -> int:
-    """Small letters and all of non-ASCII, capitals, and digits. Other bytes stand for themselves."""
+    """Small letters or non-ASCII, capitals, or digits. Other bytes stand for themselves."""
     if byte > 0x7F or chr(byte).islower():
         return ord("a")
     if chr(byte).isupper():
@@ -78,8 +78,8 @@ def context_sums(docs: DataFrame) -> np.ndarray:
     def add_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = np.zeros(cells, np.int64)
         before, after = index_vectors(-1), index_vectors(1)
-        for column in (batch["text"][rows] for batch in batches for rows in portions(batch["text"])):
-            owners, _, slots = terms(Texts.of(column))
+        for part in in_portions(batches):
+            owners, _, slots = terms(Texts.of(part["text"]))
             pairs = np.flatnonzero(owners[1:] == owners[:-1])
             left, right = slots[:, pairs].ravel(), slots[:, pairs + 1].ravel()
             for own, neighbours, index in ((right, left, before), (left, right, after)):

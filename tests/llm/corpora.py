@@ -13,8 +13,8 @@ DOCUMENT = "doc_id bigint, text string, lang string, source string, n_chars bigi
 # Names that the operators use for their results or along the way.
 CLASHING = (
     "row doc key size score count range offset position shard slot kept removed spans content line"
-    " host pos col words length chunk pool tokens cluster fingerprint component_id lang_pred quality"
-    " _key a.b"
+    " host pos col words length chunk pool tokens cluster fingerprint component_id lang_pred"
+    " quality _key a.b"
 ).split()
 
 SYLLABLES = {
@@ -26,7 +26,8 @@ SYLLABLES = {
 
 
 def prose(rng: random.Random, words: int, lang: str = "en") -> str:
-    return " ".join("".join(rng.choices(SYLLABLES[lang], k=rng.randint(1, 4))) for _ in range(words))
+    syllables = SYLLABLES[lang]
+    return " ".join("".join(rng.choices(syllables, k=rng.randint(1, 4))) for _ in range(words))
 
 
 def numbered(texts: Iterable[str | None], lang: str = "en", source: str = "web") -> list[tuple]:

@@ -51,7 +51,7 @@ def bins_of(placed, rows, capacity: int, max_per_source: int) -> int:
 def test_a_hot_source_and_a_hot_cluster_are_kept_apart(spark):
     rng = random.Random(1)
     rows = [
-        (n, rng.choice(["copy", str(n), str(n)]), "en", rng.choice("aaabcdefg"), rng.randint(1, 130))
+        (n, rng.choice(["copy", str(n), str(n)]), "", rng.choice("aaabcdefg"), rng.randint(1, 130))
         for n in range(900)
     ]
 

@@ -30,7 +30,8 @@ def test_each_stage_catches_its_cases_and_spares_clean_documents(spark, sample_a
     docs, labels = (read_table(spark, sample_archive, name) for name in ("documents", "labels"))
     good = docs.join(labels.where("quality = 1"), "doc_id", "left_semi").where("lang = 'en'")
     rng, words = random.Random(1), [w for row in sorted(good.collect()) for w in row.text.split()]
-    clean, passage, first, second = (" ".join(rng.choices(words, k=n)) for n in (3000, 60, 200, 200))
+    lengths = (3000, 60, 200, 200)
+    clean, passage, first, second = (" ".join(rng.choices(words, k=n)) for n in lengths)
     planted = {
         "clean": clean,
         "copy": clean,

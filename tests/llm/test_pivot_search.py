@@ -46,7 +46,8 @@ def test_pivots_spare_most_of_the_scoring_in_clustered_data():
 
 def test_odd_vectors_have_defined_results(spark):
     unusable = [None, [None, 1.0], [math.nan, 1.0], [1.0, -math.inf], [1e30, 1.0]]
-    usable = [(0, [0.5, -0.001]), (1, []), (2, [1.0]), (3, [0.0, -1.0, 9.0]), *[(4, [-1.0, 0.0])] * 2]
+    usable = [(0, [0.5, -0.001]), (1, []), (2, [1.0]), (3, [0.0, -1.0, 9.0])]
+    usable += [(4, [-1.0, 0.0])] * 2
     rows = [*usable, *enumerate(unusable, start=5), (None, [1.0, 1.0])]
     vectors = spark.createDataFrame(rows, "vec_id bigint, embedding array<float>")
     vectors = cluttered(vectors.withColumn("vector", quantized("embedding")))

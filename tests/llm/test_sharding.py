@@ -38,7 +38,8 @@ def test_shards_are_even_and_groups_contiguous(spark, lopsided):
 
 def test_neither_the_sample_nor_the_input_order_matters(spark, lopsided):
     rich = assign_shards(documents(spark, lopsided), 3, "n_chars", "text")
-    poor = assign_shards(documents(spark, lopsided[::-1]), 3, "n_chars", "text", samples_per_range=2)
+    backwards = documents(spark, lopsided[::-1])
+    poor = assign_shards(backwards, 3, "n_chars", "text", samples_per_range=2)
     assert bag(rich) == bag(poor)
 
 

@@ -44,7 +44,8 @@ def tangle(rng: random.Random) -> list[int]:
     for _ in range(150):
         values.append(rng.getrandbits(64))
         for _ in range(rng.choice([0, 0, 1, 12])):
-            values.append(values[-1] ^ sum(1 << b for b in rng.sample(range(64), rng.randint(0, 3))))
+            flipped = rng.sample(range(64), rng.randint(0, 3))
+            values.append(values[-1] ^ sum(1 << bit for bit in flipped))
     values += [values[0] ^ rng.getrandbits(13) << 51 for _ in range(300)]
     rng.shuffle(values)
     return values

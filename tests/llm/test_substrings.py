@@ -100,7 +100,7 @@ def test_fifty_bytes_match_but_not_fewer_or_across_documents(spark):
 def test_a_phrase_in_many_contexts_is_found_to_be_crowded(spark):
     rng = random.Random(2)
     phrase = "all rights reserved by the owner of this site"
-    rows = numbered(f"{rng.randbytes(20).hex()}{phrase}{rng.randbytes(20).hex()}" for _ in range(90))
+    rows = numbered(rng.randbytes(20).hex() + phrase + rng.randbytes(20).hex() for _ in range(90))
     texts = documents(spark, [*rows, (90, rng.randbytes(99).hex(), None, None, None)])
     texts = texts.selectExpr("doc_id AS row", "text")
     suspects = dict(find_suspects(texts, Windows(50), 4, 20, Scratch(spark, "test")).collect())
