@@ -78,8 +78,8 @@ def backfill(
         for table in (*_DAILY_TABLES, RETRACTIONS):
             tx.drop_days(table, covered)
         for table, rows in set_aside.items():
-            tx.drop_days(table, arrival_days)
-            tx.write(table, rows)
+            tx.drop_days(table, covered)
+            tx.write(table, table.conform(rows).exceptAll(tx.read(table, arrival_days - covered)))
     scratch.keep_only()
 
 

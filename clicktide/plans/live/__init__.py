@@ -57,7 +57,7 @@ def click_stats_database(spark: SparkSession, data_dir: str) -> DataFrame:
 def backfill_then_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the five tables from the log, then count on from them over feed and backlog."""
     archive = Archive(spark, data_dir)
-    replay = Replay(archive, "click_feed", "click_backlog", min_slices=2, whole_batches=False)
+    replay = Replay(archive, "click_feed", "click_backlog", min_slices=3, whole_batches=False)
     replay.store.seed({BLACKLIST: as_listed(archive.blacklist())})
     backfill.backfill(archive.table("click_log"), replay.store)
     return replay.in_arrival_order(click_stats.ClickStats())

@@ -49,8 +49,8 @@ class Part(NamedTuple):
 class Snapshot:
     """All tables of a store as of one commit.
 
-    ``revisions`` counts the commits that wrote to each table, and ``notes`` holds small values
-    that jobs commit together with their tables.
+    ``revisions`` counts the commits that wrote to each table, and ``day_revisions`` says at which
+    of them each partition last changed. ``notes`` holds small values that jobs commit along.
     """
 
     def __init__(self, spark: SparkSession, root: str, commit: dict):
@@ -344,11 +344,12 @@ def _next_commit(
     """Put a transaction's tables on top of ``head``, which other writers may have moved on."""
     for table, after in parts.items():
         name, before = table.name, tx.parts.get(table.name, [])
-        if head.parts.get(name, []) != before:
+        head.revisions[name] += 1
+        head.changed[name] = None if table in tx.dropped else folders[table]
+        if head.parts.get(name, []) != before or head.own_days(table) != tx.own_days(table):
             if after != before:
                 raise FileExistsError(f"another writer has committed to {name} meanwhile")
             continue
-        head.revisions[name] += 1
         written = {part.day for part in after if part.folder == folders.get(table)}
         head.day_revisions[name] = {
             **dict.fromkeys(tx.next_own_days(table) or (), 0),
@@ -356,13 +357,15 @@ def _next_commit(
             **head.day_revisions.get(name, {}),
             **dict.fromkeys(written | tx.dropped.get(table, set()), head.revisions[name]),
         }
-        head.changed[name] = None if table in tx.dropped else folders[table]
         head.parts[name] = after
     return {
         "version": head.version + 1,
         "batches": head.batches | batches,
         "notes": head.notes | tx.new_notes,
-        **{name: vars(head)[name] for name in ("revisions", "day_revisions", "changed", "parts")},
+        "revisions": head.revisions,
+        "day_revisions": head.day_revisions,
+        "changed": head.changed,
+        "parts": head.parts,
     }
 
 

@@ -22,12 +22,14 @@ IDLE_MS = 5 * MINUTE_MS
 
 Listener = Callable[[Snapshot], None]
 
-# State outgrows the heap, so it is kept on disk and only its changes are uploaded.
+# State outgrows the heap, so it is kept on disk and only its changes are uploaded. Counting its
+# rows would cost a read before every write.
 _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -94,8 +96,8 @@ class StreamJob(ABC):
     ) -> StreamingQuery:
         """Start or resume the job. Listeners are shown the store after every micro-batch.
 
-        Without ``remember``, lookups go to the stored tables. That is cheaper for a stream of one
-        micro-batch and gives the same result, but cannot be changed when the stream resumes.
+        Without ``remember``, lookups go to the stored tables. That is cheaper for a very short
+        stream and gives the same result, but cannot be changed when the stream resumes.
         """
         stream = self.prepare(source.stream(store.spark))
         memory = self._memory(stream, checkpoint) if remember else None
@@ -111,8 +113,7 @@ class StreamJob(ABC):
                 return
             if last_id < 0:
                 with store.transaction() as tx:
-                    for table in self.stream_tables:
-                        tx.drop_days(table, tx.days(table))
+                    self._forget_last_stream(tx)
             with store.transaction({stream_id: batch_id}, spark) as tx:
                 if memory:
                     rows = memory.detach(rows, tx)
@@ -143,6 +144,10 @@ class StreamJob(ABC):
     def finish(self, source: Source, store: Store, listeners: Sequence[Listener] = ()) -> None:
         """Tell a stopped job that its source has ended. Most jobs have nothing left to do."""
 
+    def _forget_last_stream(self, tx: Transaction) -> None:
+        for table in self.stream_tables:
+            tx.drop_days(table, tx.days(table))
+
     def _memory(self, stream: DataFrame, checkpoint: str) -> Memory | None:
         if not self.lookups(stream):
             return None
@@ -200,6 +205,11 @@ class WholeBatchJob(StreamJob):
     def _name(self) -> str:
         return f"held_back_{type(self).__name__.lower()}"
 
+    def _forget_last_stream(self, tx: Transaction) -> None:
+        super()._forget_last_stream(tx)
+        if self._marks(tx):
+            tx.new_notes[self._name] = {}
+
     def _marks(self, snapshot: Snapshot) -> dict[str, Mark]:
         return {name: Mark(*mark) for name, mark in snapshot.notes.get(self._name, {}).items()}
 

@@ -67,17 +67,15 @@ class Memory:
         self._entries(snapshot)
         reader = snapshot.spark.readStream.schema(self._schema)
         journal = reader.parquet(f"{self._folder.path}/journal/*")
-        state = self._newest([journal, self._probes(self._stream)]).where(F.isnotnull("stamp"))
+        state = self._newest([journal, self._probes(self._stream)])
         return _stacked([self._stream, state.select(F.struct("*").alias("recalled"))])
 
     def detach(self, batch: DataFrame, tx: Transaction) -> DataFrame:
         """Take in what a micro-batch has recalled, and return its input rows."""
-        batch = tx.cache(batch)
+        tx.cached.append(batch.persist())
+        newest = batch.agg(F.coalesce(F.max("recalled.stamp"), F.lit(-1))).collect()[0][0]
         self._recalled = [batch.where(F.isnotnull("recalled")).select("recalled.*")]
-        self._durable = self._absorbed
-        if self._stamp(tx) > self._absorbed and any(map(tx.has, self._by)):
-            newest = F.greatest(F.max("stamp"), F.lit(self._absorbed))
-            self._absorbed = self._recalled[0].agg(newest).first()[0]
+        self._durable, self._absorbed = self._absorbed, max(self._absorbed, newest)
         return batch.where(F.isnull("recalled")).drop("recalled")
 
     def serve(self, rows: DataFrame, tx: Transaction) -> None:
@@ -96,9 +94,8 @@ class Memory:
         else:
             paths = (f"{self._folder.path}/{entry.name}" for entry in unread)
             found = [*self._recalled, tx.spark.read.schema(self._schema).parquet(*paths)]
-            is_asked = F.bool_or(F.isnull("stamp")).alias("is_asked")
-            known = self._newest([*found, self._probes(rows)], is_asked)
-            known = tx.cache(known.where(f"is_asked AND stamp >= {entries[-1].loaded}"))
+            known = self._newest([*found, self._probes(rows)])
+            known = tx.cache(known.where(F.col("stamp") >= entries[-1].loaded))
             tx.known = {table: known.select(F.inline(table.name)) for table in self._by}
         tx.alongside.append(lambda: self._write_changes(tx, entries[-1].loaded))
 
@@ -146,21 +143,35 @@ class Memory:
 
     def _probes(self, rows: DataFrame) -> DataFrame:
         asked = self._lookups(rows).items()
-        return _stacked(keys.select(self._key(table)) for table, keys in asked)
+        probes = _stacked(keys.select(self._key(table)) for table, keys in asked)
+        return probes.withColumn("is_asked", F.lit(True))
 
     def _entry(self, tables: Mapping[Table, DataFrame], stamp: int) -> DataFrame:
-        """One row per table and key, with a pair of columns for each table."""
-        return _stacked(
-            rows.groupBy(*self._by[table])
-            .agg(F.collect_list(F.struct(*table.columns)).alias(table.name))
-            .select(self._key(table), table.name)
-            for table, rows in tables.items()
-        ).withColumn("stamp", F.lit(stamp).cast("bigint"))
-
-    def _newest(self, frames: list[DataFrame], *more: Column) -> DataFrame:
-        newest = [F.max_by(table.name, "stamp").alias(table.name) for table in self._by]
+        """One row per table and key, with a pair of columns for each table.
+
+        One more row has no key and always asks for itself, which tells that the entry has arrived.
+        """
+        per_key = (self._per_key(table, rows) for table, rows in tables.items())
+        receipt = self._stream.sparkSession.sql("SELECT true AS is_asked")
+        return _stacked([*per_key, receipt]).withColumn("stamp", F.lit(stamp).cast("bigint"))
+
+    def _per_key(self, table: Table, rows: DataFrame) -> DataFrame:
+        row = F.struct(*table.columns)
+        if set(self._by[table]) == set(table.key):
+            return rows.select(self._key(table), F.array(row).alias(table.name))
+        return rows.groupBy(self._key(table)).agg(F.collect_list(row).alias(table.name))
+
+    def _newest(self, frames: list[DataFrame]) -> DataFrame:
+        """The newest rows of the keys that were ever asked for. A leading hash speeds the sort."""
         keys = [f"{table.name}_key" for table in self._by]
-        return _stacked(frames).groupBy(*keys).agg(*newest, F.max("stamp").alias("stamp"), *more)
+        newest = [F.max_by(table.name, "stamp").alias(table.name) for table in self._by]
+        return (
+            _stacked(frames)
+            .groupBy(F.xxhash64(*keys).alias("hash"), *keys)
+            .agg(*newest, F.max("stamp").alias("stamp"), F.max("is_asked").alias("is_asked"))
+            .where("is_asked AND stamp IS NOT NULL")
+            .drop("hash", "is_asked")
+        )
 
 
 def _stacked(frames: Iterable[DataFrame]) -> DataFrame:

@@ -23,6 +23,9 @@ _PROMPTLY = "100 milliseconds"
 _ALL_NEW_FILES = {"maxFilesPerTrigger": str(2**31 - 1)}
 _END_OF_TIME_MS = 2**62
 
+# Up to so many micro-batches, reading stored rows again costs less than keeping them as state.
+_FEW_SLICES = 2
+
 
 def even_slice_ends(rows: DataFrame, count: int) -> Column:
     """The end of a row's slice, among about ``count`` equally large stretches of arrival time.
@@ -78,7 +81,8 @@ class Replay:
 
     def in_any_order(self, job: StreamJob) -> DataFrame:
         """Stream the tables where they lie, for jobs whose result does not depend on order."""
-        job.catch_up(self._in_place, self.store, self.checkpoint, remember=self._count > 1)
+        remember = self._count > _FEW_SLICES
+        job.catch_up(self._in_place, self.store, self.checkpoint, remember=remember)
         return job.result(self.store)
 
     def in_arrival_order(self, job: StreamJob, listeners: Sequence[Listener] = ()) -> DataFrame:
@@ -91,9 +95,9 @@ class Replay:
                 if ends:
                     self.land(ends.pop(0))
 
+            options = {"listeners": [*listeners, land_next], "remember": len(ends) > _FEW_SLICES}
             land_next()
-            followers = [*listeners, land_next]
-            query = job.start(self.inbox, self.store, self.checkpoint, _PROMPTLY, followers)
+            query = job.start(self.inbox, self.store, self.checkpoint, _PROMPTLY, **options)
             try:
                 query.processAllAvailable()
             finally:

@@ -31,7 +31,7 @@ def test_late_clicks_in_a_log_do_not_wipe_a_stored_day(spark, store):
     first_day = [logged(T0 + n, f"u{n}") for n in range(100)]
     late, stuck_clock = logged(T0, arrived=T0 + DAY_MS), logged(5, arrived=T0 + DAY_MS)
     backfill.backfill(frame(spark, LOGGED_CLICK, first_day), store)
-    second_day = [logged(T0 + DAY_MS), late, stuck_clock]
+    second_day = [logged(T0 + DAY_MS), late, stuck_clock, logged(T0 + DAY_MS, city=None)]
     for _ in range(2):
         backfill.backfill(frame(spark, LOGGED_CLICK, second_day), store)
         assert daily(store) == {"1970-01-01": 1, "2024-01-01": 100, "2024-01-02": 1}
@@ -39,6 +39,7 @@ def test_late_clicks_in_a_log_do_not_wipe_a_stored_day(spark, store):
 
     backfill.backfill(frame(spark, LOGGED_CLICK, [*first_day, late]), store)
     assert daily(store) == {"1970-01-01": 1, "2024-01-01": 101, "2024-01-02": 1}
+    assert store.read(backfill.INCOMPLETE_ROWS).count() == 1
 
 
 def test_a_retraction_after_a_second_backfill_puts_nothing_back(spark, store):
