@@ -5,7 +5,7 @@ from dataclasses import asdict
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clicktide.models.fraud import ModelRegistry, refresh, train, with_split
+from clicktide.models.fraud import DAILY_LIMIT_RULE, ModelRegistry, refresh, train, with_split
 from clicktide.scratch import Scratch
 from clicktide.sinks.store import Snapshot, Store
 from clicktide.sinks.table import UNDATED, Table
@@ -22,9 +22,13 @@ MODEL_TRIALS = Table(
 def prepare_filter(
     clicks: DataFrame, reviews: DataFrame, store: Store, registry: ModelRegistry
 ) -> None:
-    """Give a new filter's store the users' history, and publish a model trained on it."""
+    """Give a new filter's store the users' history, and publish a model trained on it.
+
+    If the verdicts are too few to learn from, the filter starts with the daily limit as its model.
+    """
     seed_history(clicks, store)
-    registry.publish(train(_reviewed_users(store.snapshot(), reviews)))
+    model = train(_reviewed_users(store.snapshot(), reviews))
+    registry.publish(model if model.weights else DAILY_LIMIT_RULE)
 
 
 def retrain(store: Store, reviews: DataFrame, registry: ModelRegistry, trials: Store) -> None:

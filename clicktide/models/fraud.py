@@ -6,6 +6,7 @@ as JSON, and score users with a plain column expression.
 
 import json
 import logging
+import math
 from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.ml.classification import LogisticRegression
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 from clicktide.files import Folder
 from clicktide.models.profiles import FEATURES, log_point
 from clicktide.operators.reviews import user_labels
+from clicktide.operators.validity import DAILY_LIMIT
 
 logger = logging.getLogger(__name__)
 
@@ -48,6 +50,10 @@ class FraudModel:
         return round(BinaryClassificationEvaluator(numBins=0).evaluate(scored), 9)
 
 
+DAILY_LIMIT_RULE = FraudModel({"peak_clicks": 1.0}, intercept=-math.log1p(DAILY_LIMIT + 0.5))
+"""A model that needs no verdicts: it scores above one half once a user passes the daily limit."""
+
+
 def with_split(profiles: DataFrame, reviews: DataFrame) -> DataFrame:
     """Add each user's label ``is_fraud`` and ``data_split``: train, test or unlabelled."""
     split = (

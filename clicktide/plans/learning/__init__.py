@@ -37,8 +37,8 @@ def fraud_model_stream_filter(spark: SparkSession, data_dir: str) -> DataFrame:
 def fraud_model_refresh(spark: SparkSession, data_dir: str, hours: int = 8) -> DataFrame:
     """Retrain a running filter after every so many hours of arrivals, and report each trial.
 
-    The first model learns from the verdicts given before the feed begins. If there are none yet, it
-    scores every click 0.5 and so blocks nothing.
+    The first model learns from the verdicts given before the feed begins. Without any, it is
+    the daily click limit.
     """
     archive = Archive(spark, data_dir)
     replay = Replay(archive, "click_feed", interval_ms=hours * HOUR_MS)
