@@ -18,15 +18,22 @@ def merge_spans(owners: np.ndarray, spans: np.ndarray) -> tuple[np.ndarray, np.n
     return starts >> 32, starts << 32 | ends & _END
 
 
-def cut(text: pa.Array, spans: pa.Array) -> pa.Array:
-    """The ``CUT`` of each text by its list of spans. Nulls count as empty."""
-    return pa.concat_arrays([_cut(Texts.of(text[rows]), spans[rows]) for rows in portions(text)])
+def cut(text: pa.Array, spans: pa.Array, whole_characters: bool = False) -> pa.Array:
+    """The ``CUT`` of each text by its list of spans. Nulls count as empty.
 
+    With ``whole_characters``, a span that starts or ends inside a character takes all of it.
+    """
+    parts = (_cut(Texts.of(text[rows]), spans[rows], whole_characters) for rows in portions(text))
+    return pa.concat_arrays(list(parts))
 
-def _cut(texts: Texts, lists: pa.Array) -> pa.Array:
+
+def _cut(texts: Texts, lists: pa.Array, whole_characters: bool) -> pa.Array:
     numbers = np.arange(len(texts) + 1)
     owners = numbers[:-1].repeat(lists.value_lengths().fill_null(0).to_numpy())
-    owners, spans = merge_spans(owners, lists.flatten().to_numpy())
+    spans = lists.flatten().to_numpy()
+    if whole_characters:
+        spans = _widened(spans, texts.data, texts.offsets[owners], texts.offsets[owners + 1])
+    owners, spans = merge_spans(owners, spans)
     starts, ends, first_span = spans >> 32, spans & _END, owners.searchsorted(numbers)
 
     edges = (np.column_stack([starts, ends]) + texts.offsets[owners, None]).ravel()
@@ -38,3 +45,13 @@ def _cut(texts: Texts, lists: pa.Array) -> pa.Array:
     removed = pa.ListArray.from_arrays(first_span.astype(np.int32), pairs)
     fields = [removed, kept.to_arrow().cast(pa.binary())]
     return pa.StructArray.from_arrays(fields, ["removed", "kept"])
+
+
+def _widened(spans: np.ndarray, data: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
+    """Move both edges outwards to a character's border, within a text from ``low`` to ``high``."""
+    edges = np.array([spans >> 32, spans & _END]) + low
+    while True:
+        is_inside = (low < edges) & (edges < high) & (data.take(edges, mode="clip") & 0xC0 == 0x80)
+        if not is_inside.any():
+            return (edges[0] - low) << 32 | (edges[1] - low)
+        edges += is_inside * [[-1], [1]]

@@ -28,7 +28,7 @@ from clicktide.llm.parcels import PARCEL, lots, pack, unpack
 from clicktide.llm.spans import CUT, cut, merge_spans
 from clicktide.llm.suffix_array import suffix_arrays
 from clicktide.llm.suspects import address, find_suspects
-from clicktide.llm.texts import Texts, in_portions, octets, per_text, with_fields
+from clicktide.llm.texts import Texts, in_portions, octets, with_fields
 from clicktide.scratch import Scratch
 from clicktide.session import overridden
 
@@ -48,16 +48,20 @@ _SPAN = "doc_id bigint, row bigint, span bigint"
 def cut_repeats(
     docs: DataFrame,
     min_length: int = MIN_LENGTH,
+    whole_characters: bool = False,
     bucket_bytes: int = BUCKET_BYTES,
     crowd: int = CROWD,
 ) -> DataFrame:
     """Cut each byte covered by ``min_length`` bytes that also occur under a smaller ``doc_id``.
 
     Adds or replaces ``removed``, the maximal removed runs as half-open ranges of the UTF-8 of
-    ``text``, and ``kept``, the remaining bytes. The other parameters only shape the work.
+    ``text``, and ``kept``, the remaining bytes. With ``whole_characters`` a cut never splits one,
+    but takes it along. The other parameters only shape the work.
 
     Every row is returned. A null text is empty. Rows with equal ids do not count against each
     other, and a row without an id neither loses bytes nor causes a loss.
+
+    ``docs`` is read several times and must keep its order, as a stored table does.
     """
     spark, windows = docs.sparkSession, Windows(min_length)
     identity = [F.col("doc_id").cast("bigint"), F.xxhash64("doc_id", "text").alias("row")]
@@ -76,9 +80,12 @@ def cut_repeats(
         )
     scratch.keep_only(spans)
 
+    def apply(text: pa.Array, spans: pa.Array) -> pa.Array:
+        return cut(text, spans, whole_characters)
+
     marked = docs.select(*identity, F.struct("*").alias("doc"))
     marked = marked.join(spans.hint("merge"), ["doc_id", "row"], "left")
-    marked = with_fields(marked, F.arrow_udf(cut, CUT).asNondeterministic()("doc.text", "spans"))
+    marked = with_fields(marked, F.arrow_udf(apply, CUT).asNondeterministic()("doc.text", "spans"))
     whole = F.col("doc").withField("removed", F.col("removed")).withField("kept", F.col("kept"))
     return marked.select(whole.alias("doc")).select("doc.*")
 
@@ -89,15 +96,11 @@ def remove_repeats(docs: DataFrame, min_length: int = MIN_LENGTH) -> DataFrame:
     A character that a cut splits goes whole. Documents that lose all their text are dropped, and
     those that lose nothing are unchanged, also if their text is null or empty.
     """
-
-    def decode(column: pa.Array) -> pa.Array:
-        return pa.array([kept.decode(errors="ignore") for kept in column.to_pylist()], pa.string())
-
     # The packed row only remembers whether it had a text, so that the text travels just once.
     emptied = F.struct("*").withField("text", F.substring("text", 1, 0)).alias("doc")
     return (
-        cut_repeats(docs.select("doc_id", "text", emptied), min_length)
-        .withColumn("text", F.concat("doc.text", per_text(decode, "string", "kept")))
+        cut_repeats(docs.select("doc_id", "text", emptied), min_length, whole_characters=True)
+        .withColumn("text", F.concat("doc.text", F.col("kept").cast("string")))
         .where("size(removed) = 0 OR text != ''")
         .select(F.col("doc").withField("text", F.col("text")).alias("doc"))
         .select("doc.*")
