@@ -15,7 +15,7 @@ from functools import lru_cache
 import ahocorasick
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clicktide.llm.arrays import offsets_of, slices
@@ -46,21 +46,46 @@ def decode(vocabulary: Vocabulary, ids: Column | str = "ids") -> Column:
     A null list is empty, null and unknown ids are skipped, and bytes that are not UTF-8 become
     replacement characters.
     """
-    unknown = len(vocabulary.spellings)
-    spellings = pa.array([*vocabulary.spellings, b""], pa.large_binary())
+    decoder = Decoder(vocabulary)
 
     def decode_all(column: pa.Array) -> pa.Array:
-        counts, texts = column.value_lengths().fill_null(0).to_numpy(), []
-        for rows in slices(counts, _PORTION_BYTES // _ID_BYTES):
-            numbers = column[rows].flatten().fill_null(unknown).to_numpy().astype(np.uint64)
-            tokens = Texts.of(spellings.take(np.minimum(numbers, unknown)))
-            joined = Texts(tokens.data, tokens.offsets[offsets_of(counts[rows])]).to_arrow()
-            texts.append(pa.array([raw.decode(errors="replace") for raw in joined.to_pylist()]))
-        return pa.concat_arrays(texts)
+        parts = slices(column.value_lengths().fill_null(0).to_numpy(), _PORTION_BYTES // _ID_BYTES)
+        return pa.concat_arrays([decoder.decode(column[rows]) for rows in parts])
 
     return F.arrow_udf(decode_all, "string")(ids)
 
 
+def round_trip(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """Each row's ``doc_id``, the ``ids`` of its ``text``, and those ids ``decoded`` again.
+
+    This equals ``encode`` followed by ``decode``, but needs one Python worker instead of two.
+    """
+
+    def both_ways(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder, decoder = Encoder(vocabulary), Decoder(vocabulary)
+        for batch in batches:
+            for rows in portions(batch["text"], _PORTION_BYTES, len(batch)):
+                ids = encoder.encode(Texts.of(batch["text"][rows]))
+                found = {"doc_id": batch["doc_id"][rows], "ids": ids}
+                yield pa.record_batch({**found, "decoded": decoder.decode(ids)})
+
+    texts = docs.select(F.col("doc_id").cast("bigint"), "text")
+    return texts.mapInArrow(both_ways, "doc_id bigint, ids array<int>, decoded string")
+
+
+class Decoder:
+    def __init__(self, vocabulary: Vocabulary):
+        self._unknown = len(vocabulary.spellings)
+        self._spellings = pa.array([*vocabulary.spellings, b""], pa.large_binary())
+
+    def decode(self, lists: pa.Array) -> pa.Array:
+        ids = lists.flatten().fill_null(self._unknown).to_numpy().astype(np.uint64)
+        tokens = Texts.of(self._spellings.take(np.minimum(ids, self._unknown)))
+        first_tokens = offsets_of(lists.value_lengths().fill_null(0).to_numpy())
+        joined = Texts(tokens.data, tokens.offsets[first_tokens]).to_arrow().to_pylist()
+        return pa.array([raw.decode(errors="replace") for raw in joined], pa.string())
+
+
 class Encoder:
     """One task's encoder. It remembers a bounded number of recent pieces and pairs of tokens."""
 

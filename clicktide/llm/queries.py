@@ -5,7 +5,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clicktide.llm.bpe import decode, encode
+from clicktide.llm.bpe import round_trip
 from clicktide.llm.language import fit_language_model, identify_language
 from clicktide.llm.packing import pack_documents
 from clicktide.llm.pivot_search import quantized, top_k
@@ -62,12 +62,11 @@ def bpe_round_trip(spark: SparkSession, folder: str, tokenizers: str | None = No
     The vocabulary lies in the folder ``tokenizers``, by default ``$TOKENIZER_DIR``.
     """
     vocabulary = Vocabulary.load(f"{tokenizers or os.environ['TOKENIZER_DIR']}/{TOKENIZER_FILE}")
-    docs = read_table(spark, folder, "documents")
-    return docs.select("doc_id", encode(vocabulary).alias("ids")).select(
+    return round_trip(read_table(spark, folder, "documents"), vocabulary).select(
         "doc_id",
         F.size("ids").cast("bigint").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-        F.sha2(decode(vocabulary), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 

@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from clicktide.llm import queries
-from clicktide.llm.bpe import Encoder, decode, encode
+from clicktide.llm.bpe import Encoder, decode, encode, round_trip
 from clicktide.llm.texts import Texts
 from clicktide.llm.vocabulary import Vocabulary
 from tests.llm.corpora import cluttered, documents, odd_rows
@@ -73,6 +73,8 @@ def test_odd_rows_make_the_round_trip(spark, library, vocabulary):
     docs = cluttered(documents(spark, odd_rows())).withColumn("ids", encode(vocabulary))
     rows = docs.select("text", "ids", decode(vocabulary)).collect()
     assert len(rows) == len(odd_rows())
+    at_once = round_trip(docs, vocabulary).collect()
+    assert sorted(row[1:] for row in at_once) == sorted(row[1:] for row in rows)
     for text, ids, decoded in rows:
         assert ids == library.encode(text or "", add_special_tokens=False).ids
         assert decoded == (text or "")
@@ -100,5 +102,6 @@ def test_the_query_digests_the_librarys_ids(spark, sample_archive, library):
     for row in queries.read_table(spark, sample_archive, "documents").collect():
         ids = library.encode(row.text, add_special_tokens=False).ids
         texts = (",".join(map(str, ids)), row.text)
-        expected.append((row.doc_id, len(ids), *(hashlib.sha256(t.encode()).hexdigest() for t in texts)))
+        digests = (hashlib.sha256(text.encode()).hexdigest() for text in texts)
+        expected.append((row.doc_id, len(ids), *digests))
     assert bag(queries.bpe_round_trip(spark, sample_archive)) == bag(expected)
