@@ -38,10 +38,15 @@ MIN_LENGTH = 50
 # anchor, the records that are handled at once, and the bytes that are suffix-sorted at once.
 BUCKET_BYTES = 8 * 2**20
 CROWD = 512
-_LOT_BYTES = 12 * 2**20
-_SORT_BYTES = 2**18
+_LOT_BYTES = 8 * 2**20
+_SORT_BYTES = 3 * 2**16
+
+# Each step's shuffle files go as soon as its result is saved, and Python is fed in small batches.
+_FRUGAL = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+}
 
-_FREE_SHUFFLES_EARLY = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 _SPAN = "doc_id bigint, row bigint, span bigint"
 
 
@@ -71,7 +76,7 @@ def cut_repeats(
     buckets = max(int(spark.conf.get("spark.sql.shuffle.partitions")), total_bytes // bucket_bytes)
 
     scratch, matcher = Scratch(spark, "substrings"), _Matcher(windows, buckets)
-    with overridden(spark, _FREE_SHUFFLES_EARLY):
+    with overridden(spark, _FRUGAL):
         suspects = find_suspects(texts.drop("doc_id"), windows, buckets, crowd, scratch)
         spans = scratch.save(
             matcher.repeated_spans(texts.join(suspects.hint("merge"), "row"))

@@ -94,6 +94,8 @@ def per_text(
     """A column of type ``returns``, which ``compute`` makes from one portion of texts at a time."""
 
     def apply(column: pa.Array) -> pa.Array:
+        # A worker is reused, and would otherwise keep the pages of its largest batches for ever.
+        pa.default_memory_pool().release_unused()
         return pa.concat_arrays([compute(column[rows]) for rows in portions(column)])
 
     # This keeps the optimizer from copying the call into filters and so paying for it twice.
