@@ -1,14 +1,15 @@
 """Shuffling very many small records as a few compressed rows, one per destination bucket."""
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import zstandard
+from pyspark.sql import DataFrame
 
 from clicktide.llm.arrays import runs
 
-PARCEL = "bucket bigint, parcel binary"
+PARCEL = "bucket int, parcel binary"
 
 
 def pack(records: np.ndarray, buckets: np.ndarray) -> pa.RecordBatch:
@@ -19,10 +20,30 @@ def pack(records: np.ndarray, buckets: np.ndarray) -> pa.RecordBatch:
     compress = zstandard.ZstdCompressor(level=1).compress
     parcels = [compress(records[at : at + size].tobytes()) for at, size in zip(firsts, sizes)]
     return pa.record_batch(
-        {"bucket": buckets[firsts].astype(np.int64), "parcel": pa.array(parcels, pa.binary())}
+        {"bucket": buckets[firsts].astype(np.int32), "parcel": pa.array(parcels, pa.binary())}
     )
 
 
+def deliver(
+    parcels: DataFrame,
+    receive: Callable[[int, Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
+    schema: str,
+) -> DataFrame:
+    """Stream each bucket's parcels through ``receive``, which is also told the bucket.
+
+    Buckets are of like size, so they are dealt to the tasks in turn; hashing would pile them up.
+    """
+
+    def of_bucket(
+        key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
+    ) -> Iterator[pa.RecordBatch]:
+        return receive(key[0].as_py(), batches)
+
+    tasks = int(parcels.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    buckets = parcels.repartitionById(tasks, "bucket").groupBy("bucket")
+    return buckets.applyInArrow(of_bucket, schema)
+
+
 def unpack(batches: Iterable[pa.RecordBatch], dtype: np.dtype) -> Iterator[np.ndarray]:
     """The records of one parcel after another."""
     decompress = zstandard.ZstdDecompressor().decompress

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from clicktide.llm.anchors import Pieces, Windows
 from clicktide.llm.arrays import mix, offsets_of, ranges, runs, slices
-from clicktide.llm.parcels import PARCEL, lots, pack, unpack
+from clicktide.llm.parcels import PARCEL, deliver, lots, pack, unpack
 from clicktide.llm.spans import CUT, cut, merge_spans
 from clicktide.llm.suffix_array import suffix_arrays
 from clicktide.llm.suspects import address, find_suspects
@@ -73,7 +73,8 @@ def cut_repeats(
     texts = docs.where(F.isnotnull("doc_id") & (F.octet_length("text") >= min_length))
     texts = texts.select(*identity, "text")
     total_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    buckets = max(int(spark.conf.get("spark.sql.shuffle.partitions")), total_bytes // bucket_bytes)
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    buckets = tasks * max(round(total_bytes / bucket_bytes / tasks), 1)
 
     scratch, matcher = Scratch(spark, "substrings"), _Matcher(windows, buckets)
     with overridden(spark, _FRUGAL):
@@ -127,13 +128,7 @@ class _Matcher:
         return np.dtype([*head, ("windows", "i4"), ("content", "<u8", (words,))])
 
     def repeated_spans(self, suspects: DataFrame) -> DataFrame:
-        def receive(
-            key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
-        ) -> Iterator[pa.RecordBatch]:
-            return self._receive(key[0].as_py(), batches)
-
-        parcels = suspects.mapInArrow(self._send, PARCEL)
-        return parcels.groupBy("bucket").applyInArrow(receive, _SPAN)
+        return deliver(suspects.mapInArrow(self._send, PARCEL), self._receive, _SPAN)
 
     def _send(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         excerpts = (found for part in in_portions(batches) for found in self._excerpts(part))

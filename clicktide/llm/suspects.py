@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from clicktide.llm.anchors import Windows
 from clicktide.llm.arrays import runs
-from clicktide.llm.parcels import PARCEL, lots, pack, unpack
+from clicktide.llm.parcels import PARCEL, deliver, lots, pack, unpack
 from clicktide.llm.texts import Texts, in_portions, span_hashes
 from clicktide.operators.joins import lookup
 from clicktide.scratch import Scratch
@@ -44,19 +44,16 @@ def find_suspects(
             # Known suspects merely pass through, in negative buckets that are spread by row.
             yield pack(suspects, -1 - suspects["row"] % buckets)
 
-    def receive(
-        key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
-    ) -> Iterator[pa.RecordBatch]:
+    def receive(bucket: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         undecided = np.empty(0, _SIGHTING)
         for lot in lots(unpack(batches, _SIGHTING), _LOT_BYTES):
-            if key[0].as_py() >= 0:
+            if bucket >= 0:
                 lot, undecided = _settle(np.concatenate([undecided, lot]), crowd)
             yield _as_rows(lot)
         yield _as_rows(undecided[undecided["shape"] == 0])
 
     schema = ", ".join(f"{name} bigint" for name in _FOUND)
-    parcels = texts.mapInArrow(send, PARCEL)
-    found = scratch.save(parcels.groupBy("bucket").applyInArrow(receive, schema))
+    found = scratch.save(deliver(texts.mapInArrow(send, PARCEL), receive, schema))
     crowded = scratch.save(found.where("place = 0").select("anchor", F.lit(-1).alias("sign")))
     suspects = scratch.save(
         lookup(found.where("place > 0"), crowded, ["anchor"], "left")
