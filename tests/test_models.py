@@ -79,7 +79,7 @@ def test_retraining_follows_the_clock_and_swaps_models(spark, sample_archive, mo
         assert before.train_users < after.train_users
         assert after.scoring_version == before.model_version
         assert after.model_version == before.model_version + after.is_promoted
-    assert any(trial.is_promoted and trial.scoring_version > 1 for trial in trials[:-1])
+    assert any(trial.is_promoted and trial.champion_auc > 0.5 for trial in trials[:-1])
     assert all(trial.champion_auc != 0.5 for trial in trials)
     assert trials[-1].champion_auc > 0.8
 
@@ -88,6 +88,20 @@ def test_retraining_follows_the_clock_and_swaps_models(spark, sample_archive, mo
         assert run() == trials
 
 
+def test_a_trained_model_is_replaced_while_clicks_still_flow(spark, sample_archive, tmp_path):
+    # Made-up wrong verdicts from before the feed train the first model; real ones overturn them.
+    reviews = Archive(spark, sample_archive).reviews()
+    misleading = {"is_fraud": ~F.col("is_fraud"), "reviewed_at": F.timestamp_millis(F.lit(T0))}
+    early = reviews.orderBy("reviewed_at", "review_id").limit(100).withColumns(misleading)
+    reviews.union(early).write.parquet(f"{tmp_path}/fraud_reviews.parquet")
+    for name in ("click_feed.parquet", "click_log.parquet"):
+        (tmp_path / name).symlink_to(f"{sample_archive}/{name}")
+    trials = learning.fraud_model_refresh(spark, str(tmp_path), hours=24)
+    first, second = trials.sort("as_of_ms").collect()
+    assert first.champion_auc < 0.5 and first.is_promoted
+    assert (first.scoring_version, second.scoring_version) == (1, 2)
+
+
 def test_live_profiles_equal_batch_profiles_of_the_past(spark):
     rows = [
         logged(T0 + n % 2 * DAY_MS, f"u{n % 2}", str(n % 3), str(n % 7), arrived=T0 + n * 700)
