@@ -2,7 +2,7 @@
 
 Only a document longer than a sequence is cut (Ding et al., 2024). The chunks are dealt at random
 into pools of bounded size, which spreads every source and cluster evenly, and each pool is packed
-on its own, longest chunk first.
+on its own, longest chunk first. Chunks that nothing tells apart go to the pools in turn.
 """
 
 import math
@@ -15,15 +15,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clicktide.llm.texts import word_count
+from clicktide.operators.joins import lookup
+from clicktide.operators.ordered import with_running_total
 from clicktide.scratch import Scratch
 
 CAPACITY = 2048
 MAX_PER_SOURCE = 4
 POOL_SIZE = 4096
 
+_NUMBERED_AT_ONCE = 2**16
+_CHUNK = ["serial", "doc_id", "chunk", "doc_offset", "length"]
 _PLACED = (
-    "doc_id bigint, chunk bigint, doc_offset bigint, length bigint, bin_id bigint,"
-    " bin_offset bigint"
+    "serial bigint, doc_id bigint, chunk bigint, doc_offset bigint, length bigint,"
+    " bin_id bigint, bin_offset bigint"
 )
 
 
@@ -47,34 +51,67 @@ def pack_documents(
     A document with no tokens, or a null length, has one chunk of length 0 in no bin. A null source
     or cluster conflicts with nothing. Repeated rows and rows without an id are packed like others.
     """
-    if capacity < 1 or max_per_source < 1:
-        raise ValueError("capacity and max_per_source must be positive")
-    tokens = (word_count() if length is None else length).cast("bigint").alias("tokens")
-    last_chunk = F.expr(f"greatest(tokens - 1, 0) DIV {capacity:d}")
-    rest = F.greatest(F.col("tokens") - F.col("doc_offset"), F.lit(0))
-    chunks, count = Scratch(docs.sparkSession, "packing").save_counted(
-        docs.select(F.col("doc_id").cast("bigint"), tokens, _key(source), _key(cluster))
-        .toDF("doc_id", "tokens", "source", "cluster")
-        .withColumn("chunk", F.explode(F.sequence(F.lit(0), last_chunk)))
+    length = word_count() if length is None else length
+    chunks, count = _cut(docs.select(_described(cluster, source), length.alias("size")), capacity)
+    return _placed(chunks, count, capacity, max_per_source, pool_size).drop("serial")
+
+
+def _described(cluster: Column | str, source: Column | str) -> Column:
+    doc_id = F.col("doc_id").cast("bigint").alias("doc_id")
+    keys = [_key(cluster).alias("cluster"), _key(source).alias("source")]
+    return F.struct(doc_id, *keys).alias("doc")
+
+
+def _cut(docs: DataFrame, capacity: int, *extras: Column) -> tuple[DataFrame, int]:
+    """Save and count the chunks of rows with a ``doc`` and a ``size``, each with a ``serial``."""
+    if capacity < 1:
+        raise ValueError("capacity must be positive")
+    last_chunk = F.expr(f"greatest(CAST(size AS BIGINT) - 1, 0) DIV {capacity:d}")
+    rest = F.greatest(F.col("size").cast("bigint") - F.col("doc_offset"), F.lit(0))
+    return Scratch(docs.sparkSession, "chunks").save_counted(
+        docs.withColumn("chunk", F.explode(F.sequence(F.lit(0), last_chunk)))
         .withColumn("doc_offset", F.col("chunk") * capacity)
         .withColumn("length", F.least(rest, F.lit(capacity)))
+        .select("doc.*", "chunk", "doc_offset", "length", *extras)
+        .withColumn("serial", F.monotonically_increasing_id())
     )
 
+
+def _placed(
+    chunks: DataFrame, count: int, capacity: int, max_per_source: int, pool_size: int
+) -> DataFrame:
+    if max_per_source < 1:
+        raise ValueError("max_per_source must be positive")
+
     def pack_pool(key: tuple[pa.Scalar, ...], pool: pa.Table) -> pa.Table:
         ties = [(name, "ascending") for name in ("doc_id", "chunk", "cluster", "source")]
         pool = pool.sort_by([("length", "descending"), *ties])
         items = zip(pool["length"].to_pylist(), _bits(pool["source"]), _bits(pool["cluster"]))
         bins, offsets = np.array(list(best_fit(list(items), capacity, max_per_source))).T
-        placed = pool.select(["doc_id", "chunk", "doc_offset", "length"])
-        placed = placed.append_column("bin_id", [key[0].as_py() << 32 | bins])
+        placed = pool.select(_CHUNK).append_column("bin_id", [key[0].as_py() << 32 | bins])
         return placed.append_column("bin_offset", [offsets])
 
-    pool = F.pmod(F.xxhash64("doc_id", "chunk"), F.lit(max(math.ceil(count / pool_size), 1)))
-    tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    pools = chunks.where("length > 0").withColumn("pool", pool).repartition(tasks, "pool")
-    empty = chunks.where("length = 0").select("doc_id", "chunk", "doc_offset", "length")
+    filled = chunks.where("length > 0").select(*_CHUNK, "cluster", "source")
+    tasks = int(chunks.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    pools = _pooled(filled, max(math.ceil(count / pool_size), 1)).repartition(tasks, "pool")
     placed = pools.groupBy("pool").applyInArrow(pack_pool, _PLACED)
-    return placed.unionByName(empty, allowMissingColumns=True)
+    return placed.unionByName(chunks.where("length = 0").select(_CHUNK), allowMissingColumns=True)
+
+
+def _pooled(chunks: DataFrame, pools: int) -> DataFrame:
+    """Add ``pool``: by a hash of all that is known of a chunk, and the next for each repeat."""
+    chunks = chunks.withColumn("hash", F.xxhash64("doc_id", "chunk", "length", "cluster", "source"))
+    repeated, count = Scratch(chunks.sparkSession, "repeats").save_counted(
+        chunks.groupBy("hash").count().where("count > 1").select("hash")
+    )
+    chunks = chunks.withColumn("repeat", F.lit(1))
+    if count:
+        repeats = lookup(chunks, repeated, ["hash"], "left_semi")
+        repeats = with_running_total(
+            repeats, ["hash"], "serial", "repeat", _NUMBERED_AT_ONCE, "repeat"
+        )
+        chunks = lookup(chunks, repeated, ["hash"], "left_anti").unionByName(repeats)
+    return chunks.withColumn("pool", (F.pmod("hash", F.lit(pools)) + F.col("repeat")) % pools)
 
 
 class _Bin:

@@ -64,6 +64,19 @@ def test_a_hot_source_and_a_hot_cluster_are_kept_apart(spark):
     assert bag(placed) == bag(packed(documents(spark, rows[::-1]).repartition(5)))
 
 
+def test_a_missing_or_repeated_id_overfills_no_pool(spark):
+    rows = [(None, str(n), "", "a", 1 + n % 50) for n in range(600)]
+    rows += [(7, "copy", "", "b", 30)] * 600 + [(n, str(-n), "", "c", 9) for n in range(600)]
+
+    def packed(docs):
+        return pack_documents(docs, F.col("n_chars"), capacity=100, pool_size=200).collect()
+
+    placed = packed(documents(spark, rows))
+    pools = Counter(chunk.bin_id >> 32 for chunk in placed)
+    assert pools.total() == len(rows) and max(pools.values()) < 260
+    assert bag(placed) == bag(packed(documents(spark, rows[::-1]).repartition(5)))
+
+
 def test_every_word_of_odd_rows_is_placed_once(spark):
     placed = pack_documents(cluttered(documents(spark, odd_rows())), capacity=500).collect()
     expected = [
