@@ -5,7 +5,9 @@ such difference caps their inner product. Candidates are scored in the order of
 cap can reach the k-th best score.
 
 Queries and candidates are dealt into blocks of bounded size, and each pair of blocks is searched on
-its own. Nothing is broadcast, and only ``k`` rows per query leave a block.
+its own. Nothing is broadcast, and only ``k`` rows per query leave a block. Blocks are large, because
+each is shuffled once per block of the other side. Pivot tables are small, to stay in the cache, and
+a query takes its best scores along from one table of a block to the next.
 """
 
 import math
@@ -16,9 +18,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clicktide.operators.ordered import top_n
+from clicktide.scratch import Scratch
 
 PIVOTS = 24
-BLOCK_SIZE = 4096
+TABLE_SIZE = 4096
+
+# The components of all vectors of a block, each vector counting for at least so many.
+BLOCK_COMPONENTS = 2**21
+_LEAST_WIDTH = 32
 
 # Up to this squared length, all scores and squared distances fit 64 bits.
 MAX_SQUARED_NORM = 2.0**60
@@ -27,6 +34,13 @@ MAX_SQUARED_NORM = 2.0**60
 _SLACK = 1e-12
 _HIT = ("query_id", "vec_id", "score")
 
+# Ids and their scores, best first.
+Hits = tuple[np.ndarray, np.ndarray]
+_NO_HITS = (np.empty(0, np.int64), np.empty(0, np.int64))
+
+# Pairs of blocks reach their tasks by hash, so it takes several each to keep all tasks busy.
+_PAIRS_PER_TASK = 4
+
 
 def quantized(vector: Column | str, scale: int = 256) -> Column:
     """``floor(scale * x)`` of each component; null if any is null, infinite or not a number."""
@@ -39,7 +53,7 @@ def top_k(
     candidates: DataFrame,
     k: int,
     pivots: int = PIVOTS,
-    block_size: int = BLOCK_SIZE,
+    block_size: int | None = None,
 ) -> DataFrame:
     """Each query's ``k`` best candidates, as ``query_id``, ``rank``, ``vec_id`` and ``score``.
 
@@ -48,15 +62,27 @@ def top_k(
     also a repeated one, while queries with one id share one ranking.
 
     Rows take no part if the id, the vector or a component is null, or if the vector is longer than
-    ``MAX_SQUARED_NORM`` allows.
+    ``MAX_SQUARED_NORM`` allows. ``pivots`` and ``block_size`` only shape the work; by default a
+    block has as many vectors as ``BLOCK_COMPONENTS`` allows.
     """
     if k < 1 or pivots < 1:
         raise ValueError("k and pivots must be positive")
-    queries, candidates = _usable(queries).distinct(), _usable(candidates)
-    rows, columns = (max(math.ceil(side.count() / block_size), 1) for side in (queries, candidates))
+    scratch = Scratch(queries.sparkSession, "search")
+    # Saved numbers spread even a much-repeated row, and stay the same when a task is run again.
+    (queries, n_queries), (candidates, n_candidates) = (
+        scratch.save_counted(
+            side.withColumns({"serial": F.monotonically_increasing_id(), "width": F.size("vector")})
+        )
+        for side in (_usable(queries).distinct(), _usable(candidates))
+    )
+    if block_size is None:
+        width = queries.union(candidates).agg(F.max("width")).first()[0] or 0
+        block_size = max(BLOCK_COMPONENTS // max(width, _LEAST_WIDTH), 1)
+    tasks = int(queries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    rows, columns = grid(n_queries, n_candidates, block_size, tasks)
 
     def own(blocks: int) -> Column:
-        return F.pmod(F.xxhash64("vec_id"), F.lit(blocks))
+        return F.pmod(F.xxhash64("serial"), F.lit(blocks))
 
     def every(blocks: int) -> Column:
         return F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(blocks - 1)))
@@ -64,17 +90,19 @@ def top_k(
     def search(tile: pa.Table) -> pa.Table:
         ids, vectors = tile["vec_id"].to_numpy(), _padded(tile["vector"].combine_chunks())
         is_query = tile["is_query"].to_numpy()
+        asking, others = np.flatnonzero(is_query), np.flatnonzero(~is_query)
+        best = [_NO_HITS] * len(asking)
+        for start in range(0, len(others), TABLE_SIZE):
+            some = others[start : start + TABLE_SIZE]
+            table = PivotTable(ids[some], vectors[some], pivots)
+            best = [table.search(vectors[n], k, ids[n], so_far) for n, so_far in zip(asking, best)]
         hits = [np.empty((len(_HIT), 0), np.int64)]
-        if not is_query.all():
-            table = PivotTable(ids[~is_query], vectors[~is_query], pivots)
-            for query_id, query in zip(ids[is_query], vectors[is_query]):
-                found, scores = table.search(query, k, query_id)
-                hits.append(np.array([np.full(len(found), query_id), found, scores]))
+        for query_id, (found, scores) in zip(ids[asking], best):
+            hits.append(np.array([np.full(len(found), query_id), found, scores]))
         return pa.table(list(np.concatenate(hits, axis=1)), _HIT)
 
-    asked = queries.select("*", F.lit(True), own(rows), every(columns))
-    offered = candidates.select("*", F.lit(False), every(rows), own(columns))
-    tasks = int(queries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    asked = queries.select("vec_id", "vector", F.lit(True), own(rows), every(columns))
+    offered = candidates.select("vec_id", "vector", F.lit(False), every(rows), own(columns))
     hits = (
         asked.union(offered)
         .toDF("vec_id", "vector", "is_query", "row", "column")
@@ -86,6 +114,15 @@ def top_k(
     return best.select("query_id", "rank", "vec_id", "score")
 
 
+def grid(queries: int, candidates: int, block_size: int, tasks: int) -> tuple[int, int]:
+    """Into how many blocks to deal either side: few, but enough to occupy all tasks."""
+    while True:
+        rows, columns = (max(math.ceil(side / block_size), 1) for side in (queries, candidates))
+        if rows * columns >= _PAIRS_PER_TASK * tasks or block_size <= TABLE_SIZE:
+            return rows, columns
+        block_size //= 2
+
+
 class PivotTable:
     """A block of vectors with their distances to pivots that are chosen farthest first.
 
@@ -103,12 +140,12 @@ class PivotTable:
             nearest = np.minimum(nearest, distances[-1])
         self._pivots, self._table = np.array(chosen), np.array(distances)
 
-    def search(self, query: np.ndarray, k: int, own_id: int) -> tuple[np.ndarray, np.ndarray]:
-        """The ids and scores of the best ``k`` vectors that do not have ``own_id``."""
-        caps = self._caps(query)
-        waiting = np.argsort(-caps)
-        waiting = waiting[self._ids[waiting] != own_id]
-        ids, scores, step = np.empty(0, np.int64), np.empty(0, np.int64), 2 * k
+    def search(self, query: np.ndarray, k: int, own_id: int, so_far: Hits = _NO_HITS) -> Hits:
+        """The best ``k`` of the hits ``so_far`` and of the vectors that do not have ``own_id``."""
+        (ids, scores), caps = so_far, self._caps(query)
+        bar = scores[-1] if len(scores) == k else -np.inf
+        waiting = np.flatnonzero((caps >= bar) & (self._ids != own_id))
+        waiting, step = waiting[np.argsort(-caps[waiting])], 2 * k
         while len(waiting):
             rows, waiting, step = waiting[:step], waiting[step:], 4 * step
             found = self._vectors.take(rows, axis=0) @ query

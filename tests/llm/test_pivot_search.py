@@ -7,8 +7,8 @@ import duckdb
 import numpy as np
 import pytest
 
-from clicktide.llm import queries
-from clicktide.llm.pivot_search import PivotTable, quantized, top_k
+from clicktide.llm import pivot_search, queries
+from clicktide.llm.pivot_search import PivotTable, grid, quantized, top_k
 from tests.llm.corpora import cluttered
 from tests.support import bag
 
@@ -44,6 +44,38 @@ def test_pivots_spare_most_of_the_scoring_in_clustered_data():
     assert table.scored < 200
 
 
+def test_hits_from_an_earlier_table_eliminate_a_distant_one():
+    rng = np.random.default_rng(1)
+    near, far = (sign * 100 + rng.integers(-3, 4, (500, 8)) for sign in (1, -1))
+    so_far = PivotTable(np.arange(500), near).search(near[0], 5, own_id=0)
+    table = PivotTable(np.arange(500, 1000), far)
+    assert np.array_equal(table.search(near[0], 5, 0, so_far), so_far) and table.scored == 0
+
+
+def test_a_much_repeated_row_overfills_no_block_of_several_tables(spark, monkeypatch):
+    padded = pivot_search._padded
+
+    def bounded(vectors):
+        if len(vectors) > 170:
+            raise MemoryError(f"{len(vectors)} vectors in one task")
+        return padded(vectors)
+
+    monkeypatch.setattr(pivot_search, "_padded", bounded)
+    monkeypatch.setattr(pivot_search, "TABLE_SIZE", 3)
+    rng = random.Random(3)
+    rows = [(n, [rng.randint(-3, 3) for _ in range(4)]) for n in range(400)]
+    rows += [(7, [3, 3, 3, 3])] * 300
+    vectors = spark.createDataFrame(rows, VECTOR)
+    found = top_k(vectors.where("vec_id % 20 = 0"), vectors, 5, block_size=100)
+    assert bag(found) == bag(brute_force(rows[:400:20], rows, 5))
+
+
+def test_blocks_shrink_only_to_occupy_idle_tasks():
+    assert grid(2**20, 2**26, 2**15, tasks=1000) == (32, 2048)
+    assert grid(2**10, 2**18, 2**15, tasks=8) == (1, 32)
+    assert grid(0, 0, 2**15, tasks=8) == (1, 1)
+
+
 def test_odd_vectors_have_defined_results(spark):
     unusable = [None, [None, 1.0], [math.nan, 1.0], [1.0, -math.inf], [1e30, 1.0]]
     usable = [(0, [0.5, -0.001]), (1, []), (2, [1.0]), (3, [0.0, -1.0, 9.0])]
