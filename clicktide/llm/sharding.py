@@ -3,6 +3,7 @@
 Records are ordered by a hash of their group and then by id. Keys are sampled in proportion to their
 records' size, and the sample's quantiles cut that order into ranges. The ranges are measured, and
 overfull ones are sampled and subdivided again, so even one huge group is spread over many tasks.
+Records that share both group and id are numbered first if there are enough to overfill a range.
 A shard is a run of consecutive ranges; the range in which it ends is divided at the very record.
 """
 
@@ -47,10 +48,17 @@ def assign_shards(
         raise ValueError("there must be at least one shard")
     size = F.greatest(size, F.lit(1)).cast("bigint").alias("size")
     ordered_id = F.col("doc_id").cast("bigint").bitwiseXOR(F.lit(-(2**63)))
-    digits = (F.lpad(F.hex(part), 16, "0") for part in (F.xxhash64(group), ordered_id))
-    records = rows.select(F.concat_ws("", *digits).alias("key"), size, F.struct("*").alias("row"))
-    keys = Scratch(rows.sparkSession, "shards").save(records.drop("row"))
+    key = _digits(F.xxhash64(group), ordered_id).alias("key")
+    records = rows.select(key, size, F.struct("*").alias("row"))
+    scratch = Scratch(rows.sparkSession, "shards")
+    keys = scratch.save(records.drop("row"))
     splitters, census = choose_ranges(keys, shards * RANGES_PER_SHARD, samples_per_range)
+    if any(census["is_tied"].to_pylist()):
+        # The numbers hold only once they are saved. The dash keeps a null id ahead of all others.
+        number = _digits(F.col("size"), F.monotonically_increasing_id())
+        records = scratch.save(records.withColumn("key", F.concat_ws("-", "key", number)))
+        keys = records.drop("row")
+        splitters, census = choose_ranges(keys, shards * RANGES_PER_SHARD, samples_per_range)
 
     bytes_before, rows_before = (offsets_of(census[name].to_numpy()) for name in ("bytes", "rows"))
     openings = {"range": census["range"], "offset": bytes_before[:-1], "position": rows_before[:-1]}
@@ -85,7 +93,8 @@ def choose_ranges(
 ) -> tuple[np.ndarray, pa.Table]:
     """Splitters for rows of ``key`` and ``size``, and each ``range``'s ``bytes`` and ``rows``.
 
-    In the end no range weighs over twice its due, unless it consists of a single key.
+    In the end no range weighs over twice its due, unless it consists of a single key. Such a range
+    ``is_tied`` if it has several rows.
     """
     keys = keys.withColumn("weight", F.col("size") + _ROW_BYTES)
     total = keys.agg(F.sum("weight")).first()[0] or 1
@@ -101,15 +110,25 @@ def choose_ranges(
         )
         splitters = np.union1d(splitters, _quantiles(sample.toArrow().sort_by("key"), due))
         ranged = keys.withColumn("range", _range_of(splitters))
-        is_overfull = (F.sum("weight") > 2 * due) & (F.min("key") < F.max("key"))
-        measures = [F.sum("size").alias("bytes"), F.count("*").alias("rows")]
-        census = ranged.groupBy("range").agg(*measures, is_overfull.alias("is_overfull")).toArrow()
+        is_heavy = F.sum("weight") > 2 * due
+        measures = [
+            F.sum("size").alias("bytes"),
+            F.count("*").alias("rows"),
+            (is_heavy & (F.min("key") < F.max("key"))).alias("is_overfull"),
+            (is_heavy & (F.count("*") > 1)).alias("is_tied"),
+        ]
+        census = ranged.groupBy("range").agg(*measures).toArrow()
         overfull = census["range"].filter(census["is_overfull"]).to_pylist()
         if not overfull:
             return splitters, census.sort_by("range")
         undivided = ranged.where(F.col("range").isin(overfull))
 
 
+def _digits(*numbers: Column) -> Column:
+    """Text that sorts like the unsigned numbers, of which nulls are left out."""
+    return F.concat_ws("", *(F.lpad(F.hex(number), 16, "0") for number in numbers))
+
+
 def _quantiles(sample: pa.Table, due: float) -> np.ndarray:
     """The keys at each multiple of ``due``. A key that outweighs it gets a range to itself."""
     keys, weights = np.array(sample["key"].to_pylist(), "S"), sample["weight"].to_numpy()

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from clicktide.llm import queries
+from clicktide.llm import queries, sharding
 from clicktide.llm.sharding import assign_shards, choose_ranges, write_shards
 from tests.llm.corpora import cluttered, documents, odd_rows
 from tests.support import bag, frame
@@ -50,6 +50,22 @@ def test_overfull_ranges_are_subdivided_down_to_single_keys(spark):
     assert largest == 1000 and sum(others) == 1999 and max(others) <= 2 * 3000 / 60
 
 
+def test_records_that_share_group_and_id_overfill_no_range(spark, monkeypatch):
+    largest = []
+
+    def measuring(*arguments):
+        splitters, census = choose_ranges(*arguments)
+        largest.append(max(census["rows"].to_pylist()))
+        return splitters, census
+
+    monkeypatch.setattr(sharding, "choose_ranges", measuring)
+    ids = [None] * 1000 + [-(2**63)] * 1000 + list(range(1000))
+    docs = documents(spark, [(doc_id, "copy", "en", "web", 9) for doc_id in ids])
+    rows = assign_shards(docs, 3, "n_chars", "text").select("shard", "slot", "doc_id").collect()
+    assert sorted(rows) == [(*divmod(n, 1000), doc_id) for n, doc_id in enumerate(ids)]
+    assert largest[-1] <= 2 * len(ids) / (3 * sharding.RANGES_PER_SHARD)
+
+
 def test_odd_rows_all_get_a_slot_and_can_be_written(spark, tmp_path):
     docs = cluttered(documents(spark, odd_rows()))
     write_shards(assign_shards(docs, 4, F.octet_length("text"), "text"), f"{tmp_path}/shards")
