@@ -56,6 +56,36 @@ def pack_documents(
     return _placed(chunks, count, capacity, max_per_source, pool_size).drop("serial")
 
 
+def build_sequences(
+    docs: DataFrame,
+    tokens: Column | str,
+    cluster: Column | str = "text",
+    source: Column | str = "source",
+    capacity: int = CAPACITY,
+    max_per_source: int = MAX_PER_SOURCE,
+    pool_size: int = POOL_SIZE,
+) -> DataFrame:
+    """Fill the bins of ``pack_documents`` with each document's array of ``tokens``.
+
+    Returns a row per bin: ``bin_id``, its unpadded ``tokens``, and its ``chunks`` in order, each
+    with ``bin_offset``, ``length``, ``doc_id`` and ``doc_offset``, from which to mask attention.
+    A document whose array is null or empty is in no bin. The tokens are computed once.
+    """
+    docs = docs.select(_described(cluster, source), tokens).toDF("doc", "tokens")
+    start, length = (F.col(name).cast("int") for name in ("doc_offset", "length"))
+    own = F.slice("tokens", start + 1, length).alias("tokens")
+    chunks, count = _cut(docs.withColumn("size", F.size("tokens")), capacity, own)
+    place = F.struct("bin_offset", "length", "doc_id", "doc_offset").alias("place")
+    return (
+        _placed(chunks, count, capacity, max_per_source, pool_size)
+        .where("length > 0")
+        .join(chunks.select("serial", "tokens"), "serial")
+        .groupBy("bin_id")
+        .agg(F.sort_array(F.collect_list(F.struct(place, "tokens"))).alias("parts"))
+        .selectExpr("bin_id", "flatten(parts.tokens) AS tokens", "parts.place AS chunks")
+    )
+
+
 def _described(cluster: Column | str, source: Column | str) -> Column:
     doc_id = F.col("doc_id").cast("bigint").alias("doc_id")
     keys = [_key(cluster).alias("cluster"), _key(source).alias("source")]

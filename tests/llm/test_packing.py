@@ -8,7 +8,13 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from clicktide.llm import queries
-from clicktide.llm.packing import CAPACITY, MAX_PER_SOURCE, best_fit, pack_documents
+from clicktide.llm.packing import (
+    CAPACITY,
+    MAX_PER_SOURCE,
+    best_fit,
+    build_sequences,
+    pack_documents,
+)
 from tests.llm.corpora import cluttered, documents, odd_rows
 from tests.support import bag
 
@@ -87,8 +93,29 @@ def test_every_word_of_odd_rows_is_placed_once(spark):
     assert bag((*chunk[:4], chunk.bin_id is not None) for chunk in placed) == bag(expected)
 
 
+def test_sequences_follow_the_plan_and_hold_every_token_once(spark):
+    docs = cluttered(documents(spark, odd_rows()))
+    words = F.array_remove(F.split("text", " "), "")
+    places, contents = [], []
+    for bin_id, tokens, chunks in build_sequences(docs, words, capacity=500).collect():
+        assert len(tokens) == sum(chunk.length for chunk in chunks) <= 500
+        for start, length, doc_id, doc_offset in chunks:
+            places.append((doc_id, doc_offset, length, bin_id, start))
+            contents.append((doc_id, doc_offset, *tokens[start : start + length]))
+
+    plan = pack_documents(docs, F.size(words), capacity=500)
+    assert bag(places) == bag(plan.where("length > 0").drop("chunk"))
+    split = [(row[0], [word for word in (row[1] or "").split(" ") if word]) for row in odd_rows()]
+    assert bag(contents) == bag(
+        (doc_id, start, *tokens[start : start + 500])
+        for doc_id, tokens in split
+        for start in range(0, len(tokens), 500)
+    )
+
+
 def test_no_documents_give_no_rows(spark):
     assert pack_documents(documents(spark, [])).isEmpty()
+    assert build_sequences(documents(spark, []), F.split("text", " ")).isEmpty()
 
 
 def test_the_query_wastes_little_space(spark, sample_archive):
