@@ -8,7 +8,7 @@ saved to shared scratch space, so losing an executor never sends a computation b
 from functools import reduce
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clicktide.operators.blacklist import only_listed, with_listed
@@ -18,11 +18,26 @@ from clicktide.scratch import Scratch
 # Iterations that run as one query share their shuffles of the links.
 _ITERATIONS_PER_SAVE = 5
 
+# A search or peeling that outlasts this many steps is probably creeping along chains, which are
+# then taken whole. That costs a few passes of its own, and never affects a result.
+PATIENCE = 12
+
 
 def user_ip_links(clicks: DataFrame) -> DataFrame:
     return clicks.select("user_id", "ip").distinct()
 
 
+def _member(kind: str, column: str) -> Column:
+    return F.struct(F.lit(kind).alias("member_kind"), F.col(column).alias("member_id"))
+
+
+def _arcs(links: DataFrame) -> DataFrame:
+    """Each link in both directions, from a ``member`` to the ``other``."""
+    user, ip = _member("user", "user_id"), _member("ip", "ip")
+    ends = (F.struct(a.alias("member"), b.alias("other")) for a, b in ((user, ip), (ip, user)))
+    return links.select(F.inline(F.array(*ends)))
+
+
 def component_roots(edges: DataFrame) -> DataFrame:
     """Point each ``node`` at the smallest of its connected component, its ``parent``.
 
@@ -80,12 +95,15 @@ def rings(clicks: DataFrame, blacklist: DataFrame) -> DataFrame:
     return lookup(members.select("user_id", "ring_id"), totals, ["ring_id"])
 
 
-def distance_to_listed(clicks: DataFrame, blacklist: DataFrame) -> DataFrame:
+def distance_to_listed(
+    clicks: DataFrame, blacklist: DataFrame, patience: int = PATIENCE
+) -> DataFrame:
     """Each user's ``hops`` over shared addresses to the nearest listed user, and who that is.
 
     A breadth-first search from all listed users at once. Each step starts from the users that the
     step before reached for the first time. Addresses with a single user take no part, and those
     that the search has passed are removed from the links whenever they make up half of them.
+    Beyond ``patience`` hops, the search leaps from junction to junction.
     """
     results, scratch = (Scratch(clicks.sparkSession, name) for name in ("distances", "search"))
     links = user_ip_links(clicks)
@@ -98,7 +116,7 @@ def distance_to_listed(clicks: DataFrame, blacklist: DataFrame) -> DataFrame:
     start = only_listed(users, blacklist).withColumn("nearest_listed", F.col("user_id"))
     levels = [results.save(start.withColumn("hops", F.lit(0)))]
     passed, passed_links = [open_links.select("ip").limit(0)], 0
-    for hops in count(1):
+    for hops in range(1, patience + 1):
         # A level's addresses either led to it or are new, and the users of new ones likewise.
         addresses = lookup(open_links, levels[-1], ["user_id"]).groupBy("ip").agg(nearest)
         addresses = scratch.save(addresses.join(passed[-1], "ip", "left_anti"))
@@ -113,10 +131,72 @@ def distance_to_listed(clicks: DataFrame, blacklist: DataFrame) -> DataFrame:
             open_links, size = scratch.save_counted(open_links)
             scratch.keep_only(open_links)
             passed, passed_links = passed[:1], 0
+    else:
+        open_links = lookup(open_links, reduce(DataFrame.union, passed), ["ip"], "left_anti")
+        levels.append(_beyond(levels[-1], open_links))
     found = reduce(DataFrame.union, levels)
     return users.join(found, "user_id", "left").select("user_id", "hops", "nearest_listed")
 
 
+def _beyond(level: DataFrame, links: DataFrame) -> DataFrame:
+    """All further levels at once, given the links of the addresses that are not yet passed.
+
+    Leaps differ in length, so a member passes its ``label`` on again whenever it gets a better one.
+    """
+    scratch = Scratch(links.sparkSession, "labels")
+    start = F.struct((2 * F.col("hops")).alias("links"), "nearest_listed").alias("label")
+    best = level.select(_member("user", "user_id").alias("member"), start)
+    best, improved = scratch.save_counted(best.withColumn("is_new", F.lit(True)))
+    if not improved:
+        return level
+    leaps = _leaps(_arcs(links), best.select("member"))
+    offer = F.col("label").withField("links", F.col("label.links") + F.col("length"))
+    while improved:
+        senders = scratch.save(best.where("is_new").selectExpr("member AS origin", "label"))
+        offers = lookup(leaps, senders, ["origin"]).select("target", offer, F.lit(True))
+        labels = best.withColumn("is_new", F.lit(False)).union(offers)
+        best = labels.groupBy("member").agg(F.min(F.struct("label", "is_new")).alias("least"))
+        best, improved = scratch.save_counted(best.select("member", "least.*"), "is_new")
+        scratch.keep_only(best)
+    users = best.where("member.member_kind = 'user'").select(
+        "member.member_id", "label.nearest_listed", (F.col("label.links") / 2).cast("int")
+    )
+    return users.toDF(*level.columns).join(level, "user_id", "left_anti")
+
+
+def _leaps(arcs: DataFrame, stops: DataFrame) -> DataFrame:
+    """Trace each arc into a ``target`` back to its ``origin``, which is ``length`` links away.
+
+    An origin is the nearest member that is one of the ``stops`` or has other than two links. Each
+    pass doubles the traced length (Wyllie, 1979). Once a pass finds no more origins, only closed
+    loops are left, which nothing can enter.
+    """
+    scratch = Scratch(arcs.sparkSession, "leaps")
+    inner = arcs.groupBy("member").agg(F.count("*"), F.min("other"), F.max("other"))
+    inner = inner.toDF("member", "degree", "low", "high").where("degree = 2")
+    behind = F.when(F.col("other") == F.col("low"), F.col("high")).otherwise(F.col("low"))
+    before = F.struct(behind.alias("member"), F.col("member").alias("other"))
+    walks = lookup(arcs, inner.join(stops, "member", "left_anti"), ["member"], "left").select(
+        F.struct("member", "other").alias("arc"),
+        F.col("member").alias("origin"),
+        F.lit(1).alias("length"),
+        F.when(F.isnotnull("degree"), before).alias("before"),
+    )
+    done, were_open = [], None
+    while True:
+        walks = walks.withColumn("is_open", F.isnotnull("before"))
+        walks, are_open = scratch.save_counted(walks, "is_open")
+        done.append(walks.where("NOT is_open").drop("is_open"))
+        if are_open in (0, were_open):
+            leaps = reduce(DataFrame.union, done)
+            return leaps.select("origin", F.col("arc.other").alias("target"), "length")
+        walks, were_open = walks.where("is_open").drop("is_open"), are_open
+        earlier = reduce(DataFrame.union, done, walks).select("arc", F.struct("*"))
+        walks = walks.join(earlier.toDF("before", "earlier"), "before").selectExpr(
+            "arc", "earlier.origin", "length + earlier.length AS length", "earlier.before"
+        )
+
+
 def spread_risk(
     clicks: DataFrame, blacklist: DataFrame, iterations: int = 10, damping: float = 0.85
 ) -> DataFrame:
@@ -146,24 +226,20 @@ def spread_risk(
     return users
 
 
-def dense_core(clicks: DataFrame, min_links: int = 3) -> DataFrame:
+def dense_core(clicks: DataFrame, min_links: int = 3, patience: int = PATIENCE) -> DataFrame:
     """The largest set of users and addresses in which each has ``min_links`` links to the others.
 
     Members with too few links are peeled off until none is left to remove. Only the degrees of
     their neighbours are updated. The links are counted and written anew when half of them are cut.
+    After every ``patience`` layers, chains that would go one member at a time go at once.
     """
     scratch = Scratch(clicks.sparkSession, "core")
-    user, ip = (
-        F.struct(F.lit(kind).alias("member_kind"), F.col(name).alias("member_id"))
-        for kind, name in (("user", "user_id"), ("ip", "ip"))
-    )
-    ends = (F.struct(a.alias("member"), b.alias("other")) for a, b in ((user, ip), (ip, user)))
-    arcs, is_settled = user_ip_links(clicks).select(F.inline(F.array(*ends))), False
+    arcs, is_settled = _arcs(user_ip_links(clicks)), False
     while not is_settled:
         degrees = arcs.groupBy("member").agg(F.count("*").alias("degree"))
         arcs, size = scratch.save_counted(lookup(arcs, degrees, ["member"]))
         scratch.keep_only(arcs)
-        removed, is_settled = _peel(arcs, size // 2, min_links, scratch)
+        removed, is_settled = _peel(arcs, size // 2, min_links, patience, scratch)
         for end in ("member", "other"):
             arcs = lookup(arcs.drop("degree"), removed.toDF(end), [end], "left_anti")
     return arcs.groupBy("member.member_kind", "member.member_id").agg(
@@ -171,7 +247,9 @@ def dense_core(clicks: DataFrame, min_links: int = 3) -> DataFrame:
     )
 
 
-def _peel(arcs: DataFrame, budget: int, min_links: int, scratch: Scratch) -> tuple[DataFrame, bool]:
+def _peel(
+    arcs: DataFrame, budget: int, min_links: int, patience: int, scratch: Scratch
+) -> tuple[DataFrame, bool]:
     """The members that go before ``budget`` arcs have, and whether no more will.
 
     Each link is two arcs, which carry the ``degree`` of their ``member``. ``touched`` has the
@@ -180,6 +258,7 @@ def _peel(arcs: DataFrame, budget: int, min_links: int, scratch: Scratch) -> tup
     is_weak = F.col("degree") < min_links
     touched = arcs.where(is_weak).select("member", "degree").distinct()
     touched, falling = scratch.save_counted(touched.withColumn("falls", F.lit(True)))
+    layers = count(1)
     while falling and (budget := budget - 2 * falling) > 0:
         # Saved apart, the few that fall are known to be small, so the arcs are not shuffled.
         fallen = scratch.save(touched.where("falls").selectExpr("member AS other"))
@@ -189,5 +268,30 @@ def _peel(arcs: DataFrame, budget: int, min_links: int, scratch: Scratch) -> tup
         touched = touched.unionByName(cut.drop("other"), allowMissingColumns=True).groupBy("member")
         touched = touched.agg((before - lost).alias("degree"), falls.alias("falls"))
         touched, falling = scratch.save_counted(touched, "falls")
+        if falling and next(layers) % patience == 0:
+            toppled = _topple(arcs, touched, min_links, scratch)
+            touched, falling = scratch.save_counted(toppled, "falls")
         scratch.keep_only(arcs, touched)
     return touched.where(is_weak).select("member"), not falling
+
+
+def _topple(arcs: DataFrame, touched: DataFrame, min_links: int, scratch: Scratch) -> DataFrame:
+    """``touched``, in which all members fall that are certain to follow those that do.
+
+    A member with no link to spare falls with any neighbour, and so does a connected group of them.
+    """
+
+    def with_touched(rows: DataFrame) -> DataFrame:
+        latest = [F.min("degree").alias("degree"), F.bool_or("falls").alias("falls")]
+        return touched.union(rows).groupBy("member").agg(*latest)
+
+    is_taut = F.col("degree") == min_links
+    frail = with_touched(arcs.where(is_taut).select("member", "degree", F.lit(False)))
+    frail = scratch.save(frail.where(is_taut | F.col("falls")))
+    edges = arcs.where("member > other").select("member", "other")
+    for end in edges.columns:
+        edges = lookup(edges, frail.select("member").toDF(end), [end], "left_semi")
+    roots = component_roots(edges.toDF("node", "parent")).toDF("member", "root")
+    groups = frail.join(roots, "member", "left").withColumn("root", F.coalesce("root", "member"))
+    doomed = lookup(groups, groups.where("falls").select("root").distinct(), ["root"], "left_semi")
+    return with_touched(doomed.select("member", F.lit(0), F.lit(True)))

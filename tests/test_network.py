@@ -1,7 +1,7 @@
 """Pair searches and graph algorithms against brute force, on shapes that make them work hard."""
 
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 from itertools import combinations
 
 import pytest
@@ -162,3 +162,53 @@ def test_a_long_chain_costs_its_own_links_and_not_those_of_the_rest(spark, saved
     saved.clear()
     assert graph.dense_core(clicks, min_links=2).count() == 1002
     assert sum(saved) < 2.3 * len(crowd)
+
+
+def test_a_chain_of_two_hundred_links_takes_few_steps(spark, saved):
+    crowd = [(f"c{n}", ip) for n in range(5000) for ip in ("x", "0")]
+    chain = [(f"t{n}", str(n + step)) for n in range(100) for step in (0, 1)]
+    clicks = frame(spark, "user_id string, ip string", crowd + chain)
+    distances = graph.distance_to_listed(clicks, users(spark, "c0"), patience=2)
+    along = [(f"t{n}", n + 1, "c0") for n in range(100)]
+    assert bag(distances) == bag([*along, *((f"c{n}", min(n, 1), "c0") for n in range(5000))])
+    assert len(saved) < 20 and sum(saved) < 2.4 * len(crowd)
+
+    saved.clear()
+    assert graph.dense_core(clicks, min_links=2, patience=2).count() == 5002
+    assert len(saved) < 20 and sum(saved) < 2.4 * len(crowd)
+
+
+@pytest.fixture(scope="module")
+def tangle() -> set[tuple[str, str]]:
+    """Chains that fork and rejoin, a closed loop, and a loop that hangs on a single address."""
+    rng = random.Random(6)
+    sizes = rng.choices([1, 2, 3], [2, 6, 1], k=70)
+    links = {(f"u{n}", str(ip)) for n, k in enumerate(sizes) for ip in rng.sample(range(70), k)}
+    for name, ips in (("closed", ["a", "b", "c"]), ("hanging", ["0", "d", "e"])):
+        links |= {(f"{name}{n}", ips[n - step]) for n in range(3) for step in (0, 1)}
+    return links
+
+
+def test_leaping_finds_the_distances_of_a_plain_search(spark, tangle):
+    listed = ["u1", "u20", "u33"]
+    best = {user: (0, user) for user in listed}
+    neighbours = [(a, b) for a, ip in tangle for b, same in tangle if ip == same]
+    for _ in tangle:
+        for a, b in neighbours:
+            if a in best:
+                offer = (best[a][0] + 1, best[a][1])
+                best[b] = min(best.get(b, offer), offer)
+    assert max(best.values())[0] > 3
+    clicks = frame(spark, "user_id string, ip string", tangle)
+    found = graph.distance_to_listed(clicks, users(spark, *listed), patience=1)
+    assert bag(found) == bag({(user, *best.get(user, (None, None))) for user, _ in tangle})
+
+
+def test_toppling_leaves_the_core_of_plain_peeling(spark, tangle):
+    links = tangle | {(f"c{n}", ip) for n in range(200) for ip in ("x", "1")}
+    clicks = frame(spark, "user_id string, ip string", links)
+    for _ in tangle:
+        degrees = Counter(member for link in links for member in zip(("user", "ip"), link))
+        links = {(a, b) for a, b in links if min(degrees["user", a], degrees["ip", b]) >= 2}
+    found = graph.dense_core(clicks, min_links=2, patience=1)
+    assert bag(found) == bag((*member, degree) for member, degree in degrees.items())
