@@ -4,6 +4,9 @@ Each stage takes the session, the documents that the stage before it kept, and t
 input tables. All but the last return documents with the columns that they were given.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +17,7 @@ from clicktide.llm.queries import is_held_out, read_table
 from clicktide.llm.simhash import drop_near_duplicates
 from clicktide.llm.substrings import remove_repeats
 from clicktide.scratch import Scratch
+from clicktide.session import get_session
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -59,3 +63,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         docs = scratch.save(stage(spark, docs, sf_dir))
         scratch.keep_only(docs)
     return docs
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    parser = argparse.ArgumentParser(description="Filter, deduplicate and pack a text corpus.")
+    parser.add_argument("tables", help="the folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="a new folder for each document's place in the sequences")
+    options = parser.parse_args(arguments)
+    run(get_session("corpus"), options.tables).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()

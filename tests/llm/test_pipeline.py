@@ -68,4 +68,5 @@ def test_the_whole_run_equals_its_stages_on_awkward_tables(spark, rows, tmp_path
     labels.write.parquet(f"{tmp_path}/labels.parquet")
     packed = stage_results(spark, docs, str(tmp_path), tmp_path)[-1]
     assert bool(packed) == bool(rows)
-    assert bag(corpus_pipeline.run(spark, str(tmp_path))) == bag(packed)
+    corpus_pipeline.main([str(tmp_path), f"{tmp_path}/output"])
+    assert bag(spark.read.parquet(f"{tmp_path}/output")) == bag(packed)
