@@ -1,5 +1,6 @@
 """Estimates from summaries whose size does not grow with the traffic."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
@@ -9,8 +10,8 @@ from clicktide.functions.network import subnet
 from clicktide.functions.sketches import sketch_of
 from clicktide.functions.time import floor_to, utc_date, window_ends
 
-# The most per-task summaries of frequent values that are merged in one place.
-_MAX_SUMMARIES = 8192
+# So many tasks' summaries of frequent values are merged before they meet those of the others.
+_FAN_IN = 1024
 
 
 def daily_user_sketches(clicks: DataFrame, *keys: str) -> DataFrame:
@@ -70,21 +71,13 @@ def accounts_per_subnet(clicks: DataFrame) -> DataFrame:
 def frequent_values(clicks: DataFrame, fields: Sequence[str], min_share: float) -> DataFrame:
     """The values that fill more than ``min_share`` of the rows of each field, with their counts.
 
-    A first pass keeps about ``2 / min_share`` counters per field and task (Misra and Gries) and
-    cannot miss such a value in any row order. A second pass counts only those candidates, which
-    are few enough to broadcast, and drops the false ones.
+    A first pass finds at most ``2 / min_share`` candidates per field, few enough to broadcast. A
+    second pass counts only those, and drops the false ones. ``min_share`` may go down to 0.00001.
     """
-    summarised = clicks.select(*fields).coalesce(_MAX_SUMMARIES)
-    candidates = (
-        summarised.freqItems(list(fields), min_share / 2)
-        .toDF(*fields)
-        .unpivot([], list(fields), "field_name", "field_values")
-        .select("field_name", F.explode("field_values").alias("field_value"))
-        .withColumn("is_candidate", F.lit(True))
-    )
+    values = clicks.unpivot([], list(fields), "field_name", "field_value")
+    candidates = _candidates(values, min_share).withColumn("is_candidate", F.lit(True))
     counts = (
-        clicks.unpivot([], list(fields), "field_name", "field_value")
-        .join(F.broadcast(candidates), ["field_name", "field_value"], "left")
+        values.join(F.broadcast(candidates), ["field_name", "field_value"], "left")
         .groupBy(
             "field_name", F.when(F.col("is_candidate"), F.col("field_value")).alias("field_value")
         )
@@ -98,6 +91,26 @@ def frequent_values(clicks: DataFrame, fields: Sequence[str], min_share: float)
     )
 
 
+def _candidates(values: DataFrame, min_share: float) -> DataFrame:
+    """Each field's leading values, from summaries that are merged in two levels.
+
+    A summary is a Misra-Gries sketch (Anderson et al., 2017), sized to be off by less than a third
+    of ``min_share`` in any row order. A frequent value is then among the leading ones.
+    """
+    counters, leading = (F.lit(math.ceil(factor / min_share)) for factor in (8, 2))
+    summary = F.call_function("approx_top_k_accumulate", "field_value", counters)
+    merged = F.call_function("approx_top_k_combine", "summary", counters)
+    leaders = F.call_function("approx_top_k_estimate", "summary", leading)["item"]
+    return (
+        values.withColumn("branch", F.floor(F.spark_partition_id() / _FAN_IN))
+        .groupBy("field_name", "branch")
+        .agg(summary.alias("summary"))
+        .groupBy("field_name")
+        .agg(merged.alias("summary"))
+        .select("field_name", F.explode(leaders).alias("field_value"))
+    )
+
+
 def delay_quantiles(
     clicks: DataFrame, percents: Sequence[int] = (50, 90, 95, 99), rank_error: float = 0.0005
 ) -> DataFrame:

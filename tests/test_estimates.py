@@ -77,6 +77,18 @@ def test_a_frequent_value_survives_a_flood_of_rare_ones(spark):
     assert bag(frequent_values(clicks, ["ip"], 0.01)) == bag([("ip", "early", 201)])
 
 
+def test_a_value_that_is_frequent_only_overall_survives_both_merges(spark, monkeypatch):
+    monkeypatch.setattr("clicktide.operators.estimates._FAN_IN", 2)
+    value = F.expr(
+        """CASE WHEN id % 90 = 0 THEN 'everywhere' WHEN id % 10 = 1 THEN NULL
+                WHEN id % 2 = 0 THEN concat(id DIV 12000, '/', id % 50) ELSE string(id) END"""
+    )
+    clicks = spark.range(36_000, numPartitions=6).select(value.alias("ip"), F.lit("").alias("city"))
+    found = frequent_values(clicks, ["ip", "city"], 0.01)
+    assert bag(found) == bag([("ip", "everywhere", 400), ("city", "", 36_000)])
+    assert frequent_values(clicks.where("ip = 'none'"), ["ip"], 0.01).isEmpty()
+
+
 def test_delay_quantiles(spark, archive):
     true = exact(archive, "SELECT province, list(arrived_ms - click_ms) FROM logged GROUP BY ALL")
     found = estimates.approx_delay_quantiles(spark, archive).collect()
