@@ -5,6 +5,7 @@ text. The machines of the second step see only one family's texts, so all their
 tells close relatives apart.
 """
 
+import re
 from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 
@@ -110,6 +111,7 @@ def fit_language_model(
     """Learn ``lang`` from ``text``, on at most ``max_examples`` documents drawn by ``doc_id``.
 
     Each language gets an equal share of the sample, and one that is in no family forms its own.
+    A tag with a region or script, such as ``pt-BR``, is a language in the family of its first part.
     Rows without an id, a language or a letter teach nothing; with no others, nothing is determined.
     """
     labelled = docs.select("doc_id", "lang", "text").dropna().where(F.col("text").rlike(r"\p{L}"))
@@ -159,8 +161,7 @@ def keep_languages(
 def _fit(
     features: np.ndarray, labels: np.ndarray, families: Mapping[str, Collection[str]], cost: float
 ) -> LanguageModel:
-    family_of = {member: family for family, members in families.items() for member in members}
-    _, kin = np.unique([family_of.get(label, label) for label in labels], return_inverse=True)
+    _, kin = np.unique([_family(label, families) for label in labels], return_inverse=True)
     reserved = calibration_rows(labels)
     languages, within = [], []
     for family in range(kin.max() + 1):
@@ -170,3 +171,8 @@ def _fit(
         within.append(OneVersusOne.fit(features, members, reserved, cost))
     between = OneVersusOne.fit(features, kin, reserved, cost)
     return LanguageModel(tuple(languages), between, tuple(within))
+
+
+def _family(tag: str, families: Mapping[str, Collection[str]]) -> str:
+    code = re.split("[-_]", tag)[0].lower()
+    return next((name for name, members in families.items() if {tag, code} & set(members)), code)

@@ -57,6 +57,15 @@ def test_a_family_of_three_and_a_language_without_one(spark):
     assert found.where("lang_pred != lang").isEmpty()
 
 
+def test_variants_of_a_language_are_told_apart_within_one_family(spark):
+    tags = {"en": "xx-Latn", "de": "xx_Cyrl", "fr": "pt-BR", "es": "ES"}
+    corpora = (documents(spark, polyglot(seed, 200)) for seed in (1, 2))
+    taught, unseen = (docs.replace(tags, subset="lang") for docs in corpora)
+    model = fit_language_model(taught)
+    assert model.languages == (("ES", "pt-BR"), ("xx-Latn", "xx_Cyrl"))
+    assert identify_language(unseen, model).where("lang_pred != lang").isEmpty()
+
+
 def test_the_whole_text_counts_and_its_neighbours_do_not(model):
     rng = random.Random(3)
     texts = [f"{prose(rng, 2000)} {prose(rng, 90_000, 'fr')}", "th", None, "üsch"]
