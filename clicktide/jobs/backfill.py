@@ -15,7 +15,7 @@ from clicktide.operators.counts import count_by, daily_counts, minute_trend
 from clicktide.operators.joins import lookup
 from clicktide.operators.ranking import PROVINCE_DAY, TOP_SIZE, top_ads
 from clicktide.operators.reviews import first_convictions
-from clicktide.operators.validity import DAILY_LIMIT, flagged_users, valid_clicks
+from clicktide.operators.validity import DAILY_LIMIT, MAX_REPEATS, flagged_users, valid_clicks
 from clicktide.schemas import CLICK, CLICK_TEXT, USER_AD_DAY
 from clicktide.scratch import Scratch
 from clicktide.sinks.catalog import AD_COUNTS, AD_TREND, BLACKLIST, TOP_ADS, USER_CLICKS, as_listed
@@ -36,6 +36,7 @@ def backfill(
     threshold: int = DAILY_LIMIT,
     top_size: int = TOP_SIZE,
     days: Collection[str] | None = None,
+    max_repeats: int = MAX_REPEATS,
 ) -> None:
     """Recompute the result tables for the days that the log covers, in one commit.
 
@@ -64,7 +65,7 @@ def backfill(
             clicks = lookup(clicks, protected, ["click_day"], "left_anti").drop("click_day")
 
         unlisted = drop_listed(clicks, tx.read(BLACKLIST))
-        valid = scratch.save(daily_counts(valid_clicks(unlisted), *CLICK_TEXT))
+        valid = scratch.save(daily_counts(valid_clicks(unlisted, max_repeats), *CLICK_TEXT))
         heavy = count_by(valid, *USER_AD_DAY).where(F.col("click_count") > threshold)
         flagged = scratch.save(as_listed(heavy))
         kept = drop_listed(unlisted, flagged)
@@ -83,9 +84,11 @@ def backfill(
     scratch.keep_only()
 
 
-def ban_heavy_clickers(log: DataFrame, store: Store, threshold: int = DAILY_LIMIT) -> None:
+def ban_heavy_clickers(
+    log: DataFrame, store: Store, threshold: int = DAILY_LIMIT, max_repeats: int = MAX_REPEATS
+) -> None:
     """Add the users who passed the daily limit to the stored blacklist."""
-    ban_users(flagged_users(valid_clicks(complete_clicks(log)), threshold), store)
+    ban_users(flagged_users(valid_clicks(complete_clicks(log), max_repeats), threshold), store)
 
 
 def ban_users(users: DataFrame, store: Store) -> None:

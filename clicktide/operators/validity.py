@@ -1,7 +1,8 @@
 """Which clicks count against a user, and who passes the daily limit.
 
 A click is *valid* if no copy of it arrived in the same 5-second batch. A repeated click loses all
-its copies in that batch, so this is stricter than deduplication.
+its copies in that batch, so this is stricter than deduplication. Where honest clients resend, a
+higher ``max_repeats`` tolerates that many copies, and each of them then counts.
 """
 
 from pyspark.sql import DataFrame
@@ -18,6 +19,9 @@ from clicktide.scratch import Scratch
 # More valid clicks than this on one ad in one UTC day get a user banned.
 DAILY_LIMIT = 50
 
+# A click that occurs more often than this is not valid.
+MAX_REPEATS = 1
+
 
 def copies_per_batch(clicks: DataFrame) -> DataFrame:
     """One row per batch and distinct click, with its copies in ``click_count``."""
@@ -26,14 +30,14 @@ def copies_per_batch(clicks: DataFrame) -> DataFrame:
     )
 
 
-def only_valid(copies: DataFrame) -> DataFrame:
-    """Of clicks whose copies were counted, those that occur once."""
-    return copies.where(F.col("click_count") == 1)
+def only_valid(copies: DataFrame, max_repeats: int = MAX_REPEATS) -> DataFrame:
+    """Of clicks whose copies were counted, those that occur at most ``max_repeats`` times."""
+    return copies.where(F.col("click_count") <= max_repeats)
 
 
-def valid_clicks(clicks: DataFrame) -> DataFrame:
-    """The clicks that occur once in their batch, with its start in ``batch_ms``."""
-    return only_valid(copies_per_batch(clicks))
+def valid_clicks(clicks: DataFrame, max_repeats: int = MAX_REPEATS) -> DataFrame:
+    """The valid clicks, with their batch's start in ``batch_ms`` and their ``click_count``."""
+    return only_valid(copies_per_batch(clicks), max_repeats)
 
 
 def user_ad_counts(valid: DataFrame) -> DataFrame:
@@ -52,8 +56,12 @@ def flagged_users(valid: DataFrame, threshold: int = DAILY_LIMIT) -> DataFrame:
 
 
 def heavy_clickers(valid: DataFrame, threshold: int = DAILY_LIMIT) -> DataFrame:
-    """Days, users and ads over the limit, and in ``passed_ms`` when the click too many arrived."""
-    dated = valid.withColumn("click_day", day_text("click_ms"))
+    """Days, users and ads over the limit, and in ``passed_ms`` when the click too many arrived.
+
+    Tolerated copies count as having arrived with the first of their batch.
+    """
+    arrivals = F.explode(F.array_repeat("arrived_ms", F.col("click_count").cast("int")))
+    dated = valid.withColumn("click_day", day_text("click_ms")).withColumn("arrived_ms", arrivals)
     # Both sides use the same columns of the valid clicks, so Spark shuffles those only once.
     totals = dated.groupBy(*USER_AD_DAY).agg(F.count("arrived_ms").alias("click_count"))
     heavy = totals.where(F.col("click_count") > threshold)
@@ -75,10 +83,11 @@ def rolling_heavy_clickers(
     """
     pair = ["user_id", "ad_id"]
     busy = count_by(valid, *pair).where(F.col("click_count") > threshold).select(pair)
-    suspect = lookup(valid.select(*pair, "click_ms"), busy, pair, "left_semi")
+    suspect = lookup(valid.select(*pair, "click_ms", "click_count"), busy, pair, "left_semi")
     suspect = Scratch(valid.sparkSession, "rolling").save(suspect)
-    enters = F.struct(F.col("click_ms").alias("at_ms"), F.lit(1).alias("step"))
-    leaves = F.struct((F.col("click_ms") + span_ms).alias("at_ms"), F.lit(-1).alias("step"))
+    count = F.col("click_count")
+    enters = F.struct(F.col("click_ms").alias("at_ms"), count.alias("step"))
+    leaves = F.struct((F.col("click_ms") + span_ms).alias("at_ms"), (-count).alias("step"))
     steps = (
         suspect.select(*pair, F.inline(F.array(enters, leaves)))
         .groupBy(*pair, "at_ms")

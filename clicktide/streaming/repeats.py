@@ -1,10 +1,13 @@
 """Live jobs that remember every distinct click, so that a copy is recognised however late."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clicktide.operators.clicks import as_clicks
 from clicktide.operators.counts import count_by
+from clicktide.operators.validity import MAX_REPEATS
 from clicktide.schemas import CLICK, CLICK_KEY
 from clicktide.sinks.store import Store, Transaction
 from clicktide.sinks.table import Merge, Table
@@ -39,16 +42,19 @@ class RunningClickCounts(StreamJob):
         return store.read(CLICK_COUNTS)
 
 
+@dataclass
 class NeverRepeatedClicks(StreamJob):
-    """Keeps the clicks that have no copy, and withdraws a click when one arrives."""
+    """Keeps each click until it has occurred over ``max_repeats`` times, then withdraws it."""
 
+    max_repeats: int = MAX_REPEATS
     is_stateful = True
 
     def prepare(self, stream: DataFrame) -> DataFrame:
+        is_withdrawn = F.count("*") > self.max_repeats
         return (
             as_clicks(stream)
             .groupBy(*CLICK_KEY)
-            .agg(F.min("arrived_ms").alias("arrived_ms"), (F.count("*") > 1).alias("is_withdrawn"))
+            .agg(F.min("arrived_ms").alias("arrived_ms"), is_withdrawn.alias("is_withdrawn"))
         )
 
     def update(self, rows: DataFrame, tx: Transaction) -> None:
