@@ -11,13 +11,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clicktide import schemas
 from clicktide.files import Folder
-from clicktide.functions.time import SECOND_MS
+from clicktide.functions.time import MINUTE_MS, SECOND_MS, TREND_MS
 from clicktide.jobs import backfill, database_totals, maintenance, positions, records, training
 from clicktide.models.fraud import ModelRegistry
 from clicktide.operators.clicks import complete_clicks
 from clicktide.operators.counts import count_by, query_province_totals
 from clicktide.operators.ranking import TOP_SIZE
-from clicktide.operators.validity import DAILY_LIMIT
+from clicktide.operators.sliding import BY_AD
+from clicktide.operators.validity import DAILY_LIMIT, MAX_REPEATS
 from clicktide.plans import all_queries
 from clicktide.session import get_session
 from clicktide.sinks import catalog
@@ -58,7 +59,13 @@ OPTIONS = {
     ),
     "--preview": dict(action="store_true", help="print the tables' changes after every batch"),
     "--threshold": dict(type=int, default=DAILY_LIMIT, help="valid clicks allowed per ad and day"),
+    "--max-repeats": dict(type=int, default=MAX_REPEATS, help="how often a valid click may occur"),
     "--top": dict(type=int, default=TOP_SIZE, help="the length of the top lists"),
+    "--window-minutes": dict(type=int, default=TREND_MS // MINUTE_MS, help="a window's length"),
+    "--slide-seconds": dict(type=int, help="the time between the ends of sliding windows"),
+    "--keys": dict(
+        nargs="+", choices=schemas.CLICK_TEXT, default=BY_AD, help="what sliding-counts counts by"
+    ),
     "--log": dict(help="a Parquet table of logged clicks"),
     "--feed": dict(help="a Parquet table of raw records"),
     "--blacklist": dict(help="a Parquet table of banned user ids"),
@@ -144,10 +151,20 @@ class Run:
             return TextSource(args.source, folder_columns, options)
         return ParquetSource(args.source, schemas.LOGGED_CLICK, options)
 
+    def limits(self) -> dict:
+        """The arguments that decide who is a heavy clicker, live or in a log."""
+        return {"threshold": self.args.threshold, "max_repeats": self.args.max_repeats}
+
+    def sliding(self) -> dict:
+        """The arguments that all sliding jobs take. Each has a default slide of its own."""
+        seconds = self.args.slide_seconds
+        slide = {"slide_ms": seconds * SECOND_MS} if seconds else {}
+        return {"length_ms": self.args.window_minutes * MINUTE_MS, **slide}
+
     def ban_rule(self) -> dict:
         """The arguments that all banning jobs take."""
         return {
-            "threshold": self.args.threshold,
+            **self.limits(),
             "outside_blacklist": self.outside_blacklist if self.database else None,
             "max_characters": MAX_TEXT_CHARACTERS if self.database else None,
         }
@@ -178,21 +195,23 @@ LIVE_JOBS: dict[str, Callable[[Run], StreamJob]] = {
         **run.ban_rule(), top_size=run.args.top
     ),
     "blacklist-loop": lambda run: click_stats.BlacklistLoop(**run.ban_rule()),
-    "user-clicks": lambda run: totals.UserClicks(run.outside_blacklist),
+    "user-clicks": lambda run: totals.UserClicks(run.outside_blacklist, run.args.max_repeats),
     "ad-counts": lambda run: totals.AdCounts(run.outside_blacklist),
     "ad-trend": lambda run: totals.AdTrend(run.outside_blacklist),
     "ad-tables": lambda run: totals.AdTables(run.outside_blacklist, run.args.top),
     "top-ads": lambda run: totals.TopAds(run.outside_blacklist, run.args.top),
     "top-overall": lambda run: totals.TopOverall(run.args.top),
     "click-copies": lambda run: repeats.RunningClickCounts(),
-    "never-repeated": lambda run: repeats.NeverRepeatedClicks(),
+    "never-repeated": lambda run: repeats.NeverRepeatedClicks(run.args.max_repeats),
     "deduplicate": lambda run: repeats.FirstCopies(),
-    "recent-trend": lambda run: windows.RecentTrend(run.outside_blacklist),
-    "sliding-counts": lambda run: windows.SlidingAdCounts(),
+    "recent-trend": lambda run: windows.RecentTrend(
+        run.outside_blacklist, run.args.window_minutes * MINUTE_MS
+    ),
+    "sliding-counts": lambda run: windows.SlidingCounts(**run.sliding(), keys=run.args.keys),
     "sliding-top-ads": lambda run: windows.SlidingTopAds(
-        run.outside_blacklist, top_size=run.args.top
+        run.outside_blacklist, **run.sliding(), top_size=run.args.top
     ),
-    "sliding-users": lambda run: windows.SlidingUsers(),
+    "sliding-users": lambda run: windows.SlidingUsers(**run.sliding()),
     "timely-trend": lambda run: lateness.TimelyTrend(),
     "sessions": lambda run: sessions.UserSessions(),
     "leader-changes": lambda run: alerts.LeaderChanges(),
@@ -226,7 +245,7 @@ def command(required: Sequence[str], optional: Sequence[str] = (), **positional:
         *_STREAM,
         *["--topics", "--final", "--preview", "--threshold", "--top", "--blacklist", "--reviews"],
         *["--commits", "--group", "--models", "--output", "--idle-seconds", "--log"],
-        *["--jdbc-url", *_JDBC],
+        *["--max-repeats", "--window-minutes", "--slide-seconds", "--keys", "--jdbc-url", *_JDBC],
     ],
     job=dict(choices=list(LIVE_JOBS), metavar="JOB", help="one of %(choices)s"),
 )
@@ -244,7 +263,7 @@ def run_stream(run: Run) -> None:
     if isinstance(job, WholeBatchJob):
         job.idle_ms = args.idle_seconds * SECOND_MS
     if args.log and not Folder(run.spark, args.checkpoint).list():
-        backfill.backfill(run.log(), run.store, args.threshold, args.top)
+        backfill.backfill(run.log(), run.store, top_size=args.top, **run.limits())
 
     listeners: list[Listener] = [Preview(job.result_tables)] if args.preview else []
     if run.database:
@@ -281,18 +300,19 @@ def run_publish(run: Run) -> None:
     records.publish(run.log(), target, args.set_aside)
 
 
-@command(["--log", "--tables"], ["--threshold", "--top", "--blacklist", "--days"])
+@command(["--log", "--tables"], ["--threshold", "--max-repeats", "--top", "--blacklist", "--days"])
 def run_backfill(run: Run) -> None:
     """Rebuild the five result tables from logged clicks."""
-    if run.args.blacklist:
+    args = run.args
+    if args.blacklist:
         backfill.ban_users(run.blacklist(), run.store)
-    backfill.backfill(run.log(), run.store, run.args.threshold, run.args.top, run.args.days)
+    backfill.backfill(run.log(), run.store, top_size=args.top, days=args.days, **run.limits())
 
 
-@command(["--log", "--tables"], ["--threshold"])
+@command(["--log", "--tables"], ["--threshold", "--max-repeats"])
 def run_ban(run: Run) -> None:
     """Add the users who passed the daily limit in logged clicks to the stored blacklist."""
-    backfill.ban_heavy_clickers(run.log(), run.store, run.args.threshold)
+    backfill.ban_heavy_clickers(run.log(), run.store, **run.limits())
 
 
 @command(["--tables"])

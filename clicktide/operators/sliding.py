@@ -1,47 +1,57 @@
 """Sliding windows over click counts, without copying every click into every window.
 
-Clicks are counted per ad and *pane*, an interval as long as the slide. Consecutive windows are
+Clicks are counted per key and *pane*, an interval as long as the slide. Consecutive windows are
 then handled together in *blocks*: a block is given just the panes that its windows can see, which
 bounds the work of any one task and lets a live job recompute only the blocks that changed.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clicktide.functions.time import floor_to, interval_starts
+from clicktide.functions.time import BATCH_MS, TREND_MS, floor_to, interval_starts
 from clicktide.operators.counts import count_by
 from clicktide.operators.joins import lookup
 from clicktide.operators.ordered import top_n
 from clicktide.operators.ranking import TOP_SIZE, top_ads
 
+BY_AD = ("ad_id",)
+
 
 @dataclass(frozen=True)
 class SlidingWindows:
     """Windows of ``length_ms`` that end at every multiple of ``slide_ms``.
 
     The block ``block_ms`` has the windows that end from then until ``block_width_ms`` later.
+    Clicks are counted by ``keys``, which have to include the ad if ads are to be ranked.
     """
 
     length_ms: int
     slide_ms: int
     block_width_ms: int
+    keys: tuple[str, ...] = BY_AD
 
     def __post_init__(self):
         if self.length_ms % self.slide_ms or self.block_width_ms % self.slide_ms:
             raise ValueError("window length and block width must be multiples of the slide")
 
+    @classmethod
+    def for_counts(cls, keys: Sequence[str], length_ms: int, slide_ms: int) -> "SlidingWindows":
+        """Blocks of two lengths, so that a pane lies in two at most."""
+        return cls(length_ms, slide_ms, 2 * length_ms, tuple(keys))
+
     def pane_counts(self, clicks: DataFrame) -> DataFrame:
-        """Clicks per ad and ``pane_ms``, with the ``stretch_ms`` under which the pane is filed."""
-        panes = count_by(clicks, "ad_id", floor_to("click_ms", self.slide_ms).alias("pane_ms"))
+        """Clicks per key and ``pane_ms``, with the ``stretch_ms`` under which the pane is filed."""
+        panes = count_by(clicks, *self.keys, floor_to("click_ms", self.slide_ms).alias("pane_ms"))
         return panes.withColumn("stretch_ms", floor_to("pane_ms", self._reach_ms))
 
     def nearby_stretches(self, rows: DataFrame, time: str) -> DataFrame:
-        """For each row, its ad and the stretches with all panes that share a block with it."""
+        """For each row, its key and the stretches with all panes that share a block with it."""
         own = floor_to(time, self._reach_ms)
         around = F.array(own - self._reach_ms, own, own + self._reach_ms)
-        return rows.select("ad_id", F.explode(around).alias("stretch_ms"))
+        return rows.select(*self.keys, F.explode(around).alias("stretch_ms"))
 
     def in_blocks(self, panes: DataFrame) -> DataFrame:
         """Repeat each pane for every ``block_ms`` from when it enters until it leaves."""
@@ -49,7 +59,7 @@ class SlidingWindows:
         return panes.withColumn("block_ms", F.explode(blocks))
 
     def count_steps(self, blocks: DataFrame) -> DataFrame:
-        """Each ad's ``click_count`` at the window ends where clicks enter or leave.
+        """Each key's ``click_count`` at the window ends where clicks enter or leave.
 
         ``step`` is the difference from the window before, 0 where as many clicks enter as leave.
         A pane costs two rows in each of its blocks, however many windows hold it.
@@ -57,15 +67,15 @@ class SlidingWindows:
         count = F.col("click_count")
         enters = F.struct(self._enters().alias("window_end_ms"), count.alias("step"))
         leaves = F.struct(self._leaves().alias("window_end_ms"), (-count).alias("step"))
-        so_far = Window.partitionBy("ad_id", "block_ms").orderBy("window_end_ms")
+        so_far = Window.partitionBy(*self.keys, "block_ms").orderBy("window_end_ms")
         return (
-            blocks.repartition("ad_id", "block_ms")
-            .select("ad_id", "block_ms", F.inline(F.array(enters, leaves)))
-            .groupBy("ad_id", "block_ms", "window_end_ms")
+            blocks.repartition(*self.keys, "block_ms")
+            .select(*self.keys, "block_ms", F.inline(F.array(enters, leaves)))
+            .groupBy(*self.keys, "block_ms", "window_end_ms")
             .agg(F.sum("step").alias("step"))
             .withColumn("click_count", F.sum("step").over(so_far))
             .where(floor_to("window_end_ms", self.block_width_ms) == F.col("block_ms"))
-            .select("ad_id", "window_end_ms", "click_count", "step")
+            .select(*self.keys, "window_end_ms", "click_count", "step")
         )
 
     def entry_bars(self, blocks: DataFrame, n: int = TOP_SIZE) -> DataFrame:
@@ -110,3 +120,15 @@ class SlidingWindows:
 
     def _block_end(self) -> Column:
         return F.col("block_ms") + self.block_width_ms
+
+
+def sliding_counts(
+    clicks: DataFrame,
+    keys: Sequence[str] = BY_AD,
+    length_ms: int = TREND_MS,
+    slide_ms: int = BATCH_MS,
+) -> DataFrame:
+    """Each key's ``click_count`` at every ``window_end_ms`` where it differs from the last."""
+    windows = SlidingWindows.for_counts(keys, length_ms, slide_ms)
+    steps = windows.count_steps(windows.in_blocks(windows.pane_counts(clicks)))
+    return steps.where("step <> 0").drop("step")

@@ -19,12 +19,17 @@ from clicktide.functions.time import (
 from clicktide.operators.counts import minute_counts
 
 
-def chart_series(clicks: DataFrame, horizon_ms: int = TREND_MS) -> DataFrame:
+def chart_series(
+    clicks: DataFrame, horizon_ms: int = TREND_MS, as_of_ms: int | None = None
+) -> DataFrame:
     """A row for every minute of the horizon, zeros included, for each ad clicked within it.
 
-    The horizon ends with the minute of the latest arrival, so wrong device clocks cannot move it.
+    The horizon ends with the minute of ``as_of_ms``. By default that is the latest arrival, which
+    wrong device clocks cannot move, but which takes a pass over all clicks to find.
     """
-    last_minute = clicks.agg(floor_to(F.max("arrived_ms"), MINUTE_MS)).first()[0] or 0
+    if as_of_ms is None:
+        as_of_ms = clicks.agg(F.max("arrived_ms")).first()[0] or 0
+    last_minute = as_of_ms - as_of_ms % MINUTE_MS
     end_ms = last_minute + MINUTE_MS
     start_ms = end_ms - horizon_ms
     minutes = interval_starts(F.lit(start_ms), F.lit(last_minute), MINUTE_MS)

@@ -144,7 +144,7 @@ def ad_trend_last_30_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sliding_ad_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report each change in an ad's clicks over a half hour that slides every five seconds."""
-    return Replay(Archive(spark, data_dir), "click_log").in_any_order(windows.SlidingAdCounts())
+    return Replay(Archive(spark, data_dir), "click_log").in_any_order(windows.SlidingCounts())
 
 
 def sliding_top_ads(spark: SparkSession, data_dir: str) -> DataFrame:

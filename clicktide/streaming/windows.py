@@ -1,12 +1,13 @@
 """Live jobs over sliding windows.
 
 Windows by click time accept a click however late it is, so they never expire. Each micro-batch
-recomputes only the windows that its clicks fall into, and only for the ads that they hit.
+recomputes only the windows that its clicks fall into, and only for the keys that they hit.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from datetime import UTC, datetime
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,7 +18,7 @@ from clicktide.operators.counts import count_by, label_minutes
 from clicktide.operators.estimates import window_user_sketches
 from clicktide.operators.joins import lookup
 from clicktide.operators.ranking import TOP_SIZE, top_ads
-from clicktide.operators.sliding import SlidingWindows
+from clicktide.operators.sliding import BY_AD, SlidingWindows
 from clicktide.sinks.store import Store, Transaction
 from clicktide.sinks.table import Merge, Table
 from clicktide.streaming.job import StreamJob
@@ -63,25 +64,37 @@ NEWEST_BATCH = Table("newest_batch", "batch_ms bigint")
 
 
 @dataclass
-class SlidingAdCounts(StreamJob):
-    """Keeps each ad's count in every window where it differs from the window before."""
+class SlidingCounts(StreamJob):
+    """Keeps each key's count in every window where it differs from the window before.
+
+    ``keys`` are one or more text fields of a click. Each choice of them has tables of its own.
+    """
 
     length_ms: int = TREND_MS
     slide_ms: int = BATCH_MS
+    keys: Sequence[str] = BY_AD
 
     @property
     def windows(self) -> SlidingWindows:
-        return SlidingWindows(self.length_ms, self.slide_ms, 2 * self.length_ms)
+        return SlidingWindows.for_counts(self.keys, self.length_ms, self.slide_ms)
+
+    @cached_property
+    def panes(self) -> Table:
+        return _keyed_by(AD_PANES, self.keys)
+
+    @cached_property
+    def counts(self) -> Table:
+        return _keyed_by(WINDOW_COUNTS, self.keys)
 
     def lookups(self, rows: DataFrame) -> Mapping[Table, DataFrame]:
-        return {AD_PANES: self.windows.nearby_stretches(as_clicks(rows), "click_ms")}
+        return {self.panes: self.windows.nearby_stretches(as_clicks(rows), "click_ms")}
 
     def update(self, rows: DataFrame, tx: Transaction) -> None:
-        blocks = _touched_blocks(self.windows, as_clicks(rows), AD_PANES, tx)
-        tx.write(WINDOW_COUNTS, self.windows.count_steps(blocks))
+        blocks = _touched_blocks(self.windows, as_clicks(rows), self.panes, tx)
+        tx.write(self.counts, self.windows.count_steps(blocks))
 
     def result(self, store: Store) -> DataFrame:
-        return store.read(WINDOW_COUNTS).drop("step")
+        return store.read(self.counts).drop("step")
 
 
 @dataclass
@@ -117,15 +130,24 @@ class SlidingTopAds(CountingJob):
         return store.read(WINDOW_TOP_ADS)
 
 
+def _keyed_by(table: Table, keys: Sequence[str]) -> Table:
+    """A table like this one, in which the keys take the place of its leading ad."""
+    if tuple(keys) == BY_AD:
+        return table
+    name = "_".join([table.name, "by", *keys])
+    schema = table.schema.replace("ad_id string", ", ".join(f"{key} string" for key in keys))
+    return replace(table, name=name, schema=schema, key=(*keys, *table.key[1:]))
+
+
 def _touched_blocks(
     windows: SlidingWindows, clicks: DataFrame, table: Table, tx: Transaction
 ) -> DataFrame:
-    """Store the clicks' panes, and return all panes, old and new, of their ads and blocks."""
+    """Store the clicks' panes, and return all panes, old and new, of their keys and blocks."""
     panes = tx.cache(windows.pane_counts(clicks))
     tx.write(table, panes)
     new = windows.in_blocks(panes)
     old = windows.in_blocks(tx.increments(table, windows.nearby_stretches(panes, "pane_ms")))
-    unit = ["ad_id", "block_ms"]
+    unit = [*windows.keys, "block_ms"]
     return new.unionByName(lookup(old, new.select(unit).distinct(), unit, "left_semi"))
 
 

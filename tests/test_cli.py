@@ -6,7 +6,7 @@ from clicktide import schemas
 from clicktide.cli import LIVE_JOBS, Run, main, parser
 from clicktide.jobs.training import MODEL_TRIALS
 from clicktide.plans import reports
-from clicktide.sinks.catalog import AD_COUNTS, BLACKLIST
+from clicktide.sinks.catalog import AD_COUNTS, BLACKLIST, USER_CLICKS
 from clicktide.sinks.database import session_database
 from clicktide.sinks.store import Store
 from tests.support import T0, at, bag, land, logged, payload, record, write_archive
@@ -79,6 +79,32 @@ def test_a_filter_can_be_trained_and_retrained_before_any_verdict(run, spark, tm
     assert bag(trials.select("is_promoted", "model_version")) == bag([(False, 1)])
 
 
+def test_tolerated_copies_count_towards_a_ban(run, store, tmp_path):
+    write_archive(tmp_path, click_log=[logged(T0, "twice")] * 2 + [logged(T0, "thrice")] * 3)
+    options = "--log @/click_log.parquet --tables @/tables --max-repeats 2"
+    run(f"backfill {options}")
+    assert bag(store.read(USER_CLICKS).select("user_id", "click_count")) == bag([("twice", 2)])
+    run(f"ban {options} --threshold 1")
+    assert bag(store.read(BLACKLIST).select("user_id")) == bag([("twice",)])
+
+
+@pytest.mark.parametrize(
+    ("line", "settings"),
+    [
+        ("click-stats --max-repeats 3", {"max_repeats": 3, "threshold": 50}),
+        ("user-clicks --max-repeats 3", {"max_repeats": 3}),
+        ("never-repeated --max-repeats 3", {"max_repeats": 3}),
+        ("recent-trend --window-minutes 1", {"length_ms": 60_000}),
+        ("sliding-counts --keys ip city", {"keys": ["ip", "city"], "slide_ms": 5000}),
+        ("sliding-top-ads --slide-seconds 10", {"length_ms": 1_800_000, "slide_ms": 10_000}),
+    ],
+)
+def test_options_reach_the_live_jobs(spark, line, settings):
+    args = parser().parse_args(f"stream {line} --source s --tables t --checkpoint c".split())
+    job = LIVE_JOBS[args.job](Run(spark, args))
+    assert {name: getattr(job, name) for name in settings} == settings
+
+
 def test_a_ready_made_query_is_printed(run, capsys):
     run("query top_ads_per_province --archive @")
     assert "|2024-01-01|   North|      1|    7|          4|" in capsys.readouterr().out
