@@ -29,7 +29,8 @@ def is_click(payload: Column) -> Column:
 
 def click_fields(payload: Column) -> dict[str, Column]:
     """The six typed fields by name. They mean something only where ``is_click`` holds."""
-    fields = {name: F.get(_fields(payload), index) for index, name in enumerate(CLICK_KEY)}
+    values = _fields(payload)
+    fields = {name: F.get(values, index) for index, name in enumerate(CLICK_KEY)}
     return {**fields, "click_ms": fields["click_ms"].try_cast("bigint")}
 
 
