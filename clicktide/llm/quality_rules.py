@@ -21,15 +21,14 @@ class Limits:
 
     A text fails the base rules with fewer than ``min_words`` words, or with more than
     ``max_repeat_percent`` of them in repeated phrases. A line is boilerplate if more than
-    ``max_line_documents`` of its host's documents have it, and more than ``max_line_share`` of
-    them. A document is depleted if fewer than ``min_words`` words, or less than ``min_kept_share``
-    of its words, lie outside boilerplate.
+    ``max_line_documents`` of its host's documents have it, however large the host is. A document
+    is depleted if fewer than ``min_words`` words, or less than ``min_kept_share`` of its words, lie
+    outside boilerplate.
     """
 
     min_words: int = 50
     max_repeat_percent: int = 50
     max_line_documents: int = 5
-    max_line_share: float = 0.005
     min_kept_share: float = 0.5
 
 
@@ -58,12 +57,8 @@ def judge_documents(docs: DataFrame, host: str = "source", limits: Limits = Limi
     ).where("words > 0")
 
     documents = F.count_distinct(F.struct("doc_id"))
-    hosts = docs.groupBy(F.xxhash64(host).alias("host")).agg(documents.alias("of_host"))
     recurring = lines.groupBy("host", "line").agg(documents.alias("documents"))
-    recurring = recurring.where(F.col("documents") > limits.max_line_documents)
-    boilerplate = lookup(recurring, hosts, ["host"]).where(
-        F.col("documents") > limits.max_line_share * F.col("of_host")
-    )
+    boilerplate = recurring.where(F.col("documents") > limits.max_line_documents)
     removals = (
         lookup(lines, boilerplate.select("host", "line"), ["host", "line"], "left_semi")
         .groupBy("row")

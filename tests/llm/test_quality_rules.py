@@ -30,14 +30,12 @@ def plain_verdicts(rows, limits: Limits = Limits()) -> list[tuple]:
         normal = re.sub("[0-9]+", "0", (text or "").lower())
         return [words for line in normal.split("\n") if (words := tuple(WORD.findall(line)))]
 
-    of_host, of_line = defaultdict(set), defaultdict(set)
+    of_line = defaultdict(set)
     for doc_id, text, _, host, _ in rows:
-        of_host[host].add(doc_id)
         for line in lines(text):
             of_line[host, line].add(doc_id)
-    verdicts = []
+    verdicts, most = [], limits.max_line_documents
     for doc_id, text, _, host, _ in rows:
-        most = max(limits.max_line_documents, limits.max_line_share * len(of_host[host]))
         removed = [len(line) for line in lines(text) if len(of_line[host, line]) > most]
         words, *_, repeats = signals = plain_signals(text or "")
         failed = words < limits.min_words or 100 * repeats > limits.max_repeat_percent * words
@@ -67,6 +65,17 @@ def test_a_hosts_frequent_lines_go_and_depleted_documents_with_them(spark):
     assert bag(left.select("doc_id", "text")) == bag(expected)
 
 
+def test_a_large_host_loses_the_same_lines_as_a_small_one(spark):
+    rng = random.Random(2)
+    frequent, rare, body = (prose(rng, 60) for _ in range(3))
+    texts = [frequent] * 6 + [rare] * 5 + [f"{body}\nHome"] + ["Home"] * 5
+    texts += ["filler"] * (20_000 - len(texts))
+    docs = documents(spark, [(n, text, "en", "portal", 0) for n, text in enumerate(texts)])
+    found = judge_documents(docs).where("doc_id < 12").select("doc_id", "kept", "n_removed_words")
+    expected = [(n, False, 60) for n in range(6)] + [(n, True, 0) for n in range(6, 11)]
+    assert bag(found) == bag([*expected, (11, True, 1)])
+
+
 def test_no_documents_give_no_rows(spark):
     assert strip_boilerplate(documents(spark, [])).isEmpty()
 
