@@ -8,9 +8,12 @@ Queries and candidates are dealt into blocks of bounded size, and each pair of b
 its own. Nothing is broadcast, and only ``k`` rows per query leave a block. Blocks are large, because
 each is shuffled once per block of the other side. Pivot tables are small, to stay in the cache, and
 a query takes its best scores along from one table of a block to the next.
+
+Pairs with a vector too long for 64-bit arithmetic are all scored, in integers of any width.
 """
 
 import math
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -29,10 +32,13 @@ _LEAST_WIDTH = 32
 
 # Up to this squared length, all scores and squared distances fit 64 bits.
 MAX_SQUARED_NORM = 2.0**60
+_LEAST, _GREATEST = -(2**63), 2**63 - 1
 
 # Caps are raised by this share of the squared lengths, far more than any rounding error.
 _SLACK = 1e-12
-_HIT = ("query_id", "vec_id", "score")
+
+# ``overflow`` is 1 for a score above the range of 64 bits, -1 for one below it, and otherwise 0.
+_HIT = ("query_id", "vec_id", "score", "overflow")
 
 # Ids and their scores, best first.
 Hits = tuple[np.ndarray, np.ndarray]
@@ -43,9 +49,19 @@ _PAIRS_PER_TASK = 4
 
 
 def quantized(vector: Column | str, scale: int = 256) -> Column:
-    """``floor(scale * x)`` of each component; null if any is null, infinite or not a number."""
+    """``floor(scale * x)`` of each component; null if any is null, infinite or not a number.
+
+    A finite component whose result does not fit a bigint is an error.
+    """
+
+    def floor(x: Column) -> Column:
+        scaled = x.cast("double") * scale
+        fits = (scaled >= float(_LEAST)) & (scaled < -float(_LEAST))
+        error = F.format_string("the component %s does not fit a bigint once scaled", x)
+        return F.when(fits, F.floor(scaled)).otherwise(F.raise_error(error))
+
     is_finite = F.forall(vector, lambda x: F.abs(x) < math.inf)
-    return F.when(is_finite, F.transform(vector, lambda x: F.floor(x.cast("double") * scale)))
+    return F.when(is_finite, F.transform(vector, floor))
 
 
 def top_k(
@@ -61,9 +77,10 @@ def top_k(
     go to the smaller id, and shorter vectors are padded with zeros. Every candidate row counts,
     also a repeated one, while queries with one id share one ranking.
 
-    Rows take no part if the id, the vector or a component is null, or if the vector is longer than
-    ``MAX_SQUARED_NORM`` allows. ``pivots`` and ``block_size`` only shape the work; by default a
-    block has as many vectors as ``BLOCK_COMPONENTS`` allows.
+    Rows take no part if the id, the vector or a component is null. All others are ranked exactly,
+    and it is an error if one of the ``k`` best scores does not fit a bigint. ``pivots`` and
+    ``block_size`` only shape the work; by default a block has as many vectors as
+    ``BLOCK_COMPONENTS`` allows.
     """
     if k < 1 or pivots < 1:
         raise ValueError("k and pivots must be positive")
@@ -90,15 +107,25 @@ def top_k(
     def search(tile: pa.Table) -> pa.Table:
         ids, vectors = tile["vec_id"].to_numpy(), _padded(tile["vector"].combine_chunks())
         is_query = tile["is_query"].to_numpy()
-        asking, others = np.flatnonzero(is_query), np.flatnonzero(~is_query)
-        best = [_NO_HITS] * len(asking)
-        for start in range(0, len(others), TABLE_SIZE):
-            some = others[start : start + TABLE_SIZE]
-            table = PivotTable(ids[some], vectors[some], pivots)
-            best = [table.search(vectors[n], k, ids[n], so_far) for n, so_far in zip(asking, best)]
+        is_long = np.einsum("ij,ij->i", vectors, vectors, dtype=float) > MAX_SQUARED_NORM
+        best = dict.fromkeys(np.flatnonzero(is_query), _NO_HITS)
+        # Pivot tables come first, since they cannot take wide scores along.
+        for new_table, asks, is_offered in (
+            (partial(PivotTable, pivots=pivots), is_query & ~is_long, ~is_query & ~is_long),
+            (_WideTable, is_query & ~is_long, ~is_query & is_long),
+            (_WideTable, is_query & is_long, ~is_query),
+        ):
+            asking, others = np.flatnonzero(asks), np.flatnonzero(is_offered & asks.any())
+            for start in range(0, len(others), TABLE_SIZE):
+                some = others[start : start + TABLE_SIZE]
+                table = new_table(ids[some], vectors[some])
+                for n in asking:
+                    best[n] = table.search(vectors[n], k, ids[n], best[n])
         hits = [np.empty((len(_HIT), 0), np.int64)]
-        for query_id, (found, scores) in zip(ids[asking], best):
-            hits.append(np.array([np.full(len(found), query_id), found, scores]))
+        for n, (found, scores) in best.items():
+            clipped = scores.clip(_LEAST, _GREATEST)
+            hit = [np.full(len(found), ids[n]), found, clipped, np.sign(scores - clipped)]
+            hits.append(np.array(hit, np.int64))
         return pa.table(list(np.concatenate(hits, axis=1)), _HIT)
 
     asked = queries.select("vec_id", "vector", F.lit(True), own(rows), every(columns))
@@ -110,8 +137,10 @@ def top_k(
         .groupBy("row", "column")
         .applyInArrow(search, ", ".join(f"{name} bigint" for name in _HIT))
     )
-    best = top_n(hits, ["query_id"], [F.desc("score"), "vec_id"], k, "rank")
-    return best.select("query_id", "rank", "vec_id", "score")
+    best = top_n(hits, ["query_id"], [F.desc("score"), F.desc("overflow"), "vec_id"], k, "rank")
+    error = F.format_string("the score of %d and %d does not fit a bigint", "query_id", "vec_id")
+    score = F.when(F.col("overflow") == 0, F.col("score")).otherwise(F.raise_error(error))
+    return best.select("query_id", "rank", "vec_id", score.alias("score"))
 
 
 def grid(queries: int, candidates: int, block_size: int, tasks: int) -> tuple[int, int]:
@@ -166,14 +195,27 @@ class PivotTable:
         return (norms - least_distance**2) / 2 + _SLACK * norms.max()
 
 
+class _WideTable:
+    """Searched like a ``PivotTable``, but scores every vector, in integers that cannot overflow."""
+
+    def __init__(self, ids: np.ndarray, vectors: np.ndarray):
+        self._ids, self._vectors = ids, vectors.astype(object)
+
+    def search(self, query: np.ndarray, k: int, own_id: int, so_far: Hits) -> Hits:
+        others, found = self._ids != own_id, self._vectors @ query.astype(object)
+        ids = np.concatenate([so_far[0], self._ids[others]])
+        scores = np.concatenate([so_far[1].astype(object), found[others]])
+        best = np.lexsort((ids, -scores))[:k]
+        return ids[best], scores[best]
+
+
 def _distances(vectors: np.ndarray, norms: np.ndarray, point: np.ndarray) -> np.ndarray:
     return np.sqrt(norms + point @ point - 2 * (vectors @ point))
 
 
 def _usable(rows: DataFrame) -> DataFrame:
     rows = rows.select(F.col("vec_id").cast("bigint"), F.col("vector").cast("array<bigint>"))
-    norm = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x)
-    return rows.where(F.isnotnull("vec_id") & (norm <= MAX_SQUARED_NORM))
+    return rows.where(F.isnotnull("vec_id") & F.forall("vector", lambda x: x.isNotNull()))
 
 
 def _padded(vectors: pa.Array) -> np.ndarray:

@@ -77,7 +77,7 @@ def test_blocks_shrink_only_to_occupy_idle_tasks():
 
 
 def test_odd_vectors_have_defined_results(spark):
-    unusable = [None, [None, 1.0], [math.nan, 1.0], [1.0, -math.inf], [1e30, 1.0]]
+    unusable = [None, [None, 1.0], [math.nan, 1.0], [1.0, -math.inf]]
     usable = [(0, [0.5, -0.001]), (1, []), (2, [1.0]), (3, [0.0, -1.0, 9.0])]
     usable += [(4, [-1.0, 0.0])] * 2
     rows = [*usable, *enumerate(unusable, start=5), (None, [1.0, 1.0])]
@@ -87,6 +87,34 @@ def test_odd_vectors_have_defined_results(spark):
     assert bag(top_k(vectors, vectors, 9)) == bag(brute_force(whole[:-1], whole, 9))
 
 
+@pytest.mark.parametrize("block_size", [None, 7])
+def test_very_long_vectors_ask_and_are_found(spark, block_size):
+    rng = random.Random(4)
+    rows = [(n, [rng.randint(-200, 200) for _ in range(4)]) for n in range(40)]
+    rows += [(40, [256 * 10**7 + 1, 1, 0, 0]), (41, [0, -(2**50) - 1, 3]), (42, [0, 0, 0, 2**31])]
+    rows += [(43, rows[42][1])]
+    vectors = spark.createDataFrame(rows, VECTOR)
+    assert bag(top_k(vectors, vectors, 5, block_size=block_size)) == bag(brute_force(rows, rows, 5))
+
+
+def test_only_a_returned_score_has_to_fit_a_bigint(spark):
+    asked = [(0, [2**62, 2**62, 1])]
+    offered = [(1, [2**62, -(2**62), 7]), (2, [-(2**62), 0, 0]), (3, [-1, -1, 0]), (4, [1, 1, -1])]
+    sides = [spark.createDataFrame(rows, VECTOR) for rows in (asked, offered)]
+    assert bag(top_k(*sides, 3, block_size=1)) == bag(brute_force(asked, offered, 3))
+    with pytest.raises(Exception, match="the score of 0 and 2 does not fit a bigint"):
+        top_k(*sides, 4).collect()
+    above = spark.createDataFrame([*offered, (5, [1, 1, 0])], VECTOR)
+    with pytest.raises(Exception, match="the score of 0 and 5 does not fit a bigint"):
+        top_k(sides[0], above, 1).collect()
+
+
+def test_a_finite_component_beyond_a_bigint_is_an_error(spark):
+    vectors = spark.createDataFrame([([1e30, 1.0],)], "embedding array<float>")
+    with pytest.raises(Exception, match="the component 1.0E30 does not fit a bigint"):
+        vectors.select(quantized("embedding")).collect()
+
+
 def test_a_missing_side_gives_no_rows(spark):
     none, one = (spark.createDataFrame(rows, VECTOR) for rows in ([], [(0, [1])]))
     for asked, offered in [(none, none), (one, none), (none, one), (one, one)]:
