@@ -3,11 +3,15 @@
 Only a document longer than a sequence is cut (Ding et al., 2024). The chunks are dealt at random
 into pools of bounded size, which spreads every source and cluster evenly, and each pool is packed
 on its own, longest chunk first. Chunks that nothing tells apart go to the pools in turn.
+
+All bins that are not full are then pooled by the room left in them, and packed again. Further
+passes each gather the emptiest bins into at most half as many pools, until they meet in one.
 """
 
 import math
 from bisect import bisect_left, insort
 from collections.abc import Iterator, Sequence
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -25,10 +29,8 @@ POOL_SIZE = 4096
 
 _NUMBERED_AT_ONCE = 2**16
 _CHUNK = ["serial", "doc_id", "chunk", "doc_offset", "length"]
-_PLACED = (
-    "serial bigint, doc_id bigint, chunk bigint, doc_offset bigint, length bigint,"
-    " bin_id bigint, bin_offset bigint"
-)
+_ITEM = [*_CHUNK, "cluster", "source"]
+_PLACED = [*_ITEM, "bin_id", "bin_offset", "room"]
 
 
 def pack_documents(
@@ -118,13 +120,28 @@ def _placed(
         pool = pool.sort_by([("length", "descending"), *ties])
         items = zip(pool["length"].to_pylist(), _bits(pool["source"]), _bits(pool["cluster"]))
         bins, offsets = np.array(list(best_fit(list(items), capacity, max_per_source))).T
-        placed = pool.select(_CHUNK).append_column("bin_id", [key[0].as_py() << 32 | bins])
-        return placed.append_column("bin_offset", [offsets])
-
-    filled = chunks.where("length > 0").select(*_CHUNK, "cluster", "source")
+        # Best fit is a heuristic, so packing bins again could take more of them than there were.
+        if "bin_id" in pool.column_names and bins.max() >= len(pool["bin_id"].unique()):
+            return pool.select(_PLACED)
+        room = np.full(bins.max() + 1, capacity)
+        np.subtract.at(room, bins, pool["length"].to_numpy())
+        places = [key[0].as_py() << 32 | bins, offsets, room[bins]]
+        return pa.table([*pool.select(_ITEM).columns, *places], _PLACED)
+
+    def packed(pooled: DataFrame) -> DataFrame:
+        schema = ", ".join(f"{name} bigint" for name in _PLACED)
+        return pooled.repartition(tasks, "pool").groupBy("pool").applyInArrow(pack_pool, schema)
+
+    scratch = Scratch(chunks.sparkSession, "bins")
     tasks = int(chunks.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    pools = _pooled(filled, max(math.ceil(count / pool_size), 1)).repartition(tasks, "pool")
-    placed = pools.groupBy("pool").applyInArrow(pack_pool, _PLACED)
+    pools = most = numbered = max(math.ceil(count / pool_size), 1)
+    placed, settled = packed(_pooled(chunks.where("length > 0").select(_ITEM), pools)), []
+    while pools > 1:
+        pooled, pools = _pooled_by_room(scratch.save(placed), pool_size, numbered, most)
+        settled.append(pooled.where(F.isnull("pool")).drop("pool"))
+        placed = packed(pooled.where(F.isnotnull("pool")))
+        numbered, most = numbered + pools, pools // 2
+    placed = reduce(DataFrame.union, settled, placed).select(*_CHUNK, "bin_id", "bin_offset")
     return placed.unionByName(chunks.where("length = 0").select(_CHUNK), allowMissingColumns=True)
 
 
@@ -144,6 +161,23 @@ def _pooled(chunks: DataFrame, pools: int) -> DataFrame:
     return chunks.withColumn("pool", (F.pmod("hash", F.lit(pools)) + F.col("repeat")) % pools)
 
 
+def _pooled_by_room(
+    placed: DataFrame, pool_size: int, first: int, most: int
+) -> tuple[DataFrame, int]:
+    """Deal whole bins into at ``most`` so many pools, the emptiest first, and count the pools.
+
+    ``pool`` is numbered from ``first``. It is null for full bins and those beyond the last pool.
+    """
+    grade = F.when(F.col("room") > 0, F.floor(F.log2("room")))
+    sizes = placed.where("room > 0").groupBy(grade).count().collect()
+    position, total = F.lit(None).cast("bigint"), 0
+    for value, size in sorted(sizes, reverse=True):
+        within = F.pmod(F.xxhash64("bin_id"), F.lit(size))
+        position, total = F.when(grade == value, total + within).otherwise(position), total + size
+    pool, pools = F.floor(position / pool_size), min(math.ceil(total / pool_size), most)
+    return placed.withColumn("pool", F.when(pool < pools, first + pool)), pools
+
+
 class _Bin:
     """Bitmaps of the clusters in a bin, and of the sources that are in it once, twice and so on."""
 

@@ -83,6 +83,21 @@ def test_a_missing_or_repeated_id_overfills_no_pool(spark):
     assert bag(placed) == bag(packed(documents(spark, rows[::-1]).repartition(5)))
 
 
+def test_partly_filled_bins_of_different_pools_are_combined(spark):
+    for length in (10, 30):
+        rows = [(n, str(n), "", str(n), length) for n in range(600)]
+        docs = documents(spark, rows)
+        placed = pack_documents(docs, F.col("n_chars"), capacity=100, pool_size=50).collect()
+        assert sorted(chunk.doc_id for chunk in placed) == list(range(600))
+        assert bins_of(placed, rows, 100, MAX_PER_SOURCE) == 600 // (100 // length)
+
+
+def test_pools_that_leave_no_room_keep_their_bins(spark):
+    rows = [(n, str(n), "", "a", 100) for n in range(60)]
+    placed = pack_documents(documents(spark, rows), F.col("n_chars"), capacity=100, pool_size=20)
+    assert bins_of(placed.collect(), rows, 100, 1) == 60
+
+
 def test_every_word_of_odd_rows_is_placed_once(spark):
     placed = pack_documents(cluttered(documents(spark, odd_rows())), capacity=500).collect()
     expected = [
