@@ -5,6 +5,7 @@ import pytest
 
 from clicktide.session import get_session
 from clicktide.sinks.store import Store
+from clicktide.streaming.memory import Memory
 from tests.awkward import awkward_tables
 from tests.support import write_archive
 
@@ -47,3 +48,16 @@ def empty_archive(tmp_path_factory) -> str:
 @pytest.fixture
 def store(spark, tmp_path) -> Store:
     return Store(spark, tmp_path / "tables")
+
+
+@pytest.fixture
+def state_loads(monkeypatch) -> list[Memory]:
+    """The memory of each stream that was started with its lookups in the state store."""
+    attached, attach = [], Memory.attach
+
+    def noting(self, snapshot):
+        attached.append(self)
+        return attach(self, snapshot)
+
+    monkeypatch.setattr(Memory, "attach", noting)
+    return attached
