@@ -23,11 +23,15 @@ def lookup(facts: DataFrame, table: DataFrame, on: Sequence[str], how: str = "in
     partitions of hot keys over many tasks. It only splits when both sides are shuffled for the
     join itself and nothing later relies on that partitioning, which fails in the common case of
     a table just aggregated by the same key. Joining on the keys packed into a struct guarantees
-    both conditions.
+    both conditions. Structs sort slowly, so their hash leads the key where the types agree.
     """
-    packed = F.struct(*on).alias("_key")
     values = [name for name in table.columns if name not in on]
-    return facts.select("*", packed).join(table.select(packed, *values), "_key", how).drop("_key")
+    facts = facts.select("*", F.struct(*on).alias("_key"))
+    table = table.select(F.struct(*on).alias("_found"), *values)
+    matches = F.col("_key") == F.col("_found")
+    if dict(facts.dtypes)["_key"] == dict(table.dtypes)["_found"]:
+        matches = (F.xxhash64("_key") == F.xxhash64("_found")) & matches
+    return facts.join(table, matches, how).drop("_key", "_found")
 
 
 def stream_lookup(

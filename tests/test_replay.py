@@ -22,3 +22,11 @@ def test_thin_slices_keep_their_lookups_as_state(spark, tmp_path, state_loads, m
     counts = replay.Replay(archive, "click_feed", interval_ms=BATCH_MS).in_arrival_order(AdCounts())
     assert [row.click_count for row in counts.collect()] == [2]
     assert len(state_loads) == 1
+
+
+def test_retraining_does_not_load_the_history_into_state(spark, tmp_path, state_loads):
+    arrivals = [T0 + n * 10_000 * BATCH_MS for n in range(3)]
+    feed = [record(n, ms, payload(ms)) for n, ms in enumerate(arrivals)]
+    trials = all_queries()["fraud_model_refresh"](spark, write_archive(tmp_path, click_feed=feed))
+    assert sorted(trial.as_of_ms for trial in trials.collect()) == arrivals
+    assert not state_loads

@@ -51,6 +51,21 @@ def test_a_lookup_in_an_aggregate_splits_the_hot_key(spark, hot_clicks):
         assert "skew=true" in executed_plan(regrouped)
 
 
+def test_a_large_lookup_sorts_by_a_number_first(spark, hot_clicks):
+    with overridden(spark, AS_IF_LARGE):
+        plan = executed_plan(lookup(hot_clicks, users(spark, "1"), ["user_id"]))
+    assert plan.count("Sort [xxhash64(") == 2
+
+
+@pytest.mark.parametrize("kind", ["int", "bigint"])
+def test_a_lookup_matches_nulls_and_numbers_of_any_width(spark, kind):
+    table = frame(spark, "key bigint, name string", [(1, "one"), (None, "none")])
+    facts = frame(spark, "key bigint", [(1,), (2,), (None,)]).select(F.col("key").cast(kind))
+    with overridden(spark, AS_IF_LARGE):
+        found = bag(lookup(facts, table, ["key"], "left"))
+    assert found == bag([(1, "one"), (2, None), (None, "none")])
+
+
 def test_a_large_blacklist_is_not_broadcast_and_the_hot_user_is_split(spark, hot_clicks):
     with overridden(spark, AS_IF_LARGE):
         plan = executed_plan(drop_listed(hot_clicks, users(spark, "1")))
