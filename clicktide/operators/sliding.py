@@ -5,6 +5,7 @@ then handled together in *blocks*: a block is given just the panes that its wind
 bounds the work of any one task and lets a live job recompute only the blocks that changed.
 """
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -19,6 +20,9 @@ from clicktide.operators.ranking import TOP_SIZE, top_ads
 
 BY_AD = ("ad_id",)
 
+# About how many panes one task turns into steps.
+PANES_PER_TASK = 400_000
+
 
 @dataclass(frozen=True)
 class SlidingWindows:
@@ -63,15 +67,20 @@ class SlidingWindows:
 
         ``step`` is the difference from the window before, 0 where as many clicks enter as leave.
         A pane costs two rows in each of its blocks, however many windows hold it.
+
+        Panes take far more room in a task than in the shuffle, by which adaptive execution would
+        size the tasks. So they are counted first, and many panes get more tasks.
         """
+        unit, tasks = [*self.keys, "block_ms"], math.ceil(blocks.count() / PANES_PER_TASK)
+        is_large = tasks > blocks.sparkSession.sparkContext.defaultParallelism
+        blocks = blocks.repartition(tasks, *unit) if is_large else blocks.repartition(*unit)
         count = F.col("click_count")
         enters = F.struct(self._enters().alias("window_end_ms"), count.alias("step"))
         leaves = F.struct(self._leaves().alias("window_end_ms"), (-count).alias("step"))
-        so_far = Window.partitionBy(*self.keys, "block_ms").orderBy("window_end_ms")
+        so_far = Window.partitionBy(*unit).orderBy("window_end_ms")
         return (
-            blocks.repartition(*self.keys, "block_ms")
-            .select(*self.keys, "block_ms", F.inline(F.array(enters, leaves)))
-            .groupBy(*self.keys, "block_ms", "window_end_ms")
+            blocks.select(*unit, F.inline(F.array(enters, leaves)))
+            .groupBy(*unit, "window_end_ms")
             .agg(F.sum("step").alias("step"))
             .withColumn("click_count", F.sum("step").over(so_far))
             .where(floor_to("window_end_ms", self.block_width_ms) == F.col("block_ms"))

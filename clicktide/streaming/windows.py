@@ -91,6 +91,8 @@ class SlidingCounts(StreamJob):
 
     def update(self, rows: DataFrame, tx: Transaction) -> None:
         blocks = _touched_blocks(self.windows, as_clicks(rows), self.panes, tx)
+        if tx.has(self.panes):
+            blocks = tx.cache(blocks)
         tx.write(self.counts, self.windows.count_steps(blocks))
 
     def result(self, store: Store) -> DataFrame:

@@ -6,6 +6,7 @@ from collections import Counter
 import pytest
 
 from clicktide.functions.time import HOUR_MS, MINUTE_MS
+from clicktide.operators import sliding
 from clicktide.operators.sliding import sliding_counts
 from clicktide.operators.trend import chart_series
 from clicktide.streaming.windows import WINDOW_COUNTS, SlidingCounts
@@ -56,3 +57,12 @@ def test_a_series_can_end_in_the_past(spark):
     assert bag(series) == bag(
         [("7", T0, 1, 1), ("7", T0 + MINUTE_MS, 0, 1), ("7", T0 + 2 * MINUTE_MS, 1, 2)]
     )
+
+
+def test_more_panes_get_more_tasks_and_not_larger_ones(spark, monkeypatch):
+    monkeypatch.setattr(sliding, "PANES_PER_TASK", 200, raising=False)
+    ads = 200 * (spark.sparkContext.defaultParallelism + 8)
+    clicks = spark.range(ads).selectExpr("CAST(id AS string) AS ad_id", f"{T0} AS click_ms")
+    tasks = bag(sliding_counts(clicks).selectExpr("spark_partition_id()"))
+    assert tasks.total() == 2 * ads
+    assert max(tasks.values()) < 3 * 200
