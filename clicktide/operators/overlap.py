@@ -7,7 +7,10 @@
    shared item, then a third and so on, for as long as that leaves fewer pairs.
 3. Within a group, bounds from positions (Xiao et al., 2008) and from bit signatures (Sandes,
    Teodoro and Melo, 2017) discard pairs inside the join.
-4. The overlap of the surviving pairs is counted in full.
+4. Where no similarity is asked for, those bounds let through any two active users who meet by
+   chance. There a user joins one group more, and a pair must meet twice (Wang, Li and Feng, 2012)
+   and make up what is still missing from the few items that were held back.
+5. The overlap of the surviving pairs is counted in full.
 """
 
 import math
@@ -23,6 +26,7 @@ from clicktide.scratch import Scratch
 
 _SIGNATURE_WORDS = ("signature_0", "signature_1")
 _ROUNDING_SLACK = 1e-9
+_PAIR = ("small", "large")
 
 
 @dataclass(frozen=True)
@@ -44,10 +48,16 @@ class OverlapSearch:
         """From ``user_id`` and ``item`` to ``user_a``, ``user_b``, ``shared`` and both sizes."""
         scratch = Scratch(items.sparkSession, "overlap")
         entries = scratch.save(self._entries(items.distinct()))
-        candidates = self._candidates(self._groups(entries, scratch))
-        counted = _count_shared(candidates, entries)
+        met = self._meetings(self._groups(entries, scratch))
+        if self._least_meetings > 1:
+            met = self._often_enough(met, entries, scratch)
+        counted = _count_shared(met.select(*_PAIR).distinct(), entries)
         return counted.where(self._suffices(F.col("shared"), F.col("size_a") + F.col("size_b")))
 
+    @property
+    def _least_meetings(self) -> int:
+        return 2 if self.min_shared > 1 and not self.min_jaccard else 1
+
     def _suffices(self, shared: Column, both_sizes: Column) -> Column:
         return (shared >= self.min_shared) & (shared / (both_sizes - shared) >= self.min_jaccard)
 
@@ -68,6 +78,7 @@ class OverlapSearch:
             lookup(common, sizes, ["user_id"])
             .withColumns({"shard": shard, "is_ordered": F.col("size") <= self.max_ordered})
             .withColumns({"after": after, "shareable": F.count("*").over(user), **signature})
+            .where(~F.col("is_ordered") | (F.col("shareable") >= self.min_shared))
             .drop("shard", "holders")
         )
 
@@ -82,9 +93,14 @@ class OverlapSearch:
         return F.col("after") + depth >= F.greatest(needed, F.lit(self.min_shared))
 
     def _groups(self, entries: DataFrame, scratch: Scratch) -> DataFrame:
-        """Groups of users such that every sought pair meets in one where either ``probes``."""
-        level = entries.where(self._leaves_room(1)).withColumn("group", F.xxhash64("item"))
-        level, splittable = scratch.save_counted(self._sized(level, 1), "can_split")
+        """Groups of users such that every sought pair meets in one where either ``probes``.
+
+        ``is_split`` marks the users who may have left one of their groups for its subgroups.
+        """
+        first = self._least_meetings
+        level = entries.where(self._leaves_room(first)).withColumn("group", F.xxhash64("item"))
+        level, splittable = scratch.save_counted(self._sized(level, first), "can_split")
+        split = level.where("can_split").select("user_id", F.lit(True).alias("is_split"))
         settled = []
         for depth in range(2, self.min_shared + 1):
             if not splittable:
@@ -98,7 +114,10 @@ class OverlapSearch:
             dense_parents = dense.select(F.col("group").alias("parent"))
             level = lookup(subgroups, dense_parents, ["parent"], "left_anti").drop("parent")
         last = level.withColumn("probes", F.lit(True))
-        return reduce(DataFrame.union, (groups.select(last.columns) for groups in settled), last)
+        groups = reduce(DataFrame.union, (rows.select(last.columns) for rows in settled), last)
+        if first > 1 and settled:
+            return lookup(groups, scratch.save(split.distinct()), ["user_id"], "left")
+        return groups.withColumn("is_split", F.lit(bool(settled)))
 
     def _sized(self, members: DataFrame, depth: int) -> DataFrame:
         """Drop groups that hold no pair, and mark members who are cheaper split than paired."""
@@ -128,8 +147,11 @@ class OverlapSearch:
         )
         return self._sized(members, depth)
 
-    def _candidates(self, groups: DataFrame) -> DataFrame:
-        """The distinct pairs that no bound rules out, as the structs ``small`` and ``large``."""
+    def _meetings(self, groups: DataFrame) -> DataFrame:
+        """The pairs that no bound rules out, as the structs ``small`` and ``large``, per group.
+
+        Two users who were both split may miss each other elsewhere, so their ``credit`` is full.
+        """
 
         def meet(probing: DataFrame, probed: DataFrame) -> DataFrame:
             return tiled_pairs(probing.where("probes"), probed, "group", "group_size", "user_id")
@@ -147,11 +169,28 @@ class OverlapSearch:
             F.when(a["is_ordered"] & b["is_ordered"], by_signature),
         )
         small, large = (F.struct(f"{side}.size", f"{side}.user_id") for side in ("a", "b"))
-        return (
-            met.where(self._suffices(at_most, a["size"] + b["size"]) & (small < large))
-            .select(small.alias("small"), large.alias("large"))
-            .distinct()
-        )
+        credit = F.when(a["is_split"] & b["is_split"], self.min_shared).otherwise(1)
+        possible = met.where(self._suffices(at_most, a["size"] + b["size"]) & (small < large))
+        return possible.select(small.alias("small"), large.alias("large"), credit.alias("credit"))
+
+    def _often_enough(self, met: DataFrame, entries: DataFrame, scratch: Scratch) -> DataFrame:
+        """The pairs whose meetings and shared held-back items add up to ``min_shared``."""
+        # Flat keys make the many chance meetings cheaper to count and to shuffle than structs do.
+        fields = {side: {name: f"{side}_{name}" for name in ("size", "user_id")} for side in _PAIR}
+        flat = [F.col(side)[name].alias(to) for side in _PAIR for name, to in fields[side].items()]
+        nested = [
+            F.struct(*(F.col(to).alias(name) for name, to in fields[side].items())).alias(side)
+            for side in _PAIR
+        ]
+        credit, total = F.col("credit"), F.sum("credit").alias("credit")
+        pairs = met.groupBy(*flat).agg(total).where(credit >= self._least_meetings)
+        pairs = scratch.save(pairs.select(*nested, credit))
+
+        short = pairs.where(credit < self.min_shared).select(*_PAIR)
+        held_back = entries.where(~self._leaves_room(self._least_meetings))
+        offers = _offers(short, held_back, *_PAIR).union(_offers(short, held_back, *_PAIR[::-1]))
+        found = _taken(offers, entries).select(*_PAIR, F.lit(1))
+        return pairs.union(found).groupBy(*_PAIR).agg(total).where(credit >= self.min_shared)
 
 
 def _signature_bits() -> dict[str, Column]:
@@ -175,16 +214,24 @@ def _not_worth_splitting(level: DataFrame, subgroups: DataFrame) -> DataFrame:
     return dense.select("group", F.lit(True).alias("is_dense"))
 
 
+def _offers(pairs: DataFrame, entries: DataFrame, giver: str, taker: str) -> DataFrame:
+    """For each pair, the ``giver``'s items among the entries, under the ``taker``'s user id."""
+    givers = pairs.withColumn("user_id", F.col(giver)["user_id"])
+    offers = lookup(givers, entries.select("user_id", "item"), ["user_id"])
+    return offers.withColumn("user_id", F.col(taker)["user_id"])
+
+
+def _taken(offers: DataFrame, entries: DataFrame) -> DataFrame:
+    return offers.join(entries.select("user_id", "item"), ["user_id", "item"], "left_semi")
+
+
 def _count_shared(candidates: DataFrame, entries: DataFrame) -> DataFrame:
     """Look up each item of the smaller user among those of the larger."""
-    held = entries.select("user_id", "item")
-    offered = lookup(candidates.withColumn("user_id", F.col("small.user_id")), held, ["user_id"])
-    offered = offered.withColumn("user_id", F.col("large.user_id"))
-    by_id = [F.struct(f"{side}.user_id", f"{side}.size") for side in ("small", "large")]
+    by_id = [F.struct(f"{side}.user_id", f"{side}.size") for side in _PAIR]
     first, second = F.least(*by_id), F.greatest(*by_id)
     return (
-        offered.join(held, ["user_id", "item"], "left_semi")
-        .groupBy("small", "large")
+        _taken(_offers(candidates, entries, *_PAIR), entries)
+        .groupBy(*_PAIR)
         .agg(F.count("*").alias("shared"))
         .select(
             first["user_id"].alias("user_a"),

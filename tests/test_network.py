@@ -97,6 +97,33 @@ def test_crowds_that_share_too_little_are_never_paired(spark, compared):
     assert set(compared) == {0}
 
 
+@pytest.mark.parametrize(("min_shared", "crowd"), [(1, 1000), (2, 1000), (3, 25), (5, 1000)])
+def test_asking_for_two_meetings_loses_no_pair(spark, min_shared, crowd):
+    sets = skewed_sets(3)
+    expected = [
+        (a, b, len(sets[a] & sets[b]), len(sets[a]), len(sets[b]))
+        for a, b in combinations(sorted(sets), 2)
+        if len(sets[a] & sets[b]) >= min_shared
+    ]
+    search = OverlapSearch(min_shared, crowd=crowd, max_ordered=100)
+    assert bag(search.pairs(items_of(spark, sets))) == bag(expected)
+
+
+def test_active_users_who_meet_by_chance_are_not_counted_in_full(spark, monkeypatch):
+    sizes, count_shared = [], overlap._count_shared
+
+    def counting(candidates, entries):
+        sizes.append(candidates.count())
+        return count_shared(candidates, entries)
+
+    monkeypatch.setattr(overlap, "_count_shared", counting)
+    rng = random.Random(8)
+    sets = {f"u{n}": set(rng.sample(range(3000), 60)) for n in range(200)}
+    expected = sum(len(a & b) >= 5 for a, b in combinations(sets.values(), 2))
+    assert OverlapSearch(min_shared=5).pairs(items_of(spark, sets)).count() == expected
+    assert sum(sizes) < 2 * expected
+
+
 def check_audience_overlap(spark, sets: dict[str, set[int]], roamer_ads: int) -> None:
     audiences = defaultdict(set)
     for user, ads in sets.items():
