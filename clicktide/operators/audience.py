@@ -40,7 +40,8 @@ def geo_rollup(log: DataFrame) -> DataFrame:
     """Clicks, users and ads per day and city, with totals per province, per day and overall.
 
     Log rows need only a click time. Users and ads are stacked into one column and made distinct
-    per city first, so that the rollup multiplies far fewer rows than there are clicks.
+    per day and city. With a member's places in order, each is new from the first level at which
+    it differs from the one before. So only the cities' totals are copied to the four levels.
     """
     place = ["click_day", "province", "city"]
     stacked = with_epoch_ms(log.where(F.col("clicked_at").isNotNull())).select(
@@ -49,25 +50,26 @@ def geo_rollup(log: DataFrame) -> DataFrame:
         "city",
         F.posexplode(F.array("user_id", "ad_id")).alias("kind", "member"),
     )
-    level = (
-        F.when(F.grouping("click_day") == 1, "all")
-        .when(F.grouping("province") == 1, "day")
-        .when(F.grouping("city") == 1, "province")
-        .otherwise("city")
-    )
-    levels = [["kind", "member", *place[:depth]] for depth in range(len(place) + 1)]
-    members = (
+    previous = F.lag(F.struct(*place)).over(Window.partitionBy("member", "kind").orderBy(*place))
+    new_from = F.when(F.isnull("previous"), 0)
+    for depth, name in enumerate(place, 1):
+        new_from = new_from.when(~F.col(name).eqNullSafe(F.col("previous")[name]), depth)
+    cities = (
         count_by(stacked, *place, "kind", "member")
-        .groupingSets(levels, "kind", "member", *place)
-        .agg(level.alias("rollup_level"), F.sum("click_count").alias("click_count"))
+        .withColumn("previous", previous)
+        .groupBy(*place, "kind", new_from.alias("new_from"))
+        .agg(F.sum("click_count").alias("click_count"), F.count("member").alias("members"))
     )
-    is_user, is_known = F.col("kind") == 0, F.col("member").isNotNull()
+    levels = F.posexplode(F.lit(["all", "day", "province", "city"])).alias("depth", "rollup_level")
+    used = [F.when(F.col("depth") > n, F.col(name)).alias(name) for n, name in enumerate(place)]
+    is_user, is_new = F.col("kind") == 0, F.col("new_from") <= F.col("depth")
     return (
-        members.groupBy("rollup_level", *place)
+        cities.select("*", levels)
+        .groupBy("rollup_level", *used)
         .agg(
             sum_if(is_user, "click_count").alias("click_count"),
-            F.count_if(is_user & is_known).alias("user_count"),
-            F.count_if(~is_user & is_known).alias("ad_count"),
+            sum_if(is_user & is_new, "members").alias("user_count"),
+            sum_if(~is_user & is_new, "members").alias("ad_count"),
         )
         .withColumn("click_day", F.col("click_day").cast("string"))
     )
