@@ -11,7 +11,7 @@ classes. Within a class, ads that no ordinary user connects differ only by id, s
 can ever rank. The result is exact.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clicktide.operators.joins import lookup, tiled_pairs
@@ -35,7 +35,8 @@ def audience_overlap(clicks: DataFrame, n: int = TOP_SIZE, roamer_ads: int = 128
         lookup(visits, breadth.where("is_roamer"), ["user_id"], "left"), "is_roamer"
     )
 
-    shared = _ordinary_pairs(visits.where(F.isnull("is_roamer")))
+    shared = _ordinary_pairs(visits.where(F.isnull("is_roamer")), scratch)
+    shared = _within_reach(shared, visits.where("is_roamer"), n, scratch)
     if roamer_visits:
         shared = _add_roamers(shared, visits.where("is_roamer"), n, scratch)
     top = top_n(shared, ["ad_id"], [F.desc("shared_users"), "other_ad_id"], n, "overlap_rank")
@@ -48,22 +49,42 @@ def audience_overlap(clicks: DataFrame, n: int = TOP_SIZE, roamer_ads: int = 128
     return top.select("ad_id", "overlap_rank", "other_ad_id", "shared_users", jaccard)
 
 
-def _ordinary_pairs(visits: DataFrame) -> DataFrame:
+def _ordinary_pairs(visits: DataFrame, scratch: Scratch) -> DataFrame:
     """Shared users per pair of ads. Pairs are counted in one direction and mirrored afterwards."""
     later_ads = F.slice("ads", F.col("index") + 2, F.size("ads"))
     both_ways = F.array(
         F.struct(*_PAIR),
         F.struct(F.col("other_ad_id").alias("ad_id"), F.col("ad_id").alias("other_ad_id")),
     )
-    return (
+    one_way = (
         visits.groupBy("user_id")
         .agg(F.array_sort(F.collect_list("ad_id")).alias("ads"))
         .select("ads", F.posexplode("ads").alias("index", "ad_id"))
         .select("ad_id", F.explode(later_ads).alias("other_ad_id"))
         .groupBy(*_PAIR)
         .agg(F.count("*").alias("shared_users"))
-        .select(F.inline(both_ways), "shared_users")
     )
+    return scratch.save(one_way).select(F.inline(both_ways), "shared_users")
+
+
+def _within_reach(shared: DataFrame, roaming: DataFrame, n: int, scratch: Scratch) -> DataFrame:
+    """The pairs that would reach their ad's bar if all its roamers were added to them.
+
+    An ad has few different counts, so their histogram gives the bar without sorting any pairs.
+    """
+    most_first = Window.partitionBy("ad_id").orderBy(F.desc("shared_users"))
+    bars = (
+        shared.groupBy("ad_id", "shared_users")
+        .count()
+        .withColumn("places", F.sum("count").over(most_first))
+        .where(F.col("places") >= n)
+        .groupBy("ad_id")
+        .agg(F.max("shared_users").alias("bar"))
+    )
+    bars = bars.join(roaming.groupBy("ad_id").count(), "ad_id", "left").fillna(0, "count")
+    needs = scratch.save(bars.select("ad_id", (F.col("bar") - F.col("count")).alias("needed")))
+    paired = lookup(shared, needs, ["ad_id"], "left")
+    return paired.where("needed IS NULL OR shared_users >= needed").drop("needed")
 
 
 def _add_roamers(shared: DataFrame, visits: DataFrame, n: int, scratch: Scratch) -> DataFrame:
