@@ -30,3 +30,10 @@ def test_retraining_does_not_load_the_history_into_state(spark, tmp_path, state_
     trials = all_queries()["fraud_model_refresh"](spark, write_archive(tmp_path, click_feed=feed))
     assert sorted(trial.as_of_ms for trial in trials.collect()) == arrivals
     assert not state_loads
+
+
+def test_a_backfill_is_counted_on_without_loading_it(spark, awkward_archive, state_loads):
+    query = all_queries()["backfill_then_stream"]
+    expected = duck(awkward_archive, plain_sql(query)).fetchall()
+    assert bag(query(spark, awkward_archive)) == bag(expected)
+    assert not state_loads
