@@ -18,6 +18,7 @@ from clicktide.operators.reviews import first_convictions
 from clicktide.operators.validity import DAILY_LIMIT, MAX_REPEATS, flagged_users, valid_clicks
 from clicktide.schemas import CLICK, CLICK_TEXT, USER_AD_DAY
 from clicktide.scratch import Scratch
+from clicktide.session import overridden
 from clicktide.sinks.catalog import AD_COUNTS, AD_TREND, BLACKLIST, TOP_ADS, USER_CLICKS, as_listed
 from clicktide.sinks.store import Store, Transaction
 from clicktide.sinks.table import UNDATED, Table
@@ -29,6 +30,11 @@ UNCOVERED_CLICKS = Table("uncovered_clicks", INCOMPLETE_ROWS.schema, day="arrive
 
 _DAILY_TABLES = (USER_CLICKS, AD_COUNTS, TOP_ADS, AD_TREND)
 
+# Nearly all clicks are distinct, so a task that counts copies holds every row that it reads, at
+# about ten times its stored size. Tasks read this much, unless the session has a size of its own.
+_SPLIT_SETTING = "spark.sql.files.maxPartitionBytes"
+_SPLIT_SIZE = "32m"
+
 
 def backfill(
     log: DataFrame,
@@ -55,7 +61,8 @@ def backfill(
         incomplete = incomplete.where(_on_days("arrived_at", covered))
 
     scratch = Scratch(store.spark, "backfill")
-    with store.transaction() as tx:
+    splits = {_SPLIT_SETTING: store.spark.conf.get(_SPLIT_SETTING, _SPLIT_SIZE)}
+    with overridden(store.spark, splits), store.transaction() as tx:
         tx.expected_days = covered
         set_aside = {INCOMPLETE_ROWS: incomplete}
         if days is None and any(map(tx.has, _DAILY_TABLES)):

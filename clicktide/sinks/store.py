@@ -34,6 +34,10 @@ from clicktide.sinks.table import UNDATED, VERSION, Table
 _COMMITS = "_commits"
 _DAY = "day"
 
+# Spark fills a reading task by bytes, largest files first, and sorted counts take only a few bytes
+# a row. By default a task gets at most 32 files, so this holds it to four million rows.
+_ROWS_PER_FILE = 125_000
+
 # A local file system cannot refuse to rename over a file, so the threads of a process take turns.
 _PUBLISHING = Lock()
 
@@ -325,7 +329,8 @@ class Store:
         if table.day and table.regroup:
             dated = grouped_for_writing(dated, _DAY, table.key or table.columns)
         dated = dated.sortWithinPartitions(_DAY, *table.sort_by)
-        dated.write.partitionBy(_DAY).parquet(f"{self.root}/{folder}")
+        writer = dated.write.option("maxRecordsPerFile", _ROWS_PER_FILE)
+        writer.partitionBy(_DAY).parquet(f"{self.root}/{folder}")
         days = [name.removeprefix(f"{_DAY}=") for name in self._files.list(folder)]
         return [Part(folder, day, level) for day in days]
 
