counting_jobs_shared_blacklist: stop rereading what a job has counted

Symptom: Each of the four jobs read every micro-batch twice, and the ad totals and trend jobs joined with their own earlier output to find counts to cancel, of which there were none.
Evidence: On 0.04 GB (1.5 million records) it read 18,549,007 rows in 157 stages, shuffled 602 MB and took 123 CPU seconds.
Fix: The totals, trend and top-ads jobs take their busy days from the counts they already cache, and the cancelling joins run only when the table may hold another writer's counts.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1568 -> 1247 s, shuffle 6.27 -> 4.99 GB, spill 0.00 -> 0.00 GB, read 7.79 -> 5.16 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 570 -> 570 MB; at 6 GB of input CPU 6012 -> 4745 s, shuffle 38.11 -> 30.29 GB, spill 0.00 -> 0.00 GB, read 47.70 -> 31.60 GB, longest task 13 -> 14 s, peak JVM execution memory of a task 570 -> 570 MB; with hot keys, at 1 GB of input CPU 1466 -> 1233 s, shuffle 6.27 -> 4.99 GB, spill 0.00 -> 0.00 GB, read 7.80 -> 5.16 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 570 -> 570 MB.

@@ -15,11 +15,17 @@ _BUSY_ROWS = 1000
 _BUSIEST = 400
 
 
-def busy_days(rows: DataFrame, times_ms: Sequence[Column]) -> set[str] | None:
-    """The days of these times that deserve a folder of their own; None if there are no rows."""
-    dates = rows.select(F.explode(F.array(*map(utc_date, times_ms))).alias("date"))
+def busy_days(
+    rows: DataFrame, times_ms: Sequence[Column], weight: str | None = None
+) -> set[str] | None:
+    """The days of these times that deserve a folder of their own; None if there are no rows.
+
+    ``weight`` may name a column that says how many clicks each row stands for.
+    """
+    dates = rows.withColumn("date", F.explode(F.array(*map(utc_date, times_ms))))
     day = F.col("date").cast("string")
-    counts = dates.groupBy("date").count().select(F.when(looks_like_day(day), day), "count")
+    total = (F.sum(weight) if weight else F.count("*")).alias("count")
+    counts = dates.groupBy("date").agg(total).select(F.when(looks_like_day(day), day), "count")
     busiest = counts.orderBy(F.desc("count")).limit(_BUSIEST).collect()
     enough = min(_BUSY_ROWS, _BUSY_SHARE * sum(count for _, count in busiest))
     return {day for day, count in busiest if day and count >= enough} if busiest else None

@@ -17,6 +17,7 @@ from clicktide.sinks.store import Snapshot
 from clicktide.sinks.table import UNDATED
 from clicktide.sources.feed import ParquetSource
 from clicktide.streaming.click_stats import USER_AD_CLICKS, ClickStats
+from clicktide.streaming.totals import AdCounts, AdTrend, TopAds
 from tests.support import T0, bag, frame, land, logged, payload, record, users
 
 DAY_1, DAY_2 = "2024-01-01", "2024-01-02"
@@ -113,3 +114,43 @@ def test_the_main_job_looks_totals_up_without_counting_first(store, tmp_path, mo
     monkeypatch.setattr(Snapshot, "increments", explaining)
     work_off(ClickStats(), store, tmp_path, [record(0, T0, payload(T0))])
     assert "Aggregate" not in plans[USER_AD_CLICKS].split("InMemoryRelation")[0]
+
+
+@pytest.mark.parametrize("job_type", [AdCounts, AdTrend, TopAds])
+def test_a_counting_job_reads_its_source_once(job_type, store, tmp_path, meter):
+    # The wrong clocks and the two malformed payloads are made up for the test.
+    texts = [*[payload(T0)] * 40, *(payload(n * DAY_MS) for n in range(20)), None, ""]
+    work_off(job_type(), store, tmp_path, [record(n, T0, text) for n, text in enumerate(texts)])
+    (table,) = job_type.result_tables
+    assert counts(store, table) == bag([(40,), *[(1,)] * 20])
+    assert store.snapshot().days(table) == {DAY_1, UNDATED}
+    assert meter.rows.value == len(texts)
+
+
+def test_totals_are_looked_up_only_once_another_writer_has_added_some(
+    spark, store, tmp_path, monkeypatch
+):
+    looked_up, probe = [], Snapshot._probe
+
+    def noting(self, table, probes):
+        looked_up.append(table)
+        return probe(self, table, probes)
+
+    monkeypatch.setattr(Snapshot, "_probe", noting)
+    for records in ([record(0, T0, payload(T0))], [], [record(1, T0, payload(T0))]):
+        work_off(AdCounts(), store, tmp_path, records)
+    while_alone = list(looked_up)
+
+    place = {"click_day": DAY_1, "province": "North", "city": "Alba"}
+    with store.transaction() as tx:
+        tx.write(AD_COUNTS, AD_COUNTS.row(spark, **place, ad_id="8", click_count=9))
+    work_off(AdCounts(), store, tmp_path, [record(int(ad), T0, payload(T0, ad=ad)) for ad in "78"])
+    assert counts(store, AD_COUNTS, "ad_id") == bag([("7", 3), ("8", 1)])
+    assert not while_alone
+
+
+def test_a_new_stream_writes_over_the_totals_of_the_last(store, tmp_path):
+    work_off(AdCounts(), store, tmp_path / "old", [record(n, T0, payload(T0)) for n in range(2)])
+    for offset, ad in enumerate("87"):
+        work_off(AdCounts(), store, tmp_path / "new", [record(offset, T0, payload(T0, ad=ad))])
+    assert counts(store, AD_COUNTS, "ad_id") == bag([("7", 1), ("8", 1)])
